@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.logic import all_labels, any_of, first_label
+from shelfmill.functions.logic import all_labels, all_of, any_of, first_label
 from shelfmill.functions.numbers import is_finite
 from shelfmill.operators.reshaping import long_form
 
@@ -66,14 +66,16 @@ def with_reason(rows: DataFrame, finite: Sequence[str] = (), parents: Mapping[st
     return probed.select(*rows.columns, all_labels(problems).alias("reason"))
 
 
-def enforce(rows: DataFrame, key: str, parents: Mapping[str, DataFrame] | None = None) -> None:
-    """Raise unless `key` is unique, no value is null and every foreign key has its parent row."""
+def enforce(rows: DataFrame, key: Sequence[str], parents: Mapping[str, DataFrame] | None = None) -> None:
+    """Raise unless `key` is unique, no value is null and every foreign key has exactly one parent row."""
     judged = with_reason(rows, parents=parents)
-    keys = judged.groupBy(key).agg(F.count("*").alias("n_rows"), F.bool_or(F.col("reason") != "").alias("is_faulty"))
-    n_bad, example = keys.where((F.col("n_rows") > 1) | F.col("is_faulty")).agg(F.count("*"), F.min(key)).first()
-    if n_bad:
-        reason = judged.where(F.col(key).eqNullSafe(example)).agg(F.max("reason")).first()[0]
-        raise ConstraintViolation(f"{n_bad} keys break constraints, such as {key}={example}: {reason or 'repeated'}")
+    n_rows, n_faulty = F.count("*").alias("n_rows"), F.count_if(F.col("reason") != "").alias("n_faulty")
+    broken = judged.groupBy(*key).agg(n_rows, n_faulty).where("n_rows > 1 OR n_faulty > 0")
+    if n_broken := broken.count():
+        example = broken.select(*key).first().asDict()
+        is_example = all_of(F.col(name).eqNullSafe(value) for name, value in example.items())
+        reason = judged.where(is_example).agg(F.max("reason")).first()[0]
+        raise ConstraintViolation(f"{n_broken} keys break constraints, such as {example}: {reason or 'repeated'}")
 
 
 def differing_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:

@@ -1,39 +1,68 @@
-"""Dimensions of a star schema: distinct combinations of attributes under surrogate ids."""
+"""Dimensions of a star schema: the parts of a packed text column, under surrogate ids.
 
+Billions of rows share a few thousand descriptions. So the distinct texts are gathered first, and only they are
+split, compared with the stored members and numbered. Rows then find their id by the text as it stands.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.joins import Lookup
-from shelfmill.operators.ordering import number_rows
-from shelfmill.runtime import materialize_counted
+from shelfmill.operators.ordering import SortedRows
+from shelfmill.runtime import materialize
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension whose members are the combinations of `parts`, numbered in that order in the column `id`."""
+    """The table `name`, whose members are the `parts` that `split` makes of the text column `source`.
+
+    Members are numbered in the column `id`, in the order of their parts.
+    """
 
     name: str
     id: str
+    source: str
     parts: tuple[str, ...]
+    split: Callable[[Column], Sequence[Column]]
+
+    def part_columns(self) -> dict[str, Column]:
+        """Each part by name, as an expression over the source column."""
+        return dict(zip(self.parts, self.split(F.col(self.source)), strict=True))
+
+    def unpack(self, texts: DataFrame) -> DataFrame:
+        """This dimension's share of `distinct_texts`: the source column, n_rows and the parts."""
+        own = texts.where(F.col("source") == self.source).select(F.col("text").alias(self.source), "n_rows")
+        return own.withColumns(self.part_columns())
 
-    def new_members(self, stored: DataFrame, rows: DataFrame) -> DataFrame | None:
-        """The complete combinations in `rows` that `stored` lacks, or None if there are none.
+    def new_members(self, stored: DataFrame, texts: DataFrame) -> DataFrame | None:
+        """The members that `distinct_texts` call for and `stored` lacks, or None if there are none.
 
         Their ids count on without gaps from the greatest stored id, so no stored member is ever renumbered.
         """
         parts = list(self.parts)
-        unseen, n_unseen = materialize_counted(rows.select(parts).dropna().distinct().join(stored, parts, "left_anti"))
-        if n_unseen == 0:
+        unseen = SortedRows.of(self.unpack(texts).select(parts).join(stored, parts, "left_anti").distinct(), parts)
+        if unseen.n_rows == 0:
             return None
         last_id = F.zeroifnull(stored.select(F.max(self.id)).scalar())
-        return number_rows(unseen, parts, self.id).withColumn(self.id, F.col(self.id) + last_id).select(stored.columns)
+        return unseen.with_number(self.id).rows.withColumn(self.id, F.col(self.id) + last_id).select(stored.columns)
+
+    def first_ids(self, stored: DataFrame) -> DataFrame:
+        """The parts and one id for each member: the least, so that a member stored twice never multiplies rows."""
+        return stored.groupBy(*self.parts).agg(F.min(self.id).alias(self.id))
+
+    def ids_by_text(self, stored: DataFrame, texts: DataFrame) -> Lookup:
+        """The source column and the id, for those of `distinct_texts` whose member is stored."""
+        return Lookup.of(self.unpack(texts).join(self.first_ids(stored), list(self.parts)).select(self.source, self.id))
+
+    def encode(self, rows: DataFrame, ids_by_text: Lookup) -> DataFrame:
+        """Replace the source column by its id, which is null if the text has none."""
+        return ids_by_text.join(rows, [self.source]).drop(self.source)
 
-    def id_table(self, stored: DataFrame) -> Lookup:
-        """One id per combination: the least, so that a combination stored twice never multiplies rows."""
-        return Lookup.of(stored.groupBy(*self.parts).agg(F.min(self.id).alias(self.id)))
 
-    def encode(self, rows: DataFrame, id_table: Lookup) -> DataFrame:
-        """Replace the parts by their id, which is null for a combination that isn't stored."""
-        return id_table.join(rows, self.parts).drop(*self.parts)
+def distinct_texts(rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+    """source, text and n_rows for the non-null values of the dimensions' source columns, from one scan."""
+    texts = rows.unpivot([], [dimension.source for dimension in dimensions], "source", "text")
+    return materialize(texts.where(F.isnotnull("text")).groupBy("source", "text").agg(F.count("*").alias("n_rows")))

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.joins import Lookup
-from shelfmill.runtime import concurrently, materialize, on_all_tasks
+from shelfmill.operators.reshaping import with_computed_once
+from shelfmill.runtime import concurrently, materialize, shuffle_tasks
 
 # A block is divided further once comparing costs more per member than cutting would, or it gets this large.
-COMPARISONS_PER_MEMBER = 100
-_MAX_BLOCK_MEMBERS = 50_000
+COMPARISONS_PER_MEMBER = 25
+_MAX_BLOCK_MEMBERS = 20_000
 
 
 def nearest_within(
@@ -75,8 +76,8 @@ def _close_pairs(
     right = reduce(
         DataFrame.union, (part.select("block", F.col("text").alias("target"), "is_stand_in") for part in settled_targets)
     )
-    candidates = on_all_tasks(left, "block").join(right.hint("merge"), "block").where(wanted)
-    pairs = candidates.select("probe", "target", F.levenshtein("probe", "target", k).alias("distance"))
+    candidates = left.repartition(shuffle_tasks(spark), "block").join(right.hint("merge"), "block").where(wanted)
+    pairs = with_computed_once(candidates.select("probe", "target"), "distance", F.levenshtein("probe", "target", k))
     return pairs.where(F.col("distance") >= 0)
 
 

@@ -40,9 +40,18 @@ class Lookup:
         """The same table under other column names, to join it in a second role."""
         return replace(self, rows=self.rows.withColumnsRenamed(new_names))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table, as measured, is within the session's limit for broadcasts."""
+        return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
+
+    def prefilter(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Spare a coming shuffle the rows that have no match. A large table drops none, as that would be a shuffle."""
+        return self.join(rows, on, "left_semi") if self.is_small else rows
+
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """`rows.join(table, on, how)` for an inner, left, left_semi or left_anti join."""
-        if self.n_bytes <= _broadcast_limit(self.rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(on), how)
         # The hint keeps Spark from broadcasting on the strength of a guess that is known to be too low.
         table = self.rows.hint("merge")

@@ -64,6 +64,7 @@ class SortedRows:
     """Rows cut into consecutive slices of a sort order. Groups (`by`) must be a prefix of that order."""
 
     sliced: DataFrame
+    n_rows: int
     is_single_slice: bool
 
     @classmethod
@@ -74,10 +75,9 @@ class SortedRows:
         """
         index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        sliced, measured = materialize_measured(
-            ordered.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}), last_slice=F.max(_SLICE)
-        )
-        return cls(sliced, not measured["last_slice"])
+        placed = ordered.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index})
+        sliced, measured = materialize_measured(placed, n_rows=F.count("*"), last_slice=F.max(_SLICE))
+        return cls(sliced, measured["n_rows"], is_single_slice=not measured["last_slice"])
 
     @property
     def rows(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turning columns into rows."""
+"""Turning columns and literals into rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -13,6 +13,11 @@ def single_row(spark: SparkSession, schema: T.StructType, *values: object) -> Da
     return spark.range(1, numPartitions=1).select(*cells)
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return single_row(spark, schema, *[None] * len(schema)).limit(0)
+
+
 def long_form(
     rows: DataFrame, label: str, entries: Mapping[str, Mapping[str, Column]], keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,9 +16,9 @@ _QUANTILE_ACCURACY = 10_000
 _MERGE_GROUPS = 256
 
 
-def distinct_sketch(value: Column) -> Column:
-    """A HyperLogLog sketch of the non-null values. They are hashed first, as the sketch would skip ''."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+def distinct_sketch(ids: Column | str) -> Column:
+    """A HyperLogLog sketch of the non-null values of an integer column."""
+    return F.hll_sketch_agg(ids, _REGISTER_BITS)
 
 
 def distinct_estimate(sketches: Column | str) -> Column:
@@ -28,14 +28,13 @@ def distinct_estimate(sketches: Column | str) -> Column:
 
 def distinct_counts(rows: DataFrame) -> DataFrame:
     """column_name, the exact n_values that aren't missing, and approx_distinct among them."""
-    partial = rows.groupBy(_merge_group()).agg(
-        *(
-            F.struct(
-                F.count_if(~is_missing(field)).alias("n"),
-                distinct_sketch(F.when(~is_missing(field), F.col(field.name))).alias("sketch"),
-            ).alias(field.name)
-            for field in rows.schema
-        )
+    # Hashing in a step of its own keeps it in generated code; a sketch's arguments are interpreted.
+    hashes = (F.when(~is_missing(field), F.xxhash64(field.name)).alias(field.name) for field in rows.schema)
+    summaries = (F.struct(F.count(name).alias("n"), distinct_sketch(name).alias("sketch")) for name in rows.columns)
+    partial = (
+        rows.select(_merge_group(), *hashes)
+        .groupBy("_merge_group")
+        .agg(*(summary.alias(name) for summary, name in zip(summaries, rows.columns)))
     )
     merged = {
         name: {

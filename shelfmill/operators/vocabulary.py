@@ -1,26 +1,33 @@
 """Correcting a text column against a list of valid spellings."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.operators.edit_distance import nearest_within
 from shelfmill.operators.joins import Lookup
+from shelfmill.runtime import materialize, on_all_tasks
 
 PAGE_SIZE = 256
-# Against a long list, spellings this close to a name are found through an index instead of page by page.
+# Up to this many names, comparing each wrong row with all of them is cheaper than a pass for the distinct values.
+_MAX_NAMES_PER_ROW = 32
+# Against a longer list, spellings this close to a name are found through an index instead of page by page.
 _INDEXED_DISTANCE = 2
 
 Cost = Callable[[Column, Column], Column]
+Prepare = Callable[[Column], Column]
+
+
+def _as_written(text: Column) -> Column:
+    return text
 
 
 class Vocabulary:
     """Valid spellings, from a table of two columns: the name and its position in the list.
 
-    A list that fits on one page, which is checked, becomes a literal in the plan, and correcting rows needs
-    neither join nor shuffle. A longer list stays distributed and is only compared with distinct values.
+    A list that fits on one page, which is checked, becomes a literal in the plan and needs neither join nor
+    shuffle. A longer list stays distributed and is only compared with distinct values.
     """
 
     def __init__(self, names: DataFrame, page_size: int = PAGE_SIZE):
@@ -48,30 +55,36 @@ class Vocabulary:
 
         It is null if the value is, or if no spelling lies within `max_distance`.
         """
+        if self._names and len(self._names) <= _MAX_NAMES_PER_ROW:
+            return rows.withColumn(name, _nearest_among(F.col(column), self._names, max_distance))
 
         def distance(value: Column, spelling: Column) -> Column:
             return F.nullif(F.levenshtein(value, spelling, max_distance), F.lit(-1))
 
-        if self._names is not None:
-            value = F.col(column)
-            nearest = _cheapest(value, self._literal_page, distance, "name")["name"]
-            return rows.withColumn(name, F.when(value.isin(self._names), value).otherwise(nearest))
-
-        values = Lookup.of(rows.select(F.col(column).alias("value")).dropna().distinct()).rows
+        values = materialize(rows.select(F.col(column).alias("value")).dropna().distinct())
         near = nearest_within(values, self._entries.select("name"), min(max_distance, _INDEXED_DISTANCE))
         matches = Lookup.of(near.select("probe", "target").toDF("value", "name"))
         if max_distance > _INDEXED_DISTANCE:
-            far = self.best_matches(matches.join(values, ["value"], "left_anti"), distance, "name")
+            far = self.best_matches(matches.join(values, ["value"], "left_anti"), distance, ties_by="name")
             matches = Lookup.of(matches.rows.unionByName(far.select("value", "name")))
         return matches.renamed(value=column, name=name).join(rows, [column]).select(*rows.columns, name)
 
-    def best_matches(self, values: DataFrame, cost: Cost, ties_by: str = "position") -> DataFrame:
+    def best_matches(
+        self, values: DataFrame, cost: Cost, prepare: Prepare = _as_written, ties_by: str = "position"
+    ) -> DataFrame:
         """Add name and cost, those of the cheapest spelling, to rows with distinct texts in `value`.
 
-        `cost(value, spelling)` may be null to rule a spelling out. Ties go to the least 'position' or 'name'.
+        `cost(value, spelling)` sees both after `prepare`, and may be null to rule a spelling out. Ties go to the
+        least 'position' or 'name'.
         """
-        best = _cheapest(F.col("value"), F.col("page"), cost, ties_by)
-        matched = self._beside_pages(values).groupBy(values.columns).agg(F.min(best).alias("best"))
+
+        def offer(entry: Column) -> Column:
+            price = cost(F.col("prepared"), entry["prepared"]).alias("cost")
+            return F.struct(price, entry[ties_by].alias("tie"), entry["name"].alias("name"))
+
+        best = F.array_min(F.filter(F.transform("page", offer), lambda offered: offered["cost"].isNotNull()))
+        prepared = on_all_tasks(values.withColumn("prepared", prepare(F.col("value"))), "value")
+        matched = self._beside_pages(prepared, prepare).groupBy(values.columns).agg(F.min(best).alias("best"))
         return matched.select(*values.columns, "best.name", "best.cost")
 
     def with_ties(self, matches: DataFrame, cost: Cost) -> DataFrame:
@@ -79,30 +92,34 @@ class Vocabulary:
         ties = F.size(F.filter("page", lambda entry: cost(F.col("value"), entry["name"]) == F.col("cost")))
         return self._beside_pages(matches).groupBy(matches.columns).agg(F.sum(ties).alias("n_ties"))
 
-    def _beside_pages(self, values: DataFrame) -> DataFrame:
-        if self._names is not None:
-            return values.withColumn("page", self._literal_page)
-        pages, n_pages = self._pages
-        numbered = values.withColumn("page_no", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-        return pages.join(numbered, ["page_no"], "inner")
+    def _beside_pages(self, values: DataFrame, prepare: Prepare = _as_written) -> DataFrame:
+        """Each value once for every `page` of the list, an array of name, position and the prepared name."""
 
-    @cached_property
-    def _literal_page(self) -> Column:
-        names = F.lit(self._names).cast("array<string>")
-        positions = F.lit(list(range(len(self._names)))).cast("array<long>")
-        return F.arrays_zip(names, positions).cast("array<struct<name:string,position:long>>")
+        def entry(name: Column, position: Column) -> Column:
+            return F.struct(name.alias("name"), position.alias("position"), prepare(name).alias("prepared"))
 
-    @cached_property
-    def _pages(self) -> tuple[Lookup, int]:
+        if self._names:
+            entries = (entry(F.lit(name), F.lit(position)) for position, name in enumerate(self._names))
+            return values.withColumn("page", F.array(*entries))
         n_pages = self._entries.count() // self._page_size + 1
-        page_no = F.pmod(F.hash("name"), F.lit(n_pages)).alias("page_no")
-        pages = self._entries.groupBy(page_no).agg(F.collect_list(F.struct("name", "position")).alias("page"))
-        return Lookup.of(pages), n_pages
+        pages = self._entries.groupBy(F.pmod(F.hash("name"), F.lit(n_pages)).alias("page_no")).agg(
+            F.collect_list(entry(F.col("name"), F.col("position"))).alias("page")
+        )
+        numbered = values.withColumn("page_no", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+        return Lookup.of(pages).join(numbered, ["page_no"])
 
 
-def _cheapest(value: Column, page: Column, cost: Cost, ties_by: str) -> Column:
-    def priced(entry: Column) -> Column:
-        spelling = entry["name"]
-        return F.struct(cost(value, spelling).alias("cost"), entry[ties_by].alias("tie"), spelling.alias("name"))
+def _nearest_among(value: Column, names: Sequence[str], max_distance: int) -> Column:
+    """The nearest name, by a loop over the list that right spellings skip.
+
+    Each name's distance and place are packed into one number, so that the least number picks the name. Beyond
+    its limit levenshtein gives -1, which wraps around to `too_far`. There the place of no name, 0, wins.
+    """
+    too_far, n_places = max_distance + 1, len(names) + 1
+
+    def offer(name: Column, index: Column) -> Column:
+        return F.pmod(F.levenshtein(value, name, max_distance), too_far + 1).cast("long") * n_places + index + 1
 
-    return F.array_min(F.filter(F.transform(page, priced), lambda offer: offer["cost"].isNotNull()))
+    best = F.least(F.array_min(F.transform(F.lit(sorted(names)), offer)), F.lit(too_far * n_places))
+    nearest = F.lit([None, *sorted(names)])[(best % n_places).cast("int")]
+    return F.when(value.isNull() | value.isin(list(names)), value).otherwise(nearest)

@@ -42,12 +42,12 @@ def winning_changes(accepted: DataFrame) -> DataFrame:
 def apply_changes(changes: DataFrame, store: StarStore) -> DataFrame:
     """Merge changes into the store's laptop table, quarantine the faulty ones, and return the table as stored."""
     accepted, rejected = vet(changes, store.read())
-    concurrently(
+    merged, _ = concurrently(
         store.spark,
-        lambda: Quarantine(store.spark, store.path, "changes").append(rejected),
         lambda: store.laptops.merge(winning_changes(accepted)),
+        lambda: Quarantine(store.spark, store.path, "changes").append(rejected),
     )
-    return store.laptops.read()
+    return merged
 
 
 def preview_changes(changes: DataFrame, star: Star) -> DataFrame:

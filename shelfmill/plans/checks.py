@@ -20,7 +20,7 @@ def find_originals(stock: DataFrame, listings: DataFrame) -> DataFrame:
     towards_zero = price.try_cast("long")
     whole_euros = towards_zero - (towards_zero > price).cast("int")
 
-    stocked = Lookup.of(stock.select("laptop_id").distinct()).join(listings, ["laptop_id"], "left_semi")
+    stocked = Lookup.of(stock.select("laptop_id").distinct()).prefilter(listings, ["laptop_id"])
     listed_version = F.struct(*schemas.DESCRIPTION.names, whole_euros.alias("price")).alias("version")
     versions = Lookup.of(stocked.groupBy("laptop_id", listed_version).agg(F.count("*").alias("n_equal")))
     ids = Lookup.of(versions.rows.groupBy("laptop_id").agg(F.sum("n_equal").alias("n_same_id")))

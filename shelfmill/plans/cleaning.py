@@ -77,12 +77,8 @@ class CleaningRules:
         return cls(valid_companies(spark, data_dir))
 
 
-def clean(listings: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The plausible listings, with the maker corrected and memory and weight written uniformly.
-
-    It is a filter and a projection: no shuffle, and the bounds on size and price reach the scan.
-    """
-    plausible = listings.where(rules.bounds.is_plausible())
+def tidy(plausible: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Correct the maker of plausible listings, and write their memory and weight uniformly."""
     matched = rules.companies.with_nearest(plausible, "company", rules.max_distance, "nearest_company")
     weight = units.tidy_decimal(units.without_unit(_stated("weight"), units.WEIGHT_UNIT))
     tidied = {
@@ -90,7 +86,16 @@ def clean(listings: DataFrame, rules: CleaningRules) -> DataFrame:
         "ram": units.with_unit(units.ram_gb(_stated("ram")), units.RAM_UNIT),
         "weight": units.with_unit(weight, units.WEIGHT_UNIT),
     }
-    return matched.withColumns(tidied).select(listings.columns)
+    return matched.withColumns(tidied).select(plausible.columns)
+
+
+def clean(listings: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The plausible listings, tidied.
+
+    With a short list of makers this is a filter and a projection: nothing is shuffled, and the bounds on size
+    and price reach the scan.
+    """
+    return tidy(listings.where(rules.bounds.is_plausible()), rules)
 
 
 def run_cleaning(listings: DataFrame, rules: CleaningRules, output: str) -> DataFrame:

@@ -1,17 +1,14 @@
 """Building and extending dimensions on their own, outside a full load."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.functions.logic import all_of
-from shelfmill.operators.dimensions import Dimension
+from shelfmill.operators.dimensions import Dimension, distinct_texts
 from shelfmill.operators.ordering import SortedRows
-from shelfmill.operators.reshaping import long_form
-from shelfmill.plans.cleaning import CleaningRules, clean
+from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds
 from shelfmill.plans.star import CPU, DIMENSIONS, GPU, SCREEN
-from shelfmill.plans.transform import cpu_parts, transform
 from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.csv_files import export_csv
 from shelfmill.sources.tables import read_listings, read_table
@@ -22,18 +19,17 @@ _COMPONENTS = {"cpu": CPU, "gpu": GPU, "screen": SCREEN}
 _SLOTS = ("part_1", "part_2", "part_3")
 
 
-def dimension_members(transformed: DataFrame) -> DataFrame:
+def dimension_members(listings: DataFrame) -> DataFrame:
     """The members of all three dimensions from one scan, numbered overall and within their first part."""
-    entries = {
-        label: {
-            **dict.fromkeys(_SLOTS, F.lit(None).cast("string")),
-            **{slot: F.col(part) for slot, part in zip(_SLOTS, dimension.parts)},
-            "is_complete": all_of(F.isnotnull(part) for part in dimension.parts),
-        }
-        for label, dimension in _COMPONENTS.items()
-    }
-    complete = long_form(transformed, "dimension", entries).where("is_complete")
-    members = complete.groupBy("dimension", *_SLOTS).agg(F.count("*").alias("n_rows"))
+    texts = distinct_texts(listings, DIMENSIONS)
+
+    def in_slots(label: str, dimension: Dimension) -> DataFrame:
+        slots = (F.col(part).alias(slot) for part, slot in zip(dimension.parts, _SLOTS))
+        return dimension.unpack(texts).select(F.lit(label).alias("dimension"), *slots, "n_rows")
+
+    unpacked = (in_slots(*component) for component in _COMPONENTS.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), unpacked)
+    members = stacked.groupBy("dimension", *_SLOTS).agg(F.sum("n_rows").alias("n_rows"))
     numbered = (
         SortedRows.of(members, ["dimension", *_SLOTS])
         .with_number("member_id", by=["dimension"])
@@ -42,9 +38,9 @@ def dimension_members(transformed: DataFrame) -> DataFrame:
     return numbered.rows.select("dimension", "member_id", *_SLOTS, "number_in_group", "n_rows")
 
 
-def write_dimensions(transformed: DataFrame, output: str) -> DataFrame:
+def write_dimensions(listings: DataFrame, output: str) -> DataFrame:
     """Write each dimension as a table of its own and as time-stamped CSV; return all `dimension_members`."""
-    members = materialize(dimension_members(transformed))
+    members = materialize(dimension_members(listings))
 
     def write(label: str, dimension: Dimension) -> None:
         names = {"member_id": dimension.id, **dict(zip(_SLOTS, dimension.parts))}
@@ -52,7 +48,7 @@ def write_dimensions(transformed: DataFrame, output: str) -> DataFrame:
         stored = publish(own.select(DIMENSIONS[dimension].names), f"{output}/{dimension.name}")
         export_csv(stored, f"{output}/exports", dimension.name)
 
-    concurrently(transformed.sparkSession, *(partial(write, *component) for component in _COMPONENTS.items()))
+    concurrently(listings.sparkSession, *(partial(write, *component) for component in _COMPONENTS.items()))
     return members
 
 
@@ -67,18 +63,19 @@ def number_builds(listings: DataFrame) -> DataFrame:
     return numbered.rows.select("configuration_id", *CONFIGURATION, "number_in_product", "n_rows")
 
 
-def build_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The processor, graphics and screen dimensions of the transformed feed."""
-    cleaned = clean(read_listings(spark, data_dir, spread=True), CleaningRules.read(spark, data_dir))
-    return write_dimensions(transform(cleaned), output or fresh_folder(spark, "dimensions"))
+def build_dimensions(
+    spark: SparkSession, data_dir: str, output: str | None = None, bounds: Bounds = USUAL_BOUNDS
+) -> DataFrame:
+    """The processor, graphics and screen dimensions of the listings that survive cleaning."""
+    plausible = read_listings(spark, data_dir).where(bounds.is_plausible())
+    return write_dimensions(plausible, output or fresh_folder(spark, "dimensions"))
 
 
 def extend_cpu_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored processors under their ids, plus the feed's unseen ones under new ids."""
     stored = read_table(spark, data_dir, "stored_cpus")
-    seen = read_listings(spark, data_dir).select("cpu").distinct().withColumns(cpu_parts())
     extended = stored.withColumn("is_new", F.lit(False))
-    new_members = CPU.new_members(stored, seen)
+    new_members = CPU.new_members(stored, distinct_texts(read_listings(spark, data_dir), [CPU]))
     if new_members is not None:
         extended = extended.unionByName(new_members.withColumn("is_new", F.lit(True)))
     return publish(extended, f"{output or fresh_folder(spark, 'dimensions')}/{CPU.name}")

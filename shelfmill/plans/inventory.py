@@ -187,9 +187,9 @@ class Inventory:
         return Lookup.of(self._narrowed_to(requests).rows.selectExpr("laptop_id", "laptop_id AS first_id").distinct())
 
     def _narrowed_to(self, requests: DataFrame) -> "Inventory":
-        """Only the rows of the requested ids. For a small batch, the stock is scanned but never shuffled."""
+        """At least the rows of the requested ids. For a small batch, the stock is scanned but never shuffled."""
         wanted = Lookup.of(requests.select("laptop_id").distinct())
-        return Inventory(wanted.join(self.rows, ["laptop_id"], "left_semi"))
+        return Inventory(wanted.prefilter(self.rows, ["laptop_id"]))
 
     def _bound_neighbours(self, requests: DataFrame) -> Lookup:
         bounds = requests.select(F.explode(F.array("min_price", "max_price")))

@@ -4,58 +4,78 @@ A target folder holds the four tables, and beside them `quarantine/`, `reports/`
 load again, after it finished or after it stopped midway, leaves the four tables as one whole run does.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmill import schemas
+from shelfmill.operators.dimensions import distinct_texts
+from shelfmill.operators.ordering import latest_per_key
 from shelfmill.operators.profiling import quality_report
 from shelfmill.plans import prices
-from shelfmill.plans.cleaning import CleaningRules, clean
+from shelfmill.plans.cleaning import CleaningRules, clean, tidy
 from shelfmill.plans.ingest import ingest
 from shelfmill.plans.reports import report
-from shelfmill.plans.star import DETAIL, Star, StarStore
-from shelfmill.plans.transform import rejected_listings, transform
-from shelfmill.runtime import concurrently, fresh_folder, stage
+from shelfmill.plans.star import DETAIL, DIMENSIONS, Star, StarStore
+from shelfmill.plans.transform import is_accepted, rejected_listings, transform, weight_kg
+from shelfmill.runtime import concurrently, fresh_folder
 from shelfmill.sources.csv_files import export_csv
 from shelfmill.sources.tables import read_listings, read_table
 from shelfmill.sources.versioned import Quarantine
 
 
-def load_listings(listings: DataFrame, rules: CleaningRules, store: StarStore, label: str = "") -> DataFrame:
-    """Clean, transform and upsert raw listings into `store`, creating its tables if they are missing.
+def prepare_laptops(
+    listings: DataFrame, rules: CleaningRules, store: StarStore, label: str = "", per: Sequence[str] = ()
+) -> DataFrame:
+    """Everything of a load but the upsert of the laptops; returns the rows to upsert, with their row_no.
 
-    Implausible and incomplete listings are quarantined with the reason. Returns the transformed rows, the
-    incomplete ones included.
+    Missing tables are created, implausible and incomplete listings are quarantined with the reason, and unseen
+    components are added to the dimensions. The result is each laptop's last accepted listing, overall or `per`
+    batch, cleaned and with ids in place of its components. Only those rows are shuffled and then corrected.
     """
-    quarantine = Quarantine(store.spark, store.path, "listings")
-    transformed, *_ = concurrently(
+    accepted = listings.where(is_accepted(rules.bounds))
+    rejected = rejected_listings(listings.select(schemas.NUMBERED_LISTING.names), rules.bounds)
+    texts, *_ = concurrently(
         store.spark,
-        lambda: stage(transform(clean(listings, rules))),
-        lambda: quarantine.append(rejected_listings(listings, rules.bounds), label),
+        lambda: distinct_texts(accepted, DIMENSIONS),
+        lambda: Quarantine(store.spark, store.path, "listings").append(rejected, label),
         store.create,
     )
-    store.load(transformed.dropna(), label)
-    return transformed
+    for dimension, ids_by_text in store.add_members(texts).items():
+        accepted = dimension.encode(accepted, ids_by_text)
+    latest = tidy(latest_per_key(accepted, [*per, "laptop_id"], ["row_no"]), rules)
+    measures = {"inches": F.round("inches", 2), "weight_kg": weight_kg(), "price": F.round("price_euros", 2)}
+    return latest.withColumns(measures).select(*per, *schemas.LAPTOP.names, "row_no")
+
+
+def load_listings(listings: DataFrame, rules: CleaningRules, store: StarStore, label: str = "") -> DataFrame:
+    """Clean, split and upsert raw listings into `store`; returns the laptops that were written."""
+    return store.upsert_laptops(prepare_laptops(listings, rules, store, label), label)
 
 
 def load_csv(spark: SparkSession, source: DataFrame | str, rules: CleaningRules, target: str) -> Star:
     """Load CSV files, or a table of their lines, into the star at `target`; report on them and export it all."""
     store = StarStore(spark, target)
     listings = ingest(spark, source, target)
-    transformed = load_listings(listings, rules, store)
-    star = store.read()
+    transformed = transform(clean(listings, rules))
+
+    def export(rows: DataFrame, name: str) -> None:
+        export_csv(rows, f"{target}/exports", name)
 
     def report_quality(rows: DataFrame, name: str) -> None:
         report(quality_report(rows, ["laptop_id", "product"]), target, name)
 
-    exported = {"transformed": transformed, **star.tables}
     concurrently(
         spark,
+        partial(load_listings, listings, rules, store),
         partial(report_quality, listings, "quality_before"),
         partial(report_quality, transformed, "quality_after"),
-        *(partial(export_csv, rows, f"{target}/exports", name) for name, rows in exported.items()),
+        partial(export, transformed, "transformed"),
     )
+    star = store.read()
+    concurrently(spark, *(partial(export, rows, name) for name, rows in star.tables.items()))
     return star
 
 
@@ -87,8 +107,9 @@ def load_and_report(listings: DataFrame, rules: CleaningRules, target: str) -> D
 def load_outcomes(before: Star, after: Star, loaded: DataFrame) -> DataFrame:
     """Every laptop after a load, in full detail, with its outcome: 'inserted', 'updated' or 'kept'."""
     was_stored = before.laptops.select("laptop_id", F.lit("updated").alias("outcome"))
-    touched = loaded.select("laptop_id").distinct().join(was_stored, "laptop_id", "left").fillna("inserted")
-    return after.detail().join(touched, "laptop_id", "left").fillna({"outcome": "kept"}).select(*DETAIL, "outcome")
+    touched = loaded.select("laptop_id").join(was_stored, "laptop_id", "left").fillna("inserted")
+    judged = after.laptops.join(touched, "laptop_id", "left").fillna({"outcome": "kept"})
+    return after.with_parts(judged).select(*DETAIL, "outcome")
 
 
 def etl_csv_to_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,12 +123,11 @@ def etl_feed_into_store(spark: SparkSession, data_dir: str, output: str | None =
     """Load the feed into a copy of the stored star, whose dimension ids stay; returns what became of each laptop."""
     stored, store = Star.read(spark, data_dir), StarStore(spark, output or fresh_folder(spark, "star"))
     store.create(stored)
-    listings, rules = read_listings(spark, data_dir, spread=True), CleaningRules.read(spark, data_dir)
-    transformed = load_listings(listings, rules, store)
-    return load_outcomes(stored, store.read(), transformed.dropna())
+    loaded = load_listings(read_listings(spark, data_dir), CleaningRules.read(spark, data_dir), store)
+    return load_outcomes(stored, store.read(), loaded)
 
 
 def etl_feed_to_price_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the feed into an empty star and write the price reports; returns the summary per maker."""
-    listings, rules = read_listings(spark, data_dir, spread=True), CleaningRules.read(spark, data_dir)
+    listings, rules = read_listings(spark, data_dir), CleaningRules.read(spark, data_dir)
     return load_and_report(listings, rules, output or fresh_folder(spark, "star"))

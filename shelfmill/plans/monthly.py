@@ -1,26 +1,28 @@
 """Loading a feed month by month, with a durable record of finished batches to resume from."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfmill import schemas
 from shelfmill.functions.dates import utc_month_name
 from shelfmill.operators.reshaping import single_row
 from shelfmill.plans.cleaning import CleaningRules
-from shelfmill.plans.star import StarStore, laptop_rows
-from shelfmill.plans.transform import accepted_listings, rejected_listings
+from shelfmill.plans.loads import prepare_laptops
+from shelfmill.plans.star import StarStore
+from shelfmill.plans.transform import is_accepted
 from shelfmill.runtime import concurrently, fresh_folder, stage
 from shelfmill.sources.tables import read_table
-from shelfmill.sources.versioned import Quarantine, Table
+from shelfmill.sources.versioned import Table
 
-# Sorts after every 'YYYY-MM', so undated listings are loaded last.
+# Batches are loaded in the order of their names: what is already stored, each 'YYYY-MM', then undated listings.
+_STORED = ""
 UNDATED = "none"
 
-_MONEY = T.DecimalType(28, 2)
 _RECORD = schemas.columns(
     batch=schemas.TEXT,
     n_read=schemas.LONG,
@@ -29,7 +31,6 @@ _RECORD = schemas.columns(
     n_updated=schemas.LONG,
     n_stored=schemas.LONG,
     avg_price=schemas.DOUBLE,
-    price_change=_MONEY,
 )
 
 
@@ -41,11 +42,20 @@ class Progress(NamedTuple):
     n_waiting: int
 
 
+class _Effect(NamedTuple):
+    """How many laptops a batch inserts and updates, and by how much it moves the sum of all prices."""
+
+    n_inserted: int = 0
+    n_updated: int = 0
+    price_change: Decimal = Decimal(0)
+
+
 class MonthlyLoad:
     """Upserts a feed into the star at `target`, one UTC month of listed_at after the other.
 
-    A batch is finished once it stands in `<target>/load_record`. Its upsert is labelled with its name, so a
-    batch that stopped between the upsert and the record is completed, not applied twice.
+    A batch is finished once it stands in `<target>/load_record`, and is then never read again. Its upsert is
+    labelled with its name, so a batch that stopped between the upsert and the record is completed, not
+    applied twice.
     """
 
     def __init__(self, feed: DataFrame, rules: CleaningRules, target: str):
@@ -54,66 +64,68 @@ class MonthlyLoad:
         self._rules = rules
         self._store = StarStore(self._spark, target)
         self._record = Table(self._spark, f"{target}/load_record", _RECORD)
-        self._quarantine = Quarantine(self._spark, target, "listings")
 
     def run(self) -> DataFrame:
         """Load every unfinished batch, and return the record of all."""
         for _ in self.steps():
             pass
-        return self._record.read().drop("price_change")
+        return self._record.read()
 
     def steps(self) -> Iterator[Progress]:
         """Load the unfinished batches, reporting after each write. The caller may stop at any point.
 
-        The feed is cleaned and split by month in one pass, and the dimensions are extended for all of it,
-        so that each batch then reads only its own rows.
+        They are all cleaned, checked and divided by month in one go. The work on the feed therefore doesn't
+        grow with the number of months, and each upsert reads only its own rows.
         """
-        finished = self._record.read().collect()
-        pending = self._feed.where(~F.col("batch").isin([entry.batch for entry in finished]))
-        n_read = _rows_per_batch(pending)
-        if not n_read:
+        finished = [entry.batch for entry in self._record.read().collect()]
+        pending = self._feed.where(~F.col("batch").isin(finished))
+        sizes = pending.groupBy("batch").agg(F.count("*"), F.count_if(is_accepted(self._rules.bounds)))
+        batches = sorted(sizes.collect())
+        if not batches:
             self._store.create()
             return
 
-        raw = pending.select(schemas.NUMBERED_LISTING.names)
-        accepted, *_ = concurrently(
+        laptops = stage(prepare_laptops(pending, self._rules, self._store, per=["batch"]), "batch")
+        effects, _ = concurrently(
             self._spark,
-            lambda: stage(accepted_listings(pending.drop("listed_at"), self._rules), "batch"),
-            lambda: self._quarantine.append(rejected_listings(raw, self._rules.bounds)),
-            self._store.create,
-        )
-        id_tables, n_accepted = concurrently(
-            self._spark, lambda: self._store.add_members(accepted), lambda: _rows_per_batch(accepted)
+            lambda: _effects(self._store.laptops.read(before=batches[0].batch), laptops),
+            lambda: self._store.check_laptops(laptops, per=["batch"]),
         )
 
-        n_stored = sum(entry.n_inserted for entry in finished)
-        price_total = sum(entry.price_change for entry in finished)
-        for place, batch in enumerate(sorted(n_read), start=1):
-            self._store.upsert_laptops(laptop_rows(accepted.where(F.col("batch") == batch), id_tables), batch)
-            yield Progress(batch, False, len(n_read) - place)
+        n_stored, _, price_total = effects[_STORED]
+        for place, (batch, n_read, n_accepted) in enumerate(batches, start=1):
+            self._store.laptops.upsert(laptops.where(F.col("batch") == batch), batch)
+            yield Progress(batch, False, len(batches) - place)
 
-            n_inserted, n_updated, price_change = self._effect(batch)
+            n_inserted, n_updated, price_change = effects[batch]
             n_stored, price_total = n_stored + n_inserted, price_total + price_change
             avg_price = float(price_total / n_stored) if n_stored else None
-            counts = (n_read[batch], n_accepted.get(batch, 0), n_inserted, n_updated, n_stored)
-            self._record.append(single_row(self._spark, _RECORD, batch, *counts, avg_price, price_change))
-            yield Progress(batch, True, len(n_read) - place)
-
-    def _effect(self, batch: str) -> tuple:
-        """How many laptops the batch inserted and updated, and by how much it moved the sum of all prices."""
-        sign = F.col("sign")
-        price_change = F.sum((sign * F.col("price")).cast(_MONEY))
-        effect = self._store.laptops.revisions(batch).agg(F.sum(sign), F.count_if(sign < 0), price_change).first()
-        return tuple(figure or 0 for figure in effect)
-
-
-def _rows_per_batch(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy("batch").count().collect())
+            entry = (batch, n_read, n_accepted, n_inserted, n_updated, n_stored, avg_price)
+            self._record.append(single_row(self._spark, _RECORD, *entry))
+            yield Progress(batch, True, len(batches) - place)
+
+
+def _effects(stored: DataFrame, laptops: DataFrame) -> dict[str, _Effect]:
+    """What each batch of `laptops` does to the table that the batches before it leave, starting from `stored`."""
+    columns = ("batch", "laptop_id", F.col("price").cast("decimal(24,2)").alias("price"))
+    history = stored.withColumn("batch", F.lit(_STORED)).select(*columns).union(laptops.select(*columns))
+    # A laptop has one row per batch, so the calendar bounds this window.
+    replaced_price = F.lag("price").over(Window.partitionBy("laptop_id").orderBy("batch"))
+    effects = (
+        history.withColumn("replaced_price", replaced_price)
+        .groupBy("batch")
+        .agg(
+            F.count_if(F.isnull("replaced_price")),
+            F.count("replaced_price"),
+            F.sum(F.col("price") - F.zeroifnull("replaced_price")),
+        )
+    )
+    return defaultdict(_Effect, {batch: _Effect(*figures) for batch, *figures in effects.collect()})
 
 
 def etl_resume_monthly_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the feed by month as a restart drill: stop partway through a batch, start again, return the record."""
-    feed, rules = read_table(spark, data_dir, "laptop_feed", spread=True), CleaningRules.read(spark, data_dir)
+    feed, rules = read_table(spark, data_dir, "laptop_feed"), CleaningRules.read(spark, data_dir)
     target = output or fresh_folder(spark, "star")
     for progress in MonthlyLoad(feed, rules, target).steps():
         if progress.n_waiting <= 1 and not progress.is_recorded:

@@ -1,6 +1,7 @@
 """Misspelt maker and product names: reviewing, routing and correcting them."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +19,34 @@ MAX_COMPANY_DISTANCE = 50
 MIN_SCORE = 50
 
 
+class Scoring(NamedTuple):
+    """A similarity from 0 to 100: how each text is prepared, and how two prepared texts are compared."""
+
+    prepare: Callable[[Column], Column]
+    compare: Callable[[Column, Column], Column]
+
+
+WHOLE_TEXT = Scoring(fold_ascii_case, similarity)
+BLENDED = Scoring(plain_words, blended_similarity)
+
+
 def valid_companies(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The right spellings of the makers."""
     return Vocabulary(read_table(spark, data_dir, "valid_companies"))
 
 
 def spelling_counts(rows: DataFrame, column: str) -> DataFrame:
-    """The column's distinct non-null values with n_rows, spread out for the costly comparisons that follow."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
-    return on_all_tasks(counts, column)
+    """The column's distinct non-null values with n_rows."""
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
 
 
-def correct_by_score(
-    listings: DataFrame, companies: Vocabulary, score: Callable[[Column, Column], Column], min_score: float
-) -> DataFrame:
+def correct_by_score(listings: DataFrame, companies: Vocabulary, scoring: Scoring, min_score: float) -> DataFrame:
     """Add corrected_company and score: the best-scoring valid name if it reaches `min_score`, else the raw one.
 
     Each distinct spelling is scored once. Ties go to the name listed first.
     """
     spellings = spelling_counts(listings, "company").select(F.col("company").alias("value"))
-    best = companies.best_matches(spellings, lambda value, name: -score(value, name))
+    best = companies.best_matches(spellings, lambda value, name: -scoring.compare(value, name), scoring.prepare)
     corrections = best.select(
         F.col("value").alias("company"),
         F.when(-F.col("cost") >= min_score, F.col("name")).otherwise(F.col("value")).alias("corrected_company"),
@@ -48,8 +57,9 @@ def correct_by_score(
 
 def match_to_catalogue(listings: DataFrame, catalogue: DataFrame, max_distance: int) -> DataFrame:
     """Each product that the catalogue lacks, with its rows and the nearest catalogue name, if near enough."""
-    names = materialize(spelling_counts(catalogue, "product").select("product"))
-    unknown = materialize(spelling_counts(listings, "product").join(names, "product", "left_anti"))
+    names = materialize(on_all_tasks(catalogue.select("product").distinct(), "product"))
+    unknown = spelling_counts(listings, "product").join(names, "product", "left_anti")
+    unknown = materialize(on_all_tasks(unknown, "product"))
     matches = nearest_within(unknown.select("product"), names, max_distance)
     matches = matches.select(F.col("probe").alias("product"), F.col("target").alias("matched_product"), "distance")
     return unknown.join(matches, "product", "left")
@@ -57,7 +67,7 @@ def match_to_catalogue(listings: DataFrame, catalogue: DataFrame, max_distance:
 
 def group_spellings(listings: DataFrame) -> DataFrame:
     """Each product with the commonest spelling among those that chains of single edits connect it to."""
-    spellings = materialize(spelling_counts(listings, "product"))
+    spellings = materialize(on_all_tasks(spelling_counts(listings, "product"), "product"))
     groups = name_groups(spellings, "product", "n_rows", one_edit_links(spellings.select("product")))
     return groups.withColumnsRenamed({"group_name": "canonical_product", "group_size": "n_spellings"})
 
@@ -90,22 +100,14 @@ def company_correction_map(spark: SparkSession, data_dir: str, max_distance: int
 
 def correct_company_by_similarity(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
     """Correct makers by whole-text similarity, ignoring ASCII case and outer spaces."""
-
-    def score(value: Column, name: Column) -> Column:
-        return similarity(fold_ascii_case(value), fold_ascii_case(name))
-
     listings = read_listings(spark, data_dir).select("row_no", "company")
-    return correct_by_score(listings, valid_companies(spark, data_dir), score, min_score)
+    return correct_by_score(listings, valid_companies(spark, data_dir), WHOLE_TEXT, min_score)
 
 
 def correct_company_by_blended_score(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
     """Correct makers even when they carry extra or reordered words, as in 'Obrix Computers, Ltd'."""
-
-    def score(value: Column, name: Column) -> Column:
-        return blended_similarity(plain_words(value), plain_words(name))
-
     listings = read_listings(spark, data_dir).select("row_no", "company")
-    return correct_by_score(listings, valid_companies(spark, data_dir), score, min_score)
+    return correct_by_score(listings, valid_companies(spark, data_dir), BLENDED, min_score)
 
 
 def match_product_names(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:

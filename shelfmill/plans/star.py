@@ -1,25 +1,26 @@
 """The served star schema: laptops, and the processors, graphics chips and screens that they refer to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmill import schemas
+from shelfmill.functions.text import split_brand_model_speed, split_first_word, split_last_token
 from shelfmill.operators.constraints import enforce
 from shelfmill.operators.dimensions import Dimension
 from shelfmill.operators.joins import Lookup
-from shelfmill.operators.ordering import latest_per_key
 from shelfmill.runtime import concurrently
 from shelfmill.sources.tables import read_table
 from shelfmill.sources.versioned import KeyedTable, Table
 
-CPU = Dimension("cpu", "cpu_id", ("cpu_brand", "cpu_model", "cpu_speed"))
-GPU = Dimension("gpu", "gpu_id", ("gpu_brand", "gpu_model"))
-SCREEN = Dimension("screen_resolution", "screen_id", ("screen_type", "screen_size"))
+CPU = Dimension("cpu", "cpu_id", "cpu", ("cpu_brand", "cpu_model", "cpu_speed"), split_brand_model_speed)
+GPU = Dimension("gpu", "gpu_id", "gpu", ("gpu_brand", "gpu_model"), split_first_word)
+SCREEN = Dimension(
+    "screen_resolution", "screen_id", "screen_resolution", ("screen_type", "screen_size"), split_last_token
+)
 DIMENSIONS = {CPU: schemas.CPU, GPU: schemas.GPU, SCREEN: schemas.SCREEN}
 
 LAPTOP_TABLE = "laptop"
@@ -70,15 +71,6 @@ class Star:
         return self.laptops.sparkSession.sql(query)
 
 
-def laptop_rows(accepted: DataFrame, id_tables: Mapping[Dimension, Lookup]) -> DataFrame:
-    """The fact rows for transformed listings: each laptop's last listing, with ids in place of the parts."""
-    for dimension, id_table in id_tables.items():
-        accepted = dimension.encode(accepted, id_table)
-    latest = latest_per_key(accepted, ["laptop_id"], ["row_no"])
-    priced = latest.withColumns({"inches": F.round("inches", 2), "price": F.round("price_euros", 2)})
-    return priced.select(*schemas.LAPTOP.names, "row_no")
-
-
 class StarStore:
     """A star kept as four tables in one folder.
 
@@ -112,27 +104,29 @@ class StarStore:
         laptops = self.laptops.read()
         return Star(laptops, {dimension: table.read() for dimension, table in self.dimensions.items()})
 
-    def load(self, accepted: DataFrame, label: str = "") -> None:
-        """Upsert transformed listings without nulls. They are read four times, so stage them first."""
-        self.upsert_laptops(laptop_rows(accepted, self.add_members(accepted)), label)
-
-    def add_members(self, accepted: DataFrame) -> dict[Dimension, Lookup]:
-        """Store the components that the dimensions lack, and return the ids of all."""
+    def add_members(self, texts: DataFrame) -> dict[Dimension, Lookup]:
+        """Store the components among `distinct_texts` that the dimensions lack, and return the id of every text."""
 
         def extend(dimension: Dimension, table: Table) -> Lookup:
-            new_members = dimension.new_members(table.read(), accepted)
-            if new_members is not None:
-                table.append(new_members, check=lambda written: enforce(table.read().union(written), dimension.id))
-            return dimension.id_table(table.read())
+            stored = table.read()
+            new_members = dimension.new_members(stored, texts)
+            if new_members is None:
+                return dimension.ids_by_text(stored, texts)
+            ids, _ = concurrently(
+                self.spark,
+                lambda: dimension.ids_by_text(stored.union(new_members), texts),
+                lambda: table.append(new_members, check=lambda new: enforce(stored.union(new), [dimension.id])),
+            )
+            return ids
 
         steps = (partial(extend, dimension, table) for dimension, table in self.dimensions.items())
         return dict(zip(self.dimensions, concurrently(self.spark, *steps)))
 
-    def upsert_laptops(self, laptops: DataFrame, label: str = "") -> None:
-        """Insert or replace laptops by id, unless any of them breaks a constraint."""
-        self.laptops.upsert(laptops, label, self.check_laptops)
+    def upsert_laptops(self, laptops: DataFrame, label: str = "") -> DataFrame:
+        """Insert or replace laptops by id, unless any of them breaks a constraint. Returns them as stored."""
+        return self.laptops.upsert(laptops, label, self.check_laptops)
 
-    def check_laptops(self, laptops: DataFrame) -> None:
-        """Raise unless the ids are unique, nothing is null and all components are stored."""
+    def check_laptops(self, laptops: DataFrame, per: Sequence[str] = ()) -> None:
+        """Raise unless nothing is null, all components are stored, and ids are unique, overall or `per` batch."""
         parents = {dimension.id: table.read() for dimension, table in self.dimensions.items()}
-        enforce(laptops.select(schemas.LAPTOP.names), "laptop_id", parents)
+        enforce(laptops.select(*per, *schemas.LAPTOP.names), [*per, "laptop_id"], parents)

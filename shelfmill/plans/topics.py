@@ -137,7 +137,7 @@ def askers_per_tag(posts: DataFrame) -> DataFrame:
     years = (
         _per_tag(tagged_questions(latest_posts(posts)))
         .groupBy("tag", F.year(utc_date("created_at")).alias("year"))
-        .agg(F.count("*").alias("n_questions"), distinct_sketch(F.col("owner_id")).alias("askers"))
+        .agg(F.count("*").alias("n_questions"), distinct_sketch("owner_id").alias("askers"))
     )
     labelled = years.withColumn("year_label", F.explode(F.array(F.format_string("%04d", "year"), F.lit("all"))))
     return labelled.groupBy("tag", "year_label").agg(

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.functions import text, units
+from shelfmill.functions import units
 from shelfmill.functions.logic import all_labels, all_of, first_label, holds
 from shelfmill.plans.cleaning import LABELS, Bounds, CleaningRules, clean
-from shelfmill.runtime import fresh_folder, materialize, stage
+from shelfmill.plans.star import DIMENSIONS, PARTS
+from shelfmill.runtime import fresh_folder, materialize
 from shelfmill.sources.csv_files import export_csv
 from shelfmill.sources.tables import read_listings
 
@@ -14,43 +15,34 @@ from shelfmill.sources.tables import read_listings
 _REQUIRED = ("laptop_id", *LABELS)
 
 
-def cpu_parts() -> dict[str, Column]:
-    """cpu_brand, cpu_model and cpu_speed, from the column cpu."""
-    brand, model, speed = text.split_brand_model_speed(F.col("cpu"))
-    return {"cpu_brand": brand, "cpu_model": model, "cpu_speed": speed}
+def weight_kg() -> Column:
+    """The number in the column weight, rounded to 2 decimals."""
+    return units.rounded_weight_kg(F.col("weight")).cast("double")
 
 
 def transform(cleaned: DataFrame) -> DataFrame:
     """Replace the processor, graphics and screen texts by their parts, and the weight by its number."""
-    gpu_brand, gpu_model = text.split_first_word(F.col("gpu"))
-    screen_type, screen_size = text.split_last_token(F.col("screen_resolution"))
-    parts = {
-        **cpu_parts(),
-        "gpu_brand": gpu_brand,
-        "gpu_model": gpu_model,
-        "screen_size": screen_size,
-        "screen_type": screen_type,
-        "weight_kg": units.rounded_weight_kg(F.col("weight")).cast("double"),
-    }
-    return cleaned.withColumns(parts).drop("cpu", "gpu", "screen_resolution", "weight")
+    parts = {name: part for dimension in DIMENSIONS for name, part in dimension.part_columns().items()}
+    unpacked = cleaned.withColumns({name: parts[name] for name in PARTS} | {"weight_kg": weight_kg()})
+    return unpacked.drop(*(dimension.source for dimension in DIMENSIONS), "weight")
 
 
 def run_transform(listings: DataFrame, rules: CleaningRules, output: str) -> DataFrame:
     """Clean and transform raw listings, and export them as time-stamped CSV under `<output>/exports`."""
-    transformed = stage(transform(clean(listings, rules)))
+    transformed = transform(clean(listings, rules))
     export_csv(transformed, f"{output}/exports", "laptops")
     return transformed
 
 
-def accepted_listings(listings: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The raw listings that can be loaded, cleaned and transformed: those that are plausible and complete."""
-    return transform(clean(listings.where(_is_complete()), rules))
+def is_accepted(bounds: Bounds) -> Column:
+    """Whether a raw listing can be loaded: it is plausible and lacks nothing. False or null for the others."""
+    return _is_complete() & bounds.is_plausible()
 
 
 def rejected_listings(listings: DataFrame, bounds: Bounds) -> DataFrame:
-    """The other raw listings, as they came, with a `reason` such as 'bad_price,missing:cpu'."""
+    """The raw listings that can't be loaded, as they came, with a `reason` such as 'bad_price,missing:cpu'."""
     problems = bounds.faults() | {f"missing:{name}": F.isnull(name) for name in _REQUIRED}
-    return listings.where(~holds(bounds.is_plausible() & _is_complete())).withColumn("reason", all_labels(problems))
+    return listings.where(~holds(is_accepted(bounds))).withColumn("reason", all_labels(problems))
 
 
 def funnel(listings: DataFrame, rules: CleaningRules) -> DataFrame:

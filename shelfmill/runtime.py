@@ -68,8 +68,9 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def on_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by `key` for work that is costly per byte, which adaptive execution would give too few tasks."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *key)
+    """Deal rows out by `key` for work that is costly per byte, which adaptive execution would give too few tasks."""
+    # By the key's hash, or Spark would skip this for rows that were just grouped by it, and merge their partitions.
+    return rows.repartition(shuffle_tasks(rows.sparkSession), F.xxhash64(*key))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

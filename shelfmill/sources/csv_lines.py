@@ -29,6 +29,8 @@ INTEGER = r"-?[0-9]{1,18}"
 NUMBER = r"-?[0-9]+(?:[.][0-9]+)?"
 # Wholly in quotes, with inner quotes doubled, or without any. Possessive, so long fields need no backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The next field and its comma in a well-formed line, capturing what stands inside the quotes if there are any.
+_CONTENT = r'\G"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class CsvLayout:
         field. Empty fields are null, and nothing is trimmed.
         """
         texts = {name: F.get("fields", place) for place, name in enumerate(self.schema.names)}
-        problems = {"shape": F.isnull("fields")}
+        problems = {"shape": ~self._has_shape()}
         for name, shape in self.shapes.items():
             problems[name] = ~matches(texts[name], shape if name in self.required else f"{shape}|")
         reason = F.when(F.col("line_no") != 1, first_label(problems))
@@ -57,8 +59,8 @@ class CsvLayout:
         is_accepted = (F.col("line_no") != 1) & ~is_rejected
         status = F.when(is_accepted, ACCEPTED).when(is_rejected, REJECTED).otherwise(HEADER)
         values = (
-            F.when(is_accepted & (texts[field.name] != ""), texts[field.name].try_cast(field.dataType)).alias(field.name)
-            for field in self.schema
+            F.when(is_accepted & (text != ""), _unescaped(text).try_cast(field.dataType)).alias(field.name)
+            for field, text in zip(self.schema, texts.values())
         )
         line_text = F.when(is_rejected, F.col("line_text")).alias("line_text")
         return judged.select("row_no", "file_name", "line_no", status.alias("status"), "reason", line_text, *values)
@@ -77,7 +79,8 @@ class CsvLayout:
         The type is the narrowest of bigint, double and string that fits every non-empty value. Lines of the
         wrong shape are ignored, and files without data give no rows.
         """
-        cells = self._split(lines).select("file_name", "line_no", F.posexplode("fields").alias("place", "text"))
+        records = self._split(lines).where(self._has_shape())
+        cells = records.select("file_name", "line_no", F.posexplode("fields").alias("place", "text"))
         is_header, text = F.col("line_no") == 1, F.col("text")
         is_value = ~is_header & (text != "")
         # Headers join in as groups of their own, which keeps the large aggregation on fixed-width buffers.
@@ -94,7 +97,7 @@ class CsvLayout:
             .otherwise("string")
         )
         fields = partial.groupBy("file_name", (F.col("place") + 1).alias("field_no")).agg(
-            F.max("name").alias("column_name"),
+            _unescaped(F.max("name")).alias("column_name"),
             F.sum("n_values").alias("n_values"),
             inferred_type.alias("inferred_type"),
             F.bool_or("has_data").alias("has_data"),
@@ -103,19 +106,21 @@ class CsvLayout:
 
     def _split(self, lines: DataFrame) -> DataFrame:
         decoded = lines.withColumn("line_text", F.decode("raw_line", self.encoding))
-        return with_computed_once(decoded, "fields", split_record(F.col("line_text"), len(self.schema)))
+        return with_computed_once(decoded, "fields", _split_record(F.col("line_text")))
 
+    def _has_shape(self) -> Column:
+        return holds(F.array_size("fields") == len(self.schema))
 
-def split_record(line: Column, n_fields: int) -> Column:
-    """The line's fields without their quotes; null unless it is well formed with exactly `n_fields`."""
 
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).otherwise(field)
+def _split_record(line: Column) -> Column:
+    """The line's fields without their enclosing quotes; null if its quotes are malformed."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
+    is_well_formed = matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, quoted_fields)
 
-    quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
-    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
-    return F.when(matches(line, f"{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}"), fields)
+
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

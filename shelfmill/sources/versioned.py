@@ -1,8 +1,9 @@
 """Output tables that can be written again, and resumed after a failure, on plain Parquet.
 
-Every write goes to a new numbered folder inside the table's folder and counts only once a marker file
-stands in it. Nothing is overwritten, renamed or deleted, so readers never see half a write, a failed run
-leaves the table as it was, and object stores work as well as HDFS. A table has one writer at a time.
+Spark cannot merge into a Parquet table, nor overwrite one that it reads. So every write goes to a new numbered
+folder inside the table's folder, and counts only once a marker file stands in it. Nothing is overwritten or
+deleted: readers never see half a write, a failed run leaves the table as it was, and object stores work as
+well as HDFS. A table has one writer at a time.
 
 A write may carry a label, such as a batch number. Writing under a label that is already there does nothing,
 which turns the retries of a stream or a scheduler into exactly one write.
@@ -14,125 +15,164 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import latest_per_key
-from shelfmill.operators.reshaping import single_row
-from shelfmill.runtime import materialize
+from shelfmill.operators.reshaping import no_rows
 from shelfmill.sources.storage import Location
 
-MAX_DELTAS = 16
+MAX_LAYERS = 16
 
 _MARKER = "_COMMITTED"
-# What a write holds: no rows; the whole table; additions; or all additions since the last whole table.
-_EMPTY, _FULL, _DELTA, _MERGED = "empty", "full", "delta", "merged"
+# The write that creates an empty table. It keeps the schema, and readers skip it.
+_CREATION = 0
 
 Check = Callable[[DataFrame], None]
 
 
+class ConcurrentWrite(Exception):
+    """Another job wrote to the table while this one did."""
+
+
 class _Write(NamedTuple):
+    """A finished write. It takes the place of all writes from the number `since` up to its own."""
+
     number: int
-    kind: str
+    since: int
     label: str
     path: str
 
 
 class Table:
-    """A table that is replaced whole or appended to. Without a `schema`, the files' own applies."""
+    """A table that is replaced whole or appended to. Without a `schema`, that of the files applies.
+
+    A `check` given to a write sees the rows as they were written, and calls the write off by raising.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | None = None, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | None = None,
+        partition_by: Sequence[str] = (),
+        max_layers: int = MAX_LAYERS,
     ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.max_layers = max_layers
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._writes())
 
     def has(self, label: str) -> bool:
         """Whether a write under `label` has finished."""
-        return any(write.label == label for write in self._writes())
+        return self._labelled(label) is not None
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with `rows`, unless it exists."""
-        if not self.exists():
-            self._write(self._no_rows() if rows is None else rows, _EMPTY if rows is None else _FULL)
+        if self.exists():
+            return
+        if rows is None:
+            self._write(no_rows(self.spark, self.schema), _CREATION, _CREATION)
+        else:
+            self.replace(rows)
 
-    def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> None:
-        """Make `rows` the whole table. `check` sees them as written, and stops the write by raising."""
-        self._write(rows, _FULL, label, check)
+    def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        return self._scan(self._labelled(label) or self._write(rows, self._next_number(), _CREATION, label, check))
 
-    def append(self, rows: DataFrame, label: str = "", check: Check | None = None) -> None:
-        """Add `rows`. `check` sees them as written, and stops the write by raising."""
-        self._write(rows, _DELTA, label, check)
+    def append(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
+        """Add `rows`, and return them as stored."""
+        write = self._labelled(label)
+        if write is None:
+            self._compact()
+            number = self._next_number()
+            write = self._write(rows, number, number, label, check)
+        return self._scan(write)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes don't change the result."""
-        return self._scan(*self.folders())
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or was `before` the write with that label. Later writes don't change the result."""
+        return self._combine(self._layers(before))
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        return [write.path for write in self._live()]
+        return [write.path for write in self._layers()]
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention job to delete while no job uses the table."""
-        writes = self._writes()
-        needed = {write.path for write in (*self._live(), *writes[-1:])}
+        needed = {write.path for write in self._layers() or self._writes()}
         return [path for path in Location(self.spark, self.path).glob("*") if path not in needed]
 
     def _writes(self) -> list[_Write]:
         writes = []
         for marker in Location(self.spark, self.path).glob(f"*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _, *label = folder.rsplit("/", 1)[1].split("-", 3)
-            writes.append(_Write(int(number), kind, "".join(label), folder))
+            number, since, _, *label = folder.rsplit("/", 1)[1].split("-", 3)
+            writes.append(_Write(int(number), int(since), "".join(label), folder))
         return sorted(writes)
 
-    def _live(self, before: str | None = None) -> list[_Write]:
+    def _labelled(self, label: str) -> _Write | None:
+        return next((write for write in self._writes() if write.label == label), None) if label else None
+
+    def _next_number(self) -> int:
+        return max((write.number for write in self._writes()), default=_CREATION) + 1
+
+    def _layers(self, before: str | None = None) -> list[_Write]:
         """The writes that make up the table, oldest first."""
-        live = []
+        layers = []
         for write in self._writes():
             if write.label == before:
                 break
-            if write.kind == _FULL:
-                live = [write]
-            elif write.kind == _MERGED:
-                live = [*live[:1], write]
-            elif write.kind == _DELTA:
-                live.append(write)
-        return live
-
-    def _write(self, rows: DataFrame, kind: str, label: str = "", check: Check | None = None) -> None:
+            if write.number != _CREATION:
+                layers = [layer for layer in layers if layer.number < write.since] + [write]
+        return layers
+
+    def _write(self, rows: DataFrame, number: int, since: int, label: str = "", check: Check | None = None) -> _Write:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         self.schema = self.schema or rows.schema
-        writes = self._writes()
-        if label and any(write.label == label for write in writes):
-            return
-        number = writes[-1].number + 1 if writes else 1
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
-        rows.to(self.schema).write.partitionBy(self.partition_by).parquet(folder)
+        name = f"{number:08d}-{since:08d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
+        write = _Write(number, since, label, f"{self.path}/{name}")
+        rows.to(self.schema).write.partitionBy(self.partition_by).parquet(write.path)
         if check:
-            check(self._scan(folder))
-        Location(self.spark, f"{folder}/{_MARKER}").touch()
+            check(self._scan(write))
+        if any(other.number >= number for other in self._writes()):
+            raise ConcurrentWrite(f"Another job has written to {self.path}; this write was not applied.")
+        Location(self.spark, f"{write.path}/{_MARKER}").touch()
+        return write
 
-    def _scan(self, *folders: str) -> DataFrame:
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders)
+    def _compact(self) -> None:
+        """Keep the folders few by joining the newest ones.
 
-    def _no_rows(self) -> DataFrame:
+        An older folder is taken along only if it isn't much larger than all that follow it, so a row is
+        rewritten a logarithmic number of times and a large table isn't rewritten for small additions.
+        """
+        layers = self._layers()
+        if len(layers) < self.max_layers:
+            return
+        sizes = [Location(self.spark, layer.path).size().n_bytes for layer in layers]
+        first = len(layers) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._write(self._combine(layers[first:]), self._next_number(), layers[first].since)
+
+    def _combine(self, layers: Sequence[_Write]) -> DataFrame:
+        if layers:
+            return self._scan(*layers)
         if self.schema is not None:
-            return single_row(self.spark, self.schema, *[None] * len(self.schema)).limit(0)
+            return no_rows(self.spark, self.schema)
         if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        return self._scan(self._writes()[-1].path).limit(0)
+        return self._scan(self._writes()[0]).limit(0)
+
+    def _scan(self, *writes: _Write) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*(write.path for write in writes))
 
 
 class KeyedTable(Table):
@@ -150,72 +190,58 @@ class KeyedTable(Table):
         schema: T.StructType,
         key: str,
         version: Sequence[str] = (),
-        max_deltas: int = MAX_DELTAS,
+        max_layers: int = MAX_LAYERS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_layers=max_layers)
         self.key = key
-        self.version = list(version)
-        self.max_deltas = max_deltas
-
-    def upsert(self, rows: DataFrame, label: str = "", check: Check | None = None) -> None:
-        """Insert or replace whole rows. `rows` must have one row per key."""
-        if label and self.has(label):
-            return
-        if len(self._live()) > self.max_deltas:
-            self._fold_deltas()
-        self.append(rows, label, check)
+        self._precedence = [*version, "_layer"]
+        self._is_versioned = bool(version)
 
-    def merge(self, rows: DataFrame, check: Check | None = None) -> None:
-        """Like `upsert`, but write the whole resulting table, which readers then need not put together."""
-        self.replace(self._overlay([*self._layers(), rows.to(self.schema)]), check=check)
+    def upsert(self, rows: DataFrame, label: str = "", check: Check | None = None) -> DataFrame:
+        """Insert or replace whole rows, of which there must be one per key. Returns them as stored."""
+        return self.append(rows, label, check)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._overlay(self._layers())
+    def merge(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Like `upsert`, but write and return the whole resulting table, which is then read without a join."""
+        return self.replace(self._overlay([*map(self._scan, self._layers()), rows.to(self.schema)]), check=check)
 
     def revisions(self, label: str) -> DataFrame:
-        """What the latest upsert, made under `label`, did to its keys.
-
-        Their rows from before it have `sign` -1 and those from after it +1. The rest of the table is dropped
-        as it is scanned.
-        """
-        (written,) = (self._scan(write.path) for write in self._writes() if write.label == label)
-        if not self._live(before=label):
+        """What the upsert under `label` changed: its rows that won, with `sign` +1, and those they replaced, -1."""
+        written = self._scan(self._labelled(label))
+        earlier = [self._scan(layer) for layer in self._layers(before=label)]
+        if not earlier:
             return written.withColumn("sign", F.lit(1))
-        earlier = Lookup.of(written.select(self.key)).join(self._stacked(self._layers(label)), [self.key], "left_semi")
-        before = self._winners(earlier)
-        if self.version:
-            before = materialize(before)
-            written = self._winners(self._stacked([before, written]))
-        return before.withColumn("sign", F.lit(-1)).unionByName(written.withColumn("sign", F.lit(1)))
-
-    def _fold_deltas(self) -> None:
-        """Keep reads fast. The base is rewritten only once the deltas have grown to half its size."""
-        base, *deltas = (Location(self.spark, write.path).size().n_bytes for write in self._live())
-        if 2 * sum(deltas) >= base:
-            self.replace(self.read())
-        else:
-            self._write(self._winners(self._stacked(self._layers()[1:])), _MERGED)
+        rivals = self._stack(earlier).join(written.select(self.key), self.key, "left_semi")
+        contenders = rivals.unionByName(written.withColumn("_layer", F.lit(len(earlier))))
 
-    def _layers(self, before: str | None = None) -> list[DataFrame]:
-        return [self._scan(write.path) for write in self._live(before)] or [self._no_rows()]
+        # A key has at most one row in each layer, which bounds this window.
+        best_first = Window.partitionBy(self.key).orderBy(*map(F.desc_nulls_last, self._precedence))
+        ranked = contenders.withColumns(
+            {"_place": F.row_number().over(best_first), "_winner": F.first("_layer").over(best_first)}
+        )
+        changed = ranked.where((F.col("_winner") == len(earlier)) & (F.col("_place") <= 2))
+        return changed.select(*self.schema.names, F.when(F.col("_place") == 1, 1).otherwise(-1).alias("sign"))
+
+    def _combine(self, layers: Sequence[_Write]) -> DataFrame:
+        return self._overlay([self._scan(layer) for layer in layers]) if layers else super()._combine(layers)
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Resolve only the keys that later layers touch; the rest of the base passes straight through."""
-        base, *deltas = layers
-        if not deltas:
+        """Resolve only the keys that later layers touch; the rest of the first passes straight through."""
+        base, *later = layers
+        if not later:
             return base
-        touched = self._stacked(deltas).select(self.key)
-        contenders = [base.join(touched, self.key, "left_semi"), *deltas] if self.version else deltas
-        winners = contenders[0] if len(contenders) == 1 else self._winners(self._stacked(contenders))
-        return base.join(touched, self.key, "left_anti").unionByName(winners).select(self.schema.names)
-
-    def _stacked(self, layers: Sequence[DataFrame]) -> DataFrame:
+        touched = self._stack(later).select(self.key)
+        contenders = [base.join(touched, self.key, "left_semi"), *later] if self._is_versioned else later
+        winners = self._stack(contenders)
+        if len(contenders) > 1:
+            winners = latest_per_key(winners, [self.key], self._precedence)
+        untouched = base.join(touched, self.key, "left_anti")
+        return untouched.unionByName(winners.drop("_layer")).select(self.schema.names)
+
+    @staticmethod
+    def _stack(layers: Sequence[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
 
-    def _winners(self, stacked: DataFrame) -> DataFrame:
-        return latest_per_key(stacked, [self.key], [*self.version, "_layer"]).select(self.schema.names)
-
 
 class Quarantine(Table):
     """Rejected rows, gathered over all runs in `<output>/quarantine/<name>`."""
@@ -223,13 +249,11 @@ class Quarantine(Table):
     def __init__(self, spark: SparkSession, output: str, name: str):
         super().__init__(spark, f"{output}/quarantine/{name}")
 
-    def read(self) -> DataFrame:
+    def read(self, before: str | None = None) -> DataFrame:
         """Every rejected row once, however often it was delivered or its load was repeated."""
-        return super().read().distinct()
+        return super().read(before).distinct()
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the contents of the table at `path`, and return them as stored."""
-    table = Table(rows.sparkSession, path, partition_by=partition_by)
-    table.replace(rows)
-    return table.read()
+    return Table(rows.sparkSession, path, partition_by=partition_by).replace(rows)

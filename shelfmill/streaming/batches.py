@@ -1,7 +1,6 @@
 """Reading tables as streams, and running a function on every micro-batch."""
 
 import math
-import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -10,10 +9,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmill import schemas
+from shelfmill.sources.storage import Location
 from shelfmill.sources.tables import read_table, table_path
 from shelfmill.sources.versioned import Table
 
 REPLAY_BATCHES = 3
+_BYTES_PER_LANDED_FILE = 2**19
 
 
 class Batch(NamedTuple):
@@ -44,8 +45,10 @@ def replay_table(
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
         landing = Table(spark, f"{output}/landing/{name}")
-        landing.create(rows.repartition(n_batches))
-        (folder,), n_files = landing.folders(), n_batches
+        bytes_per_batch = Location(spark, folder).size().n_bytes // n_batches
+        n_files = n_batches * min(bytes_per_batch // _BYTES_PER_LANDED_FILE + 1, spark.sparkContext.defaultParallelism)
+        landing.create(rows.repartition(n_files))
+        (folder,) = landing.folders()
     return parquet_stream(spark, folder, schemas.TABLES[name], math.ceil(n_files / n_batches))
 
 
@@ -62,18 +65,8 @@ def start_batches(
         # The id lives in the progress folder. If that is lost, batches count from 0 again under new labels
         # and aren't mistaken for finished ones.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(_in_session(spark, rows), number, f"{stream_id[:8]}-{number}"))
+        handle(Batch(rows, number, f"{stream_id[:8]}-{number}"))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
-
-
-def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Move a batch out of the stream's own session, in which a stateful query turns adaptive execution off."""
-    view = f"batch_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)

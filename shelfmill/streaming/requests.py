@@ -1,23 +1,19 @@
 """Answering inventory requests as they arrive, each exactly once."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmill import schemas
+from shelfmill.operators.joins import Lookup
 from shelfmill.plans.inventory import Inventory
-from shelfmill.runtime import fresh_folder, materialize
+from shelfmill.runtime import concurrently, fresh_folder
 from shelfmill.sources.versioned import Table
 from shelfmill.streaming.batches import Batch, replay_table, start_batches
 
 _ANSWER = schemas.columns(
     request_id=schemas.LONG, kind=schemas.TEXT, found=T.BooleanType(), first_id=schemas.LONG, last_id=schemas.LONG
 )
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def answer_log(spark: SparkSession, output: str) -> Table:
@@ -28,30 +24,24 @@ def answer_log(spark: SparkSession, output: str) -> Table:
 def start_answering(requests: DataFrame, inventory: Inventory, output: str, every: str | None = None) -> StreamingQuery:
     """Append the answer to every new request to the log. The inventory's price tables are built only once.
 
-    A retry may come arbitrarily late, so the stream remembers every request id.
+    A retry may come arbitrarily late, so the log itself is what remembers the answered requests: each batch
+    scans its id column. Streaming deduplication would need a second, ever-growing copy of the ids, and would
+    send all copies of a much-retried request to one task.
     """
     spark = requests.sparkSession
     log = answer_log(spark, output)
 
+    def answered_before(batch: Batch) -> DataFrame:
+        logged = log.read().select("request_id")
+        if not log.exists():
+            return logged
+        return Lookup.of(batch.rows.select("request_id").distinct()).prefilter(logged, ["request_id"])
+
     def answer(batch: Batch) -> None:
-        # Reading the batch is what updates the remembered ids, so it must happen once, even in a retry.
-        log.append(inventory.answer(materialize(batch.rows)), batch.label)
-
-    with _state_on_disk(spark):
-        return start_batches(requests.dropDuplicates(["request_id"]), output, answer, every)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has chosen a state store, start streams with RocksDB, whose state may outgrow memory."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        answers, known = concurrently(spark, lambda: inventory.answer(batch.rows), lambda: answered_before(batch))
+        log.append(answers.join(known, "request_id", "left_anti"), batch.label)
+
+    return start_batches(requests, output, answer, every)
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,13 @@ from pyspark.sql.types import StructType
 
 from shelfmill import schemas
 
+# Makes small inputs take the paths of large ones: nothing is broadcast, and shuffles keep several tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 # A made-up listing that passes every rule; tests change single values of it.
 SOUND_LISTING = {
     "company": "Obrix",

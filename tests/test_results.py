@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfmill.plans import (
@@ -36,7 +38,7 @@ from shelfmill.streaming import listings as streaming_listings
 from shelfmill.streaming import requests as streaming_requests
 from shelfmill.streaming import results_sql
 from shelfmill.streaming import topics as streaming_topics
-from tests.support import assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 EXPECTED = {
     loads.etl_csv_to_star: loads_sql.LAPTOPS_FROM_CSV,
@@ -116,20 +118,31 @@ EXPECTED = {
     streaming_topics.stream_tag_popularity: results_sql.MONTHLY_TAG_POPULARITY,
 }
 
-each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+TABLES = ("realistic", "awkward", "empty")
+
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables, empty_tables):
+    """The selected comparisons, run side by side: on tables this small a job leaves most cores idle.
 
-@each_job
-def test_realistic_tables(spark, sample_tables, job):
-    assert_matches_sql(job(spark, sample_tables), sample_tables, EXPECTED[job])
+    The awkward tables take the paths of large inputs, in a time zone other than UTC.
+    """
+    elsewhere = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}.items():
+        elsewhere.conf.set(key, value)
+    setups = dict(zip(TABLES, [(spark, sample_tables), (elsewhere, awkward_tables), (spark, empty_tables)]))
 
+    def compare(job, tables):
+        session, data_dir = setups[tables]
+        assert_matches_sql(job(session, data_dir), data_dir, EXPECTED[job])
 
-@each_job
-def test_awkward_tables_on_the_large_paths_in_another_time_zone(spark, awkward_tables, as_if_large, job):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(job(spark, awkward_tables), awkward_tables, EXPECTED[job])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["job"], case["tables"]): pool.submit(compare, case["job"], case["tables"]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, empty_tables), empty_tables, EXPECTED[job])
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", TABLES)
+def test_result_equals_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
