@@ -10,6 +10,8 @@ WEIGHT_UNIT = "kg"
 
 WHOLE_NUMBER = r"[0-9]+"
 DECIMAL_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+DRIVE = r"(?s)\A([0-9]{1,9}(?:\.[0-9]{1,6})?) ?(GB|TB) +(.+)\z"
+GB_PER_TB = 1000
 
 
 def without_unit(text: Column, unit: str) -> Column:
@@ -47,3 +49,15 @@ def tidy_decimal(digits: Column) -> Column:
 def with_unit(amount: Column, unit: str) -> Column:
     """The amount followed by its unit; null for null."""
     return F.concat(amount.cast("string"), F.lit(unit))
+
+
+def drive_texts(storage: Column) -> Column:
+    """The drives in a storage description: '240GB NVMe +  3TB Disk' gives ['240GB NVMe', '3TB Disk']."""
+    return F.split(F.trim(storage), r" *\+ *")
+
+
+def read_drive(drive: Column) -> tuple[Column, Column]:
+    """A drive's gigabytes and kind: '1.9TB NVMe' gives (1900.0, 'NVMe'). Both are null if it is unreadable."""
+    amount, unit, kind = (F.nullif(F.regexp_extract(drive, DRIVE, group), F.lit("")) for group in (1, 2, 3))
+    gigabytes = amount.cast("decimal(15,6)") * F.when(unit == "TB", GB_PER_TB).otherwise(1)
+    return gigabytes.cast("double"), kind

@@ -53,6 +53,10 @@ class Dimension:
         """The parts and one id for each member: the least, so that a member stored twice never multiplies rows."""
         return stored.groupBy(*self.parts).agg(F.min(self.id).alias(self.id))
 
+    def with_first_id(self, stored: DataFrame) -> DataFrame:
+        """Add first_id to the stored rows: the least id under which the same member is stored."""
+        return stored.join(self.first_ids(stored).withColumnRenamed(self.id, "first_id"), list(self.parts))
+
     def ids_by_text(self, stored: DataFrame, texts: DataFrame) -> Lookup:
         """The source column and the id, for those of `distinct_texts` whose member is stored."""
         return Lookup.of(self.unpack(texts).join(self.first_ids(stored), list(self.parts)).select(self.source, self.id))

@@ -1,10 +1,13 @@
-"""Checks that list what is wrong with the feed or the pending changes, without changing anything."""
+"""Checks that list what is wrong with the feed, the pending changes or the store, without changing anything."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill import schemas
 from shelfmill.operators import constraints
+from shelfmill.operators.dimensions import Dimension
 from shelfmill.operators.joins import Lookup
 from shelfmill.plans.star import MEASURES, Star
 from shelfmill.sources.tables import read_listings, read_table
@@ -31,6 +34,30 @@ def find_originals(stock: DataFrame, listings: DataFrame) -> DataFrame:
     return counted.select("row_no", "laptop_id", "n_same_id", "n_equal", status.alias("status"))
 
 
+def dimension_health(star: Star) -> DataFrame:
+    """Per dimension: its rows, those that repeat an earlier member, those unused, and the laptops it fails."""
+    keys = [dimension.id for dimension in star.dimensions]
+    uses = star.laptops.unpivot([], keys, "foreign_key", "id").groupBy("foreign_key", "id").count()
+
+    def members(dimension: Dimension) -> DataFrame:
+        own_id = F.col(dimension.id)
+        stored = dimension.with_first_id(star.dimensions[dimension])
+        is_duplicate = (own_id != F.col("first_id")).alias("is_duplicate")
+        return stored.select(F.lit(dimension.id).alias("foreign_key"), own_id.alias("id"), is_duplicate)
+
+    stored = reduce(DataFrame.union, map(members, star.dimensions))
+    return (
+        stored.join(uses, ["foreign_key", "id"], "full")
+        .groupBy("foreign_key")
+        .agg(
+            F.count("is_duplicate").alias("n_members"),
+            F.count_if("is_duplicate").alias("n_duplicates"),
+            F.count_if(F.isnull("count")).alias("n_unused"),
+            F.sum(F.when(F.isnull("is_duplicate"), F.col("count")).otherwise(0)).alias("n_orphaned_laptops"),
+        )
+    )
+
+
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeps laptop_id from being the feed's primary key, telling plain resends from conflicting versions."""
     return constraints.key_violations(read_listings(spark, data_dir), "laptop_id", "row_no")
@@ -61,3 +88,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_originals_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row of the tidy stock file is still present and unaltered inside the dirty feed."""
     return find_originals(read_table(spark, data_dir, "inventory"), read_listings(spark, data_dir))
+
+
+def audit_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of the stored dimensions: members stored twice, members unused, and laptops without a member."""
+    return dimension_health(Star.read(spark, data_dir))

@@ -3,6 +3,7 @@
 from shelfmill import schemas
 
 _DESCRIPTION = ", ".join(schemas.DESCRIPTION.names)
+_PARENTS = {"cpu_id": "stored_cpus", "gpu_id": "stored_gpus", "screen_id": "stored_screens"}
 
 KEY_VIOLATIONS = f"""
 SELECT laptop_id, CASE WHEN laptop_id IS NULL THEN 'missing' ELSE 'repeated' END AS problem, count(*) AS n_rows,
@@ -27,7 +28,7 @@ ORPHANED_KEYS = " UNION ALL ".join(
            count(DISTINCT laptop_id) AS n_laptops, min(change_id) AS first_change_id
     FROM laptop_changes ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}
     """
-    for key, parent in {"cpu_id": "stored_cpus", "gpu_id": "stored_gpus", "screen_id": "stored_screens"}.items()
+    for key, parent in _PARENTS.items()
 )
 
 _SAME_DESCRIPTION = " AND ".join(f"f.{name} IS NOT DISTINCT FROM i.{name}" for name in schemas.DESCRIPTION.names)
@@ -39,3 +40,14 @@ SELECT i.row_no, i.laptop_id, count(f.row_no) AS n_same_id,
 FROM inventory i LEFT JOIN laptop_feed f ON f.laptop_id = i.laptop_id
 GROUP BY i.row_no, i.laptop_id
 """
+
+DIMENSION_HEALTH = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS foreign_key, count(*) AS n_members,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE ({key}) FROM {parent})) AS n_duplicates,
+           count(*) FILTER ({key} NOT IN (SELECT {key} FROM stored_laptops)) AS n_unused,
+           (SELECT count(*) FROM stored_laptops ANTI JOIN {parent} USING ({key})) AS n_orphaned_laptops
+    FROM {parent} HAVING n_members + n_orphaned_laptops > 0
+    """
+    for key, parent in _PARENTS.items()
+)

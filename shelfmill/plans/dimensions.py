@@ -1,4 +1,4 @@
-"""Building and extending dimensions on their own, outside a full load."""
+"""Building, extending and tidying dimensions on their own, outside a full load."""
 
 from functools import partial, reduce
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.operators.dimensions import Dimension, distinct_texts
+from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import SortedRows
 from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds
-from shelfmill.plans.star import CPU, DIMENSIONS, GPU, SCREEN
+from shelfmill.plans.reports import report
+from shelfmill.plans.star import CPU, DIMENSIONS, GPU, SCREEN, Star, StarStore
 from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.csv_files import export_csv
 from shelfmill.sources.tables import read_listings, read_table
@@ -63,6 +65,30 @@ def number_builds(listings: DataFrame) -> DataFrame:
     return numbered.rows.select("configuration_id", *CONFIGURATION, "number_in_product", "n_rows")
 
 
+def without_duplicate_members(star: Star, output: str) -> Star:
+    """Write `star` to `output` with every member under its least id only, and the laptops pointing there.
+
+    The ids that were given up are reported with their replacements, for whoever still holds them.
+    """
+
+    def retire(dimension: Dimension) -> Lookup:
+        stored = dimension.with_first_id(star.dimensions[dimension])
+        retired = Lookup.of(stored.where(F.col(dimension.id) != F.col("first_id")).select(dimension.id, "first_id"))
+        report(retired.rows, output, f"retired_{dimension.id}s")
+        return retired
+
+    spark, laptops, dimensions = star.laptops.sparkSession, star.laptops, {}
+    retired_ids = concurrently(spark, *(partial(retire, dimension) for dimension in star.dimensions))
+    for (dimension, members), retired in zip(star.dimensions.items(), retired_ids):
+        dimensions[dimension] = retired.join(members, [dimension.id], "left_anti")
+        repointed = retired.join(laptops, [dimension.id]).withColumn(dimension.id, F.coalesce("first_id", dimension.id))
+        laptops = repointed.select(laptops.columns)
+
+    store = StarStore(spark, output)
+    store.create(Star(laptops, dimensions))
+    return store.read()
+
+
 def build_dimensions(
     spark: SparkSession, data_dir: str, output: str | None = None, bounds: Bounds = USUAL_BOUNDS
 ) -> DataFrame:
@@ -84,3 +110,8 @@ def extend_cpu_dimension(spark: SparkSession, data_dir: str, output: str | None
 def number_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate ids for a dimension that grows with the data: the builds of all products."""
     return number_builds(read_listings(spark, data_dir))
+
+
+def merge_duplicate_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stored star anew with each component under one id; returns its laptops."""
+    return without_duplicate_members(Star.read(spark, data_dir), output or fresh_folder(spark, "star")).laptops

@@ -32,3 +32,15 @@ SELECT row_number() OVER (ORDER BY product, cpu, gpu, screen_resolution, memory)
        count(*) AS n_rows
 FROM laptop_feed GROUP BY product, cpu, gpu, screen_resolution, memory
 """
+
+REPOINTED_LAPTOPS = """
+SELECT laptop_id, c.first_id AS cpu_id, g.first_id AS gpu_id, s.first_id AS screen_id,
+       l.* EXCLUDE (laptop_id, cpu_id, gpu_id, screen_id)
+FROM stored_laptops l
+JOIN (SELECT *, min(cpu_id) OVER (PARTITION BY cpu_brand, cpu_model, cpu_speed) AS first_id FROM stored_cpus) c
+    ON c.cpu_id = l.cpu_id
+JOIN (SELECT *, min(gpu_id) OVER (PARTITION BY gpu_brand, gpu_model) AS first_id FROM stored_gpus) g
+    ON g.gpu_id = l.gpu_id
+JOIN (SELECT *, min(screen_id) OVER (PARTITION BY screen_size, screen_type) AS first_id FROM stored_screens) s
+    ON s.screen_id = l.screen_id
+"""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmill import schemas
+from shelfmill.functions.logic import first_label, holds
 from shelfmill.functions.randomness import Draws
 from shelfmill.functions.units import RAM_UNIT, WEIGHT_UNIT
 from shelfmill.operators.constraints import require_same_rows
 from shelfmill.operators.corruption import Uniform, add_error_copies, add_typos
 from shelfmill.operators.profiling import has_duplicates
 from shelfmill.operators.reshaping import single_row
+from shelfmill.plans.cleaning import CleaningRules
 from shelfmill.plans.reports import report
 from shelfmill.runtime import fresh_folder
 from shelfmill.sources.csv_files import export_csv, read_export
@@ -49,6 +51,14 @@ def with_error_copies(stock: DataFrame, n_copies: int = 1, seed: int = SEED) ->
     return rows.select(DIRTY_LISTING.names)
 
 
+def dirty_listings(stock: DataFrame, n_copies: int = 100, seed: int = SEED) -> DataFrame:
+    """The stock with misspelt makers and `n_copies` error copies of every row."""
+    # Tasks are sized by the rows that they will make, many times those that they read.
+    n_rows = stock.count() * (n_copies + 1)
+    n_tasks = max(stock.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
+    return with_error_copies(misspell_companies(stock, seed).repartition(n_tasks, "row_no"), n_copies, seed)
+
+
 def audit_copies(rows: DataFrame) -> DataFrame:
     """Per copy_no: its rows, ids, missing measurements and price range."""
     return rows.groupBy("copy_no").agg(
@@ -62,14 +72,38 @@ def audit_copies(rows: DataFrame) -> DataFrame:
     )
 
 
+def score_cleaning(stock: DataFrame, dirty: DataFrame, rules: CleaningRules) -> DataFrame:
+    """How well `rules` undo the dirtying of `stock`: n_rows for each kind of row and its outcome.
+
+    An 'error_copy' is 'dropped' or 'kept'. An original, 'intact' or 'misspelt', is 'dropped', or comes out
+    with the 'right_maker' or a 'wrong_maker'.
+    """
+    is_original, is_kept = F.col("copy_no") == 0, holds(rules.bounds.is_plausible())
+    copies = dirty.where(~is_original).select(F.lit("error_copy").alias("kind"), is_kept.alias("is_kept"))
+
+    originals = dirty.where(is_original).select("row_no", "company", is_kept.alias("is_kept"))
+    corrected = rules.companies.with_nearest(originals, "company", rules.max_distance, "nearest")
+    true_company = F.col("true_company")
+    judged = corrected.join(stock.select("row_no", F.col("company").alias("true_company")), "row_no").select(
+        F.when(true_company.eqNullSafe(F.col("company")), "intact").otherwise("misspelt").alias("kind"),
+        "is_kept",
+        true_company.eqNullSafe(F.coalesce("nearest", "company")).alias("is_right"),
+    )
+
+    is_right = F.col("is_right")
+    outcome = first_label(
+        {"dropped": ~F.col("is_kept"), "right_maker": is_right, "wrong_maker": ~is_right, "kept": F.lit(True)}
+    )
+    rows = judged.unionByName(copies, allowMissingColumns=True)
+    return rows.groupBy("kind", outcome.alias("outcome")).agg(F.count("*").alias("n_rows"))
+
+
 def run_dirtying(
     stock: DataFrame, output: str, n_copies: int = 100, seed: int = SEED, compression: str = "gzip"
 ) -> DataFrame:
     """Export the misspelt stock and its error copies as CSV, and report on what the files hold."""
     spark = stock.sparkSession
-    # Tasks are sized by what they will write, many times what they read.
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(stock.count() * (n_copies + 1) / _ROWS_PER_TASK))
-    rows = with_error_copies(misspell_companies(stock, seed).repartition(n_tasks, "row_no"), n_copies, seed)
+    rows = dirty_listings(stock, n_copies, seed)
     path = export_csv(rows, f"{output}/exports", "laptops_dirty", compression=compression)
 
     written = read_export(spark, path, DIRTY_LISTING)

@@ -55,10 +55,10 @@ def load_listings(listings: DataFrame, rules: CleaningRules, store: StarStore, l
     return store.upsert_laptops(prepare_laptops(listings, rules, store, label), label)
 
 
-def load_csv(spark: SparkSession, source: DataFrame | str, rules: CleaningRules, target: str) -> Star:
-    """Load CSV files, or a table of their lines, into the star at `target`; report on them and export it all."""
+def load_and_export(listings: DataFrame, rules: CleaningRules, target: str) -> Star:
+    """Load raw listings into the star at `target`, report their quality before and after, and export it all."""
+    spark = listings.sparkSession
     store = StarStore(spark, target)
-    listings = ingest(spark, source, target)
     transformed = transform(clean(listings, rules))
 
     def export(rows: DataFrame, name: str) -> None:
@@ -79,6 +79,11 @@ def load_csv(spark: SparkSession, source: DataFrame | str, rules: CleaningRules,
     return star
 
 
+def load_csv(spark: SparkSession, source: DataFrame | str, rules: CleaningRules, target: str) -> Star:
+    """`load_and_export` for CSV files or a table of their lines, quarantining the lines that can't be read."""
+    return load_and_export(ingest(spark, source, target), rules, target)
+
+
 def write_price_reports(star: Star, target: str) -> DataFrame:
     """Write the standing price analyses under `<target>/reports`, and return the summary per maker."""
     analyses = {

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmill.functions.text import UNKNOWN
 from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import SortedRows, rank_table, sum_after, sum_before, top_rows
 from shelfmill.operators.quantiles import mark_middle, median
 from shelfmill.plans.star import CPU, DETAIL, GPU, Star
+from shelfmill.plans.transform import with_drives
 from shelfmill.runtime import materialize
 from shelfmill.sources.tables import read_table
 
@@ -42,11 +44,20 @@ def ranked_in_company(star: Star) -> DataFrame:
 
 def dearest_per_company(star: Star, n: int = 10, company: str | None = None) -> DataFrame:
     """The `n` dearest laptops of each maker, or of one, in full detail with price_rank and place."""
+    return _first_per_company(star, F.desc("price"), n, company)
+
+
+def cheapest_per_company(star: Star, n: int = 10, company: str | None = None) -> DataFrame:
+    """Like `dearest_per_company`, with rank and place counted from the cheapest."""
+    return _first_per_company(star, F.asc("price"), n, company)
+
+
+def _first_per_company(star: Star, by_price: Column, n: int, company: str | None) -> DataFrame:
     detail = star.detail() if company is None else star.detail().where(F.col("company") == company)
-    top = top_rows(detail, _dearest_first(), n, by=["company"])
-    # Whatever is dearer than one of a maker's first n is among them, so ranking these few rows is enough.
-    price_rank = F.rank().over(Window.partitionBy("company").orderBy(F.desc("price"))).cast("long")
-    return top.select(*DETAIL, price_rank.alias("price_rank"), "place")
+    first = top_rows(detail, [by_price, "laptop_id"], n, by=["company"])
+    # Whatever ranks before one of a maker's first n is among them, so ranking these few rows is enough.
+    price_rank = F.rank().over(Window.partitionBy("company").orderBy(by_price)).cast("long")
+    return first.select(*DETAIL, price_rank.alias("price_rank"), "place")
 
 
 def flagships(star: Star, n: int = 15) -> DataFrame:
@@ -110,6 +121,28 @@ def component_prices(star: Star) -> DataFrame:
     )
 
 
+def prices_by_storage(laptops: DataFrame) -> DataFrame:
+    """Laptops, mean capacity and mean price per mix of drive kinds, such as 'Disk + NVMe'.
+
+    Each distinct storage text is taken apart once. A drive that can't be read is of the kind 'Unknown', and
+    adds nothing to the capacity.
+    """
+    texts = laptops.groupBy("memory").agg(F.count("*").alias("n"), F.sum("price").alias("total_price"))
+    mixes = (
+        with_drives(texts)
+        .groupBy(texts.columns)
+        .agg(
+            F.array_join(F.sort_array(F.collect_set(F.coalesce("kind", F.lit(UNKNOWN)))), " + ").alias("storage"),
+            F.zeroifnull(F.sum("size_gb")).alias("capacity_gb"),
+        )
+    )
+    return mixes.groupBy("storage").agg(
+        F.sum("n").alias("n_laptops"),
+        (F.sum(F.col("capacity_gb") * F.col("n")) / F.sum("n")).alias("avg_capacity_gb"),
+        (F.sum("total_price") / F.sum("n")).alias("avg_price"),
+    )
+
+
 def avg_price_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makers by the mean price of their stored laptops."""
     return average_price(read_table(spark, data_dir, "stored_laptops"), "company", "avg_price_by_company")
@@ -140,6 +173,11 @@ def top_ten_per_company(spark: SparkSession, data_dir: str, company: str | None
     return dearest_per_company(Star.read(spark, data_dir), company=company)
 
 
+def cheapest_ten_per_company(spark: SparkSession, data_dir: str, company: str | None = None) -> DataFrame:
+    """The ten cheapest stored laptops of each maker, or of the one named."""
+    return cheapest_per_company(Star.read(spark, data_dir), company=company)
+
+
 def company_flagships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makers' dearest laptops: the top fifteen by price."""
     return flagships(Star.read(spark, data_dir))
@@ -153,3 +191,8 @@ def top_priced_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_brand_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prices by processor brand, processor speed and graphics brand."""
     return component_prices(Star.read(spark, data_dir))
+
+
+def storage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prices and capacities by the kinds of drive that a laptop has."""
+    return prices_by_storage(read_table(spark, data_dir, "stored_laptops"))

@@ -1,5 +1,7 @@
 """What the price analyses return, in DuckDB SQL."""
 
+from shelfmill.plans.transform_sql import drives
+
 DETAIL_COLUMNS = """
 laptop_id, company, product, type_name, ram, memory, inches, opsys, weight_kg, price,
 cpu_brand, cpu_model, cpu_speed, gpu_brand, gpu_model, screen_size, screen_type
@@ -35,6 +37,12 @@ SELECT *, row_number() OVER (PARTITION BY company ORDER BY price DESC, laptop_id
 FROM ({RANKED_IN_COMPANY}) QUALIFY place <= 10
 """
 
+TEN_CHEAPEST_PER_COMPANY = f"""
+SELECT *, rank() OVER (PARTITION BY company ORDER BY price) AS price_rank,
+       row_number() OVER (PARTITION BY company ORDER BY price, laptop_id)::INT AS place
+FROM ({STORED_DETAIL}) QUALIFY place <= 10
+"""
+
 FLAGSHIPS = f"""
 SELECT row_number() OVER (ORDER BY price DESC, laptop_id)::INT AS place, * EXCLUDE (price_rank)
 FROM ({RANKED_IN_COMPANY}) WHERE price_rank = 1 QUALIFY place <= 15
@@ -57,3 +65,13 @@ SELECT cpu_brand, cpu_speed, gpu_brand, count(*) AS n_laptops, avg(price) AS avg
 FROM stored_laptops JOIN stored_cpus USING (cpu_id) JOIN stored_gpus USING (gpu_id)
 GROUP BY cpu_brand, cpu_speed, gpu_brand
 """
+
+PRICES_BY_STORAGE = f"""
+SELECT storage, count(*) AS n_laptops, avg(capacity_gb) AS avg_capacity_gb, avg(price) AS avg_price
+FROM (
+    SELECT price, coalesce(sum(size_gb), 0) AS capacity_gb,
+           array_to_string(list_sort(list(DISTINCT coalesce(kind, 'Unknown'))), ' + ') AS storage
+    FROM ({drives("stored_laptops")}) GROUP BY laptop_id, price
+)
+GROUP BY storage
+"""

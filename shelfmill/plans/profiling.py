@@ -9,6 +9,8 @@ from shelfmill.functions.numbers import is_finite
 from shelfmill.functions.text import split_first_word
 from shelfmill.operators import profiling, sampling, sketches
 from shelfmill.operators.cleaning import search
+from shelfmill.operators.ordering import top_rows
+from shelfmill.plans.cleaning import USUAL_BOUNDS
 from shelfmill.plans.reports import report
 from shelfmill.runtime import fresh_folder
 from shelfmill.sources.tables import read_listings, read_table
@@ -58,6 +60,17 @@ def product_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
     return configurations_per_product(read_listings(spark, data_dir))
 
 
+def repeated_product_examples(
+    spark: SparkSession, data_dir: str, n_products: int = 4, n_examples: int = 5
+) -> DataFrame:
+    """The first plausible listings of the commonest products, to see by eye how their builds differ."""
+    listings = read_listings(spark, data_dir).where(USUAL_BOUNDS.is_plausible() & F.isnotnull("product"))
+    counts = listings.groupBy("product").agg(F.count("*").alias("n_listings"))
+    commonest = F.broadcast(counts.orderBy(F.desc("n_listings"), "product").limit(n_products))
+    examples = top_rows(listings.join(commonest, "product"), ["row_no"], n_examples, by=["product"])
+    return examples.select(*listings.columns, "n_listings", "place")
+
+
 def gpu_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and distinct texts per graphics brand, to verify how the graphics text splits."""
     texts = read_listings(spark, data_dir).where(F.isnotnull("gpu")).groupBy("gpu").count()

@@ -1,6 +1,7 @@
 """What the exact profiling jobs return, in DuckDB SQL."""
 
 from shelfmill import schemas
+from shelfmill.plans.cleaning_sql import CLEANED_FEED
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -47,6 +48,15 @@ FROM (
 GROUP BY product HAVING count(*) > 1
 """
 
+PRODUCT_EXAMPLES = f"""
+SELECT *, row_number() OVER (PARTITION BY product ORDER BY row_no)::INT AS place
+FROM (
+    SELECT * EXCLUDE (listed_at), count(*) OVER (PARTITION BY product) AS n_listings
+    FROM laptop_feed WHERE product IS NOT NULL AND row_no IN (SELECT row_no FROM ({CLEANED_FEED}))
+)
+QUALIFY place <= 5 AND dense_rank() OVER (ORDER BY n_listings DESC, product) <= 4
+"""
+
 GPU_BRAND_COUNTS = """
 SELECT regexp_extract(gpu, '^[A-Za-z0-9_]*') AS gpu_brand, count(*) AS n_rows, count(DISTINCT gpu) AS n_texts
 FROM laptop_feed WHERE gpu IS NOT NULL GROUP BY gpu_brand

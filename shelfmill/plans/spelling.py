@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmill.functions.logic import holds
 from shelfmill.functions.similarity import blended_similarity, fold_ascii_case, plain_words, similarity
 from shelfmill.operators.components import name_groups
 from shelfmill.operators.edit_distance import nearest_within, one_edit_links
@@ -40,19 +41,28 @@ def spelling_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
 
 
+def score_spellings(spellings: DataFrame, companies: Vocabulary, scoring: Scoring) -> DataFrame:
+    """Add best_company and its score to distinct spellings of company. Ties go to the name listed first."""
+    values = spellings.withColumnRenamed("company", "value")
+    best = companies.best_matches(values, lambda value, name: -scoring.compare(value, name), scoring.prepare)
+    return best.select(*values.columns, "name", F.abs("cost")).toDF(*spellings.columns, "best_company", "score")
+
+
 def correct_by_score(listings: DataFrame, companies: Vocabulary, scoring: Scoring, min_score: float) -> DataFrame:
     """Add corrected_company and score: the best-scoring valid name if it reaches `min_score`, else the raw one.
 
-    Each distinct spelling is scored once. Ties go to the name listed first.
+    Each distinct spelling is scored once.
     """
-    spellings = spelling_counts(listings, "company").select(F.col("company").alias("value"))
-    best = companies.best_matches(spellings, lambda value, name: -scoring.compare(value, name), scoring.prepare)
-    corrections = best.select(
-        F.col("value").alias("company"),
-        F.when(-F.col("cost") >= min_score, F.col("name")).otherwise(F.col("value")).alias("corrected_company"),
-        F.abs("cost").alias("score"),
-    )
-    return Lookup.of(corrections).join(listings, ["company"]).select(*listings.columns, "corrected_company", "score")
+    scored = score_spellings(listings.select("company").dropna().distinct(), companies, scoring)
+    corrected = F.when(F.col("score") >= min_score, F.col("best_company")).otherwise(F.col("company"))
+    corrections = Lookup.of(scored.select("company", corrected.alias("corrected_company"), "score"))
+    return corrections.join(listings, ["company"]).select(*listings.columns, "corrected_company", "score")
+
+
+def wrong_spellings(listings: DataFrame, companies: Vocabulary) -> DataFrame:
+    """company and n_rows for the makers that aren't on the list."""
+    spellings = companies.with_listed(spelling_counts(listings, "company"), "company", "is_valid")
+    return spellings.where(~F.col("is_valid")).drop("is_valid")
 
 
 def match_to_catalogue(listings: DataFrame, catalogue: DataFrame, max_distance: int) -> DataFrame:
@@ -85,8 +95,7 @@ def split_by_valid_company(spark: SparkSession, data_dir: str, output: str | Non
 def company_correction_map(spark: SparkSession, data_dir: str, max_distance: int = MAX_COMPANY_DISTANCE) -> DataFrame:
     """Every wrong spelling of a maker with its nearest valid name, distance and ties, for review."""
     companies = valid_companies(spark, data_dir)
-    spellings = spelling_counts(read_listings(spark, data_dir), "company").toDF("value", "n_rows")
-    wrong = companies.with_listed(spellings, "value", "is_valid").where(~F.col("is_valid")).drop("is_valid")
+    wrong = wrong_spellings(read_listings(spark, data_dir), companies).withColumnRenamed("company", "value")
     nearest = companies.with_ties(companies.best_matches(wrong, F.levenshtein, ties_by="name"), F.levenshtein)
     return nearest.select(
         F.col("value").alias("company"),
@@ -98,6 +107,38 @@ def company_correction_map(spark: SparkSession, data_dir: str, max_distance: int
     )
 
 
+def corrected_company_counts(spark: SparkSession, data_dir: str, max_distance: int = MAX_COMPANY_DISTANCE) -> DataFrame:
+    """The makers as they stand after correction, with the rows and misspellings that were folded into each."""
+    spellings = spelling_counts(read_listings(spark, data_dir), "company")
+    matched = valid_companies(spark, data_dir).with_nearest(spellings, "company", max_distance, "nearest")
+    was_misspelt = holds(F.col("nearest") != F.col("company"))
+    commonest = F.min(F.when(was_misspelt, F.struct(-F.col("n_rows"), "company")))["company"]
+    return matched.groupBy(F.coalesce("nearest", "company").alias("company")).agg(
+        F.bool_or(F.isnotnull("nearest")).alias("is_valid"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(was_misspelt, F.col("n_rows")).otherwise(0)).alias("n_corrected"),
+        F.count_if(was_misspelt).alias("n_misspellings"),
+        commonest.alias("commonest_misspelling"),
+    )
+
+
+def company_threshold_sweep(spark: SparkSession, data_dir: str, step: int = 10) -> DataFrame:
+    """How many wrong spellings and rows each least similarity from 0 to 100 would correct, for choosing one."""
+    companies = valid_companies(spark, data_dir)
+    scored = score_spellings(wrong_spellings(read_listings(spark, data_dir), companies), companies, WHOLE_TEXT)
+    levels = scored.groupBy("score").agg(F.count("*").alias("n_spellings"), F.sum("n_rows").alias("n_rows"))
+    is_corrected = F.col("score") >= F.col("min_score")
+    return (
+        levels.withColumn("min_score", F.explode(F.lit(list(range(0, 101, step)))))
+        .groupBy("min_score")
+        .agg(
+            F.sum(F.when(is_corrected, F.col("n_spellings")).otherwise(0)).alias("n_spellings_corrected"),
+            F.sum(F.when(is_corrected, F.col("n_rows")).otherwise(0)).alias("n_rows_corrected"),
+            F.sum(F.when(is_corrected, 0).otherwise(F.col("n_rows"))).alias("n_rows_left"),
+        )
+    )
+
+
 def correct_company_by_similarity(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
     """Correct makers by whole-text similarity, ignoring ASCII case and outer spaces."""
     listings = read_listings(spark, data_dir).select("row_no", "company")

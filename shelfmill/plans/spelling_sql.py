@@ -26,7 +26,8 @@ _FOLDED = "translate(trim(company, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefgh
 COMPANIES_BY_SIMILARITY = f"""
 WITH best AS (
     SELECT f.company, v.company AS name,
-           100 * (1 - {edit_distance("f.folded", "v.folded")} / greatest(length(f.folded), length(v.folded), 1)) AS score
+           100 * (1 - {edit_distance("f.folded", "v.folded")} / greatest(length(f.folded), length(v.folded), 1))
+               AS score
     FROM (SELECT DISTINCT company, {_FOLDED} FROM laptop_feed WHERE company IS NOT NULL) f,
          (SELECT *, {_FOLDED} FROM valid_companies) v
     QUALIFY row_number() OVER (PARTITION BY f.company ORDER BY score DESC, list_pos) = 1
@@ -35,6 +36,26 @@ SELECT row_no, company, CASE WHEN score >= 50 THEN name ELSE company END AS corr
 FROM laptop_feed LEFT JOIN best USING (company)
 """
 
+THRESHOLD_SWEEP = f"""
+SELECT min_score::INT AS min_score, count(DISTINCT company) FILTER (score >= min_score) AS n_spellings_corrected,
+       count(*) FILTER (score >= min_score) AS n_rows_corrected, count(*) FILTER (score < min_score) AS n_rows_left
+FROM (FROM ({COMPANIES_BY_SIMILARITY}) ANTI JOIN valid_companies USING (company) WHERE company IS NOT NULL),
+     range(0, 101, 10) AS thresholds(min_score)
+GROUP BY min_score
+"""
+
+CORRECTED_COMPANY_COUNTS = f"""
+WITH corrected AS (
+    SELECT f.company AS spelling, applied IS TRUE AS was_misspelt, c.n_rows AS n_alike,
+           if(applied, nearest_company, f.company) AS maker
+    FROM laptop_feed f LEFT JOIN ({COMPANY_CORRECTIONS}) c USING (company) WHERE f.company IS NOT NULL
+)
+SELECT maker AS company, maker IN (SELECT company FROM valid_companies) AS is_valid, count(*) AS n_rows,
+       count(*) FILTER (was_misspelt) AS n_corrected, count(DISTINCT spelling) FILTER (was_misspelt) AS n_misspellings,
+       first(spelling ORDER BY n_alike DESC, spelling) FILTER (was_misspelt) AS commonest_misspelling
+FROM corrected GROUP BY maker
+"""
+
 
 def _products(table: str) -> str:
     """Distinct products. Distances between their `rough` forms are cheap, and never above the true ones."""
@@ -48,7 +69,7 @@ def _within(left: str, right: str, max_distance: int) -> str:
     return f"""
     WITH near AS MATERIALIZED (
         SELECT a.product, b.product AS other
-        FROM (SELECT *, unnest(range(length(rough) - {max_distance}, length(rough) + {max_distance + 1})) AS n FROM {left}) a
+        FROM (SELECT *, length(rough) + unnest(range({-max_distance}, {max_distance + 1})) AS n FROM {left}) a
         JOIN {right} b ON a.n = length(b.rough)
         WHERE levenshtein(a.rough, b.rough) <= {max_distance}
     )

@@ -92,6 +92,12 @@ class StarStore:
             dimension: Table(spark, f"{path}/{dimension.name}", schema) for dimension, schema in DIMENSIONS.items()
         }
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StarStore":
+        """An existing store, with whatever version columns it was created with."""
+        stored = Table(spark, f"{path}/{LAPTOP_TABLE}").read().schema
+        return cls(spark, path, T.StructType([field for field in stored if field.name not in schemas.LAPTOP.names]))
+
     def create(self, initial: Star | None = None) -> None:
         """Create those tables that are missing, empty or as a copy of `initial`."""
         steps = [partial(self.laptops.create, initial and initial.laptops)]

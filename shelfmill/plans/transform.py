@@ -27,6 +27,14 @@ def transform(cleaned: DataFrame) -> DataFrame:
     return unpacked.drop(*(dimension.source for dimension in DIMENSIONS), "weight")
 
 
+def with_drives(rows: DataFrame) -> DataFrame:
+    """One row per drive in the column memory, with drive_no from 1, size_gb and kind. Null memory has none."""
+    drives = rows.select("*", F.posexplode(units.drive_texts(F.col("memory"))).alias("place", "drive"))
+    size_gb, kind = units.read_drive(F.col("drive"))
+    drive_no = F.col("place") + 1
+    return drives.select(*rows.columns, drive_no.alias("drive_no"), size_gb.alias("size_gb"), kind.alias("kind"))
+
+
 def run_transform(listings: DataFrame, rules: CleaningRules, output: str) -> DataFrame:
     """Clean and transform raw listings, and export them as time-stamped CSV under `<output>/exports`."""
     transformed = transform(clean(listings, rules))
@@ -110,3 +118,8 @@ def parse_units(spark: SparkSession, data_dir: str) -> DataFrame:
             "weight_text": units.with_unit(units.tidy_decimal(F.col("weight_kg").cast("string")), units.WEIGHT_UNIT),
         }
     )
+
+
+def split_drives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's storage text taken apart into its drives; size and kind are null where it is unreadable."""
+    return with_drives(read_listings(spark, data_dir, spread=True).select("row_no", "laptop_id", "memory"))

@@ -51,3 +51,24 @@ FROM (
     FROM laptop_feed
 )
 """
+
+
+def drives(rows: str) -> str:
+    """The rows of a table or parenthesised query, once for each drive in their column memory."""
+    return f"""
+    SELECT * EXCLUDE (drive, found),
+           (nullif(found.amount, '')::DECIMAL(15, 6) * if(found.unit = 'TB', 1000, 1))::DOUBLE AS size_gb,
+           nullif(found.kind, '') AS kind
+    FROM (
+        SELECT *, regexp_extract(trim(drive, ' '), '(?s)^([0-9]{{1,9}}(?:[.][0-9]{{1,6}})?) ?(GB|TB) +(.+)$',
+                                 ['amount', 'unit', 'kind']) AS found
+        FROM (
+            SELECT *, unnest(string_split(memory, '+')) AS drive,
+                   generate_subscripts(string_split(memory, '+'), 1)::INT AS drive_no
+            FROM {rows}
+        )
+    )
+    """
+
+
+LISTED_DRIVES = drives("(SELECT row_no, laptop_id, memory FROM laptop_feed)")

@@ -135,7 +135,7 @@ class Table:
     def _write(self, rows: DataFrame, number: int, since: int, label: str = "", check: Check | None = None) -> _Write:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        self.schema = self.schema or rows.schema
+        self.schema = self.schema or rows.schema.toNullable()
         name = f"{number:08d}-{since:08d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
         write = _Write(number, since, label, f"{self.path}/{name}")
         rows.to(self.schema).write.partitionBy(self.partition_by).parquet(write.path)

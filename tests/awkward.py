@@ -27,7 +27,7 @@ _ODD_VALUES = {
             "Marvok\tTern\x0b2.4GHz\n", "Zelqor Atom"],
     "ram": [None, "", "8", " 16 GB ", "008GB", "8gb", "6GB", "128GB", "132GB", "-8GB", "+8GB", "8.0GB", "GB4GB", "8GB\n",
             "9" * 20 + "GB", "0" * 20 + "8GB", "٨GB", "1234567890GB", "GGBB8"],
-    "memory": [None, "", "1TB Disk"],
+    "memory": [None, "", "1TB Disk", " 1.9TB NVMe +  8 GB Flash card+", "1TB", "+", "1e3GB Disk", "1TB Disk\n"],
     "gpu": [*_ODD_TEXT, "Marvok", "Marvok  Two", "(Marvok) X", "Mar_vok9-X", "marvok Cindra R 500"],
     "opsys": [None, "", "Kelvix"],
     "weight": [None, "", "2kg", "2.20kg", "02.50 kg", "8kg", "8.01kg", "1.005kg", "1.375kg", "0.0001kg", "1,4kg", "4.4lb",
@@ -154,7 +154,7 @@ def _laptop(rng, laptop_id):
         "product": rng.choice(["Plume 14", "Plume 16", "b", "😀😀", _LONG_NAME]),
         "type_name": rng.choice(["Everyday", "Gamer", ""]),
         "ram": "8GB",
-        "memory": "",
+        "memory": rng.choice(["", "240GB NVMe + 1TB Disk", "3TB Disk + 1.9TB NVMe + 1TB Disk", "1TB Disk + ?"]),
         "inches": rng.choice([13.3, 15.6]),
         "opsys": "Kelvix",
         "weight_kg": rng.choice([0.0, 1.85]),

@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from shelfmill.operators.vocabulary import Vocabulary
+from shelfmill.plans.cleaning import CleaningRules
 from shelfmill.session import build_session
 from tests import awkward
 from tests.support import AS_IF_LARGE, settings, write_tables
@@ -36,6 +38,12 @@ def at_any_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture(scope="session")
+def rules(spark):
+    """The default cleaning rules, with the made-up makers of the awkward tables."""
+    return CleaningRules(Vocabulary.of(spark, awkward.COMPANIES))
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

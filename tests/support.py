@@ -1,16 +1,23 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
+import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfmill import schemas
+from shelfmill.sources.storage import Location
 
 # Makes small inputs take the paths of large ones: nothing is broadcast, and shuffles keep several tasks.
 AS_IF_LARGE = {
@@ -48,6 +55,15 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def csv_bytes(listings, line_end="\n"):
+    """Listings as a Latin-1 CSV file with a header."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, schemas.LISTING.names, extrasaction="ignore", lineterminator=line_end)
+    writer.writeheader()
+    writer.writerows(listings)
+    return text.getvalue().encode("latin-1")
+
+
 def write_parquet(path, table, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schemas.TABLES[table])), path)
@@ -121,3 +137,46 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def values(rows, column=None):
+    """The values of a column, by default the first, sorted with nulls first."""
+    found = [row[column or 0] for row in rows.collect()]
+    return sorted(found, key=lambda value: (value is not None, value))
+
+
+def as_dict(rows, key, value):
+    return {row[key]: row[value] for row in rows.collect()}
+
+
+def assert_same(left, right):
+    assert_rows(left, right.select(left.columns).collect())
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def rows_per_task(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopped_before_commit(folder, n_commits=0):
+    """Lets `n_commits` writes to the table at `folder` finish, and stops the next after its files are written."""
+    touch, calls = Location.touch, itertools.count()
+
+    def touch_or_stop(marker):
+        if f"{folder}/" in marker.path and next(calls) >= n_commits:
+            raise Stopped(marker.path)
+        touch(marker)
+
+    with mock.patch.object(Location, "touch", touch_or_stop), pytest.raises(Exception, match="_COMMITTED"):
+        yield

@@ -53,6 +53,7 @@ EXPECTED = {
     profiling.describe_feed_numbers: profiling_sql.NUMBER_SUMMARY,
     profiling.category_value_counts: profiling_sql.CATEGORY_COUNTS,
     profiling.product_configurations: profiling_sql.CONFIGURATIONS_PER_PRODUCT,
+    profiling.repeated_product_examples: profiling_sql.PRODUCT_EXAMPLES,
     profiling.gpu_brand_counts: profiling_sql.GPU_BRAND_COUNTS,
     profiling.rows_after_offset: profiling_sql.ROWS_AFTER_OFFSET,
     profiling.search_components: profiling_sql.COMPONENT_MATCHES,
@@ -60,6 +61,7 @@ EXPECTED = {
     checks.check_not_null: checks_sql.MISSING_VALUES,
     checks.check_foreign_keys: checks_sql.ORPHANED_KEYS,
     checks.check_originals_unchanged: checks_sql.ORIGINALS_IN_FEED,
+    checks.audit_stored_star: checks_sql.DIMENSION_HEALTH,
     cleaning.clean_laptop_feed: cleaning_sql.CLEANED_FEED,
     cleaning.quarantine_outliers: cleaning_sql.OUTLIERS,
     cleaning.remove_outliers_strict: cleaning_sql.EVERYDAY_LISTINGS,
@@ -69,15 +71,19 @@ EXPECTED = {
     cleaning.derive_price_bounds: cleaning_sql.TRIMMED_PRICE_BOUNDS,
     spelling.split_by_valid_company: spelling_sql.COMPANY_STATUS,
     spelling.company_correction_map: spelling_sql.COMPANY_CORRECTIONS,
+    spelling.corrected_company_counts: spelling_sql.CORRECTED_COMPANY_COUNTS,
+    spelling.company_threshold_sweep: spelling_sql.THRESHOLD_SWEEP,
     spelling.correct_company_by_similarity: spelling_sql.COMPANIES_BY_SIMILARITY,
     spelling.match_product_names: spelling_sql.CATALOGUE_MATCHES,
     spelling.product_spelling_groups: spelling_sql.SPELLING_GROUPS,
     transform.transform_laptop_feed: transform_sql.TRANSFORMED_FEED,
     transform.cleaning_funnel: transform_sql.FUNNEL,
     transform.parse_units: transform_sql.PARSED_UNITS,
+    transform.split_drives: transform_sql.LISTED_DRIVES,
     dimensions.build_dimensions: dimensions_sql.DIMENSION_MEMBERS,
     dimensions.extend_cpu_dimension: dimensions_sql.EXTENDED_CPUS,
     dimensions.number_configurations: dimensions_sql.NUMBERED_BUILDS,
+    dimensions.merge_duplicate_components: dimensions_sql.REPOINTED_LAPTOPS,
     changes.upsert_laptops: changes_sql.MERGED_LAPTOPS,
     changes.upsert_change_audit: changes_sql.CHANGE_PREVIEW,
     changes.upsert_to_database: changes_sql.MERGED_LAPTOPS,
@@ -87,9 +93,11 @@ EXPECTED = {
     prices.cheapest_laptops: prices_sql.TEN_CHEAPEST,
     prices.price_rank_in_company: prices_sql.RANKED_IN_COMPANY,
     prices.top_ten_per_company: prices_sql.TEN_DEAREST_PER_COMPANY,
+    prices.cheapest_ten_per_company: prices_sql.TEN_CHEAPEST_PER_COMPANY,
     prices.company_flagships: prices_sql.FLAGSHIPS,
     prices.top_priced_type_mix: prices_sql.TYPE_MIX,
     prices.component_brand_prices: prices_sql.COMPONENT_PRICES,
+    prices.storage_prices: prices_sql.PRICES_BY_STORAGE,
     inventory.answer_inventory_requests: inventory_sql.ANSWERS,
     inventory.inventory_price_order: inventory_sql.PRICE_ORDER,
     inventory.lookup_by_id: inventory_sql.LAPTOPS_BY_ID,
