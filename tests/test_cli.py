@@ -6,6 +6,7 @@ from contextlib import closing
 import pytest
 
 from shelfmill import catalogue, cli
+from shelfmill.plans.cleaning import LABELS
 from shelfmill.sources.versioned import Table
 from tests.support import assert_rows, csv_bytes, listing, table_rows, values, write_parquet
 
@@ -66,9 +67,13 @@ def test_a_dirtied_stock_loads_back_as_its_laptops(spark, shelfmill, tiny_tables
     companies = [row["company"] for row in table_rows(tiny_tables, "valid_companies")]
     saved = tmp_path / "detail"
     shelfmill("load-csv", files, tmp_path / "star", "--dirtied", "--quiet", "--save", saved, "--companies", *companies)
-    complete = {row["laptop_id"] for row in table_rows(tiny_tables, "inventory") if None not in row.values()}
-    stocked = {row["laptop_id"] for row in table_rows(tiny_tables, "inventory")}
-    assert complete <= set(values(Table(spark, saved).read())) <= stocked
+    # Memory that isn't a multiple of 4 GB is implausible, even on an original row.
+    loadable = {
+        row["laptop_id"]
+        for row in table_rows(tiny_tables, "inventory")
+        if all(row[name] is not None for name in (*LABELS, "inches")) and int((row["ram"] or "0GB")[:-2]) % 4 == 0
+    }
+    assert values(Table(spark, saved).read()) == sorted(loadable)
 
 
 def test_requests_are_answered_in_a_batch_and_as_a_stream(spark, shelfmill, tiny_tables, tmp_path):
