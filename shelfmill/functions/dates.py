@@ -17,5 +17,6 @@ def utc_period_start(instant: Column | str, period: str) -> Column:
 
 
 def utc_month_name(instant: Column | str) -> Column:
-    """The instant's UTC month as 'YYYY-MM'."""
-    return F.date_format(utc_date(instant), "yyyy-MM")
+    """The instant's UTC month as 'YYYY-MM', put together from its numbers, which is cheaper than `date_format`."""
+    date = utc_date(instant)
+    return F.concat(F.lpad(F.year(date), 4, "0"), F.lit("-"), F.lpad(F.month(date), 2, "0"))

@@ -51,7 +51,9 @@ def orphans(rows: DataFrame, parents: Mapping[str, DataFrame], keep: Sequence[st
     return long_form(probed, "column_name", missing, keep).where(F.isnotnull("missing_id"))
 
 
-def with_reason(rows: DataFrame, finite: Sequence[str] = (), parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def with_reason(
+    rows: DataFrame, finite: Sequence[str] = (), parents: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Add `reason`, such as 'missing:ram,unknown:cpu_id': everything wrong with the row, or '' if nothing is.
 
     All columns are required.
@@ -71,11 +73,11 @@ def enforce(rows: DataFrame, key: Sequence[str], parents: Mapping[str, DataFrame
     judged = with_reason(rows, parents=parents)
     n_rows, n_faulty = F.count("*").alias("n_rows"), F.count_if(F.col("reason") != "").alias("n_faulty")
     broken = judged.groupBy(*key).agg(n_rows, n_faulty).where("n_rows > 1 OR n_faulty > 0")
-    if n_broken := broken.count():
-        example = broken.select(*key).first().asDict()
+    if first := broken.select(*key).orderBy(*key).first():
+        example = first.asDict()
         is_example = all_of(F.col(name).eqNullSafe(value) for name, value in example.items())
-        reason = judged.where(is_example).agg(F.max("reason")).first()[0]
-        raise ConstraintViolation(f"{n_broken} keys break constraints, such as {example}: {reason or 'repeated'}")
+        reason = judged.where(is_example).agg(F.max("reason")).first()[0] or "repeated"
+        raise ConstraintViolation(f"{broken.count()} keys break constraints, such as {example}: {reason}")
 
 
 def differing_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -94,10 +96,11 @@ def fingerprint(columns: Sequence[str], where: Column | None = None) -> Column:
 def require_same_rows(expected: DataFrame, actual: DataFrame) -> None:
     """Raise unless both tables hold the same rows. Rows are only shuffled to name a difference."""
     sides = expected.withColumn("_actual", F.lit(False)).unionByName(actual.withColumn("_actual", F.lit(True)))
-    is_actual = F.col("_actual")
-    before, after = sides.agg(fingerprint(expected.columns, ~is_actual), fingerprint(expected.columns, is_actual)).first()
+    columns, is_actual = expected.columns, F.col("_actual")
+    before, after = sides.agg(fingerprint(columns, ~is_actual), fingerprint(columns, is_actual)).first()
     if before != after:
-        raise ConstraintViolation(f"Rows were altered, lost or added, such as {differing_rows(expected, actual).first()}")
+        example = differing_rows(expected, actual).first()
+        raise ConstraintViolation(f"Rows were altered, lost or added, such as {example}")
 
 
 def _value_problems(name: str, finite: Sequence[str]) -> dict[str, Column]:

@@ -52,18 +52,25 @@ class Uniform:
         return F.when(~draws.chance(f"{purpose} missing", self.null_probability), value)
 
 
+def id_stride(rows: DataFrame, id_column: str) -> int:
+    """How far each copy's id lies from that of the copy before: the greatest id plus 1."""
+    return (rows.agg(F.max(id_column)).first()[0] or 0) + 1
+
+
 def add_error_copies(
     rows: DataFrame, id_column: str, n_copies: int, errors: Mapping[str, Uniform], draws: Draws
 ) -> DataFrame:
     """Each row as it is, with copy_no 0, and `n_copies` times with the `errors` columns drawn anew.
 
-    Copy k moves the id up by k * (greatest id + 1), clear of the originals and of the other copies.
+    Copy k moves the id up by k times the `id_stride`, clear of the originals and of the other copies.
     """
-    stride = (rows.agg(F.max(id_column)).first()[0] or 0) + 1
+    stride = id_stride(rows, id_column)
     if abs(stride) * (n_copies + 1) > 2**63:
         raise OverflowError(f"{n_copies} copies would take {id_column} beyond 64 bits")
     copy_no = F.col("copy_no")
     per_copy = Draws(draws.seed, [*draws.key, "copy_no"])
-    changed = {name: F.when(copy_no == 0, F.col(name)).otherwise(error.draw(per_copy, name)) for name, error in errors.items()}
+    changed = {
+        name: F.when(copy_no == 0, F.col(name)).otherwise(error.draw(per_copy, name)) for name, error in errors.items()
+    }
     changed[id_column] = F.col(id_column) + copy_no.cast("long") * stride
     return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(n_copies)))).withColumns(changed)

@@ -2,17 +2,21 @@
 
 Billions of rows share a few thousand descriptions. So the distinct texts are gathered first, and only they are
 split, compared with the stored members and numbered. Rows then find their id by the text as it stands.
+
+All dimensions go through these steps together, stacked: `source` says which one a row belongs to, and `parts`
+holds its parts as an array.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.joins import Lookup
-from shelfmill.operators.ordering import SortedRows
-from shelfmill.runtime import materialize
+from shelfmill.operators.ordering import SortedRows, max_before, sum_before
+from shelfmill.runtime import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -32,41 +36,69 @@ class Dimension:
         """Each part by name, as an expression over the source column."""
         return dict(zip(self.parts, self.split(F.col(self.source)), strict=True))
 
-    def unpack(self, texts: DataFrame) -> DataFrame:
-        """This dimension's share of `distinct_texts`: the source column, n_rows and the parts."""
-        own = texts.where(F.col("source") == self.source).select(F.col("text").alias(self.source), "n_rows")
-        return own.withColumns(self.part_columns())
-
-    def new_members(self, stored: DataFrame, texts: DataFrame) -> DataFrame | None:
-        """The members that `distinct_texts` call for and `stored` lacks, or None if there are none.
+    def owns_row(self) -> Column:
+        """Whether a stacked row belongs to this dimension."""
+        return F.col("source") == self.source
 
-        Their ids count on without gaps from the greatest stored id, so no stored member is ever renumbered.
-        """
-        parts = list(self.parts)
-        unseen = SortedRows.of(self.unpack(texts).select(parts).join(stored, parts, "left_anti").distinct(), parts)
-        if unseen.n_rows == 0:
-            return None
-        last_id = F.zeroifnull(stored.select(F.max(self.id)).scalar())
-        return unseen.with_number(self.id).rows.withColumn(self.id, F.col(self.id) + last_id).select(stored.columns)
+    def stack(self, table: DataFrame) -> DataFrame:
+        """The dimension's table as source, parts and id."""
+        return table.select(F.lit(self.source), F.array(*self.parts), self.id).toDF("source", "parts", "id")
 
-    def first_ids(self, stored: DataFrame) -> DataFrame:
-        """The parts and one id for each member: the least, so that a member stored twice never multiplies rows."""
-        return stored.groupBy(*self.parts).agg(F.min(self.id).alias(self.id))
+    def unstack(self, members: DataFrame) -> DataFrame:
+        """This dimension's rows among stacked members, as a table with the id first."""
+        parts = (F.col("parts")[place] for place in range(len(self.parts)))
+        return members.where(self.owns_row()).select("id", *parts).toDF(self.id, *self.parts)
 
     def with_first_id(self, stored: DataFrame) -> DataFrame:
         """Add first_id to the stored rows: the least id under which the same member is stored."""
-        return stored.join(self.first_ids(stored).withColumnRenamed(self.id, "first_id"), list(self.parts))
+        return stored.join(stored.groupBy(*self.parts).agg(F.min(self.id).alias("first_id")), list(self.parts))
 
-    def ids_by_text(self, stored: DataFrame, texts: DataFrame) -> Lookup:
-        """The source column and the id, for those of `distinct_texts` whose member is stored."""
-        return Lookup.of(self.unpack(texts).join(self.first_ids(stored), list(self.parts)).select(self.source, self.id))
+    def encode(self, rows: DataFrame, text_ids: Lookup) -> DataFrame:
+        """Replace the source column by its id among `Members.text_ids`, which is null if the text has none."""
+        own = text_ids.subset(self.owns_row(), "text", "id").renamed(text=self.source, id=self.id)
+        return own.join(rows, [self.source]).drop(self.source)
 
-    def encode(self, rows: DataFrame, ids_by_text: Lookup) -> DataFrame:
-        """Replace the source column by its id, which is null if the text has none."""
-        return ids_by_text.join(rows, [self.source]).drop(self.source)
 
-
-def distinct_texts(rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
-    """source, text and n_rows for the non-null values of the dimensions' source columns, from one scan."""
+def distinct_texts(rows: DataFrame, dimensions: Collection[Dimension]) -> Lookup:
+    """source, text, n_rows and parts for the non-null values of the dimensions' source columns, from one scan."""
     texts = rows.unpivot([], [dimension.source for dimension in dimensions], "source", "text")
-    return materialize(texts.where(F.isnotnull("text")).groupBy("source", "text").agg(F.count("*").alias("n_rows")))
+    counts = texts.where(F.isnotnull("text")).groupBy("source", "text").agg(F.count("*").alias("n_rows"))
+    splits = (F.when(dimension.owns_row(), F.array(*dimension.split(F.col("text")))) for dimension in dimensions)
+    return Lookup.of(counts.withColumn("parts", F.coalesce(*splits)))
+
+
+class Members:
+    """The `stored` members of some dimensions together with those that `distinct_texts` call for, each with one id.
+
+    New members count on without gaps from the greatest stored id, so no stored member is ever renumbered. One
+    that is stored twice goes by its least id, and so never multiplies rows.
+    """
+
+    def __init__(self, stored: Mapping[Dimension, DataFrame], texts: Lookup):
+        wanted = texts.rows.select("source", "parts", F.lit(None).alias("id"))
+        members = (
+            reduce(DataFrame.union, (dimension.stack(table) for dimension, table in stored.items()), wanted)
+            .groupBy("source", "parts")
+            .agg(F.min("id").alias("id"), F.max("id").alias("last_id"), (F.count("id") == 0).alias("is_new"))
+        )
+        counted = SortedRows.of(members, ["source", "is_new", "parts"]).with_running(
+            ["source"], last_stored=max_before("last_id"), n_earlier=sum_before(F.col("is_new").cast("int"))
+        )
+        member_id = F.coalesce("id", F.zeroifnull("last_stored") + F.col("n_earlier") + 1)
+        self._texts = texts
+        self._rows, self._n_new = materialize_measured(
+            counted.rows.select("source", "parts", member_id.alias("id"), "is_new"),
+            **{dimension.source: F.count_if(dimension.owns_row() & F.col("is_new")) for dimension in stored},
+        )
+
+    def has_new(self, dimension: Dimension) -> bool:
+        """Whether the dimension's table lacks any member."""
+        return self._n_new[dimension.source] > 0
+
+    def new_rows(self, dimension: Dimension) -> DataFrame:
+        """The rows that the dimension's table lacks."""
+        return dimension.unstack(self._rows.where("is_new"))
+
+    def text_ids(self) -> Lookup:
+        """source, text and the id of the text's member."""
+        return Lookup.of(self._texts.join(self._rows, ["source", "parts"], "inner").select("source", "text", "id"))

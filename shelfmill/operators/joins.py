@@ -40,6 +40,10 @@ class Lookup:
         """The same table under other column names, to join it in a second role."""
         return replace(self, rows=self.rows.withColumnsRenamed(new_names))
 
+    def subset(self, condition: Column, *columns: str) -> "Lookup":
+        """Some rows and columns of the table. They aren't measured again: the whole table's size bounds theirs."""
+        return replace(self, rows=self.rows.where(condition).select(*columns))
+
     @property
     def is_small(self) -> bool:
         """Whether the table, as measured, is within the session's limit for broadcasts."""
@@ -66,31 +70,42 @@ def salted_join(
     Hot keys are found in a sample of `rows`. Their rows are divided among several salts, and the matching
     rows of `table` are repeated for each. The sample only steers the work; the result is exact.
     """
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    hot_keys, n_hot_keys = materialize_counted(
-        rows.select(key_hash)
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"))
-        .limit(_MAX_SALTED_KEYS)
-    )
+    # Equal keys must hash alike on both sides, so they are hashed in the type in which they are compared.
+    keys = rows.select(*on).union(table.select(*on)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
+    rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    # Structs and arrays are slow to sort. With their hash in front, they are compared only when it is equal.
+    is_nested = any(isinstance(key.dataType, (T.StructType, T.ArrayType)) for key in keys)
+    on = ["_key_hash", *on] if is_nested else list(on)
+
+    hot_keys, n_hot_keys = materialize_counted(_hot_keys(rows, rows_per_salt))
     if n_hot_keys == 0:
-        return rows.join(table, list(on), how)
+        return rows.join(table, on, how).drop("_key_hash")
 
     n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(shuffle_tasks(rows.sparkSession)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        flagged = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return flagged.select(*side.columns, salt.alias("_salt"))
+        return side.join(F.broadcast(hot_keys), "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
 
     # A row's partition, unlike a random number, is the same when its task is retried, and unlike a hash of
     # the row it also separates identical copies.
     left = salted(rows, F.spark_partition_id() % n_salts)
     right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_key_hash", "_salt")
+
+
+def _hot_keys(rows: DataFrame, rows_per_salt: int) -> DataFrame:
+    """_key_hash and _n_salts for the keys that a sample shows to need more than one salt."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    return (
+        rows.select("_key_hash")
+        .sample(fraction, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_n_salts"))
+        .where(F.col("_n_salts") > 1)
+        .orderBy(F.desc("_n_salts"))
+        .limit(_MAX_SALTED_KEYS)
+    )
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

@@ -110,16 +110,20 @@ class Vocabulary:
 
 
 def _nearest_among(value: Column, names: Sequence[str], max_distance: int) -> Column:
-    """The nearest name, by a loop over the list that right spellings skip.
+    """The nearest of a few names, cheapest case first.
 
-    Each name's distance and place are packed into one number, so that the least number picks the name. Beyond
-    its limit levenshtein gives -1, which wraps around to `too_far`. There the place of no name, 0, wins.
+    Most values are spelt right, and most others are one typo away, which rules out a name within its first
+    characters. Only the rest have their whole distance to every name worked out.
     """
-    too_far, n_places = max_distance + 1, len(names) + 1
-
-    def offer(name: Column, index: Column) -> Column:
-        return F.pmod(F.levenshtein(value, name, max_distance), too_far + 1).cast("long") * n_places + index + 1
-
-    best = F.least(F.array_min(F.transform(F.lit(sorted(names)), offer)), F.lit(too_far * n_places))
-    nearest = F.lit([None, *sorted(names)])[(best % n_places).cast("int")]
-    return F.when(value.isNull() | value.isin(list(names)), value).otherwise(nearest)
+    names = sorted(names)
+    nearest = F.when(value.isNull() | value.isin(names), value)
+    if max_distance < 1:
+        return nearest
+
+    def offer(name: Column) -> Column:
+        return F.struct(F.levenshtein(value, name, max_distance).alias("distance"), name.alias("name"))
+
+    listed = F.lit(names)
+    one_typo_away = F.filter(listed, lambda name: F.levenshtein(value, name, 1) == 1)
+    within_reach = F.filter(F.transform(listed, offer), lambda offered: offered["distance"] >= 0)
+    return nearest.otherwise(F.coalesce(F.get(one_typo_away, 0), F.array_min(within_reach)["name"]))

@@ -80,10 +80,11 @@ class CleaningRules:
 def tidy(plausible: DataFrame, rules: CleaningRules) -> DataFrame:
     """Correct the maker of plausible listings, and write their memory and weight uniformly."""
     matched = rules.companies.with_nearest(plausible, "company", rules.max_distance, "nearest_company")
+    ram = units.without_unit(_stated("ram"), units.RAM_UNIT).try_cast("int")
     weight = units.tidy_decimal(units.without_unit(_stated("weight"), units.WEIGHT_UNIT))
     tidied = {
         "company": F.coalesce("nearest_company", "company"),
-        "ram": units.with_unit(units.ram_gb(_stated("ram")), units.RAM_UNIT),
+        "ram": units.with_unit(ram, units.RAM_UNIT),
         "weight": units.with_unit(weight, units.WEIGHT_UNIT),
     }
     return matched.withColumns(tidied).select(plausible.columns)

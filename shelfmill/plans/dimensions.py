@@ -1,11 +1,12 @@
 """Building, extending and tidying dimensions on their own, outside a full load."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.operators.dimensions import Dimension, distinct_texts
+from shelfmill.functions.logic import first_label
+from shelfmill.operators.dimensions import Dimension, Members, distinct_texts
 from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import SortedRows
 from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds
@@ -17,41 +18,36 @@ from shelfmill.sources.tables import read_listings, read_table
 from shelfmill.sources.versioned import publish
 
 CONFIGURATION = ("product", "cpu", "gpu", "screen_resolution", "memory")
-_COMPONENTS = {"cpu": CPU, "gpu": GPU, "screen": SCREEN}
-_SLOTS = ("part_1", "part_2", "part_3")
 
 
 def dimension_members(listings: DataFrame) -> DataFrame:
-    """The members of all three dimensions from one scan, numbered overall and within their first part."""
-    texts = distinct_texts(listings, DIMENSIONS)
-
-    def in_slots(label: str, dimension: Dimension) -> DataFrame:
-        slots = (F.col(part).alias(slot) for part, slot in zip(dimension.parts, _SLOTS))
-        return dimension.unpack(texts).select(F.lit(label).alias("dimension"), *slots, "n_rows")
-
-    unpacked = (in_slots(*component) for component in _COMPONENTS.items())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), unpacked)
-    members = stacked.groupBy("dimension", *_SLOTS).agg(F.sum("n_rows").alias("n_rows"))
+    """The stacked members of all three dimensions, numbered overall (id) and within their first part."""
+    texts = distinct_texts(listings, DIMENSIONS).rows
+    members = texts.groupBy("source", F.col("parts")[0].alias("group"), "parts").agg(F.sum("n_rows").alias("n_rows"))
     numbered = (
-        SortedRows.of(members, ["dimension", *_SLOTS])
-        .with_number("member_id", by=["dimension"])
-        .with_number("number_in_group", by=["dimension", "part_1"])
+        SortedRows.of(members, ["source", "group", "parts"])
+        .with_number("id", by=["source"])
+        .with_number("number_in_group", by=["source", "group"])
     )
-    return numbered.rows.select("dimension", "member_id", *_SLOTS, "number_in_group", "n_rows")
+    return numbered.rows.drop("group")
 
 
 def write_dimensions(listings: DataFrame, output: str) -> DataFrame:
-    """Write each dimension as a table of its own and as time-stamped CSV; return all `dimension_members`."""
+    """Write each dimension as a table of its own and as time-stamped CSV; return the members of all three."""
     members = materialize(dimension_members(listings))
 
-    def write(label: str, dimension: Dimension) -> None:
-        names = {"member_id": dimension.id, **dict(zip(_SLOTS, dimension.parts))}
-        own = members.where(F.col("dimension") == label).withColumnsRenamed(names)
-        stored = publish(own.select(DIMENSIONS[dimension].names), f"{output}/{dimension.name}")
-        export_csv(stored, f"{output}/exports", dimension.name)
-
-    concurrently(listings.sparkSession, *(partial(write, *component) for component in _COMPONENTS.items()))
-    return members
+    def write(dimension: Dimension) -> None:
+        table = dimension.unstack(members).select(DIMENSIONS[dimension].names)
+        export_csv(publish(table, f"{output}/{dimension.name}"), f"{output}/exports", dimension.name)
+
+    concurrently(listings.sparkSession, *(partial(write, dimension) for dimension in DIMENSIONS))
+    return members.select(
+        first_label({"cpu": CPU.owns_row(), "gpu": GPU.owns_row(), "screen": SCREEN.owns_row()}).alias("dimension"),
+        F.col("id").alias("member_id"),
+        *(F.get("parts", place).alias(f"part_{place + 1}") for place in range(len(CPU.parts))),
+        "number_in_group",
+        "n_rows",
+    )
 
 
 def number_builds(listings: DataFrame) -> DataFrame:
@@ -100,10 +96,8 @@ def build_dimensions(
 def extend_cpu_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored processors under their ids, plus the feed's unseen ones under new ids."""
     stored = read_table(spark, data_dir, "stored_cpus")
-    extended = stored.withColumn("is_new", F.lit(False))
-    new_members = CPU.new_members(stored, distinct_texts(read_listings(spark, data_dir), [CPU]))
-    if new_members is not None:
-        extended = extended.unionByName(new_members.withColumn("is_new", F.lit(True)))
+    added = Members({CPU: stored}, distinct_texts(read_listings(spark, data_dir), [CPU])).new_rows(CPU)
+    extended = stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
     return publish(extended, f"{output or fresh_folder(spark, 'dimensions')}/{CPU.name}")
 
 

@@ -1,6 +1,5 @@
 """The dirtying job: turn a tidy stock file into a large, dirty one on which to try the cleaning rules."""
 
-import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +11,12 @@ from shelfmill.functions.logic import first_label, holds
 from shelfmill.functions.randomness import Draws
 from shelfmill.functions.units import RAM_UNIT, WEIGHT_UNIT
 from shelfmill.operators.constraints import require_same_rows
-from shelfmill.operators.corruption import Uniform, add_error_copies, add_typos
+from shelfmill.operators.corruption import Uniform, add_error_copies, add_typos, id_stride
 from shelfmill.operators.profiling import has_duplicates
 from shelfmill.operators.reshaping import single_row
 from shelfmill.plans.cleaning import CleaningRules
 from shelfmill.plans.reports import report
-from shelfmill.runtime import fresh_folder
+from shelfmill.runtime import fresh_folder, materialize
 from shelfmill.sources.csv_files import export_csv, read_export
 from shelfmill.sources.tables import read_table
 
@@ -32,6 +31,7 @@ ABSURD_VALUES = {
 DIRTY_LISTING = schemas.joined(schemas.columns(row_no=schemas.LONG, copy_no=T.IntegerType()), schemas.LISTING)
 
 _ROWS_PER_TASK = 2_000_000
+_COPIES_PER_MASK = 64
 _ID_CHECK = schemas.columns(n_rows=schemas.LONG, all_ids_unique=T.BooleanType())
 
 
@@ -54,22 +54,45 @@ def with_error_copies(stock: DataFrame, n_copies: int = 1, seed: int = SEED) ->
 def dirty_listings(stock: DataFrame, n_copies: int = 100, seed: int = SEED) -> DataFrame:
     """The stock with misspelt makers and `n_copies` error copies of every row."""
     # Tasks are sized by the rows that they will make, many times those that they read.
-    n_rows = stock.count() * (n_copies + 1)
-    n_tasks = max(stock.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
+    n_rows, cores = stock.count() * (n_copies + 1), stock.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * (n_rows // (cores * _ROWS_PER_TASK) + 1)
     return with_error_copies(misspell_companies(stock, seed).repartition(n_tasks, "row_no"), n_copies, seed)
 
 
-def audit_copies(rows: DataFrame) -> DataFrame:
-    """Per copy_no: its rows, ids, missing measurements and price range."""
-    return rows.groupBy("copy_no").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("laptop_id").alias("n_ids"),
-        F.min("laptop_id").alias("min_id"),
-        F.max("laptop_id").alias("max_id"),
-        F.sum(sum(F.isnull(name).cast("int") for name in ABSURD_VALUES)).alias("n_missing"),
-        F.min("price_euros").alias("min_price"),
-        F.max("price_euros").alias("max_price"),
+def audit_copies(rows: DataFrame, stride: int) -> DataFrame:
+    """Per copy_no: its rows, distinct ids, missing measurements and price range.
+
+    Moved back by copy_no times `stride`, the ids of a row's copies coincide. So one bit mask per original id
+    records which copies hold it, and the distinct ids are counted exactly without shuffling every copy.
+    """
+    copy_no = F.col("copy_no")
+    marked = rows.withColumns(
+        {
+            "original_id": F.col("laptop_id") - copy_no.cast("long") * stride,
+            "first_copy": copy_no - copy_no % _COPIES_PER_MASK,
+            "copy_bit": F.call_function("shiftleft", F.lit(1).cast("long"), copy_no % _COPIES_PER_MASK),
+        }
+    )
+    per_copy, per_id = ["copy_no"], ["original_id", "first_copy"]
+    figures = materialize(
+        marked.groupingSets([per_copy, per_id], *per_copy, *per_id).agg(
+            F.count("*").alias("n_rows"),
+            F.min("laptop_id").alias("min_id"),
+            F.max("laptop_id").alias("max_id"),
+            F.sum(sum(F.isnull(name).cast("int") for name in ABSURD_VALUES)).alias("n_missing"),
+            F.min("price_euros").alias("min_price"),
+            F.max("price_euros").alias("max_price"),
+            F.bit_or("copy_bit").alias("copies"),
+        )
+    )
+    id_counts = (
+        figures.where(F.isnotnull("original_id"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_COPIES_PER_MASK - 1))))
+        .groupBy((F.col("first_copy") + F.col("place")).alias("copy_no"))
+        .agg(F.sum(F.getbit("copies", "place")).alias("n_ids"))
     )
+    audit = figures.where(copy_no.isNotNull()).join(id_counts, "copy_no", "left").fillna({"n_ids": 0})
+    return audit.select("copy_no", "n_rows", "n_ids", "min_id", "max_id", "n_missing", "min_price", "max_price")
 
 
 def score_cleaning(stock: DataFrame, dirty: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -107,7 +130,7 @@ def run_dirtying(
     path = export_csv(rows, f"{output}/exports", "laptops_dirty", compression=compression)
 
     written = read_export(spark, path, DIRTY_LISTING)
-    audit = report(audit_copies(written), output, "copies")
+    audit = report(audit_copies(written, id_stride(stock, "laptop_id")), output, "copies")
     copies = sorted(audit.collect(), key=lambda copy: copy.min_id)
     unique_within = all(copy.n_ids == copy.n_rows for copy in copies)
     kept_apart = all(lower.max_id < upper.min_id for lower, upper in pairwise(copies))

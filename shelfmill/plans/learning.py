@@ -51,13 +51,14 @@ def describe(laptops: DataFrame, star: Star) -> DataFrame:
 
 def train_price_model(star: Star) -> PipelineModel:
     """A ridge regression of the logarithm of the price: each attribute raises or lowers it by a factor."""
-    training = _training_rows(star).withColumn("label", F.log(F.greatest("price", F.lit(_ONE_CENT))))
+    hasher = _hasher(_PRICE_FEATURES, "hashed")
+    label = F.log(F.greatest("price", F.lit(_ONE_CENT))).alias("label")
+    training = materialize(hasher.transform(_training_rows(star)).select("hashed", label))
     stages = [
-        _hasher(_PRICE_FEATURES, "hashed"),
         VarianceThresholdSelector(featuresCol="hashed", outputCol="features", varianceThreshold=_MIN_SHARE),
         LinearRegression(regParam=0.001),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return PipelineModel([hasher, *Pipeline(stages=stages).fit(training).stages])
 
 
 def estimate_prices(model: PipelineModel, laptops: DataFrame, star: Star) -> DataFrame:
@@ -118,16 +119,12 @@ def _unseen(laptops: DataFrame, star: Star) -> DataFrame:
     return laptops.where(F.isnotnull("laptop_id")).join(star.laptops, "laptop_id", "left_anti")
 
 
-def _distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "laptop_changes").drop("changed_at").distinct()
-
-
 def predict_price(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A fair price for every pending change. The model is kept, and its error on unseen laptops reported."""
     star, output = Star.read(spark, data_dir), output or fresh_folder(spark, "price-model")
     model = train_price_model(star)
-    estimates = estimate_prices(model, _distinct_changes(spark, data_dir), star)
-    scored = materialize(estimates.select("change_id", "laptop_id", "price", "predicted_price"))
+    estimates = estimate_prices(model, read_table(spark, data_dir, "laptop_changes"), star)
+    scored = materialize(estimates.select("change_id", "laptop_id", "price", "predicted_price").distinct())
     concurrently(
         spark,
         lambda: save_model(spark, model, f"{output}/models/price"),
@@ -140,8 +137,8 @@ def predict_type(spark: SparkSession, data_dir: str, output: str | None = None)
     """A likely type for every pending change. The model is kept, and its accuracy on unseen laptops reported."""
     star, output = Star.read(spark, data_dir), output or fresh_folder(spark, "type-model")
     model = train_type_model(star)
-    suggestions = suggest_types(model, _distinct_changes(spark, data_dir), star)
-    scored = materialize(suggestions.select("change_id", "laptop_id", "type_name", "predicted_type"))
+    suggestions = suggest_types(model, read_table(spark, data_dir, "laptop_changes"), star)
+    scored = materialize(suggestions.select("change_id", "laptop_id", "type_name", "predicted_type").distinct())
     concurrently(
         spark,
         lambda: save_model(spark, model, f"{output}/models/type"),

@@ -43,8 +43,9 @@ def prepare_laptops(
         lambda: Quarantine(store.spark, store.path, "listings").append(rejected, label),
         store.create,
     )
-    for dimension, ids_by_text in store.add_members(texts).items():
-        accepted = dimension.encode(accepted, ids_by_text)
+    text_ids = store.add_members(texts)
+    for dimension in DIMENSIONS:
+        accepted = dimension.encode(accepted, text_ids)
     latest = tidy(latest_per_key(accepted, [*per, "laptop_id"], ["row_no"]), rules)
     measures = {"inches": F.round("inches", 2), "weight_kg": weight_kg(), "price": F.round("price_euros", 2)}
     return latest.withColumns(measures).select(*per, *schemas.LAPTOP.names, "row_no")

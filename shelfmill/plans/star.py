@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from shelfmill import schemas
 from shelfmill.functions.text import split_brand_model_speed, split_first_word, split_last_token
 from shelfmill.operators.constraints import enforce
-from shelfmill.operators.dimensions import Dimension
+from shelfmill.operators.dimensions import Dimension, Members
 from shelfmill.operators.joins import Lookup
 from shelfmill.runtime import concurrently
 from shelfmill.sources.tables import read_table
@@ -110,23 +110,19 @@ class StarStore:
         laptops = self.laptops.read()
         return Star(laptops, {dimension: table.read() for dimension, table in self.dimensions.items()})
 
-    def add_members(self, texts: DataFrame) -> dict[Dimension, Lookup]:
+    def add_members(self, texts: Lookup) -> Lookup:
         """Store the components among `distinct_texts` that the dimensions lack, and return the id of every text."""
+        stored = {dimension: table.read() for dimension, table in self.dimensions.items()}
+        members = Members(stored, texts)
 
-        def extend(dimension: Dimension, table: Table) -> Lookup:
-            stored = table.read()
-            new_members = dimension.new_members(stored, texts)
-            if new_members is None:
-                return dimension.ids_by_text(stored, texts)
-            ids, _ = concurrently(
-                self.spark,
-                lambda: dimension.ids_by_text(stored.union(new_members), texts),
-                lambda: table.append(new_members, check=lambda new: enforce(stored.union(new), [dimension.id])),
+        def extend(dimension: Dimension) -> None:
+            self.dimensions[dimension].append(
+                members.new_rows(dimension), check=lambda new: enforce(stored[dimension].union(new), [dimension.id])
             )
-            return ids
 
-        steps = (partial(extend, dimension, table) for dimension, table in self.dimensions.items())
-        return dict(zip(self.dimensions, concurrently(self.spark, *steps)))
+        appends = (partial(extend, dimension) for dimension in stored if members.has_new(dimension))
+        text_ids, *_ = concurrently(self.spark, members.text_ids, *appends)
+        return text_ids
 
     def upsert_laptops(self, laptops: DataFrame, label: str = "") -> DataFrame:
         """Insert or replace laptops by id, unless any of them breaks a constraint. Returns them as stored."""

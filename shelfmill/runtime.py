@@ -1,10 +1,12 @@
 """Where intermediate results live, and how independent steps share the cluster."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,14 +21,20 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfmill-"))
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current and (configured is None or _lies_in(current, configured)):
+        return current
+    if configured is None and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfmill-"))
     return context.getCheckpointDir()
 
 
+def _lies_in(path: str, folder: str) -> bool:
+    """Whether `folder`, which may lack its scheme or be relative, is the parent of `path`."""
+    return posixpath.dirname(path).endswith(posixpath.normpath(urlparse(folder).path).lstrip("./"))
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -16,6 +16,7 @@ TIME_STAMP = "%Y%m%d%H%M%S"
 _MAX_RECORDS_PER_FILE = 2_000_000
 # Quotes are doubled and backslashes are ordinary, as spreadsheets and pandas expect.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def export_csv(rows: DataFrame, folder: str, prefix: str, single_file: bool = False, compression: str = "none") -> str:
@@ -29,6 +30,7 @@ def export_csv(rows: DataFrame, folder: str, prefix: str, single_file: bool = Fa
     rows = rows.withColumns(no_nan)
     writer = (rows.repartition(1) if single_file else rows).write.options(
         **_DIALECT,
+        **_FAST_GZIP,
         compression=compression,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,

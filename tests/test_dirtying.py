@@ -1,6 +1,7 @@
 """Dirtying follows its stated rates and ranges, is repeatable, and leaves the originals alone."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -46,7 +47,8 @@ def test_a_tenth_get_one_typo_of_either_kind(spark):
 def test_typos_are_shown_beside_the_original(spark, awkward_tables):
     rows = dirtying.inject_typos(spark, awkward_tables)
     assert rows.columns == ["row_no", "company", "dirty_company"]
-    assert_rows(rows.drop("dirty_company"), [(r["row_no"], r["company"]) for r in table_rows(awkward_tables, "inventory")])
+    stocked = table_rows(awkward_tables, "inventory")
+    assert_rows(rows.drop("dirty_company"), [(row["row_no"], row["company"]) for row in stocked])
 
 
 def test_error_copies(spark, sample_tables):
@@ -95,6 +97,14 @@ def test_the_dirty_file_is_audited_as_written(spark, tmp_path, ids, all_unique):
     assert read_export(spark, export, dirtying.DIRTY_LISTING).count() == 4 * len(ids)
 
 
+def test_the_audit_counts_whatever_ids_the_copies_hold(spark):
+    rng = random.Random(6)
+    rows = [(k, rng.choice([None, 7, 10 * k + rng.randrange(9)])) for k in (0, 1, 63, 64, 130) for _ in range(20)]
+    copies = [{"copy_no": k, "laptop_id": n} for k, n in [*rows, (200, None)]]
+    audit = dirtying.audit_copies(frame(spark, dirtying.DIRTY_LISTING, copies), stride=10)
+    assert as_dict(audit, "copy_no", "n_ids") == {**Counter(k for k, n in set(rows) if n is not None), 200: 0}
+
+
 def test_the_whole_dirtying_job(spark, tiny_tables):
     originals, *copies = sorted(dirtying.dirtify_inventory(spark, tiny_tables).collect())
     prices = [row["price"] for row in table_rows(tiny_tables, "inventory")]

@@ -40,6 +40,15 @@ def test_salting_changes_no_result(spark, mostly_one_key, as_if_large, how):
     assert_same(salted, mostly_one_key.join(table, "key", how))
 
 
+@pytest.mark.parametrize("key", ["CAST(key AS int)", "struct(key)"], ids=["narrower_type", "nested"])
+def test_salting_matches_whatever_a_plain_join_matches(spark, mostly_one_key, as_if_large, key):
+    rows = mostly_one_key.selectExpr(f"{key} AS key")
+    table = frame(spark, "key long, label string", [(7, "hot"), (9, "cold"), (None, "null")])
+    if key.startswith("struct"):
+        table = table.withColumn("key", F.expr(key))
+    assert_same(salted_join(rows, table, ["key"], rows_per_salt=200), rows.join(table, "key", "left"))
+
+
 def test_salting_spreads_identical_rows(spark, mostly_one_key, as_if_large):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = salted_join(mostly_one_key, spark.range(400).toDF("key"), ["key"], rows_per_salt=200)

@@ -52,6 +52,14 @@ def test_inequalities_become_equi_joins(spark, tiny_tables, as_if_large, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, tiny_tables)))
 
 
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {runtime.CHECKPOINT_SETTING: f"{tmp_path}/"}):
+            kept = [runtime.materialize(spark.range(n)) for n in (1, 2)]
+    (application,) = tmp_path.iterdir()
+    assert len(list(application.iterdir())) == len(kept)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
