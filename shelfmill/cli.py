@@ -81,9 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--dirtied", action="store_true", help="the files were written by dirtify_inventory")
 
     command("answer", _answer, stock="the stock file, as CSV", requests="Parquet files", output="the target")
-    command("sql", _sql, star="a loaded star", query="Spark SQL over laptop, cpu, gpu and screen_resolution")
+    sql = command("sql", _sql, star="a loaded star", query="Spark SQL over laptop, cpu, gpu and screen_resolution")
+    sql.add_argument("--database", action="store_true", help="the star is a URL that `send` wrote to")
     command("send", _send, star="a loaded star", url="postgresql://... or sqlite://<path>")
     command("show", _show, table="a report, quarantine or other result table")
+    command("obsolete", _obsolete, table="a table that is written again and again")
 
     watch = command("watch", _watch)
     watch.add_argument("stream", choices=["csv", *STREAMS])
@@ -157,6 +159,8 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query a loaded star."""
+    if args.database:
+        return changes.read_from_database(spark, Database.from_url(args.star)).sql(args.query)
     return StarStore.open(spark, args.star).read().sql(args.query)
 
 
@@ -170,6 +174,12 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Table(spark, args.table).read()
 
 
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that a retention job may delete while no job uses it."""
+    for folder in Table(spark, args.table).obsolete_folders():
+        print(folder)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the files that land in a folder, resuming where the last run ended."""
     if args.stream == "csv":

@@ -1,5 +1,8 @@
 """Amounts written with a unit, such as '16GB' and '1.37kg'. Unreadable text gives null, never an error."""
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,13 @@ DECIMAL_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 DRIVE = r"(?s)\A([0-9]{1,9}(?:\.[0-9]{1,6})?) ?(GB|TB) +(.+)\z"
 GB_PER_TB = 1000
 
+# An amount as sellers write it. Three digits after a comma or point could be thousands, so they aren't guessed at.
+LOOSE_AMOUNT = r"\A *([0-9]{1,9}(?:[.,][0-9]{1,2})?) *([A-Za-z]*) *\z"
+# What one of each unit is worth; '' stands for an amount without a unit.
+GB_PER_UNIT = {"": Decimal(1), "gb": Decimal(1), "mb": 1 / Decimal(1024)}
+KG_PER_POUND = Decimal("0.45359237")
+KG_PER_UNIT = {"": Decimal(1), "kg": Decimal(1), "g": Decimal("0.001"), "lb": KG_PER_POUND, "lbs": KG_PER_POUND}
+
 
 def without_unit(text: Column, unit: str) -> Column:
     """The text without every `unit`, and then without outer spaces."""
@@ -51,6 +61,24 @@ def with_unit(amount: Column, unit: str) -> Column:
     return F.concat(amount.cast("string"), F.lit(unit))
 
 
+def converted(text: Column, factors: Mapping[str, Decimal]) -> Column:
+    """A `LOOSE_AMOUNT` times the factor of its unit, as an exact decimal. The unit's case doesn't matter."""
+    amount = F.translate(F.regexp_extract(text, LOOSE_AMOUNT, 1), ",", ".").try_cast("decimal(11,2)")
+    worth = F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values())))
+    return amount * F.try_element_at(worth, F.lower(F.regexp_extract(text, LOOSE_AMOUNT, 2)))
+
+
+def standard_ram(text: Column) -> Column:
+    """Memory in any known unit as whole gigabytes: '8192MB' gives '8GB'. A fraction of one gives null."""
+    gigabytes = converted(text, GB_PER_UNIT)
+    return F.when(gigabytes % 1 == 0, with_unit(gigabytes.cast("long"), RAM_UNIT))
+
+
+def standard_weight(text: Column) -> Column:
+    """A weight in any known unit as kilograms with two decimals: '4.4lb' gives '2.00kg'."""
+    return with_unit(F.round(converted(text, KG_PER_UNIT), 2), WEIGHT_UNIT)
+
+
 def drive_texts(storage: Column) -> Column:
     """The drives in a storage description: '240GB NVMe +  3TB Disk' gives ['240GB NVMe', '3TB Disk']."""
     return F.split(F.trim(storage), r" *\+ *")

@@ -3,22 +3,27 @@
 Cut a target into k + 1 segments: k edits leave at least one of them intact, near its own place (Li, Deng,
 Wang and Feng, "Pass-Join", VLDB 2011). Texts that share such a segment form a block, and only texts within a
 block are compared. A common segment, such as a series name, makes a crowded block. There the shared segment
-is taken out and the same argument is applied to what remains, until every block is small.
+is taken out and the same argument is applied to what remains, until every block is small. Long remainders
+are cut where their texts differ, so that boilerplate is taken out in one go.
 """
 
-from functools import reduce
-from itertools import product
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.operators.joins import Lookup
 from shelfmill.operators.reshaping import with_computed_once
-from shelfmill.runtime import concurrently, materialize, shuffle_tasks
+from shelfmill.runtime import concurrently, materialize_measured, shuffle_tasks
 
 # A block is divided further once comparing costs more per member than cutting would, or it gets this large.
 COMPARISONS_PER_MEMBER = 25
 _MAX_BLOCK_MEMBERS = 20_000
+# Up to this length of segments, even cuts use a text up so soon that looking for better ones doesn't pay.
+_SHORT_SEGMENT = 10
+# Every place counts for a little, so that texts which agree everywhere are cut evenly.
+_LEAST_VARIETY = 1e-6
 
 
 def nearest_within(
@@ -46,79 +51,122 @@ def _close_pairs(
 ) -> DataFrame:
     """Pairs within k edits, possibly repeated. A target is left out only for one as near and earlier in order."""
     spark = probes.sparkSession
-    probes, targets = _uncut(probes), _uncut(targets)
-    n_probes, n_targets = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
-    n_members, n_comparisons = n_probes + n_targets, n_probes.cast("double") * n_targets
-    is_crowded = (n_comparisons > comparisons_per_member * n_members) | (
-        (n_comparisons > 0) & (n_members > _MAX_BLOCK_MEMBERS)
-    )
+    probes, targets = _uncut(probes, extras=range(-k, k + 1)), _uncut(targets, extras=[0])
 
     settled_probes, settled_targets = [], []
     while True:
-        probes, targets = _cut(probes, k, _probe_placements(k)), _cut(targets, k, _target_placements(k))
+        probes, targets = _cut(probes, k, _shifts(k)), _cut(targets, k, F.lit([0]))
         # An empty segment stands for "every remaining character is edited". All targets of that block are
         # then equally near, and the first can stand in for the rest.
         spent = targets.where("is_stand_in").groupBy("block", "taken", "is_stand_in").agg(F.min("text").alias("text"))
         targets = targets.where(~F.col("is_stand_in"))
 
-        members = probes.select("block", F.lit(True).alias("is_probe")).union(targets.select("block", F.lit(False)))
-        crowded = Lookup.of(members.groupBy("block").agg(is_crowded.alias("crowded")).where("crowded").select("block"))
+        crowded = _crowded_blocks(probes, targets, comparisons_per_member)
         if crowded.n_rows == 0:
             settled_probes.append(probes)
             settled_targets += [spent, targets]
             break
         settled_probes.append(crowded.join(probes, ["block"], "left_anti"))
         settled_targets += [spent, crowded.join(targets, ["block"], "left_anti")]
-        unsettled = [crowded.join(side, ["block"], "left_semi").distinct() for side in (probes, targets)]
-        probes, targets = concurrently(spark, *(lambda side=side: materialize(side) for side in unsettled))
+        probes, targets = _ready_to_cut(*(crowded.join(side, ["block"], "left_semi") for side in (probes, targets)), k)
 
-    left = reduce(DataFrame.union, (part.select("block", F.col("text").alias("probe")) for part in settled_probes))
-    right = reduce(
-        DataFrame.union, (part.select("block", F.col("text").alias("target"), "is_stand_in") for part in settled_targets)
-    )
+    left = reduce(DataFrame.union, (part.select("block", "text") for part in settled_probes)).toDF("block", "probe")
+    right = reduce(DataFrame.union, (part.select("block", "text", "is_stand_in") for part in settled_targets))
+    right = right.withColumnRenamed("text", "target")
     candidates = left.repartition(shuffle_tasks(spark), "block").join(right.hint("merge"), "block").where(wanted)
     pairs = with_computed_once(candidates.select("probe", "target"), "distance", F.levenshtein("probe", "target", k))
     return pairs.where(F.col("distance") >= 0)
 
 
-def _uncut(texts: DataFrame) -> DataFrame:
-    start = {"block": F.lit(0).cast("long"), "taken": F.lit(""), "rest": F.col("text")}
-    return texts.toDF("text").dropna().withColumns(start)
+def _uncut(texts: DataFrame, extras: Sequence[int]) -> DataFrame:
+    """Each text in one block per `length` of the targets that it is to meet, which it exceeds by one of `extras`."""
+    return (
+        texts.toDF("text")
+        .withColumn("extra", F.explode(F.lit(list(extras))))
+        .select("text", F.col("text").alias("rest"), (F.length("text") - F.col("extra")).alias("length"))
+        .where(F.col("length") >= 0)
+        .withColumns({"block": F.col("length").cast("long"), "taken": F.lit(""), "cuts": _even_cuts()})
+    )
 
 
-def _target_placements(k: int) -> list[tuple[int, int, int, bool]]:
-    return [(segment, 0, 0, True) for segment in range(k + 1)]
+def _even_cuts() -> Column:
+    return F.lit(None).cast("array<int>")
 
 
-def _probe_placements(k: int) -> list[tuple[int, int, int, bool]]:
-    """Where a target's segment may lie in a probe: (segment, extra length, shift, whether always needed).
+def _shifts(k: int) -> Column:
+    """How far from its own place a target's segment may lie in a probe.
 
-    Some intact segment has no more edits before it than segments before it, and likewise after it. The
-    other placements matter only for targets too short to fill all their segments.
+    Some intact segment has no more edits before it than segments before it, and likewise after it. Other
+    shifts within reach matter only for targets too short to fill all their segments.
     """
-    reach = range(-k, k + 1)
-    return [
-        (segment, extra, shift, abs(shift) <= segment and abs(extra - shift) <= k - segment)
-        for segment, extra, shift in product(range(k + 1), reach, reach)
-        if abs(shift) + abs(extra - shift) <= k
-    ]
-
-
-def _cut(texts: DataFrame, k: int, placements: list[tuple[int, int, int, bool]]) -> DataFrame:
-    """Move each text into one sub-block per placement, taking that segment out of its `rest`."""
-    table = ", ".join(f"struct{placement}" for placement in placements)
-    length = F.length("rest") - F.col("extra")
-    start, end = (F.floor(length * (F.col("segment") + side) / (k + 1)).cast("int") for side in (0, 1))
-    place, size = start + F.col("shift"), end - start
+    extra, before, after = F.length("rest") - F.col("length"), F.col("segment"), k - F.col("segment")
+    needed = F.sequence(F.greatest(-before, extra - after), F.least(before, extra + after))
+    within_reach = F.sequence(-F.shiftright(k - extra, 1), F.shiftright(k + extra, 1))
+    return F.when(F.col("length") > k, needed).otherwise(within_reach)
+
+
+def _cut(texts: DataFrame, k: int, shifts: Column) -> DataFrame:
+    """Move each text into one sub-block per segment and shift, taking that segment out of its `rest`."""
+    length = F.col("length")
+
+    def start_of(segment: Column) -> Column:
+        chosen = F.least(F.get("cuts", segment), length - (k + 1 - segment))
+        return F.when(F.isnull("cuts"), F.floor(length * segment / (k + 1)).cast("int")).otherwise(chosen)
+
+    start, end = start_of(F.col("segment")), start_of(F.col("segment") + 1)
+    place, size = F.col("start") + F.col("shift"), F.col("size")
     piece = F.substring("rest", place + 1, size)
     return (
-        texts.selectExpr("*", f"inline(array({table})) AS (segment, extra, shift, always)")
-        .where((F.col("always") | (length <= k)) & (length >= 0) & (place >= 0) & (place + size <= F.length("rest")))
+        texts.withColumn("segment", F.explode(F.lit(list(range(k + 1)))))
+        .withColumns({"start": start, "size": end - start})
+        .withColumn("shift", F.explode(shifts))
+        .where((place >= 0) & (place + size <= F.length("rest")))
         .select(
             "text",
-            F.xxhash64("block", length, "segment", piece).alias("block"),
+            F.xxhash64("block", "segment", piece).alias("block"),
             F.concat("taken", piece).alias("taken"),
             F.overlay("rest", F.lit(""), place + 1, size).alias("rest"),
+            (length - size).alias("length"),
             (size == 0).alias("is_stand_in"),
         )
     )
+
+
+def _crowded_blocks(probes: DataFrame, targets: DataFrame, comparisons_per_member: int) -> Lookup:
+    members = probes.select("block", F.lit(True).alias("is_probe")).union(targets.select("block", F.lit(False)))
+    n_probes, n_targets = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
+    n_members, n_comparisons = n_probes + n_targets, n_probes.cast("double") * n_targets
+    is_large = (n_comparisons > 0) & (n_members > _MAX_BLOCK_MEMBERS)
+    is_crowded = (n_comparisons > comparisons_per_member * n_members) | is_large
+    return Lookup.of(members.groupBy("block").agg(is_crowded.alias("crowded")).where("crowded").select("block"))
+
+
+def _ready_to_cut(probes: DataFrame, targets: DataFrame, k: int) -> list[DataFrame]:
+    """The members of crowded blocks, cut loose from their lineage and with the `cuts` to make next."""
+    is_long = F.col("length") > _SHORT_SEGMENT * (k + 1)
+    steps = (partial(materialize_measured, side.distinct(), n_long=F.count_if(is_long)) for side in (probes, targets))
+    (probes, _), (targets, measured) = concurrently(probes.sparkSession, *steps)
+    if measured["n_long"] == 0:
+        return [side.withColumn("cuts", _even_cuts()) for side in (probes, targets)]
+    cuts = _telling_cuts(probes.union(targets).where(is_long), k)
+    return [cuts.join(side, ["block"]) for side in (probes, targets)]
+
+
+def _telling_cuts(texts: DataFrame, k: int) -> Lookup:
+    """Per block, the starts of k + 1 non-empty segments with equal shares of what tells its texts apart.
+
+    A place weighs as much as it is unlikely for two texts of one length to have the same character there.
+    """
+    characters = texts.select("block", F.length("rest").alias("size"), F.posexplode(F.split("rest", "")))
+    n_texts, n_agreeing = F.sum("count"), F.sum(F.pow("count", 2))
+    variety = n_texts * (F.log(F.pow(n_texts, 2) / n_agreeing) + _LEAST_VARIETY)
+    places = characters.groupBy(characters.columns).count().groupBy("block", "size", "pos").agg(variety.alias("weight"))
+
+    # A block has a few rows per character of one text, which bounds these windows.
+    block = Window.partitionBy("block")
+    shares = places.withColumn("share", F.sum("weight").over(block.orderBy("pos")) / F.sum("weight").over(block))
+    cuts = [F.lit(0)]
+    for segment in range(1, k + 1):
+        last_place = F.min(F.when(F.col("share") >= segment / (k + 1), F.col("pos")))
+        cuts.append(F.greatest(last_place, cuts[-1]) + 1)
+    return Lookup.of(shares.groupBy("block").agg(F.array(*cuts).alias("cuts")))

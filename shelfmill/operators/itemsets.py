@@ -18,6 +18,8 @@ from shelfmill.runtime import materialize_counted, on_all_tasks
 
 # The pairs of a longer basket are counted by many tasks instead of the one that reads it.
 LONG_BASKET = 200
+# Up to this many frequent items become a literal in the plan.
+_MAX_LISTED_ITEMS = 2_000
 
 
 @dataclass(frozen=True)
@@ -40,18 +42,11 @@ class FrequentSets:
             counts = rows.groupBy(key).agg(F.sum("weight").alias("n_baskets"))
             return Lookup.of(counts.where(F.col("n_baskets") >= least))
 
-        items = baskets.select("basket_id", F.explode("items").alias("item"), F.lit(1).alias("weight"))
-        singles = frequent(items, "item")
+        singles = frequent(baskets.select(F.explode("items").alias("item"), F.lit(1).alias("weight")), "item")
         levels = [singles.rows.select(F.array("item").alias("itemset"), "n_baskets")]
 
         # Without their rare items most baskets are alike, and each kind is carried along only once.
-        kinds = (
-            singles.join(items, ["item"], "left_semi")
-            .groupBy("basket_id")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .groupBy("items")
-            .agg(F.count("*").alias("weight"))
-        )
+        kinds = _keeping_only(baskets, singles).groupBy("items").agg(F.count("*").alias("weight"))
         found = _grow(_empty_sets(kinds).drop("items"))
         while True:
             growing, n_growing = materialize_counted(found.where(F.size("later") > 0))
@@ -139,6 +134,15 @@ def pair_counts(baskets: DataFrame, counts: Lookup, long_basket: int = LONG_BASK
     return pairs.select("item_a", "item_b", "n_both", "n_a", "n_b")
 
 
+def _keeping_only(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """The baskets with only the `wanted` items. Unless those are very many, no basket is taken apart or shuffled."""
+    if wanted.is_small and wanted.n_rows <= _MAX_LISTED_ITEMS:
+        listed = [row.item for row in wanted.rows.collect()]
+        return baskets.withColumn("items", F.filter("items", lambda item: item.isin(listed)))
+    kept = wanted.join(baskets.select("basket_id", F.explode("items").alias("item")), ["item"], "left_semi")
+    return kept.groupBy("basket_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
 def _after(items: str, place: str) -> Column:
     return F.slice(items, F.col(place) + 2, F.size(items))
 

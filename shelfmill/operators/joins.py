@@ -68,19 +68,17 @@ def salted_join(
     """An inner, left, left_semi or left_anti join in which no task gets all rows of a hot key.
 
     Hot keys are found in a sample of `rows`. Their rows are divided among several salts, and the matching
-    rows of `table` are repeated for each. The sample only steers the work; the result is exact.
+    rows of `table` are repeated for each. The sample only steers the work; the result is exact. Use this
+    instead of a `Lookup` for a table that is known to grow with the rows.
     """
     # Equal keys must hash alike on both sides, so they are hashed in the type in which they are compared.
     keys = rows.select(*on).union(table.select(*on)).schema
     key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
     rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    # Structs and arrays are slow to sort. With their hash in front, they are compared only when it is equal.
-    is_nested = any(isinstance(key.dataType, (T.StructType, T.ArrayType)) for key in keys)
-    on = ["_key_hash", *on] if is_nested else list(on)
 
     hot_keys, n_hot_keys = materialize_counted(_hot_keys(rows, rows_per_salt))
     if n_hot_keys == 0:
-        return rows.join(table, on, how).drop("_key_hash")
+        return rows.join(table, list(on), how).drop("_key_hash")
 
     n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(shuffle_tasks(rows.sparkSession)))
 
@@ -94,6 +92,15 @@ def salted_join(
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_key_hash", "_salt")
 
 
+def null_safe_key(name: str, *columns: Column | str) -> dict[str, Column]:
+    """Two key columns that are equal exactly if all `columns` are, with null equal to null.
+
+    One is a struct of the values. The other, which leads, is its hash, because structs alone are slow to sort.
+    """
+    values = F.struct(*columns)
+    return {f"{name}_hash": F.xxhash64(values), name: values}
+
+
 def _hot_keys(rows: DataFrame, rows_per_salt: int) -> DataFrame:
     """_key_hash and _n_salts for the keys that a sample shows to need more than one salt."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)

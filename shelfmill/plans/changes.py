@@ -10,7 +10,7 @@ from shelfmill import schemas
 from shelfmill.functions.logic import all_labels
 from shelfmill.functions.numbers import rounded
 from shelfmill.operators.constraints import with_reason
-from shelfmill.operators.ordering import latest_per_key
+from shelfmill.operators.ordering import SortedRows, latest_per_key, max_before, min_after
 from shelfmill.plans.star import DIMENSIONS, LAPTOP_TABLE, MEASURES, Star, StarStore
 from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.database import Database
@@ -70,6 +70,30 @@ def preview_changes(changes: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def price_periods(changes: DataFrame, star: Star) -> DataFrame:
+    """What upserts forget: each laptop's prices, with valid_from, valid_to, change_id and previous_price.
+
+    The stored price has no start and the current one no end. Changes that keep the price start no period, and
+    of several at one instant only the winner counts.
+    """
+    accepted, _ = vet(changes, star)
+    repriced = accepted.groupBy("laptop_id", F.col("changed_at").alias("valid_from")).agg(
+        F.round(F.max_by("price", "change_id"), 2).alias("price"), F.max("change_id").alias("change_id")
+    )
+    prices = repriced.unionByName(star.laptops.select("laptop_id", "price"), allowMissingColumns=True)
+    previous_price = F.col("previous.price")
+    starts_period = ~previous_price.eqNullSafe(F.col("price"))
+    # One laptop may have a large share of all changes, so this isn't a window per laptop.
+    periods = (
+        SortedRows.of(prices, ["laptop_id", "valid_from"])
+        .with_running(["laptop_id"], previous=max_before(F.struct("valid_from", "price")))
+        .with_running(["laptop_id"], valid_to=min_after(F.when(starts_period, F.col("valid_from"))))
+    )
+    return periods.rows.where(starts_period).select(
+        "laptop_id", "price", "valid_from", "valid_to", "change_id", previous_price.alias("previous_price")
+    )
+
+
 def send_to_database(star: Star, database: Database) -> None:
     """Create the four tables in `database` if they are missing, and upsert the dimensions, then the laptops."""
     for dimension, schema in DIMENSIONS.items():
@@ -82,6 +106,12 @@ def send_to_database(star: Star, database: Database) -> None:
     database.upsert(star.laptops.select(schemas.LAPTOP.names), LAPTOP_TABLE, "laptop_id")
 
 
+def read_from_database(spark: SparkSession, database: Database) -> Star:
+    """The star that `send_to_database` left there, so that the price analyses can run on what is served."""
+    dimensions = {table: database.read(spark, table.name, schema, table.id) for table, schema in DIMENSIONS.items()}
+    return Star(database.read(spark, LAPTOP_TABLE, schemas.LAPTOP, "laptop_id"), dimensions)
+
+
 def configured_database(spark: SparkSession, output: str) -> Database:
     """The database named by `spark.shelfmill.database.url`, or else a SQLite file in a mounted `output` folder."""
     url = spark.conf.get(DATABASE_SETTING, None)
@@ -108,6 +138,11 @@ def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_changes(read_table(spark, data_dir, "laptop_changes"), Star.read(spark, data_dir))
 
 
+def laptop_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price that a laptop has had, from the stored one through the pending changes, and for how long."""
+    return price_periods(read_table(spark, data_dir, "laptop_changes"), Star.read(spark, data_dir))
+
+
 def upsert_to_database(
     spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
@@ -127,4 +162,4 @@ def upsert_to_database(
     )
     laptops = star.laptops.join(winners, "laptop_id", "left_anti").unionByName(winners)
     send_to_database(Star(laptops, star.dimensions), database)
-    return database.read(spark, LAPTOP_TABLE, schemas.LAPTOP, "laptop_id")
+    return read_from_database(spark, database).laptops

@@ -3,12 +3,15 @@
 from shelfmill import schemas
 from shelfmill.plans.expressions_sql import rounded
 
-_WINNING_CHANGES = f"""
-SELECT * REPLACE ({rounded("inches")} AS inches, {rounded("weight_kg")} AS weight_kg, {rounded("price")} AS price),
-       count(*) OVER (PARTITION BY laptop_id) AS n_changes
+_ACCEPTED_CHANGES = f"""
+SELECT * REPLACE ({rounded("inches")} AS inches, {rounded("weight_kg")} AS weight_kg, {rounded("price")} AS price)
 FROM (SELECT DISTINCT * FROM laptop_changes WHERE COLUMNS(*) IS NOT NULL)
 SEMI JOIN stored_cpus USING (cpu_id) SEMI JOIN stored_gpus USING (gpu_id) SEMI JOIN stored_screens USING (screen_id)
 WHERE isfinite(inches) AND isfinite(weight_kg) AND isfinite(price)
+"""
+
+_WINNING_CHANGES = f"""
+SELECT *, count(*) OVER (PARTITION BY laptop_id) AS n_changes FROM ({_ACCEPTED_CHANGES})
 QUALIFY row_number() OVER (PARTITION BY laptop_id ORDER BY changed_at DESC, change_id DESC) = 1
 """
 
@@ -30,3 +33,19 @@ SELECT w.laptop_id, change_id, n_changes,
        concat_ws(',', {_DIFFERING}) AS changed_columns, s.price AS old_price, w.price AS new_price
 FROM ({_WINNING_CHANGES}) w LEFT JOIN stored_laptops s ON s.laptop_id = w.laptop_id
 """
+
+PRICE_PERIODS = f"""
+WITH prices AS (
+    SELECT laptop_id, price, changed_at AS valid_from, change_id FROM ({_ACCEPTED_CHANGES})
+    QUALIFY change_id = max(change_id) OVER (PARTITION BY laptop_id, changed_at)
+    UNION ALL
+    SELECT laptop_id, price, NULL, NULL FROM stored_laptops
+), starts AS (
+    SELECT *, lag(price) OVER (PARTITION BY laptop_id ORDER BY valid_from NULLS FIRST) AS previous_price FROM prices
+    QUALIFY previous_price IS DISTINCT FROM price
+)
+SELECT laptop_id, price, valid_from,
+       lead(valid_from) OVER (PARTITION BY laptop_id ORDER BY valid_from NULLS FIRST) AS valid_to,
+       change_id, previous_price
+FROM starts
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmill import schemas
 from shelfmill.operators import constraints
 from shelfmill.operators.dimensions import Dimension
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import Lookup, null_safe_key, salted_join
 from shelfmill.plans.star import MEASURES, Star
 from shelfmill.sources.tables import read_listings, read_table
 
@@ -24,12 +24,14 @@ def find_originals(stock: DataFrame, listings: DataFrame) -> DataFrame:
     whole_euros = towards_zero - (towards_zero > price).cast("int")
 
     stocked = Lookup.of(stock.select("laptop_id").distinct()).prefilter(listings, ["laptop_id"])
-    listed_version = F.struct(*schemas.DESCRIPTION.names, whole_euros.alias("price")).alias("version")
-    versions = Lookup.of(stocked.groupBy("laptop_id", listed_version).agg(F.count("*").alias("n_equal")))
-    ids = Lookup.of(versions.rows.groupBy("laptop_id").agg(F.sum("n_equal").alias("n_same_id")))
-
-    originals = stock.select("row_no", "laptop_id", F.struct(*schemas.DESCRIPTION.names, "price").alias("version"))
-    counted = ids.join(versions.join(originals, ["laptop_id", "version"]).drop("version"), ["laptop_id"]).fillna(0)
+    listed = null_safe_key("version", "laptop_id", *schemas.DESCRIPTION.names, whole_euros.alias("price"))
+    versions = stocked.withColumns(listed).groupBy(*listed).agg(F.count("*").alias("n_equal"))
+    ids = stocked.groupBy("laptop_id").agg(F.count("*").alias("n_same_id"))
+
+    originals = stock.withColumns(null_safe_key("version", *schemas.STOCK_ITEM.names))
+    equal = salted_join(originals, versions, list(listed), "inner").select("row_no", "n_equal")
+    same_id = salted_join(stock.select("row_no", "laptop_id"), ids, ["laptop_id"])
+    counted = same_id.join(equal, "row_no", "left").fillna(0)
     status = F.when(F.col("n_equal") > 0, "same").when(F.col("n_same_id") > 0, "altered").otherwise("absent")
     return counted.select("row_no", "laptop_id", "n_same_id", "n_equal", status.alias("status"))
 

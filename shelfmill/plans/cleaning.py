@@ -10,7 +10,7 @@ from shelfmill.functions.logic import all_of, holds
 from shelfmill.functions.numbers import exceeds, is_finite
 from shelfmill.functions.text import UNKNOWN
 from shelfmill.operators.cleaning import drop_missing, fill_missing
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import null_safe_key, salted_join
 from shelfmill.operators.profiling import quality_report
 from shelfmill.operators.quantiles import trim_outliers
 from shelfmill.operators.vocabulary import Vocabulary
@@ -120,11 +120,11 @@ def outliers(listings: DataFrame, bounds: Bounds) -> DataFrame:
 def trace_error_copies(listings: DataFrame, bounds: Bounds) -> DataFrame:
     """Each listing with an absurd size or price, with the sound listings that describe the same build."""
     limits = bounds.conditions()
-    # Structs compare null as equal to null.
-    builds = listings.withColumn("build", F.struct(*(name for name in LABELS if name != "company")))
+    build = null_safe_key("build", *(name for name in LABELS if name != "company"))
+    builds = listings.withColumns(build)
     originals = (
         builds.where(limits["inches"] & limits["price"])
-        .groupBy("build")
+        .groupBy(*build)
         .agg(
             F.count("*").alias("n_originals"),
             F.min("row_no").alias("original_row_no"),
@@ -132,8 +132,8 @@ def trace_error_copies(listings: DataFrame, bounds: Bounds) -> DataFrame:
         )
     )
     is_absurd = exceeds(F.col("inches"), bounds.max_inches) | exceeds(F.col("price_euros"), bounds.max_price)
-    suspects = builds.where(is_absurd).select("row_no", "laptop_id", "build")
-    return Lookup.of(originals).join(suspects, ["build"]).drop("build").fillna({"n_originals": 0})
+    suspects = builds.where(is_absurd).select("row_no", "laptop_id", *build)
+    return salted_join(suspects, originals, list(build)).drop(*build).fillna({"n_originals": 0})
 
 
 def price_bounds_per_type(listings: DataFrame, deviations: float = 6) -> DataFrame:

@@ -4,8 +4,14 @@ from shelfmill.plans.expressions_sql import edit_distance, rounded, unless_nan
 
 _LABELS = ("company", "product", "type_name", "screen_resolution", "cpu", "memory", "gpu", "opsys")
 
+IS_PLAUSIBLE = """
+inches <= 20 AND weight_kg <= 8 AND ram_gb <= 128 AND ram_gb % 4 = 0 AND price_euros BETWEEN 50 AND 150000
+AND NOT isnan(inches) AND NOT isnan(price_euros)
+"""
+
 
-def _measured(listings: str) -> str:
+def measured(listings: str) -> str:
+    """A table or parenthesised query of raw listings, with the ram_gb and weight_kg that `IS_PLAUSIBLE` needs."""
     return f"""
     SELECT *, trim(replace(coalesce(ram, '0'), 'GB', ''), ' ') AS ram_digits,
            trim(replace(coalesce(weight, '0'), 'kg', ''), ' ') AS weight_digits,
@@ -18,7 +24,7 @@ def _measured(listings: str) -> str:
 def cleaned(listings: str) -> str:
     """The cleaned rows of a table or parenthesised query of raw listings."""
     return f"""
-    WITH measured AS ({_measured(listings)}), nearest AS (
+    WITH measured AS ({measured(listings)}), nearest AS (
         SELECT f.company, v.company AS name, {edit_distance("f.company", "v.company")} AS distance
         FROM (SELECT DISTINCT company FROM measured WHERE company IS NOT NULL) f, valid_companies v
         QUALIFY row_number() OVER (PARTITION BY f.company ORDER BY distance, v.company) = 1
@@ -29,8 +35,7 @@ def cleaned(listings: str) -> str:
                || coalesce(nullif(rtrim(split_part(weight_digits, '.', 2), '0'), ''), '0') || 'kg' AS weight,
            price_euros
     FROM measured LEFT JOIN nearest USING (company)
-    WHERE inches <= 20 AND weight_kg <= 8 AND ram_gb <= 128 AND ram_gb % 4 = 0 AND price_euros BETWEEN 50 AND 150000
-      AND NOT isnan(inches) AND NOT isnan(price_euros)
+    WHERE {IS_PLAUSIBLE}
     """
 
 
@@ -40,12 +45,12 @@ OUTLIERS = f"""
 SELECT row_no, laptop_id, inches, ram, weight, price_euros, (inches <= 20) IS NOT TRUE AS bad_inches,
        (ram_gb <= 128 AND ram_gb % 4 = 0) IS NOT TRUE AS bad_ram, (weight_kg <= 8) IS NOT TRUE AS bad_weight,
        (price_euros BETWEEN 50 AND 150000) IS NOT TRUE AS bad_price
-FROM ({_measured("laptop_feed")}) WHERE bad_inches OR bad_ram OR bad_weight OR bad_price
+FROM ({measured("laptop_feed")}) WHERE bad_inches OR bad_ram OR bad_weight OR bad_price
 """
 
 EVERYDAY_LISTINGS = f"""
 SELECT row_no, laptop_id, company, product, inches, ram_gb, weight_kg, price_euros
-FROM ({_measured("laptop_feed")})
+FROM ({measured("laptop_feed")})
 WHERE inches <= 17 AND weight_kg <= 8 AND ram_gb <= 128 AND ram_gb % 4 = 0 AND price_euros BETWEEN 50 AND 5000
 """
 

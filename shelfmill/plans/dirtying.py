@@ -127,7 +127,7 @@ def run_dirtying(
     """Export the misspelt stock and its error copies as CSV, and report on what the files hold."""
     spark = stock.sparkSession
     rows = dirty_listings(stock, n_copies, seed)
-    path = export_csv(rows, f"{output}/exports", "laptops_dirty", compression=compression)
+    path = export_csv(rows, f"{output}/exports", "laptops_dirty", compression=compression, exact=True)
 
     written = read_export(spark, path, DIRTY_LISTING)
     audit = report(audit_copies(written, id_stride(stock, "laptop_id")), output, "copies")

@@ -17,6 +17,7 @@ from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.tables import read_table
 from shelfmill.sources.versioned import publish
 
+KINDS = ("id", "price", "above", "range", "promotion")
 _VALUES = [*schemas.DESCRIPTION.names, "price"]
 
 
@@ -132,7 +133,7 @@ class Inventory:
     def answer(self, requests: DataFrame) -> DataFrame:
         """request_id, kind, found, first_id and last_id for a mixed batch; retries are answered once.
 
-        The kinds are 'id', 'price', 'above', 'range' and 'promotion'. Any other finds nothing.
+        A request whose kind isn't one of `KINDS` finds nothing.
         """
         kind, amount = F.col("kind"), F.col("amount")
         about_ids = requests.where(kind == "id").select("request_id", "kind", "laptop_id")

@@ -1,5 +1,6 @@
 """Loading a feed month by month, with a durable record of finished batches to resume from."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
@@ -33,6 +34,8 @@ _RECORD = schemas.columns(
     avg_price=schemas.DOUBLE,
 )
 
+log = logging.getLogger(__name__)
+
 
 class Progress(NamedTuple):
     """A batch whose laptops are written, whether it is on record yet, and how many batches follow it."""
@@ -53,9 +56,9 @@ class _Effect(NamedTuple):
 class MonthlyLoad:
     """Upserts a feed into the star at `target`, one UTC month of listed_at after the other.
 
-    A batch is finished once it stands in `<target>/load_record`, and is then never read again. Its upsert is
-    labelled with its name, so a batch that stopped between the upsert and the record is completed, not
-    applied twice.
+    A batch is finished once it stands in `<target>/load_record`, and is then never loaded again; if the feed
+    has gained rows for it since, a warning says so. Its upsert is labelled with its name, so a batch that
+    stopped between the upsert and the record is completed, not applied twice.
     """
 
     def __init__(self, feed: DataFrame, rules: CleaningRules, target: str):
@@ -77,10 +80,14 @@ class MonthlyLoad:
         They are all cleaned, checked and divided by month in one go. The work on the feed therefore doesn't
         grow with the number of months, and each upsert reads only its own rows.
         """
-        finished = [entry.batch for entry in self._record.read().collect()]
-        pending = self._feed.where(~F.col("batch").isin(finished))
-        sizes = pending.groupBy("batch").agg(F.count("*"), F.count_if(is_accepted(self._rules.bounds)))
-        batches = sorted(sizes.collect())
+        finished = {entry.batch: entry.n_read for entry in self._record.read().collect()}
+        is_pending = ~F.col("batch").isin(list(finished))
+        n_loadable = F.count_if(is_pending & is_accepted(self._rules.bounds))
+        sizes = sorted(self._feed.groupBy("batch").agg(F.count("*"), n_loadable).collect())
+        for batch, n_read, _ in sizes:
+            if n_read > finished.get(batch, n_read):
+                log.warning("%d listings came too late for batch %s and stay unloaded", n_read - finished[batch], batch)
+        pending, batches = self._feed.where(is_pending), [size for size in sizes if size.batch not in finished]
         if not batches:
             self._store.create()
             return
@@ -123,11 +130,17 @@ def _effects(stored: DataFrame, laptops: DataFrame) -> dict[str, _Effect]:
     return defaultdict(_Effect, {batch: _Effect(*figures) for batch, *figures in effects.collect()})
 
 
-def etl_resume_monthly_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the feed by month as a restart drill: stop partway through a batch, start again, return the record."""
+def etl_resume_monthly_loads(
+    spark: SparkSession, data_dir: str, output: str | None = None, drill: bool = True
+) -> DataFrame:
+    """Load the feed by month, resuming after the finished ones, and return the record of loads.
+
+    As a restart `drill`, the run stops once, partway through a batch, and starts again from what it had written.
+    """
     feed, rules = read_table(spark, data_dir, "laptop_feed"), CleaningRules.read(spark, data_dir)
     target = output or fresh_folder(spark, "star")
-    for progress in MonthlyLoad(feed, rules, target).steps():
-        if progress.n_waiting <= 1 and not progress.is_recorded:
-            break
+    if drill:
+        for progress in MonthlyLoad(feed, rules, target).steps():
+            if progress.n_waiting <= 1 and not progress.is_recorded:
+                break
     return MonthlyLoad(feed, rules, target).run()

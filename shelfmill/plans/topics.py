@@ -1,13 +1,13 @@
 """What a question site's users ask about: popular tags, tags that go together, and how well they are served."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.dates import utc_date, utc_period_start
 from shelfmill.operators.components import name_groups
 from shelfmill.operators.itemsets import FrequentSets, apply_rules, item_counts, pair_counts
 from shelfmill.operators.joins import Lookup
-from shelfmill.operators.ordering import latest_per_key, rank_table
+from shelfmill.operators.ordering import latest_per_key, rank_table, top_rows
 from shelfmill.operators.quantiles import mark_middle, median
 from shelfmill.operators.sketches import distinct_estimate, distinct_sketch
 from shelfmill.runtime import concurrently, fresh_folder, materialize, materialize_counted
@@ -113,6 +113,20 @@ def answer_activity(posts: DataFrame) -> DataFrame:
     return marked.groupBy("tag").agg(*totals, (median("wait_micros") / 1e6).alias("median_wait_seconds"))
 
 
+def _overlap() -> Column:
+    """For `pair_counts`: the share of the questions with either tag that have both."""
+    return F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+
+
+def closest_tags(posts: DataFrame, n: int, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """For each tag, the `n` that overlap with it most among those sharing `min_baskets` questions with it."""
+    baskets = materialize(tag_baskets(posts))
+    pairs = pair_counts(baskets, Lookup.of(item_counts(baskets))).where(F.col("n_both") >= min_baskets)
+    both_ways = F.expr("stack(2, item_a, item_b, item_b, item_a)").alias("tag", "related_tag")
+    partners = pairs.select(both_ways, "n_both", _overlap().alias("overlap"))
+    return top_rows(partners, [F.desc("overlap"), "related_tag"], n, by=["tag"])
+
+
 def group_tags(posts: DataFrame, min_baskets: int = MIN_BASKETS, min_overlap: float = 0.1) -> DataFrame:
     """Each tag with its broader topic, the topic's number of tags and its number of questions.
 
@@ -121,8 +135,7 @@ def group_tags(posts: DataFrame, min_baskets: int = MIN_BASKETS, min_overlap: fl
     """
     baskets = materialize(tag_baskets(posts))
     counts = Lookup.of(item_counts(baskets))
-    n_both = F.col("n_both")
-    is_link = (n_both >= min_baskets) & (n_both / (F.col("n_a") + F.col("n_b") - n_both) >= min_overlap)
+    is_link = (F.col("n_both") >= min_baskets) & (_overlap() >= min_overlap)
     links = pair_counts(baskets, counts).where(is_link).select("item_a", "item_b")
     topics = Lookup.of(name_groups(counts.rows, "item", "n_baskets", links).drop("n_baskets"))
 
@@ -193,6 +206,11 @@ def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("lift", lift).withColumnsRenamed({"item_a": "tag_a", "item_b": "tag_b"})
 
 
+def related_tags(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Each tag's closest tags, by the share of their questions that they have in common."""
+    return closest_tags(read_table(spark, data_dir, "posts"), n)
+
+
 def tag_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each tag is rising or fading, quarter by quarter."""
     return quarterly_trend(read_table(spark, data_dir, "posts"))

@@ -92,3 +92,10 @@ SELECT * FROM topics JOIN (
     SELECT topic, count(DISTINCT post_id) AS n_questions FROM topics JOIN mentions USING (tag) GROUP BY topic
 ) USING (topic)
 """
+
+CLOSEST_TAGS = f"""{_WITH_PAIRS}
+SELECT tag, related_tag, n_both, n_both / (n_a + n_b - n_both) AS overlap,
+       row_number() OVER (PARTITION BY tag ORDER BY overlap DESC, related_tag)::INT AS place
+FROM (SELECT unnest([tag_a, tag_b]) AS tag, unnest([tag_b, tag_a]) AS related_tag, * FROM pairs WHERE n_both >= 3)
+QUALIFY place <= 5
+"""

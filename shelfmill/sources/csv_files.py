@@ -19,20 +19,24 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
-def export_csv(rows: DataFrame, folder: str, prefix: str, single_file: bool = False, compression: str = "none") -> str:
+def export_csv(
+    rows: DataFrame, folder: str, prefix: str, single_file: bool = False, compression: str = "none", exact: bool = False
+) -> str:
     """Write `rows` with a header as `<folder>/<prefix>_<UTC time>` and return that path.
 
     The export is a folder of files, written in parallel. With `single_file`, meant for small tables, one
-    task writes `<prefix>_<UTC time>.csv` instead. Earlier exports stay. Null, NaN and '' are all empty fields.
+    task writes `<prefix>_<UTC time>.csv` instead. Earlier exports stay. Null, NaN and '' are all empty fields,
+    unless `exact` asks to tell them apart.
     """
     spark = rows.sparkSession
-    no_nan = {field.name: F.nanvl(field.name, F.lit(None)) for field in rows.schema if is_floating(field)}
-    rows = rows.withColumns(no_nan)
+    if not exact:
+        floats = [field.name for field in rows.schema if is_floating(field)]
+        rows = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in floats})
     writer = (rows.repartition(1) if single_file else rows).write.options(
         **_DIALECT,
         **_FAST_GZIP,
         compression=compression,
-        emptyValue="",
+        emptyValue='""' if exact else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         lineSep="\n",
@@ -56,7 +60,8 @@ def export_csv(rows: DataFrame, folder: str, prefix: str, single_file: bool = Fa
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of an `export_csv`. A record that doesn't fit the schema fails the read."""
-    return read_csv(spark, path, schema, lineSep="\n", mode="FAILFAST")
+    # Spark reads a quoted empty text as null unless null has a spelling of its own, here one that no text has.
+    return read_csv(spark, path, schema, lineSep="\n", mode="FAILFAST", nullValue=uuid.uuid4().hex)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: object) -> DataFrame:

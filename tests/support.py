@@ -5,6 +5,7 @@ import io
 import itertools
 import math
 from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timezone
 from pathlib import Path
 from unittest import mock
 
@@ -97,12 +98,16 @@ def assert_matches_sql(result, data_dir, sql):
 
 def assert_rows(result, expected):
     """The same rows in any order. NaN equals NaN, and doubles may differ by rounding error."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (result.collect(), expected))
+    actual, expected = (sorted(map(_in_utc, rows), key=_sort_key) for rows in (result.collect(), expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def _in_utc(row):
+    return tuple(value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in row)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

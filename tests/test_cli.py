@@ -59,6 +59,16 @@ def test_from_a_csv_file_to_sql_and_a_database(shelfmill, tmp_path):
     shelfmill("send", tmp_path / "star", f"sqlite://{tmp_path}/shop.sqlite")
     with closing(sqlite3.connect(tmp_path / "shop.sqlite")) as connection:
         assert connection.execute("SELECT laptop_id, price FROM laptop").fetchall() == [(1, 799.0), (2, 1201.0)]
+    served = shelfmill("sql", f"sqlite://{tmp_path}/shop.sqlite", query, "--database")
+    assert "Obrix|Zelqor|1000.0" in served.replace(" ", "")
+
+
+def test_superseded_folders_are_listed_but_left_in_place(spark, shelfmill, tmp_path):
+    table = Table(spark, tmp_path)
+    first = table.replace(spark.range(1))
+    superseded = table.folders()
+    table.replace(spark.range(2))
+    assert shelfmill("obsolete", tmp_path).split() == superseded and values(first) == [0]
 
 
 def test_a_dirtied_stock_loads_back_as_its_laptops(spark, shelfmill, tiny_tables, tmp_path):

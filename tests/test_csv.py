@@ -67,6 +67,11 @@ def test_other_readers_understand_an_export(spark, tmp_path):
         assert {int(row["n"]): row["text"] for row in csv.DictReader(file)} == dict(enumerate(texts))
 
 
+def test_an_exact_export_tells_null_from_empty_text_and_nan(spark, tmp_path):
+    rows = frame(spark, "text string, number double", [("", float("nan")), (None, None), ('""', 0.0), ("\\N", 1.0)])
+    assert_same(read_export(spark, export_csv(rows, str(tmp_path), "odd", exact=True), rows.schema), rows)
+
+
 def test_types_can_be_inferred_from_latin_1_files(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(csv_bytes([listing(1, company="Ulmaré")]))
     rows = read_csv(spark, tmp_path, encoding="ISO-8859-1")

@@ -26,7 +26,7 @@ def subsets(items):
     return [subset for size in range(1, len(items) + 1) for subset in combinations(items, size)]
 
 
-def test_sets_rules_and_suggestions(spark, baskets):
+def test_sets_rules_and_suggestions(spark, baskets, at_any_size):
     counts = Counter(subset for items in baskets for subset in subsets(items))
     frequent = {subset: n for subset, n in counts.items() if n >= 7}
     rules = [

@@ -110,7 +110,7 @@ def test_price_reports_are_written_from_the_store(spark, awkward_tables, tmp_pat
         assert_same(Table(spark, tmp_path / "reports" / job.__name__).read(), job(spark, awkward_tables))
 
 
-def test_monthly_load_resumes_after_a_stop_at_any_write(spark, rules, tmp_path):
+def test_monthly_load_resumes_after_a_stop_at_any_write(spark, rules, tmp_path, caplog):
     def dated(row_no, month, **changed):
         return listing(row_no, **changed) | {"listed_at": month and datetime(2024, month, 5, tzinfo=timezone.utc)}
 
@@ -138,7 +138,10 @@ def test_monthly_load_resumes_after_a_stop_at_any_write(spark, rules, tmp_path):
         ("none", 1, 1, 1, 0, 3, 500.0),
     ]
     assert_rows(load().run(), record)
+    assert "too late" not in caplog.text
+    listings.append(dated(10, 1))
     assert list(load().steps()) == []
+    assert "1 listings came too late for batch 2024-01" in caplog.text
     stored = StarStore(spark, tmp_path).read().laptops.select("laptop_id", "cpu_id", "price")
     assert_rows(stored, [(1, 1, 400.0), (2, 2, 200.0), (3, 2, 900.0)])
 

@@ -4,11 +4,13 @@ All texts, misspelt ones included, are made up for the tests.
 """
 
 import random
-from itertools import combinations
+from itertools import combinations, product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmill.operators import edit_distance
 from shelfmill.operators.components import connected_components
 from shelfmill.operators.edit_distance import nearest_within, one_edit_links
 from shelfmill.operators.vocabulary import Vocabulary
@@ -49,6 +51,26 @@ def test_no_near_text_is_missed_however_finely_blocks_are_cut(spark, max_distanc
     assert_rows(found.select("probe", "target", "distance"), [(p, *match) for p, match in matches.items() if match])
 
 
+def test_long_texts_that_are_mostly_boilerplate_do_not_multiply(spark):
+    rng = random.Random(6)
+    boilerplate = "".join(rng.choices("abcdefgh ", k=900))
+
+    def described(code):
+        text, place = f"{boilerplate[:200]}{code}{boilerplate[200:]}", rng.randrange(900)
+        return text[:place] + rng.choice(["", "#", f"#{text[place]}", text[place], text[place]]) + text[place + 1 :]
+
+    probes, targets = ({described("".join(rng.choices("0123é😀", k=7))) for _ in range(150)} for _ in range(2))
+    with mock.patch.object(edit_distance, "_ready_to_cut", wraps=edit_distance._ready_to_cut) as cut_again:
+        found = nearest_within(texts(spark, probes), texts(spark, targets), 2, comparisons_per_member=8)
+    assert max(call.args[1].count() for call in cut_again.call_args_list) <= 2 * len(targets)
+
+    all_pairs = frame(spark, "probe string, target string", product(probes, targets)).repartition(8)
+    near = all_pairs.select("probe", F.levenshtein("probe", "target", 2).alias("d"), "target").where("d >= 0").collect()
+    best = {probe: (probe, distance, target) for probe, distance, target in sorted(near, reverse=True)}
+    assert len(best) > 5
+    assert_rows(found, best.values())
+
+
 @pytest.mark.parametrize("comparisons", [25, 1])
 def test_links_connect_what_all_single_edits_connect(spark, comparisons):
     names = words(3, 160)

@@ -25,6 +25,8 @@ from shelfmill.plans import (
     prices_sql,
     profiling,
     profiling_sql,
+    repairs,
+    repairs_sql,
     spelling,
     spelling_sql,
     topics,
@@ -69,6 +71,8 @@ EXPECTED = {
     cleaning.fill_missing_labels: cleaning_sql.FILLED_LISTINGS,
     cleaning.match_error_duplicates: cleaning_sql.ERROR_COPY_ORIGINALS,
     cleaning.derive_price_bounds: cleaning_sql.TRIMMED_PRICE_BOUNDS,
+    repairs.repair_units: repairs_sql.REPAIRED_UNITS,
+    repairs.impute_missing_measures: repairs_sql.IMPUTED_LISTINGS,
     spelling.split_by_valid_company: spelling_sql.COMPANY_STATUS,
     spelling.company_correction_map: spelling_sql.COMPANY_CORRECTIONS,
     spelling.corrected_company_counts: spelling_sql.CORRECTED_COMPANY_COUNTS,
@@ -87,6 +91,7 @@ EXPECTED = {
     changes.upsert_laptops: changes_sql.MERGED_LAPTOPS,
     changes.upsert_change_audit: changes_sql.CHANGE_PREVIEW,
     changes.upsert_to_database: changes_sql.MERGED_LAPTOPS,
+    changes.laptop_price_history: changes_sql.PRICE_PERIODS,
     prices.avg_price_by_company: prices_sql.AVERAGE_BY_COMPANY,
     prices.avg_price_by_type: prices_sql.AVERAGE_BY_TYPE,
     prices.most_expensive_laptops: prices_sql.TEN_DEAREST,
@@ -114,6 +119,7 @@ EXPECTED = {
     topics.tag_association_rules: topics_sql.ASSOCIATION_RULES,
     topics.suggest_tags: topics_sql.SUGGESTED_TAGS,
     topics.tag_pairs: topics_sql.TAG_PAIRS,
+    topics.related_tags: topics_sql.CLOSEST_TAGS,
     topics.tag_trend_by_quarter: topics_sql.QUARTERLY_TREND,
     topics.tag_answer_activity: topics_sql.ANSWER_ACTIVITY,
     topics.topic_groups: topics_sql.TOPIC_GROUPS,
