@@ -1,8 +1,7 @@
 """Frequent item sets and association rules (Agrawal and Srikant, 1994).
 
-Baskets are rows of `basket_id` and `items`, a sorted array of distinct non-null items. Sets are grown one
-item at a time from those found frequent, and counted by ordinary aggregations, which combine before the
-shuffle and spill to disk: an item that is in most baskets is no harder than any other.
+Sets are grown one item at a time from those found frequent, and counted by ordinary aggregations, which combine
+before the shuffle and spill to disk: an item that is in most baskets is no harder than any other.
 """
 
 import math
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.joins import Lookup
-from shelfmill.runtime import materialize_counted, on_all_tasks
+from shelfmill.runtime import materialize_counted, materialize_measured, on_all_tasks
 
 # The pairs of a longer basket are counted by many tasks instead of the one that reads it.
 LONG_BASKET = 200
@@ -23,37 +22,44 @@ _MAX_LISTED_ITEMS = 2_000
 
 
 @dataclass(frozen=True)
-class FrequentSets:
-    """The `sets` (itemset, n_baskets) that are frequent among `n_baskets` baskets."""
+class Baskets:
+    """`rows` of basket_id and items, a sorted array of distinct non-null items, computed once and measured."""
 
-    sets: DataFrame
+    rows: DataFrame
     n_baskets: int
+    most_items: int
 
     @classmethod
-    def mine(cls, baskets: DataFrame, min_support: float, min_baskets: int = 1) -> "FrequentSets":
-        """All sets, of any size, in at least `min_baskets` baskets and a share `min_support` of them.
+    def of(cls, rows: DataFrame) -> "Baskets":
+        named = rows.toDF("basket_id", "items")
+        kept, measured = materialize_measured(named, n_baskets=F.count("*"), most_items=F.max(F.size("items")))
+        return cls(kept, measured["n_baskets"], measured["most_items"] or 0)
 
-        `baskets` is read three times, so it should be cheap to read.
-        """
-        n_baskets = baskets.count()
-        least = max(min_baskets, math.ceil(Fraction(str(min_support)) * n_baskets))
 
-        def frequent(rows: DataFrame, key: str) -> Lookup:
-            counts = rows.groupBy(key).agg(F.sum("weight").alias("n_baskets"))
-            return Lookup.of(counts.where(F.col("n_baskets") >= least))
+@dataclass(frozen=True)
+class FrequentSets:
+    """The `sets` (itemset, n_baskets) that are frequent among `n_baskets` baskets."""
 
-        singles = frequent(baskets.select(F.explode("items").alias("item"), F.lit(1).alias("weight")), "item")
+    sets: DataFrame
+    n_baskets: int
+
+    @classmethod
+    def mine(cls, baskets: Baskets, min_support: float, min_baskets: int = 1) -> "FrequentSets":
+        """All sets, of any size, in at least `min_baskets` baskets and a share `min_support` of them."""
+        least = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.n_baskets))
+        is_frequent = F.col("n_baskets") >= least
+        singles = Lookup.of(item_counts(baskets).where(is_frequent))
         levels = [singles.rows.select(F.array("item").alias("itemset"), "n_baskets")]
 
         # Without their rare items most baskets are alike, and each kind is carried along only once.
-        kinds = _keeping_only(baskets, singles).groupBy("items").agg(F.count("*").alias("weight"))
+        kinds = _keeping_only(baskets.rows, singles).groupBy("items").agg(F.count("*").alias("weight"))
         found = _grow(_empty_sets(kinds).drop("items"))
         while True:
             growing, n_growing = materialize_counted(found.where(F.size("later") > 0))
             if n_growing == 0:
-                return cls(reduce(DataFrame.unionByName, levels), n_baskets)
+                return cls(reduce(DataFrame.unionByName, levels), baskets.n_baskets)
             candidates = _grow(growing)
-            level = frequent(candidates, "itemset")
+            level = Lookup.of(candidates.groupBy("itemset").agg(F.sum("weight").alias("n_baskets")).where(is_frequent))
             levels.append(level.rows)
             found = level.join(candidates, ["itemset"], "left_semi")
 
@@ -86,7 +92,7 @@ class FrequentSets:
         )
 
 
-def apply_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
     """The items that one-item rules suggest for baskets lacking them: basket_id, item, confidence, n_rules.
 
     A basket is never tested against every rule. Its subsets are grown item by item, and only as long as
@@ -105,7 +111,7 @@ def apply_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     )
     longest = steps.rows.agg(F.max(F.size("itemset"))).first()[0] or 1
 
-    growing, fired = _empty_sets(baskets.select("basket_id", "items")), []
+    growing, fired = _empty_sets(baskets.rows), []
     for _ in range(longest):
         reached = steps.join(_grow(growing), ["itemset"], "inner")
         fired.append(reached.where(~F.array_contains("items", F.col("item"))))
@@ -114,20 +120,30 @@ def apply_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return suggestions.agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
 
 
-def item_counts(baskets: DataFrame) -> DataFrame:
+def item_counts(baskets: Baskets) -> DataFrame:
     """item and n_baskets, the baskets that contain it."""
-    return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n_baskets"))
+    return baskets.rows.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n_baskets"))
+
+
+def pair_counts(baskets: Baskets, counts: Lookup, min_baskets: int = 1, long_basket: int = LONG_BASKET) -> DataFrame:
+    """item_a, item_b, n_both, n_a and n_b for the items that share `min_baskets`; `counts` are their `item_counts`.
+
+    A long basket first loses the items that are too rare to be in such a pair.
+    """
 
+    def each_item(rows: DataFrame) -> DataFrame:
+        return rows.select("items", F.posexplode("items").alias("place", "item_a"))
 
-def pair_counts(baskets: DataFrame, counts: Lookup, long_basket: int = LONG_BASKET) -> DataFrame:
-    """item_a, item_b, n_both, n_a and n_b for the items that share a basket; `counts` are their `item_counts`."""
-    firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
     is_long = F.size("items") > long_basket
-    firsts = firsts.where(~is_long).union(on_all_tasks(firsts.where(is_long), "item_a", "items"))
+    firsts = each_item(baskets.rows.where(~is_long))
+    if baskets.most_items > long_basket:
+        thinned = _keeping_only(baskets.rows.where(is_long), counts.subset(F.col("n_baskets") >= min_baskets, "item"))
+        firsts = firsts.union(on_all_tasks(each_item(thinned), "item_a", "items"))
     pairs = (
         firsts.select("item_a", F.explode(_after("items", "place")).alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("n_both"))
+        .where(F.col("n_both") >= min_baskets)
     )
     for end in "ab":
         pairs = counts.renamed(item=f"item_{end}", n_baskets=f"n_{end}").join(pairs, [f"item_{end}"], "inner")

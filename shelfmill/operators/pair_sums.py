@@ -1,9 +1,9 @@
 """Which amounts are the sum of two values, and in how many ways.
 
-The number of pairs per amount is the convolution of the value histogram with itself. The histogram is cut
-into blocks of 1,024 consecutive values. Two blocks can only add up to amounts in two neighbouring blocks, so
-Spark joins just those blocks that can reach an amount that is asked for, and a task convolves them. The work
-depends on the occupied blocks, not on the number of items or requests, and no pair is ever a row.
+The histogram of the values is cut into blocks of consecutive values. Two blocks can only add up to amounts in
+two neighbouring blocks, so Spark joins just those blocks that can reach an amount that is asked for, and a task
+looks up each value's complement in the other block. The work depends on the distinct values and amounts, not on
+the number of items or requests, and no pair is ever a row.
 """
 
 from collections.abc import Iterator
@@ -13,25 +13,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.intervals import range_join, value_span
+from shelfmill.operators.intervals import range_join
 from shelfmill.operators.joins import Lookup
-from shelfmill.runtime import shuffle_tasks
+from shelfmill.runtime import materialize_measured, shuffle_tasks
 
-BLOCK_BITS = 10
+# Blocks widen with the span of the values, to keep the pairs of blocks few, up to 65,536 values each.
+_MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 10, 16
+_BLOCKS_PER_SPAN = 32
+_LOOKUPS_AT_ONCE = 2**18
 
 
 class PairSums:
     """The sums of two different items, from a `histogram` of two columns: an integer value and its item count."""
 
-    def __init__(self, histogram: DataFrame, block_bits: int = BLOCK_BITS):
-        self._block_bits = block_bits
-        entry = F.struct(F.pmod("value", F.lit(2**block_bits)).alias("offset"), "n")
-        self._blocks = Lookup.of(
-            histogram.toDF("value", "n")
-            .groupBy(F.shiftright("value", block_bits).alias("low_block"))
-            .agg(F.collect_list(entry).alias("lows"))
-        )
-        self._span = value_span(self._blocks.rows, "low_block")
+    def __init__(self, histogram: DataFrame, block_bits: int | None = None):
+        counts, span = materialize_measured(histogram.toDF("value", "n"), least=F.min("value"), greatest=F.max("value"))
+        least, greatest = span["least"] or 0, span["greatest"] or 0
+        fitting_bits = ((greatest - least) // _BLOCKS_PER_SPAN).bit_length()
+        self._block_bits = block_bits or min(max(fitting_bits, _MIN_BLOCK_BITS), _MAX_BLOCK_BITS)
+        self._span = least >> self._block_bits, greatest >> self._block_bits
+
+        entry = F.struct(F.pmod("value", F.lit(2**self._block_bits)).alias("offset"), "n")
+        blocks = counts.groupBy(F.shiftright("value", self._block_bits).alias("low_block"))
+        self._blocks = Lookup.of(blocks.agg(F.sort_array(F.collect_list(entry)).alias("lows")))
 
     def reaching(self, amounts: DataFrame) -> DataFrame:
         """amount, n_pairs and low_value for each distinct value in `amounts` that some pair adds up to.
@@ -53,43 +57,46 @@ class PairSums:
             .withColumn("high_block", F.col("block") - F.col("low_block") - F.col("carry"))
             .where(F.col("low_block") <= F.col("high_block"))
         )
-        n_tasks = min(shuffle_tasks(amounts.sparkSession), max(self._blocks.n_rows, 1))
+        n_tasks = min(shuffle_tasks(amounts.sparkSession), max(self._blocks.n_rows, 1) ** 2)
         found = (
             self._blocks.renamed(low_block="high_block", lows="highs")
             .join(halves, ["high_block"], "inner")
             .repartition(n_tasks, "low_block", "high_block")
-            .mapInArrow(lambda tiles: _convolve(tiles, width), "amount long, n_pairs long, low_value long")
+            .mapInArrow(lambda tiles: _match_tiles(tiles, width), "amount long, n_pairs long, low_value long")
         )
         return found.groupBy("amount").agg(F.sum("n_pairs").alias("n_pairs"), F.min("low_value").alias("low_value"))
 
 
-def _convolve(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _match_tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in batch.to_struct_array():
-            lows, highs = _dense(tile["lows"], width), _dense(tile["highs"], width)
-            offsets = tile["offsets"].values.to_numpy()
-            sums = offsets + tile["carry"].as_py() * width
-
-            # Python integers are slow but can't wrap around: a count beyond 64 bits fails instead of lying.
-            exact_type = np.int64 if int(lows.max()) * int(highs.sum()) < 2**63 else object
-            n_pairs = np.append(np.convolve(lows.astype(exact_type), highs.astype(exact_type)), 0)
-            if tile["low_block"] == tile["high_block"]:
-                n_pairs[::2] -= lows
-                n_pairs //= 2
-            hit = n_pairs[sums] > 0
-
-            occupied = np.flatnonzero(lows)
-            has_partner = np.pad(highs > 0, width)[sums[hit, None] - occupied + width]
-            yield pa.record_batch(
-                {
-                    "amount": offsets[hit] + tile["block"].as_py() * width,
-                    "n_pairs": n_pairs[sums[hit]].astype(np.int64),
-                    "low_value": occupied[has_partner.argmax(axis=1)] + tile["low_block"].as_py() * width,
-                }
-            )
-
-
-def _dense(block: pa.ListScalar, width: int) -> np.ndarray:
-    counts = np.zeros(width, np.int64)
-    counts[block.values.field("offset").to_numpy()] = block.values.field("n").to_numpy()
-    return counts
+            yield from _match_tile(tile, width)
+
+
+def _match_tile(tile: pa.StructScalar, width: int) -> Iterator[pa.RecordBatch]:
+    """The pairs between one low and one high block, for the amounts of one block."""
+    (lows, low_counts), (highs, high_counts) = (
+        (column.to_numpy() for column in tile[side].values.flatten()) for side in ("lows", "highs")
+    )
+    # The counts by offset, followed by zeros for the complements that fall beyond either end of the block.
+    count_at = np.zeros(3 * width, np.int64)
+    count_at[highs] = high_counts
+    # Python integers are slow but can't wrap around: a count beyond 64 bits fails instead of lying.
+    exact_type = np.int64 if int(low_counts.max()) * int(high_counts.sum()) < 2**63 else object
+
+    asked, step = tile["offsets"].values.to_numpy().astype(np.int64), _LOOKUPS_AT_ONCE // len(lows) + 1
+    for offsets in np.split(asked, range(step, len(asked), step)):
+        sums = offsets + tile["carry"].as_py() * width
+        partners = count_at[sums[:, None] - lows]
+        n_pairs = partners @ low_counts.astype(exact_type)
+        if tile["low_block"] == tile["high_block"]:
+            n_pairs = (n_pairs - np.where(sums % 2 == 0, count_at[sums // 2], 0)) // 2
+        hit = n_pairs > 0
+        first_low = lows[(partners > 0).argmax(axis=1)].astype(np.int64)
+        yield pa.record_batch(
+            {
+                "amount": offsets[hit] + tile["block"].as_py() * width,
+                "n_pairs": n_pairs[hit].astype(np.int64),
+                "low_value": first_low[hit] + tile["low_block"].as_py() * width,
+            }
+        )

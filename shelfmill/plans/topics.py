@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.dates import utc_date, utc_period_start
 from shelfmill.operators.components import name_groups
-from shelfmill.operators.itemsets import FrequentSets, apply_rules, item_counts, pair_counts
+from shelfmill.operators.itemsets import Baskets, FrequentSets, apply_rules, item_counts, pair_counts
 from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import latest_per_key, rank_table, top_rows
 from shelfmill.operators.quantiles import mark_middle, median
 from shelfmill.operators.sketches import distinct_estimate, distinct_sketch
-from shelfmill.runtime import concurrently, fresh_folder, materialize, materialize_counted
+from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.tables import read_table
 from shelfmill.sources.versioned import publish
 
@@ -30,9 +30,9 @@ def tagged_questions(posts: DataFrame) -> DataFrame:
     return tidy.where((F.col("post_type") == "question") & (F.size("tags") > 0))
 
 
-def tag_baskets(posts: DataFrame) -> DataFrame:
+def tag_baskets(posts: DataFrame) -> Baskets:
     """One basket per current question, holding its tags."""
-    return tagged_questions(latest_posts(posts)).select("post_id", "tags").toDF("basket_id", "items")
+    return Baskets.of(tagged_questions(latest_posts(posts)).select("post_id", "tags"))
 
 
 def _per_tag(questions: DataFrame) -> DataFrame:
@@ -120,8 +120,8 @@ def _overlap() -> Column:
 
 def closest_tags(posts: DataFrame, n: int, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """For each tag, the `n` that overlap with it most among those sharing `min_baskets` questions with it."""
-    baskets = materialize(tag_baskets(posts))
-    pairs = pair_counts(baskets, Lookup.of(item_counts(baskets))).where(F.col("n_both") >= min_baskets)
+    baskets = tag_baskets(posts)
+    pairs = pair_counts(baskets, Lookup.of(item_counts(baskets)), min_baskets)
     both_ways = F.expr("stack(2, item_a, item_b, item_b, item_a)").alias("tag", "related_tag")
     partners = pairs.select(both_ways, "n_both", _overlap().alias("overlap"))
     return top_rows(partners, [F.desc("overlap"), "related_tag"], n, by=["tag"])
@@ -133,13 +133,12 @@ def group_tags(posts: DataFrame, min_baskets: int = MIN_BASKETS, min_overlap: fl
     Two tags are linked if they share `min_baskets` questions, and these are `min_overlap` of the questions
     that have either. A topic is all tags connected through links, named after its most used one.
     """
-    baskets = materialize(tag_baskets(posts))
+    baskets = tag_baskets(posts)
     counts = Lookup.of(item_counts(baskets))
-    is_link = (F.col("n_both") >= min_baskets) & (_overlap() >= min_overlap)
-    links = pair_counts(baskets, counts).where(is_link).select("item_a", "item_b")
+    links = pair_counts(baskets, counts, min_baskets).where(_overlap() >= min_overlap).select("item_a", "item_b")
     topics = Lookup.of(name_groups(counts.rows, "item", "n_baskets", links).drop("n_baskets"))
 
-    mentions = topics.join(baskets.select("basket_id", F.explode("items").alias("item")), ["item"], "inner")
+    mentions = topics.join(baskets.rows.select("basket_id", F.explode("items").alias("item")), ["item"], "inner")
     reach = Lookup.of(mentions.groupBy("group_name").agg(F.count_distinct("basket_id").alias("n_questions")))
     grouped = reach.join(topics.rows, ["group_name"], "inner").select("item", "group_name", "group_size", "n_questions")
     return grouped.toDF("tag", "topic", "n_tags", "n_questions")
@@ -165,7 +164,7 @@ def popular_topics(spark: SparkSession, data_dir: str, output: str | None = None
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """All sets of tags, of any size, that are often asked about together."""
-    baskets = materialize(tag_baskets(read_table(spark, data_dir, "posts")))
+    baskets = tag_baskets(read_table(spark, data_dir, "posts"))
     frequent = FrequentSets.mine(baskets, min_support, MIN_BASKETS)
     return frequent.sets.select(
         F.array_join("itemset", " ").alias("tag_set"),
@@ -183,7 +182,7 @@ def tag_association_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Association rules between tags with support, confidence and lift, also written as a table."""
-    baskets = materialize(tag_baskets(read_table(spark, data_dir, "posts")))
+    baskets = tag_baskets(read_table(spark, data_dir, "posts"))
     rules = FrequentSets.mine(baskets, min_support, MIN_BASKETS).rules(min_confidence)
     written = rules.withColumns({side: F.array_join(side, " ") for side in ("antecedent", "consequent")})
     return publish(written, f"{output or fresh_folder(spark, 'topics')}/rules")
@@ -193,16 +192,16 @@ def suggest_tags(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """The tags that the mined rules suggest for each question that lacks them."""
-    baskets = materialize(tag_baskets(read_table(spark, data_dir, "posts")))
+    baskets = tag_baskets(read_table(spark, data_dir, "posts"))
     rules = FrequentSets.mine(baskets, min_support, MIN_BASKETS).rules(min_confidence)
     return apply_rules(baskets, rules).withColumnsRenamed({"basket_id": "post_id", "item": "tag"})
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often any two tags share a question, and how much more often than by chance."""
-    baskets, n_baskets = materialize_counted(tag_baskets(read_table(spark, data_dir, "posts")))
+    baskets = tag_baskets(read_table(spark, data_dir, "posts"))
     pairs = pair_counts(baskets, Lookup.of(item_counts(baskets)))
-    lift = F.col("n_both") * float(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.col("n_both") * float(baskets.n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.withColumn("lift", lift).withColumnsRenamed({"item_a": "tag_a", "item_b": "tag_b"})
 
 

@@ -80,33 +80,37 @@ class Database:
         return ranges.mapInArrow(send, "n_rows long").agg(F.sum("n_rows")).first()[0] or 0
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType, key: str) -> DataFrame:
-        """The table as a DataFrame, fetched in parallel by ranges of its integer `key`."""
-        with closing(self.connect()) as connection:
-            cursor = connection.cursor()
-            cursor.execute(f"SELECT min({_quoted(key)}), max({_quoted(key)}) FROM {_quoted(name)}")
-            least, greatest = (bound or 0 for bound in cursor.fetchone())
-        width = (greatest - least) // self.max_connections + 1
-        n_ranges = (greatest - least) // width + 1
+        """The table as a DataFrame, fetched in parallel by equally full ranges of its integer `key`."""
+        ranges = self._key_ranges(name, key)
         query = (
             f"SELECT {', '.join(map(_quoted, schema.names))} FROM {_quoted(name)}"
             f" WHERE {_quoted(key)} BETWEEN {self.placeholder} AND {self.placeholder}"
+            f" ORDER BY {_quoted(key)} LIMIT {_ROWS_PER_FETCH}"
         )
         arrow_schema = to_arrow_schema(schema)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(self.connect()) as connection:
                 cursor = connection.cursor()
-                for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                    first, last = least + number * width, min(least + (number + 1) * width - 1, greatest)
+                for first, last in (ranges[number] for batch in batches for number in batch["id"].to_pylist()):
                     while first <= last:
-                        cursor.execute(f"{query} ORDER BY {_quoted(key)} LIMIT {_ROWS_PER_FETCH}", (first, last))
+                        cursor.execute(query, (first, last))
                         records = cursor.fetchall()
                         if not records:
                             break
                         yield pa.record_batch(list(zip(*records)), schema=arrow_schema)
                         first = records[-1][schema.names.index(key)] + 1
 
-        return spark.range(n_ranges, numPartitions=n_ranges).mapInArrow(fetch, schema)
+        return spark.range(len(ranges), numPartitions=max(len(ranges), 1)).mapInArrow(fetch, schema)
+
+    def _key_ranges(self, name: str, key: str) -> list[tuple[int, int]]:
+        """The first and last key for each connection, found by the database on the key's index."""
+        part = f"ntile({self.max_connections}) OVER (ORDER BY {_quoted(key)})"
+        parts = f"SELECT {_quoted(key)} AS id, {part} AS part FROM {_quoted(name)}"
+        with closing(self.connect()) as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"SELECT min(id), max(id) FROM ({parts}) AS parts GROUP BY part")
+            return cursor.fetchall()
 
 
 def _quoted(identifier: str) -> str:

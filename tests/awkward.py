@@ -14,7 +14,8 @@ NAN, INF = float("nan"), float("inf")
 COMPANIES = ["Obrix", "Obrin", "KS", "KQ", "Ulmaré", "obrix", "Fenn Roth"]
 _LONG_NAME = "Plume " + "very long edition " * 70
 
-_ODD_TEXT = [None, "", " ", "NaN", "null", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "\ttab ", "😀é"]
+_ODD_TEXT = [None, "", " ", "NaN", "null", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf",
+             "\ttab ", "😀é"]
 _ODD_VALUES = {
     "company": [*COMPANIES, *_ODD_TEXT, "Obriz", "K", "KR", "Ulmare", "Ulmaré", " OBRIX ", "Obrix Ltd", "x" * 51,
                 "z" * 50, "z" * 51, "Roth Fenn", "ULMARÉ"],
@@ -25,15 +26,16 @@ _ODD_VALUES = {
     "screen_resolution": [*_ODD_TEXT, "1440x900", "Full HD 1920x1080 ", "  Full  HD  1920x1080", "Full HD 1x1"],
     "cpu": [*_ODD_TEXT, "Zelqor", " Marvok Tern 2 ghz", "Ny-Tal Lark 1,9GHz", "Élvor X 2.GHZ up to 4.6GHz", "3GHz",
             "Marvok\tTern\x0b2.4GHz\n", "Zelqor Atom"],
-    "ram": [None, "", "8", " 16 GB ", "008GB", "8gb", "6GB", "128GB", "132GB", "-8GB", "+8GB", "8.0GB", "GB4GB", "8GB\n",
-            "9" * 20 + "GB", "0" * 20 + "8GB", "٨GB", "1234567890GB", "GGBB8"],
+    "ram": [None, "", "8", " 16 GB ", "008GB", "8gb", "6GB", "128GB", "132GB", "-8GB", "+8GB", "8.0GB",
+            "GB4GB", "8GB\n", "9" * 20 + "GB", "0" * 20 + "8GB", "٨GB", "1234567890GB", "GGBB8"],
     "memory": [None, "", "1TB Disk", " 1.9TB NVMe +  8 GB Flash card+", "1TB", "+", "1e3GB Disk", "1TB Disk\n"],
     "gpu": [*_ODD_TEXT, "Marvok", "Marvok  Two", "(Marvok) X", "Mar_vok9-X", "marvok Cindra R 500"],
     "opsys": [None, "", "Kelvix"],
-    "weight": [None, "", "2kg", "2.20kg", "02.50 kg", "8kg", "8.01kg", "1.005kg", "1.375kg", "0.0001kg", "1,4kg", "4.4lb",
-               ".5kg", "5.kg", "1e0kg", "NaNkg", "2KG", "00kg", "1234567kg", "999999.995kg", "1.10000000000000000001kg"],
-    "price_euros": [None, NAN, INF, -INF, -1.0, 0.0, 0.004, 49.99, 50.0, 799.5, 799.999, 800.0, 1000.005, 5000.0, 5000.01,
-                    150000.0, 150000.01, 999999.0, 1e30],
+    "weight": [None, "", "2kg", "2.20kg", "02.50 kg", "8kg", "8.01kg", "1.005kg", "1.375kg", "0.0001kg",
+               "1,4kg", "4.4lb", ".5kg", "5.kg", "1e0kg", "NaNkg", "2KG", "00kg", "1234567kg", "999999.995kg",
+               "1.10000000000000000001kg"],
+    "price_euros": [None, NAN, INF, -INF, -1.0, 0.0, 0.004, 49.99, 50.0, 799.5, 799.999, 800.0, 1000.005,
+                    5000.0, 5000.01, 150000.0, 150000.01, 999999.0, 1e30],
 }
 _INSTANTS = [
     datetime(*parts, tzinfo=timezone.utc)
@@ -178,7 +180,8 @@ def _posts(rng):
     rows = []
     for post_id in range(160):
         for age in range(rng.choice([1, 1, 2, 3])):
-            tags = rng.choices([*rng.choice(themes), None], k=rng.randrange(12)) + [f"rare{post_id}"] * (post_id % 9 == 0)
+            tags = rng.choices([*rng.choice(themes), None], k=rng.randrange(12))
+            tags += [f"rare{post_id}"] * (post_id % 9 == 0)
             rows.append(
                 {
                     "post_id": post_id,

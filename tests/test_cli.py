@@ -88,7 +88,8 @@ def test_a_dirtied_stock_loads_back_as_its_laptops(spark, shelfmill, tiny_tables
 
 def test_requests_are_answered_in_a_batch_and_as_a_stream(spark, shelfmill, tiny_tables, tmp_path):
     (tmp_path / "stock.csv").write_bytes(csv_bytes([listing(7, price_euros=900)]))
-    write_parquet(tmp_path / "asked" / "0.parquet", "lookup_requests", [{"request_id": 1, "kind": "id", "laptop_id": 7}])
+    request = {"request_id": 1, "kind": "id", "laptop_id": 7}
+    write_parquet(tmp_path / "asked" / "0.parquet", "lookup_requests", [request])
     shelfmill("answer", tmp_path / "stock.csv", tmp_path / "asked", tmp_path / "batch")
     shelfmill("watch", "requests", tmp_path / "asked", tmp_path / "stream", "--data-dir", tiny_tables)
     assert_rows(Table(spark, tmp_path / "batch" / "answers").read(), [(1, "id", True, 7, None)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmill import schemas
 from shelfmill.plans import changes, changes_sql
 from shelfmill.sources.database import Database
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, rows_per_task
 
 SCHEMA = schemas.columns(key=schemas.LONG, text=schemas.TEXT, price=schemas.DOUBLE)
 
@@ -30,6 +30,13 @@ def test_rows_are_inserted_replaced_and_rounded(spark, database):
     assert_rows(stored, [(-(2**63), "it's; 100%", 1.85), (2**63 - 1, "kept", 2.0)])
 
 
+def test_readers_get_equal_shares_however_the_keys_are_spread(spark, database):
+    database.create_table("items", SCHEMA, "key")
+    assert database.read(spark, "items", SCHEMA, "key").isEmpty()
+    database.upsert(frame(spark, SCHEMA, [(key, "x", 1.0) for key in [*range(99), 10**15]]), "items", "key")
+    assert rows_per_task(database.read(spark, "items", SCHEMA, "key")) == [25] * 4
+
+
 def test_tasks_that_fail_after_committing_are_retried_without_harm(spark, tmp_path, as_if_large):
     path = f"{tmp_path}/test.sqlite"
 

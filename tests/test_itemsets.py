@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from shelfmill.operators.itemsets import FrequentSets, apply_rules, item_counts, pair_counts
+from shelfmill.operators.itemsets import Baskets, FrequentSets, apply_rules, item_counts, pair_counts
 from shelfmill.operators.joins import Lookup
 from shelfmill.plans import topics, topics_sql
 from shelfmill.sources.versioned import Table
@@ -42,7 +42,7 @@ def test_sets_rules_and_suggestions(spark, baskets, at_any_size):
             if len(right) == 1 and set(left) <= set(items) and right[0] not in items:
                 suggestions.setdefault((basket_id, right[0]), []).append(confidence)
 
-    rows = frame(spark, SCHEMA, enumerate(baskets))
+    rows = Baskets.of(frame(spark, SCHEMA, enumerate(baskets)))
     # 0.07 * 100 is a little over 7 in floating point; a set in exactly 7 baskets must still count.
     mined = FrequentSets.mine(rows, min_support=0.07)
     assert 7 in frequent.values() and max(map(len, frequent)) >= 4
@@ -52,16 +52,19 @@ def test_sets_rules_and_suggestions(spark, baskets, at_any_size):
 
 
 def test_a_huge_basket_of_rare_items_costs_nothing(spark):
-    rows = frame(spark, SCHEMA, [(0, ["a", "b", *(f"rare{n:05}" for n in range(20_000))]), (1, ["a", "b"])])
+    huge = ["a", "b", *(f"rare{n:05}" for n in range(20_000))]
+    rows = Baskets.of(frame(spark, SCHEMA, [(0, huge), (1, ["a", "b"])]))
     assert_rows(FrequentSets.mine(rows, 0.0, min_baskets=2).sets, [(["a"], 2), (["b"], 2), (["a", "b"], 2)])
+    assert_rows(pair_counts(rows, Lookup.of(item_counts(rows)), min_baskets=2), [("a", "b", 2, 2, 2)])
 
 
-@pytest.mark.parametrize("long_basket", [200, 2])
-def test_pairs(spark, baskets, long_basket):
+@pytest.mark.parametrize(("min_baskets", "long_basket"), [(1, 200), (1, 2), (20, 2)])
+def test_pairs(spark, baskets, min_baskets, long_basket):
     counts = Counter(subset for items in baskets for subset in subsets(items))
-    rows = frame(spark, SCHEMA, enumerate(baskets))
+    rows = Baskets.of(frame(spark, SCHEMA, enumerate(baskets)))
     expected = [(*pair, n, counts[pair[:1]], counts[pair[1:]]) for pair, n in counts.items() if len(pair) == 2]
-    assert_rows(pair_counts(rows, Lookup.of(item_counts(rows)), long_basket), expected)
+    found = pair_counts(rows, Lookup.of(item_counts(rows)), min_baskets, long_basket)
+    assert_rows(found, [pair for pair in expected if pair[2] >= min_baskets])
 
 
 def test_the_ranking_is_written_as_a_table(spark, awkward_tables, tmp_path):

@@ -90,7 +90,7 @@ def test_range_summaries(spark, at_any_size):
     assert_rows(summarise_ranges(rows, "value", "kind", asked, "low", "high"), expected)
 
 
-@pytest.mark.parametrize("block_bits", [2, 10])
+@pytest.mark.parametrize("block_bits", [2, 10, None])
 def test_pair_sums(spark, block_bits):
     rng = random.Random(4)
     items = [*rng.choices(range(-30, 60), k=45), 8, 8, 8, 10**15, -(10**15)]

@@ -62,7 +62,8 @@ def test_every_faulty_change_gets_one_usable_prediction(spark, awkward_tables):
     prices, types = learning.predict_price(spark, awkward_tables), learning.predict_type(spark, awkward_tables)
     assert values(prices) == values(types) == change_ids
     assert all(0 < price < math.inf for price in values(prices, "predicted_price"))
-    assert set(values(types, "predicted_type")) <= {r["type_name"] for r in table_rows(awkward_tables, "stored_laptops")}
+    stored_types = {row["type_name"] for row in table_rows(awkward_tables, "stored_laptops")}
+    assert set(values(types, "predicted_type")) <= stored_types
 
 
 def test_nothing_can_be_learned_from_an_empty_store(spark, empty_tables):

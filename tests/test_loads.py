@@ -63,7 +63,8 @@ def test_csv_load_writes_tables_quarantines_reports_and_exports(spark, rules, tm
     assert rejected == {4: "bad_inches,missing:cpu", 5: "missing:opsys"}
 
     before, after = (Table(spark, target / "reports" / f"quality_{when}").read() for when in ("before", "after"))
-    assert_rows(before.where("column_name IN ('laptop_id', 'weight')"), [("laptop_id", 5, 0, 1), ("weight", 5, 1, None)])
+    assert_rows(before.where("column_name = 'laptop_id'"), [("laptop_id", 5, 0, 1)])
+    assert_rows(before.where("column_name = 'weight'"), [("weight", 5, 1, None)])
     assert_rows(after.where("column_name = 'weight_kg'"), [("weight_kg", 4, 0, None)])
 
     exported = {path.name.rpartition("_")[0]: read_csv(spark, path).count() for path in (target / "exports").iterdir()}

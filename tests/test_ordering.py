@@ -52,13 +52,14 @@ def test_running_aggregates_look_both_ways(spark, scores, at_any_size):
     for n, team, score in scores:
         earlier = [other for other, m in team_of(scores, team) if m < n]
         later = [other for other, m in team_of(scores, team) if m > n]
-        expected.append((n, team, score, sum(earlier), sum(later), max(earlier, default=None), min(later, default=None)))
+        extremes = max(earlier, default=None), min(later, default=None)
+        expected.append((n, team, score, sum(earlier), sum(later), *extremes))
     assert_rows(running.rows, expected)
 
 
 def test_ties_share_a_rank_and_leave_a_gap(spark, scores, at_any_size):
     ranks = ordering.rank_table(frame(spark, SCHEMA, scores), "score", "rank", by=["team"]).rows
-    expected = {(team, score, 1 + sum(other > score for other, _ in team_of(scores, team))) for _, team, score in scores}
+    expected = {(team, own, 1 + sum(other > own for other, _ in team_of(scores, team))) for _, team, own in scores}
     assert_rows(ranks, expected)
 
 
