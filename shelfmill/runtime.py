@@ -1,5 +1,6 @@
 """Where intermediate results live, and how independent steps share the cluster."""
 
+import pickle
 import posixpath
 import tempfile
 import uuid
@@ -8,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ def on_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), F.xxhash64(*key))
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with the code of its class, so that executors needn't have this package."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side, so that small ones don't leave the cluster idle.
 

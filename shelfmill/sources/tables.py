@@ -14,19 +14,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """An input table under its declared schema.
-
-    Jobs that do much work per row ask for `spread`: a table in too few pieces to occupy half of the cores
-    is then dealt out to all of them. A table of any real size is never shuffled for this.
-    """
+    """An input table under its declared schema. Jobs that do much work per row ask for `spread`."""
     path, schema = table_path(data_dir, name), schemas.TABLES[name]
     rows = spark.read.schema(schema).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        size = Location(spark, path).size()
-        if 2 * max(size.n_files, size.n_bytes // _BYTES_PER_READER) < cores:
-            return rows.repartition(cores, schema.names[0])
-    return rows
+    return spread_if_small(rows, path, schema.names[0]) if spread else rows
+
+
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal the rows read from `path` out to all cores if it is in too few pieces to occupy half of them.
+
+    A table of any real size is never shuffled for this.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = Location(spark, path).size()
+    return rows.repartition(cores, key) if 2 * max(size.n_files, size.n_bytes // _BYTES_PER_READER) < cores else rows
 
 
 def read_listings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
