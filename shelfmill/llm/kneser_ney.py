@@ -36,9 +36,11 @@ from shelfmill.llm.arrays import (
 from shelfmill.llm.files import Inboxes
 from shelfmill.llm.words import Words
 
-# Tokens that are no words of the vocabulary. A word that repeats the one before it is AGAIN, and any other unknown
-# word stands as its shape: the kinds of its first and last byte.
-BEGIN, END, AGAIN, _FIRST_SHAPE = range(4)
+# Tokens that are no words of the vocabulary. An unknown word stands as its shape: the kinds of its first and last
+# byte. A word that repeats the one before it stands as the length of that run so far, which no n-gram could see.
+BEGIN, END = range(2)
+_LONGEST_RUN = 16
+_FIRST_SHAPE = END + _LONGEST_RUN + 1
 _BYTE_KINDS = (range(97, 123), range(65, 91), range(48, 58), range(128, 256), b".", b",", b"!?:;")
 _N_KINDS = len(_BYTE_KINDS) + 1
 _FIRST_WORD = _FIRST_SHAPE + _N_KINDS**2
@@ -53,7 +55,7 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`counts` and `discounts` are by order. Below the highest order, counts are the numbers of distinct predecessors."""
+    """`counts` and `discounts` are by order. Below the highest, a count is the number of distinct predecessors."""
 
     vocabulary: Broadcast
     order: int
@@ -88,6 +90,11 @@ class NgramModel:
             partial_counts = shards.select("pack").mapInArrow(partial(_count_suffixes, n - 1, digit_bits), PACKS)
         return cls(vocabulary, order, digit_bits, counts, discounts)
 
+    @property
+    def n_tokens(self) -> int:
+        """How many tokens can be predicted: all but BEGIN."""
+        return _FIRST_WORD + len(self.vocabulary.value) - 1
+
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """doc_id, n_words and perplexity for all `texts` (doc_id, text). The end of a text is predicted too."""
         sums = (
@@ -116,11 +123,10 @@ class NgramModel:
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(self.order)(lambda n, shard: _Shard(self.counts[n].read(shard), self.discounts[n]))
-        n_predictable = _FIRST_WORD + len(self.vocabulary.value) - 1
         for batch in batches:
             for shard, request in zip(batch["address"].to_pylist(), batch["pack"]):
                 (sender,), id_gaps, lengths, *shortened = unpack(request.as_py())
-                ngrams, probabilities = _lengthen(shortened), 1 / n_predictable
+                ngrams, probabilities = _lengthen(shortened), 1 / self.n_tokens
                 for n in range(1, self.order + 1):
                     own_shard = load(n, shard % 2 ** (self.digit_bits * (n - 1)))
                     probabilities = own_shard.interpolate(_last(ngrams, n), probabilities)
@@ -155,10 +161,11 @@ def tokens_of(vocabulary: pd.Index, texts: pa.Array) -> tuple[np.ndarray, np.nda
         kinds[list(members)] = kind
     shapes = _FIRST_SHAPE + _N_KINDS * kinds[words.data[words.starts]] + kinds[words.data[words.ends - 1]]
     places = vocabulary.get_indexer(hashes)
-    is_repeat = np.zeros(len(hashes) + 1, bool)
-    is_repeat[1:-1] = hashes[1:] == hashes[:-1]
-    is_repeat[words.bounds] = False
-    return np.where(is_repeat[:-1], AGAIN, np.where(places < 0, shapes, _FIRST_WORD + places)), words.counts
+    tokens = np.where(places < 0, shapes, _FIRST_WORD + places)
+    repeats = np.setdiff1d(np.flatnonzero(hashes[1:] == hashes[:-1]) + 1, words.bounds)
+    run_lengths = np.diff(runs_of(repeats - np.arange(len(repeats))))
+    tokens[repeats] = END + np.minimum(ranges(1, run_lengths), _LONGEST_RUN)
+    return tokens, words.counts
 
 
 def _ngrams(vocabulary: pd.Index, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,10 @@
 """Judging documents by their perplexity under a language model of trusted text.
 
-Junk is either too surprising, like symbol noise and word salad, or too predictable, like one word repeated. Each
-language gets its own band of acceptable perplexities, because the model knows some languages better than others.
+Each language gets its own threshold, because the model knows some languages better than others.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,29 +13,32 @@ from shelfmill.llm.kneser_ney import NgramModel
 from shelfmill.operators.joins import Lookup
 from shelfmill.runtime import materialize
 
+# Every document is forgiven this many nats, about two unheard-of words, so that an address doesn't sink a short one.
+_FORGIVEN_SURPRISE = 30
+
 
 def judge_quality(
     corpus: Corpus,
     trusted: DataFrame,
     language_column: str = "lang",
     order: int = 3,
-    quantiles: tuple[float, float] = (0.01, 0.99),
-    margin: float = 3.0,
+    quantile: float = 0.99,
+    margin: float = 2.0,
 ) -> DataFrame:
-    """doc_id, lang, n_words, perplexity, min_perplexity, max_perplexity and kept for every document.
+    """doc_id, lang, n_words, perplexity, max_perplexity and kept for every document.
 
-    `trusted` has the doc_id of documents known to be good. The model is trained on four fifths of them. A language's
-    band runs between the `quantiles` of the perplexities of its other trusted documents, which the model hasn't
-    seen, widened by the factor `margin` on either side. So what is dropped depends on how bad the corpus is, not on
-    a fixed share. For a language without such documents, the quantiles are those of all its documents.
+    `trusted` has the doc_id of documents known to be good, and the model is trained on four fifths of them. A
+    language's threshold is `margin` times the `quantile` of the perplexities of its other trusted documents, which the
+    model hasn't seen. So what is dropped depends on how bad the corpus is, and is no fixed share. For a language
+    without such documents, the quantile is that of all its documents. Short documents get some more room.
 
-    A document on the edge of the band is kept, and texts of any length are scored whole. A null, empty or blank text
+    A document right at its threshold is kept, and texts of any length are scored whole. A null, empty or blank text
     has no perplexity and is not kept. A null language is a language of its own. Null, repeated and unknown trusted
     ids are ignored; without any, all texts are equally likely and kept. No documents give no rows. See `Corpus` for
     null ids, repeated rows and other columns.
     """
-    if margin < 1 or not 0 <= quantiles[0] <= quantiles[1] <= 1:
-        raise ValueError("margin must be at least 1, and quantiles two ascending shares")
+    if margin <= 0 or not 0 <= quantile <= 1:
+        raise ValueError("margin must be above 0, and quantile from 0 to 1")
     trusted_ids = trusted.select(F.col("doc_id").cast("long")).distinct()
     model = NgramModel.train(corpus.texts().join(measured(trusted_ids.where(~is_held_out())), "doc_id"), order)
 
@@ -47,19 +51,18 @@ def judge_quality(
         .withColumns({"language": F.array("lang"), "level": F.round(F.log("perplexity"), 3)})
     )
     # Rounded logarithms take few distinct values, so every task reduces its part of a language to a small histogram.
-    band = F.coalesce(
-        F.percentile(F.when(F.col("is_standard"), F.col("level")), quantiles), F.percentile("level", quantiles)
+    usual = F.coalesce(
+        F.percentile(F.when(F.col("is_standard"), F.col("level")), quantile), F.percentile("level", quantile)
     )
-    banded = Lookup.of(scored.groupBy("language").agg(band.alias("band"))).join(scored, ["language"])
-    low, high = F.col("band")[0] - F.log(F.lit(margin)), F.col("band")[1] + F.log(F.lit(margin))
-    return banded.select(
+    judged = Lookup.of(scored.groupBy("language").agg(usual.alias("usual"))).join(scored, ["language"])
+    highest = F.col("usual") + math.log(margin) + F.try_divide(F.lit(_FORGIVEN_SURPRISE), "n_words")
+    return judged.select(
         "doc_id",
         "lang",
         "n_words",
         "perplexity",
-        F.exp(low).alias("min_perplexity"),
-        F.exp(high).alias("max_perplexity"),
-        F.coalesce(F.col("level").between(low, high), F.lit(False)).alias("kept"),
+        F.exp(highest).alias("max_perplexity"),
+        F.coalesce(F.col("level") <= highest, F.lit(False)).alias("kept"),
     )
 
 
