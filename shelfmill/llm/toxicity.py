@@ -41,14 +41,17 @@ class Training:
 
     The sample has at most `max_documents` whole documents and `max_bytes` of text, half of each for either label,
     drawn by the hash of their ids. Each of the `rounds` picks windows anew and takes `steps` steps on them.
+    `label_noise` is the chance that a document is labelled toxic though nothing in its text is. Allowing for it
+    keeps the network from blaming innocent words for such labels.
     """
 
     max_documents: int = 8_000
     max_bytes: int = 32 * 2**20
-    rounds: int = 4
-    steps: int = 80
+    rounds: int = 3
+    steps: int = 70
     batch_windows: int = 64
     learning_rate: float = 0.02
+    label_noise: float = 0.1
     seed: int = 0
 
 
@@ -124,7 +127,7 @@ class ToxicityModel:
         Null labels and those of unknown documents are ignored, and a document with several is toxic if any says so.
         Without both a toxic and a clean text to learn from, the model finds nothing toxic.
         """
-        sample = _draw_sample(corpus, labels, training).toArrow().sort_by("doc_id")
+        sample = draw_sample(corpus, labels, training).toArrow().sort_by("doc_id")
         return cls.fit(sample.select(["text", "toxic"]), training)
 
     @classmethod
@@ -181,6 +184,7 @@ class ToxicityModel:
             badness = self._logits(vectors, windows) if done else vectors[:, ::_EMBEDDING].sum(1)[windows].sum(0)
             worst = pd.Series(badness).groupby(text).idxmax().to_numpy()
             rate = training.learning_rate * (1 - done / training.rounds)
+            noise = training.label_noise if done else 0
             for batch in random.choice(worst, (training.steps, training.batch_windows)):
                 is_word = windows[:, batch] >= 0
                 words, places = np.unique(windows[:, batch][is_word], return_inverse=True)
@@ -188,10 +192,12 @@ class ToxicityModel:
                 inputs = np.zeros((*is_word.shape, vectors.shape[1]), np.float32)
                 inputs[is_word] = vectors[places]
                 logits, backward = run(self.weights, inputs.mT, is_word, training=True)
-                gradients, d_inputs = backward((sigmoid(logits) - labels[batch]) / len(batch))
+                chances = sigmoid(logits)
+                targets = labels[batch] * chances / (chances + (1 - chances) * noise + 1e-9)
+                gradients, d_inputs = backward((chances - targets) / len(batch))
                 optimiser.step(gradients, rate)
                 # Plain steps for the embeddings: Adam would let a rare feature memorise its one document.
-                descend(50 * rate * _sum_rows(places, d_inputs.mT[is_word], len(words)))
+                descend(10 * rate * _sum_rows(places, d_inputs.mT[is_word], len(words)))
 
     def _vectors(self, reading: _Reading, words: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
         """The inputs for some distinct words, and a function that moves the embeddings against a gradient of them."""
@@ -223,7 +229,7 @@ def _sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray
     return np.stack([np.bincount(groups, column, n_groups) for column in rows.T], axis=1).astype(np.float32)
 
 
-def _draw_sample(corpus: Corpus, labels: DataFrame, training: Training) -> DataFrame:
+def draw_sample(corpus: Corpus, labels: DataFrame, training: Training) -> DataFrame:
     """doc_id, text and toxic. The documents are chosen by id and size, so that only their texts are ever moved."""
     verdicts = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(corpus.texts(), "doc_id", "left_semi")
