@@ -139,6 +139,6 @@ def _pick_suspects(
     for batch in byte_slices(batches, 2**23):
         is_unique = cleared(batch["address"][0].as_py()).get_indexer(fingerprints.of(batch["hash"])) >= 0
         suspects = batch["text"].take(pa.array(np.arange(batch.num_rows), mask=is_unique))
-        rows = pa.table({"text_sha256": batch["text_sha256"], "text": suspects, "doc_id": batch["doc_id"]})
-        merged = rows.group_by(["text_sha256", "text"], use_threads=False).aggregate([("doc_id", "list")])
-        yield from merged.rename_columns({"doc_id_list": "doc_ids"}).to_batches()
+        rows = pa.table(batch.drop_columns("text").append_column("text", suspects))
+        merged = rows.group_by(["hash", "text_sha256", "text"], use_threads=False).aggregate([("doc_id", "list")])
+        yield from merged.drop_columns("hash").rename_columns({"doc_id_list": "doc_ids"}).to_batches()
