@@ -1,5 +1,6 @@
 """Turning columns and literals into rows."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,16 @@ def single_row(spark: SparkSession, schema: T.StructType, *values: object) -> Da
     return spark.range(1, numPartitions=1).select(*cells)
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array of numbers, texts or dicts. Unlike `lit`, it takes one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def literal_rows(spark: SparkSession, schema: T.StructType, rows: list[dict]) -> DataFrame:
+    """A few rows of numbers and texts, again without a Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(array_literal(rows, schema.simpleString())))
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return single_row(spark, schema, *[None] * len(schema)).limit(0)

@@ -1,37 +1,37 @@
 """Models of the stored laptops: a fair price, a likely type, and market segments.
 
-The two predictors treat every attribute as a category and hash it, so there is no dictionary to grow with the
-data, and a null, NaN or unseen value simply adds no evidence. Both are fitted from sums in a fixed number of
-passes, without any randomness.
+The two predictors treat every attribute as a category, and a null, NaN or unseen value simply adds no evidence. Both
+are fitted from sums over all laptops in a fixed number of passes, without any randomness.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer, VarianceThresholdSelector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import is_finite
 from shelfmill.operators.clustering import with_cluster
 from shelfmill.operators.quantiles import mark_middle, median
+from shelfmill.operators.regression import fit_effects, with_prediction
 from shelfmill.plans.reports import report
 from shelfmill.plans.star import MEASURES, PARTS, Star
 from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.models import save_model
 from shelfmill.sources.tables import read_table
+from shelfmill.sources.versioned import publish
 
 SEED = 42
 _SHARED_FEATURES = ["company", "ram", "memory", "opsys", *PARTS, "size_class", "weight_class"]
 _PRICE_FEATURES = [*_SHARED_FEATURES, "type_name"]
 _TYPE_FEATURES = [*_SHARED_FEATURES, "price_class"]
 
-_HASH_SLOTS = 2**14
-# The regression ignores values on fewer laptops than this share, which keeps its equations small.
-_MIN_SHARE = 0.0005
+HASH_SLOTS = 2**14
+# The type model has a weight for every type and hash slot, and is held on the submitting machine.
+_MAX_TYPE_WEIGHTS = 2**25
 _ONE_CENT = 0.01
+# The greatest whole exponent whose power is still a finite double.
+_MAX_LOG_PRICE = 709
 
 
 def describe(laptops: DataFrame, star: Star) -> DataFrame:
@@ -49,29 +49,26 @@ def describe(laptops: DataFrame, star: Star) -> DataFrame:
     return star.with_parts(laptops, "left").withColumns(classes)
 
 
-def train_price_model(star: Star) -> PipelineModel:
-    """A ridge regression of the logarithm of the price: each attribute raises or lowers it by a factor."""
-    hasher = _hasher(_PRICE_FEATURES, "hashed")
-    label = F.log(F.greatest("price", F.lit(_ONE_CENT))).alias("label")
-    training = materialize(hasher.transform(_training_rows(star)).select("hashed", label))
-    stages = [
-        VarianceThresholdSelector(featuresCol="hashed", outputCol="features", varianceThreshold=_MIN_SHARE),
-        LinearRegression(regParam=0.001),
-    ]
-    return PipelineModel([hasher, *Pipeline(stages=stages).fit(training).stages])
+def train_price_model(star: Star) -> DataFrame:
+    """The effect of every attribute value on the logarithm of the price: each raises or lowers it by a factor."""
+    label = F.log(F.greatest("price", F.lit(_ONE_CENT)))
+    return fit_effects(_training_rows(star), label, _PRICE_FEATURES, refinement="product")
 
 
-def estimate_prices(model: PipelineModel, laptops: DataFrame, star: Star) -> DataFrame:
-    """Add predicted_price, in whole cents and always positive. The rows' own prices play no part."""
-    predicted = F.greatest(F.round(F.exp("prediction"), 2), F.lit(_ONE_CENT))
-    return model.transform(describe(laptops, star)).select(*laptops.columns, predicted.alias("predicted_price"))
+def estimate_prices(model: DataFrame, laptops: DataFrame, star: Star) -> DataFrame:
+    """The distinct rows with predicted_price, in whole cents and always positive. Their own prices play no part."""
+    scored = with_prediction(describe(laptops, star), model, [*_PRICE_FEATURES, "product"], laptops.columns)
+    predicted = F.greatest(F.round(F.exp(F.least("prediction", F.lit(_MAX_LOG_PRICE))), 2), F.lit(_ONE_CENT))
+    return scored.select(*laptops.columns, predicted.alias("predicted_price"))
 
 
-def train_type_model(star: Star) -> PipelineModel:
-    """A naive Bayes classifier of the laptop type."""
-    training = _training_rows(star)
-    types = StringIndexer(inputCol="type_name", outputCol="label").fit(training)
-    hasher = _hasher(_TYPE_FEATURES, "features")
+def train_type_model(star: Star, hash_slots: int = HASH_SLOTS) -> PipelineModel:
+    """A naive Bayes classifier of the laptop type. `hash_slots` should be many times the number of attribute values."""
+    training, max_types = _training_rows(star), _MAX_TYPE_WEIGHTS // hash_slots
+    if star.laptops.select("type_name").distinct().count() > max_types:
+        raise ValueError(f"With {hash_slots} hash slots, at most {max_types} types can be told apart.")
+    types = StringIndexer(inputCol="type_name", outputCol="label").fit(star.laptops)
+    hasher = FeatureHasher(inputCols=_TYPE_FEATURES, outputCol="features", numFeatures=hash_slots)
     classifier = NaiveBayes(smoothing=0.01).fit(hasher.transform(types.transform(training)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
     return PipelineModel([hasher, classifier, naming])
@@ -105,10 +102,6 @@ def type_accuracy(scored: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def _hasher(features: Sequence[str], output: str) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(features), outputCol=output, numFeatures=_HASH_SLOTS)
-
-
 def _training_rows(star: Star) -> DataFrame:
     if star.laptops.isEmpty():
         raise ValueError("There are no stored laptops to learn from.")
@@ -122,21 +115,19 @@ def _unseen(laptops: DataFrame, star: Star) -> DataFrame:
 def predict_price(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A fair price for every pending change. The model is kept, and its error on unseen laptops reported."""
     star, output = Star.read(spark, data_dir), output or fresh_folder(spark, "price-model")
-    model = train_price_model(star)
+    model = publish(train_price_model(star), f"{output}/models/price")
     estimates = estimate_prices(model, read_table(spark, data_dir, "laptop_changes"), star)
-    scored = materialize(estimates.select("change_id", "laptop_id", "price", "predicted_price").distinct())
-    concurrently(
-        spark,
-        lambda: save_model(spark, model, f"{output}/models/price"),
-        lambda: report(price_errors(scored, star), output, "price_errors"),
-    )
+    scored = materialize(estimates.select("change_id", "laptop_id", "price", "predicted_price"))
+    report(price_errors(scored, star), output, "price_errors")
     return scored.drop("price")
 
 
-def predict_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_type(
+    spark: SparkSession, data_dir: str, output: str | None = None, hash_slots: int = HASH_SLOTS
+) -> DataFrame:
     """A likely type for every pending change. The model is kept, and its accuracy on unseen laptops reported."""
     star, output = Star.read(spark, data_dir), output or fresh_folder(spark, "type-model")
-    model = train_type_model(star)
+    model = train_type_model(star, hash_slots)
     suggestions = suggest_types(model, read_table(spark, data_dir, "laptop_changes"), star)
     scored = materialize(suggestions.select("change_id", "laptop_id", "type_name", "predicted_type").distinct())
     concurrently(

@@ -37,11 +37,26 @@ def test_prices(spark, sample_tables, tmp_path):
     reported = Table(spark, tmp_path / "reports" / "price_errors").read().first()
     assert tuple(reported) == pytest.approx((len(held_out), error, baseline))
 
-    kept, star = load_model(spark, f"{tmp_path}/models/price"), Star.read(spark, sample_tables)
+    kept, star = Table(spark, f"{tmp_path}/models/price").read(), Star.read(spark, sample_tables)
     repriced = learning.estimate_prices(kept, changes_with(spark, sample_tables, price=1.0), star)
     assert as_dict(repriced, "change_id", "predicted_price") == predicted
 
 
+def test_a_rare_maker_keeps_its_premium_and_products_have_their_own_prices(spark, tiny_tables):
+    stored = Star.read(spark, tiny_tables)
+    alike = {name: F.lit(value) for name, value in stored.laptops.first().asDict().items()}
+    # More makers than are fitted jointly, and the dear one is the rarest of them.
+    differences = {
+        "company": F.expr("if(id < 25, 'Rare', string(id % 1499))"),
+        "product": F.expr("if(id < 25, string(id), if(id % 2 = 0, 'Basic', 'Deluxe'))"),
+        "price": F.expr("if(id < 25, 9000D, if(id % 2 = 0, 300D, 3000D))"),
+    }
+    star = Star(spark.range(60_000).withColumns(alike | differences), stored.dimensions)
+    asked = star.laptops.where("id IN (0, 100, 101)").withColumn("product", F.expr("nullif(product, '0')"))
+    estimates = learning.estimate_prices(learning.train_price_model(star), asked, star)
+    assert as_dict(estimates, "id", "predicted_price") == pytest.approx({0: 9_000, 100: 300, 101: 3_000}, rel=0.1)
+
+
 def test_types(spark, sample_tables, tmp_path):
     predicted = as_dict(learning.predict_type(spark, sample_tables, str(tmp_path)), "change_id", "predicted_type")
     held_out = [change for change in unseen_changes(sample_tables) if change["type_name"] is not None]
