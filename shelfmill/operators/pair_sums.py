@@ -1,102 +1,100 @@
 """Which amounts are the sum of two values, and in how many ways.
 
-The histogram of the values is cut into blocks of consecutive values. Two blocks can only add up to amounts in
-two neighbouring blocks, so Spark joins just those blocks that can reach an amount that is asked for, and a task
-looks up each value's complement in the other block. The work depends on the distinct values and amounts, not on
-the number of items or requests, and no pair is ever a row.
+The distinct values and the distinct amounts are each sorted and cut into blocks of equally many, however far apart
+they lie. Spark joins a block of amounts with just those pairs of value blocks that can add up to one of them, and a
+task looks up each value's complement in the other block. The work is about half the distinct values times the
+distinct amounts, whatever the number of items or requests, and no pair is ever a row.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.intervals import range_join
 from shelfmill.operators.joins import Lookup
-from shelfmill.runtime import materialize_measured, shuffle_tasks
+from shelfmill.operators.ordering import SortedRows
+from shelfmill.operators.reshaping import array_literal
+from shelfmill.runtime import shuffle_tasks
 
-# Blocks widen with the span of the values, to keep the pairs of blocks few, up to 65,536 values each.
-_MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 10, 16
-_BLOCKS_PER_SPAN = 32
+# Blocks of values grow once there would be more than this many, so the list of their ends stays small.
+_MAX_BLOCKS = 1024
+_AMOUNTS_PER_BLOCK = 512
 _LOOKUPS_AT_ONCE = 2**18
+# Wide enough for the sum of any two 64-bit values.
+_SUM = "decimal(20,0)"
 
 
 class PairSums:
     """The sums of two different items, from a `histogram` of two columns: an integer value and its item count."""
 
-    def __init__(self, histogram: DataFrame, block_bits: int | None = None):
-        counts, span = materialize_measured(histogram.toDF("value", "n"), least=F.min("value"), greatest=F.max("value"))
-        least, greatest = span["least"] or 0, span["greatest"] or 0
-        fitting_bits = ((greatest - least) // _BLOCKS_PER_SPAN).bit_length()
-        self._block_bits = block_bits or min(max(fitting_bits, _MIN_BLOCK_BITS), _MAX_BLOCK_BITS)
-        self._span = least >> self._block_bits, greatest >> self._block_bits
-
-        entry = F.struct(F.pmod("value", F.lit(2**self._block_bits)).alias("offset"), "n")
-        blocks = counts.groupBy(F.shiftright("value", self._block_bits).alias("low_block"))
-        self._blocks = Lookup.of(blocks.agg(F.sort_array(F.collect_list(entry)).alias("lows")))
+    def __init__(self, histogram: DataFrame, block_size: int = 4096):
+        counts = SortedRows.of(histogram.toDF("value", "n"), ["value"])
+        self._block_size = max(block_size, counts.n_rows // _MAX_BLOCKS + 1)
+        self._blocks = Lookup.of(_cut(counts, self._block_size))
+        ends = self._blocks.rows.selectExpr("entries[0].value AS least", "element_at(entries, -1).value AS greatest")
+        self._ends = [end.asDict() for end in sorted(ends.collect())]
 
     def reaching(self, amounts: DataFrame) -> DataFrame:
         """amount, n_pairs and low_value for each distinct value in `amounts` that some pair adds up to.
 
         n_pairs counts unordered pairs, and low_value is the least value that is in any of them.
         """
-        width = 2**self._block_bits
-        asked = (
-            amounts.toDF("amount")
-            .dropna()
-            .groupBy(F.shiftright("amount", self._block_bits).alias("block"))
-            .agg(F.collect_set(F.pmod("amount", F.lit(width))).alias("offsets"))
-            .withColumns({"first_low": F.col("block") - 1 - self._span[1], "last_low": F.shiftright("block", 1)})
-        )
-        # Offsets within two blocks add up to less than two block widths, so the carry is 0 or 1.
-        halves = (
-            range_join(self._blocks.rows, "low_block", asked, "first_low", "last_low", self._span)
-            .withColumn("carry", F.explode(F.lit([0, 1])))
-            .withColumn("high_block", F.col("block") - F.col("low_block") - F.col("carry"))
-            .where(F.col("low_block") <= F.col("high_block"))
-        )
-        n_tasks = min(shuffle_tasks(amounts.sparkSession), max(self._blocks.n_rows, 1) ** 2)
-        found = (
-            self._blocks.renamed(low_block="high_block", lows="highs")
-            .join(halves, ["high_block"], "inner")
-            .repartition(n_tasks, "low_block", "high_block")
-            .mapInArrow(lambda tiles: _match_tiles(tiles, width), "amount long, n_pairs long, low_value long")
+        asked = SortedRows.of(amounts.toDF("amount").dropna().distinct(), ["amount"])
+        partners = """filter(sequence(low, size(ends) - 1), high ->
+            ends[low].least + ends[high].least <= element_at(amounts, -1)
+            AND ends[low].greatest + ends[high].greatest >= amounts[0])"""
+        tiles = (
+            _cut(asked, min(self._block_size, _AMOUNTS_PER_BLOCK))
+            .select("block", F.col("entries.amount").alias("amounts"))
+            .withColumn("low", F.explode(array_literal(list(range(len(self._ends))), "int")))
+            .repartition(shuffle_tasks(amounts.sparkSession), "block", "low")
+            .withColumn("ends", array_literal(self._ends, f"struct<least: {_SUM}, greatest: {_SUM}>"))
+            .select("amounts", "low", F.explode(F.expr(partners)).alias("high"))
         )
+        for side in ("low", "high"):
+            tiles = self._blocks.renamed(block=side, entries=f"{side}s").join(tiles, [side], "inner")
+        found = tiles.mapInArrow(_match_tiles, "amount long, n_pairs long, low_value long")
         return found.groupBy("amount").agg(F.sum("n_pairs").alias("n_pairs"), F.min("low_value").alias("low_value"))
 
 
-def _match_tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _cut(ordered: SortedRows, size: int) -> DataFrame:
+    """block, from 0, and its `size` consecutive rows as entries."""
+    entries = F.sort_array(F.collect_list(F.struct(*ordered.rows.columns))).alias("entries")
+    return ordered.with_number("place").rows.groupBy(F.expr(f"int((place - 1) div {size}) AS block")).agg(entries)
+
+
+def _match_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in batch.to_struct_array():
-            yield from _match_tile(tile, width)
+            yield from _match_tile(tile)
 
 
-def _match_tile(tile: pa.StructScalar, width: int) -> Iterator[pa.RecordBatch]:
+def _match_tile(tile: pa.StructScalar) -> Iterator[pa.RecordBatch]:
     """The pairs between one low and one high block, for the amounts of one block."""
     (lows, low_counts), (highs, high_counts) = (
-        (column.to_numpy() for column in tile[side].values.flatten()) for side in ("lows", "highs")
+        (column.to_numpy().astype(np.int64) for column in tile[side].values.flatten()) for side in ("lows", "highs")
     )
-    # The counts by offset, followed by zeros for the complements that fall beyond either end of the block.
-    count_at = np.zeros(3 * width, np.int64)
-    count_at[highs] = high_counts
+    asked, places = tile["amounts"].values.to_numpy().astype(np.int64), pd.Index(highs)
+    asked = asked[(asked >= int(lows[0]) + int(highs[0])) & (asked <= int(lows[-1]) + int(highs[-1]))]
     # Python integers are slow but can't wrap around: a count beyond 64 bits fails instead of lying.
     exact_type = np.int64 if int(low_counts.max()) * int(high_counts.sum()) < 2**63 else object
-
-    asked, step = tile["offsets"].values.to_numpy().astype(np.int64), _LOOKUPS_AT_ONCE // len(lows) + 1
-    for offsets in np.split(asked, range(step, len(asked), step)):
-        sums = offsets + tile["carry"].as_py() * width
-        partners = count_at[sums[:, None] - lows]
-        n_pairs = partners @ low_counts.astype(exact_type)
-        if tile["low_block"] == tile["high_block"]:
-            n_pairs = (n_pairs - np.where(sums % 2 == 0, count_at[sums // 2], 0)) // 2
+    # The last count answers for complements that aren't in the block.
+    count_at = np.append(high_counts, 0)
+
+    step = _LOOKUPS_AT_ONCE // len(lows) + 1
+    for amounts in np.split(asked, range(step, len(asked), step)):
+        halves = amounts // 2
+        # A low value must be below its complement. Only one that isn't can make the difference wrap into a block.
+        lesser = lows[: np.searchsorted(lows, halves.max(initial=lows[0]), "right")]
+        complements = amounts[:, None] - lesser
+        partners = count_at[places.get_indexer(complements.ravel())].reshape(complements.shape)
+        partners *= (lesser <= halves[:, None]) & (lesser < complements)
+        is_double = (amounts % 2 == 0) & (tile["low"] == tile["high"])
+        twins = (count_at[places.get_indexer(halves)] * is_double).astype(exact_type)
+        n_pairs = partners @ low_counts[: len(lesser)].astype(exact_type) + twins * (twins - 1) // 2
+        least = np.where(partners.any(axis=1), lesser[(partners > 0).argmax(axis=1)], halves)
         hit = n_pairs > 0
-        first_low = lows[(partners > 0).argmax(axis=1)].astype(np.int64)
-        yield pa.record_batch(
-            {
-                "amount": offsets[hit] + tile["block"].as_py() * width,
-                "n_pairs": n_pairs[hit].astype(np.int64),
-                "low_value": first_low[hit] + tile["low_block"].as_py() * width,
-            }
-        )
+        yield pa.record_batch({"amount": amounts[hit], "n_pairs": n_pairs[hit].astype(np.int64), "low_value": least[hit]})

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmill.operators import pair_sums
 from shelfmill.operators.intervals import range_join, summarise_ranges
 from shelfmill.operators.joins import Lookup, salted_join
 from shelfmill.operators.pair_sums import PairSums
@@ -90,20 +91,29 @@ def test_range_summaries(spark, at_any_size):
     assert_rows(summarise_ranges(rows, "value", "kind", asked, "low", "high"), expected)
 
 
-@pytest.mark.parametrize("block_bits", [2, 10, None])
-def test_pair_sums(spark, block_bits):
+@pytest.mark.parametrize("block_size", [1, 7, 4096])
+def test_pair_sums(spark, block_size):
     rng = random.Random(4)
-    items = [*rng.choices(range(-30, 60), k=45), 8, 8, 8, 10**15, -(10**15)]
+    items = [*rng.choices(range(-30, 60), k=45), 8, 8, 8, 10**15, -(10**15), 2**63 - 1, -(2**63)]
     lows = defaultdict(list)
     for left, right in combinations(items, 2):
         lows[left + right].append(min(left, right))
     amounts = [None, 2 * 10**15, 10**15 + 8, *EXTREMES, *range(-70, 130)]
 
     histogram = frame(spark, "value long", zip(items)).groupBy("value").count()
-    found = PairSums(histogram, block_bits).reaching(frame(spark, "amount long", zip(amounts)))
+    found = PairSums(histogram, block_size).reaching(frame(spark, "amount long", zip(amounts)))
     assert_rows(found, [(amount, len(lows[amount]), min(lows[amount])) for amount in set(amounts) if lows[amount]])
 
 
+def test_widely_spread_values_are_matched_in_few_tiles(spark, monkeypatch):
+    n_tiles, match = spark.sparkContext.accumulator(0), pair_sums._match_tile
+    monkeypatch.setattr(pair_sums, "_match_tile", lambda tile: n_tiles.add(1) or match(tile))
+    spread = spark.range(10_000).selectExpr("id * 1000003 AS value", "1 AS n")
+    found = PairSums(spread).reaching(spread.select("value"))
+    assert_rows(found, [(n * 1_000_003, (n + 1) // 2, 0) for n in range(1, 10_000)])
+    assert n_tiles.value < 100
+
+
 def test_pairs_are_counted_without_being_listed(spark):
     histogram = frame(spark, "value long, n long", [(799, 3_000_000_000), (1, 2)])
     found = PairSums(histogram).reaching(frame(spark, "amount long", [(1598,), (800,)]))
