@@ -1,7 +1,6 @@
 """Exact order statistics: the n-th value, medians per group, and trimming by median deviation."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -11,14 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmill import schemas
-from shelfmill.operators.joins import Lookup
-from shelfmill.operators.ordering import SortedRows, sum_after, sum_before
-from shelfmill.runtime import materialize, materialize_counted
+from shelfmill.operators.ordering import SortedRows, number_rows, sum_after, sum_before
+from shelfmill.runtime import materialize, materialize_measured
 
 _BUCKET_BITS = 12
-MAX_VALUES_PER_TASK = 1_000_000
 _TRIMMED = schemas.columns(
-    n_kept=schemas.LONG, low=schemas.DOUBLE, median=schemas.DOUBLE, high=schemas.DOUBLE, n_passes=T.IntegerType()
+    n_kept=schemas.LONG,
+    n_removed=schemas.LONG,
+    low=schemas.DOUBLE,
+    median=schemas.DOUBLE,
+    high=schemas.DOUBLE,
+    n_passes=T.IntegerType(),
+    wanted=T.ArrayType(schemas.LONG),
 )
 
 
@@ -63,75 +66,65 @@ def median(value: str) -> Column:
     return lower_median(value) / 2 + F.max(F.when(F.col("is_middle"), F.col(value))) / 2
 
 
-def trim_outliers(
-    rows: DataFrame, by: str, value: str, deviations: float, max_values_per_task: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def trim_outliers(rows: DataFrame, by: str, value: str, deviations: float, block_size: int = 2**15) -> DataFrame:
     """Per group, keep removing values more than `deviations` median absolute deviations from the median.
 
     Medians take the lower middle value. A group is done once its deviation is 0 or nothing is that far out.
     Returns `by`, n_kept, n_removed, the remaining low, median and high, and n_passes, the passes that
-    removed something. Neither `by` nor `value` may be null.
+    removed something. `by` may not be null, and `value` must be finite.
 
-    Rows are first reduced to a histogram. A group with at most `max_values_per_task` distinct values does
-    all its passes in one task; larger groups are trimmed by distributed medians, one pass at a time.
+    The histogram is sorted once and cut into blocks of `block_size` values. A task does all passes of a group, but
+    sees most blocks only as their two ends and their weight. That is exact as long as no median or bound falls
+    inside such a block. The few blocks where one does are opened, and the task runs again.
     """
-    counts = materialize(rows.groupBy(by, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("n")))
-    groups = counts.groupBy(by).agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_values"))
-    large = Lookup.of(groups.where(F.col("n_values") > max_values_per_task).select(by))
-
-    small_groups = (large.join(counts, [by], "left_anti") if large.n_rows else counts).groupBy(by)
+    counts = rows.groupBy(by, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("n"))
+    blocks = materialize(
+        number_rows(counts, ["value"], "place", [by])
+        .groupBy(by, F.expr(f"(place - 1) div {block_size} AS block"))
+        .agg(F.sort_array(F.collect_list(F.struct("value", "n"))).alias("entries"), F.sum("n").alias("weight"))
+    )
+    ends = F.array(
+        F.struct(F.array_min("entries.value").alias("value"), F.col("weight").alias("n")),
+        F.struct(F.array_max("entries.value").alias("value"), F.lit(0).alias("n")),
+    )
     schema = schemas.joined(counts.select(by).schema, _TRIMMED)
-    trimmed = small_groups.applyInArrow(lambda group: _trim_in_task(group, by, deviations), schema)
-    if large.n_rows:
-        trimmed = trimmed.unionByName(_trim_across_tasks(large.join(counts, [by], "left_semi"), by, deviations))
-
-    n_removed = (F.col("n_rows") - F.col("n_kept")).alias("n_removed")
-    return trimmed.join(groups, by).select(by, "n_kept", n_removed, "low", "median", "high", "n_passes")
+    opened = blocks.where(F.col("block") == 0).select(by, "block")
+    while True:
+        is_open = F.isnotnull("opened") | (F.size("entries") == 1)
+        outline = blocks.join(opened.withColumn("opened", F.lit(True)), [by, "block"], "left").select(
+            by, "block", is_open.alias("is_open"), F.inline(F.when(is_open, F.col("entries")).otherwise(ends))
+        )
+        trimmed, counted = materialize_measured(
+            outline.groupBy(by).applyInArrow(lambda group: _trim(group, by, deviations), schema),
+            n_wanted=F.sum(F.size("wanted")),
+        )
+        if not counted["n_wanted"]:
+            return trimmed.drop("wanted")
+        opened = opened.union(trimmed.select(by, F.explode("wanted")))
 
 
 def _lower_middle(values: np.ndarray, weights: np.ndarray) -> float:
     order = np.argsort(values, kind="stable")
     reached = np.cumsum(weights[order])
-    return values[order[np.searchsorted(reached, (reached[-1] + 1) // 2)]]
+    return float(values[order[np.searchsorted(reached, (reached[-1] + 1) // 2)]])
 
 
-def _trim_in_task(group: pa.Table, by: str, deviations: float) -> pa.Table:
-    group = group.sort_by("value")
-    values, weights = group["value"].to_numpy(), group["n"].to_numpy()
+def _trim(outline: pa.Table, by: str, deviations: float) -> pa.Table:
+    """A group's figures, and the closed blocks that they depend on."""
+    outline = outline.sort_by("value")
+    values, weights, blocks = (outline[name].to_numpy() for name in ("value", "n", "block"))
+    closed = np.flatnonzero(~outline["is_open"].to_numpy()).reshape(-1, 2)
+    kept, is_wanted = np.ones(len(values), bool), np.zeros(len(closed), bool)
     for n_passes in count():
-        centre = _lower_middle(values, weights)
+        centre = _lower_middle(values[kept], weights[kept])
         distances = np.abs(values - centre)
-        deviation = _lower_middle(distances, weights)
-        near = distances <= deviations * deviation
-        if deviation == 0 or near.all():
+        deviation = _lower_middle(distances[kept], weights[kept])
+        for scale, point in ((values, centre), (distances, deviation), (distances, deviations * deviation)):
+            is_wanted |= (scale[closed].min(axis=1) <= point) & (point <= scale[closed].max(axis=1))
+        far = kept & (distances > deviations * deviation)
+        if deviation == 0 or not far.any():
             break
-        values, weights = values[near], weights[near]
-    figures = [weights.sum(), values[0], centre, values[-1], np.int32(n_passes)]
-    return pa.table([group[by][:1], *([figure] for figure in figures)], names=[by, *_TRIMMED.names])
-
-
-def _trim_across_tasks(counts: DataFrame, by: str, deviations: float) -> DataFrame:
-    def with_lower_median(rows: DataFrame, of: str, name: str) -> DataFrame:
-        middles = mark_middle(rows.select(by, of, "n"), [by], of, "n").groupBy(by).agg(lower_median(of).alias(name))
-        return Lookup.of(middles).join(rows, [by], "inner")
-
-    far = (F.col("deviation") > 0) & (F.col("distance") > deviations * F.col("deviation"))
-    finished = []
-    for n_passes in count():
-        centred = with_lower_median(counts, "value", "median")
-        distances = centred.withColumn("distance", F.abs(F.col("value") - F.col("median")))
-        judged = with_lower_median(distances, "distance", "deviation")
-        groups = Lookup.of(
-            judged.groupBy(by, "median").agg(
-                F.sum("n").alias("n_kept"),
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-                F.lit(n_passes).alias("n_passes"),
-                F.bool_or(far).alias("goes_on"),
-            )
-        )
-        finished.append(groups.rows.where(~F.col("goes_on")).select(by, *_TRIMMED.names))
-        remaining = groups.join(judged.where(~far).select(counts.columns), [by], "inner").where("goes_on")
-        counts, n_values = materialize_counted(remaining.select(counts.columns))
-        if n_values == 0:
-            return reduce(DataFrame.unionByName, finished)
+        kept &= ~far
+    n_kept, (low, high) = weights[kept].sum(), values[kept][[0, -1]]
+    figures = [n_kept, weights.sum() - n_kept, low, centre, high, np.int32(n_passes), blocks[closed[is_wanted, 0]]]
+    return pa.table([outline[by][:1], *([figure] for figure in figures)], names=[by, *_TRIMMED.names])

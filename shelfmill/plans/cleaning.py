@@ -72,9 +72,11 @@ class CleaningRules:
     bounds: Bounds = USUAL_BOUNDS
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "CleaningRules":
-        """The default rules, with the valid makers from the input tables."""
-        return cls(valid_companies(spark, data_dir))
+    def read(
+        cls, spark: SparkSession, data_dir: str, max_distance: int = MAX_COMPANY_DISTANCE, bounds: Bounds = USUAL_BOUNDS
+    ) -> "CleaningRules":
+        """Rules with the valid makers from the input tables."""
+        return cls(valid_companies(spark, data_dir), max_distance, bounds)
 
 
 def tidy(plausible: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -140,17 +142,23 @@ def price_bounds_per_type(listings: DataFrame, deviations: float = 6) -> DataFra
     """Each type's price range once prices far from the median have been trimmed until none is left."""
     price = F.col("price_euros")
     priced = listings.where(F.isnotnull("type_name") & is_finite(price) & (price > 0))
-    cents = priced.select("type_name", F.rint(F.round(price, 2) * 100).alias("cents"))
-    trimmed = trim_outliers(cents, "type_name", "cents", deviations)
-    in_euros = ((F.col(name) / 100).alias(f"{name}_price") for name in ("low", "median", "high"))
+    # Counted in units of 128 cents, any finite price stays finite, and a division by a power of two loses nothing.
+    cents, units_per_euro = F.rint(F.round(price, 2) * 100), 100 / 128
+    amount = F.when(is_finite(cents), cents / 128).otherwise(price * units_per_euro)
+    trimmed = trim_outliers(priced.select("type_name", amount.alias("amount")), "type_name", "amount", deviations)
+    in_euros = ((F.col(name) / units_per_euro).alias(f"{name}_price") for name in ("low", "median", "high"))
     return trimmed.select("type_name", "n_kept", "n_removed", *in_euros, F.col("n_passes").alias("n_rounds"))
 
 
 def clean_laptop_feed(
-    spark: SparkSession, data_dir: str, output: str | None = None, rules: CleaningRules | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
 ) -> DataFrame:
     """The feed with misspelt makers corrected and implausible listings dropped."""
-    rules = rules or CleaningRules.read(spark, data_dir)
+    rules = CleaningRules.read(spark, data_dir, max_distance, bounds)
     return run_cleaning(read_listings(spark, data_dir, spread=True), rules, output or fresh_folder(spark, "cleaning"))
 
 

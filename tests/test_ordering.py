@@ -110,8 +110,8 @@ def trim(prices, deviations):
         kept, n_passes = near, n_passes + 1
 
 
-@pytest.mark.parametrize("max_values_per_task", [1_000, 4], ids=["in_one_task", "across_tasks"])
-def test_trimming_outliers(spark, max_values_per_task):
+@pytest.mark.parametrize("block_size", [1_000, 4])
+def test_trimming_outliers(spark, block_size):
     groups = {
         "tail": [10.0, 11.0, 12.0, 13.0, 14.0, 24.0, 400.0, 9_000.0, 1e12],
         "flat": [5.0] * 6 + [1.0, 2.0, 3.0, 900.0],
@@ -119,7 +119,15 @@ def test_trimming_outliers(spark, max_values_per_task):
         "alone": [3.0],
     }
     rows = frame(spark, "team string, price double", [(team, p) for team, prices in groups.items() for p in prices])
-    trimmed = quantiles.trim_outliers(rows, "team", "price", 4, max_values_per_task)
+    trimmed = quantiles.trim_outliers(rows, "team", "price", 4, block_size)
     expected = [(team, *trim(prices, 4)) for team, prices in groups.items()]
     assert Counter(entry[-1] for entry in expected) == {0: 3, 2: 1}
     assert_rows(trimmed, expected)
+
+
+def test_trimming_is_exact_though_most_blocks_stay_closed(spark):
+    rng = random.Random(0)
+    groups = {team: [float(round(rng.lognormvariate(4, team / 5))) for _ in range(900)] for team in range(12)}
+    rows = frame(spark, "team long, price double", [(team, p) for team, prices in groups.items() for p in prices])
+    trimmed = quantiles.trim_outliers(rows, "team", "price", 3, block_size=5)
+    assert_rows(trimmed, [(team, *trim(prices, 3)) for team, prices in groups.items()])
