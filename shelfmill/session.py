@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every batch; let Spark drop those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams' state may outgrow the heap, and a batch should save only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches and iterations repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +39,15 @@ class Location:
         """Create an empty file, failing if there is one."""
         self._file_system.create(self._hadoop_path, False).close()
 
+    def claim(self) -> bool:
+        """Create an empty file unless there is one, and tell whether this call made it."""
+        try:
+            return self._file_system.createNewFile(self._hadoop_path)
+        except Py4JJavaError:
+            if not self.exists():
+                raise
+            return False
+
     def move_to(self, target: "Location") -> None:
         """Rename, never over something that exists."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -3,7 +3,7 @@
 Spark cannot merge into a Parquet table, nor overwrite one that it reads. So every write goes to a new numbered
 folder inside the table's folder, and counts only once a marker file stands in it. Nothing is overwritten or
 deleted: readers never see half a write, a failed run leaves the table as it was, and object stores work as
-well as HDFS. A table has one writer at a time.
+well as HDFS. A table has one writer at a time; of two that overlap, the later to finish fails.
 
 A write may carry a label, such as a batch number. Writing under a label that is already there does nothing,
 which turns the retries of a stream or a scheduler into exactly one write.
@@ -15,10 +15,11 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmill.functions.logic import any_of
 from shelfmill.operators.ordering import latest_per_key
 from shelfmill.operators.reshaping import no_rows
 from shelfmill.sources.storage import Location
@@ -26,6 +27,8 @@ from shelfmill.sources.storage import Location
 MAX_LAYERS = 16
 
 _MARKER = "_COMMITTED"
+# Only one writer can create the file that claims a number.
+_CLAIM = "_claim-"
 # The write that creates an empty table. It keeps the schema, and readers skip it.
 _CREATION = 0
 
@@ -106,7 +109,7 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention job to delete while no job uses the table."""
         needed = {write.path for write in self._layers() or self._writes()}
-        return [path for path in Location(self.spark, self.path).glob("*") if path not in needed]
+        return [path for path in Location(self.spark, self.path).glob("[0-9]*") if path not in needed]
 
     def _writes(self) -> list[_Write]:
         writes = []
@@ -120,7 +123,8 @@ class Table:
         return next((write for write in self._writes() if write.label == label), None) if label else None
 
     def _next_number(self) -> int:
-        return max((write.number for write in self._writes()), default=_CREATION) + 1
+        claimed = [int(path.rpartition(_CLAIM)[2]) for path in Location(self.spark, self.path).glob(f"{_CLAIM}*")]
+        return max(claimed or [write.number for write in self._writes()], default=_CREATION) + 1
 
     def _layers(self, before: str | None = None) -> list[_Write]:
         """The writes that make up the table, oldest first."""
@@ -138,10 +142,12 @@ class Table:
         self.schema = self.schema or rows.schema.toNullable()
         name = f"{number:08d}-{since:08d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
         write = _Write(number, since, label, f"{self.path}/{name}")
+        earlier = self._writes()
         rows.to(self.schema).write.partitionBy(self.partition_by).parquet(write.path)
         if check:
             check(self._scan(write))
-        if any(other.number >= number for other in self._writes()):
+        claim = Location(self.spark, f"{self.path}/{_CLAIM}{number:08d}")
+        if self._writes() != earlier or (number != _CREATION and not claim.claim()):
             raise ConcurrentWrite(f"Another job has written to {self.path}; this write was not applied.")
         Location(self.spark, f"{write.path}/{_MARKER}").touch()
         return write
@@ -205,23 +211,6 @@ class KeyedTable(Table):
         """Like `upsert`, but write and return the whole resulting table, which is then read without a join."""
         return self.replace(self._overlay([*map(self._scan, self._layers()), rows.to(self.schema)]), check=check)
 
-    def revisions(self, label: str) -> DataFrame:
-        """What the upsert under `label` changed: its rows that won, with `sign` +1, and those they replaced, -1."""
-        written = self._scan(self._labelled(label))
-        earlier = [self._scan(layer) for layer in self._layers(before=label)]
-        if not earlier:
-            return written.withColumn("sign", F.lit(1))
-        rivals = self._stack(earlier).join(written.select(self.key), self.key, "left_semi")
-        contenders = rivals.unionByName(written.withColumn("_layer", F.lit(len(earlier))))
-
-        # A key has at most one row in each layer, which bounds this window.
-        best_first = Window.partitionBy(self.key).orderBy(*map(F.desc_nulls_last, self._precedence))
-        ranked = contenders.withColumns(
-            {"_place": F.row_number().over(best_first), "_winner": F.first("_layer").over(best_first)}
-        )
-        changed = ranked.where((F.col("_winner") == len(earlier)) & (F.col("_place") <= 2))
-        return changed.select(*self.schema.names, F.when(F.col("_place") == 1, 1).otherwise(-1).alias("sign"))
-
     def _combine(self, layers: Sequence[_Write]) -> DataFrame:
         return self._overlay([self._scan(layer) for layer in layers]) if layers else super()._combine(layers)
 
@@ -243,6 +232,26 @@ class KeyedTable(Table):
         return reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
 
 
+class SummedTable(Table):
+    """Totals per `groups`, to which differences are appended, so that a write holds only the totals that it moves.
+
+    A group disappears when all its amounts return to zero. They should be integers or decimals, so that they can.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, groups: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.groups = list(groups)
+
+    def summed(self, amounts: DataFrame) -> DataFrame:
+        """One row for each group in which anything is left."""
+        names = [name for name in self.schema.names if name not in self.groups]
+        sums = amounts.groupBy(self.groups).agg(*(F.sum(name).alias(name) for name in names))
+        return sums.where(any_of(F.col(name) != 0 for name in names))
+
+    def _combine(self, layers: Sequence[_Write]) -> DataFrame:
+        return self.summed(super()._combine(layers))
+
+
 class Quarantine(Table):
     """Rejected rows, gathered over all runs in `<output>/quarantine/<name>`."""
 

@@ -22,7 +22,11 @@ class Batch(NamedTuple):
 
     rows: DataFrame
     number: int
-    label: str
+    stream_id: str
+
+    @property
+    def label(self) -> str:
+        return f"{self.stream_id}-{self.number}"
 
 
 def parquet_stream(
@@ -65,7 +69,7 @@ def start_batches(
         # The id lives in the progress folder. If that is lost, batches count from 0 again under new labels
         # and aren't mistaken for finished ones.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{stream_id[:8]}-{number}"))
+        handle(Batch(rows, number, stream_id[:8]))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmill import schemas
 from shelfmill.plans.changes import CHANGE_VERSION, vet, winning_changes
 from shelfmill.plans.star import Star, StarStore
 from shelfmill.runtime import concurrently, fresh_folder
-from shelfmill.sources.versioned import KeyedTable, Quarantine, Table
-from shelfmill.streaming.batches import Batch, replay_table, start_batches
-from shelfmill.streaming.totals import RevisableTotals
+from shelfmill.sources.versioned import Quarantine, SummedTable, Table
+from shelfmill.streaming.batches import Batch, parquet_stream, replay_table, start_batches
+from shelfmill.streaming.totals import add_to_totals, revisions
 
-_PRICED_LAPTOP = schemas.joined(
-    schemas.columns(laptop_id=schemas.LONG, company=schemas.TEXT, price=schemas.DOUBLE), CHANGE_VERSION
+_PRICED_LAPTOP = schemas.columns(laptop_id=schemas.LONG, company=schemas.TEXT, price=schemas.DOUBLE)
+_PRICE_SUM = schemas.columns(
+    company=schemas.TEXT, outsize_price=schemas.DOUBLE, n_laptops=schemas.LONG, total=T.DecimalType(38, 2)
 )
 
 
@@ -47,18 +49,24 @@ def company_prices(spark: SparkSession, output: str) -> Table:
 def start_company_prices(changes: DataFrame, initial: Star, output: str, every: str | None = None) -> StreamingQuery:
     """Publish each maker's laptop count and mean price after every batch, taking back replaced prices."""
     spark = changes.sparkSession
-    laptops = KeyedTable(spark, f"{output}/priced_laptops", _PRICED_LAPTOP, "laptop_id", CHANGE_VERSION.names)
-    sums, figures = Table(spark, f"{output}/price_sums"), company_prices(spark, output)
-    totals = RevisableTotals(laptops, sums, ["company", "outsize_price"], "n_laptops", _price_amounts)
-    totals.create(initial.laptops)
-    figures.create(_averages(sums.read()))
-
-    def revise(batch: Batch) -> None:
-        accepted, _ = vet(batch.rows, initial)
-        totals.apply(winning_changes(accepted), batch.label)
+    sums = SummedTable(spark, f"{output}/price_sums", _PRICE_SUM, ["company", "outsize_price"])
+    figures, snapshot = company_prices(spark, output), Table(spark, f"{output}/initial_prices", _PRICED_LAPTOP)
+    concurrently(
+        spark,
+        lambda: snapshot.create(initial.laptops),
+        lambda: figures.create(_averages(_price_amounts(initial.laptops.withColumn("sign", F.lit(1))))),
+    )
+    # The stored laptops enter the state with the first batch, as records that any change supersedes.
+    stored = parquet_stream(spark, snapshot.folders()[0], _PRICED_LAPTOP)
+    accepted, _ = vet(changes, initial)
+    records = accepted.withColumn("price", F.round("price", 2)).unionByName(stored, allowMissingColumns=True)
+    revised = revisions(records, "laptop_id", [F.unix_micros("changed_at"), F.col("change_id")], ["company", "price"])
+
+    def publish(batch: Batch) -> None:
+        add_to_totals(sums, _price_amounts(batch.rows), batch)
         figures.replace(_averages(sums.read()), batch.label)
 
-    return start_batches(changes, output, revise, every)
+    return start_batches(revised, output, publish, every)
 
 
 def _price_amounts(laptops: DataFrame) -> DataFrame:

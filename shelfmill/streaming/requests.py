@@ -1,13 +1,13 @@
 """Answering inventory requests as they arrive, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmill import schemas
-from shelfmill.operators.joins import Lookup
 from shelfmill.plans.inventory import Inventory
-from shelfmill.runtime import concurrently, fresh_folder
+from shelfmill.runtime import fresh_folder, materialize
 from shelfmill.sources.versioned import Table
 from shelfmill.streaming.batches import Batch, replay_table, start_batches
 
@@ -24,24 +24,21 @@ def answer_log(spark: SparkSession, output: str) -> Table:
 def start_answering(requests: DataFrame, inventory: Inventory, output: str, every: str | None = None) -> StreamingQuery:
     """Append the answer to every new request to the log. The inventory's price tables are built only once.
 
-    A retry may come arbitrarily late, so the log itself is what remembers the answered requests: each batch
-    scans its id column. Streaming deduplication would need a second, ever-growing copy of the ids, and would
-    send all copies of a much-retried request to one task.
+    A retry may come arbitrarily late, so the state store remembers every request for good. An aggregation does that,
+    and not `dropDuplicates`, because it reduces the copies of a much-retried request before the shuffle.
     """
-    spark = requests.sparkSession
-    log = answer_log(spark, output)
-
-    def answered_before(batch: Batch) -> DataFrame:
-        logged = log.read().select("request_id")
-        if not log.exists():
-            return logged
-        return Lookup.of(batch.rows.select("request_id").distinct()).prefilter(logged, ["request_id"])
+    log = answer_log(requests.sparkSession, output)
+    # All rows of a batch get the batch's time, and the same again if it is retried.
+    timed = requests.drop("requested_at").withColumn("seen_at", F.current_timestamp())
+    sightings = timed.groupBy(timed.drop("seen_at").columns).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
 
     def answer(batch: Batch) -> None:
-        answers, known = concurrently(spark, lambda: inventory.answer(batch.rows), lambda: answered_before(batch))
-        log.append(answers.join(known, "request_id", "left_anti"), batch.label)
+        new = materialize(batch.rows.where("is_new"))
+        # Only a stream whose progress was lost finds answers that its state doesn't know of.
+        inherited = log.read(before=batch._replace(number=0).label)
+        log.append(inventory.answer(new).join(inherited, "request_id", "left_anti"), batch.label)
 
-    return start_batches(requests, output, answer, every)
+    return start_batches(sightings, output, answer, every, mode="update")
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

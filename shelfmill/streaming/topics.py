@@ -7,36 +7,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmill import schemas
 from shelfmill.functions.dates import utc_period_start
-from shelfmill.plans.topics import latest_posts, tagged_questions
+from shelfmill.plans.topics import tagged_questions
 from shelfmill.runtime import fresh_folder
-from shelfmill.sources.versioned import KeyedTable, Table
+from shelfmill.sources.versioned import SummedTable
 from shelfmill.streaming.batches import replay_table, start_batches
-from shelfmill.streaming.totals import RevisableTotals
+from shelfmill.streaming.totals import add_to_totals, revisions
 
-_REMEMBERED = ("post_id", "post_type", "tags", "view_count", "created_at", "fetched_at")
-_POST = T.StructType([schemas.TABLES["posts"][name] for name in _REMEMBERED])
+_POPULARITY = schemas.columns(
+    tag=schemas.TEXT, month_start=T.DateType(), n_questions=schemas.LONG, total_views=schemas.LONG
+)
 
 
-def tag_popularity(spark: SparkSession, output: str) -> Table:
+def tag_popularity(spark: SparkSession, output: str) -> SummedTable:
     """The table that `start_tag_popularity` publishes: tag, month_start, n_questions and total_views."""
-    return Table(spark, f"{output}/tag_popularity")
+    return SummedTable(spark, f"{output}/tag_popularity", _POPULARITY, ["tag", "month_start"])
 
 
 def start_tag_popularity(posts: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Publish the figures after every batch. A newer fetch of a post takes back what the older one added."""
-    spark = posts.sparkSession
-    current = KeyedTable(spark, f"{output}/posts", _POST, "post_id", ["fetched_at"])
-    totals = RevisableTotals(current, tag_popularity(spark, output), ["tag", "month_start"], "n_questions", _amounts)
+    totals = tag_popularity(posts.sparkSession, output)
     totals.create()
-    return start_batches(
-        posts.select(*_REMEMBERED), output, lambda batch: totals.apply(latest_posts(batch.rows), batch.label), every
-    )
+    dated = posts.withColumn("month_start", utc_period_start("created_at", "month"))
+    remembered = ["post_type", "tags", "view_count", "month_start"]
+    revised = revisions(dated, "post_id", [F.unix_micros("fetched_at")], remembered)
+    return start_batches(revised, output, lambda batch: add_to_totals(totals, _amounts(batch.rows), batch), every)
 
 
 def _amounts(posts: DataFrame) -> DataFrame:
     return tagged_questions(posts).select(
         F.explode("tags").alias("tag"),
-        utc_period_start("created_at", "month").alias("month_start"),
+        "month_start",
         F.col("sign").alias("n_questions"),
         (F.col("sign") * F.zeroifnull("view_count")).alias("total_views"),
     )

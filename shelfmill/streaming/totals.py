@@ -1,45 +1,71 @@
 """Totals over records that can be revised, where a newer version takes back what an older one added.
 
-Spark's streaming aggregations can only add. Here the current version of each record is kept in a table, and
-every batch moves the totals by the difference that it makes there.
+Spark's streaming aggregations can only add. Here the state store keeps the current version of each record, and turns
+the stream into signed revisions. A batch then writes only the differences that it makes to the totals. Nothing from
+earlier batches is scanned or shuffled.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import pickle
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfmill.sources.versioned import KeyedTable, Table
+from shelfmill.sources.versioned import SummedTable
+from shelfmill.streaming.batches import Batch
 
+# Keys that differ only in this many low bits share one entry of the state, which spares a Python call per key.
+_CELL_BITS = 12
 
-@dataclass(frozen=True)
-class RevisableTotals:
-    """Keeps `totals` equal to the sum over the current `records`.
 
-    `contribute` turns records with a `sign` of +1 or -1 into the `groups` columns and signed amounts. A group
-    disappears when the amount named `count` returns to zero. Amounts should be integers or decimals, so
-    that taking them back is exact.
+def revisions(records: DataFrame, key: str, version: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """The `values` of each record that becomes current with `sign` +1, and of the one that it replaces with -1.
+
+    Per integer `key`, the record with the greatest integers in `version` is current, null being the least.
     """
+    # With the sign bit flipped and in hexadecimal, integers sort as texts do.
+    digits = (F.lpad(F.hex(part.bitwiseXOR(-(2**63))), 16, "0") for part in version)
+    arrivals = records.select(
+        F.shiftright(key, _CELL_BITS).alias("cell"),
+        F.col(key).alias("key"),
+        F.concat_ws("", *digits).alias("version"),
+        F.to_json(F.struct(*values)).alias("record"),
+    )
+    revised = (
+        arrivals.mapInPandas(_keep_newest, arrivals.schema)
+        .groupBy("cell")
+        .applyInPandasWithState(_revise, "record string, sign int", "held binary", "append", GroupStateTimeout.NoTimeout)
+    )
+    parsed = revised.withColumn("record", F.from_json("record", records.select(*values).schema))
+    return parsed.select("record.*", "sign")
+
+
+def add_to_totals(totals: SummedTable, amounts: DataFrame, batch: Batch) -> None:
+    """Write a batch's amounts, once. A stream that starts without its state reads everything, and so begins anew."""
+    write = totals.append if batch.number else totals.replace
+    if totals.has(batch.label):
+        # The state advances only when the batch's rows are computed, also in a retry that has nothing to write.
+        batch.rows.write.format("noop").mode("append").save()
+    else:
+        write(totals.summed(amounts), batch.label)
+
+
+def _keep_newest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce a much-revised key before the shuffle."""
+    for arrivals in frames:
+        yield arrivals.sort_values("version").drop_duplicates("key", keep="last")
+
 
-    records: KeyedTable
-    totals: Table
-    groups: Sequence[str]
-    count: str
-    contribute: Callable[[DataFrame], DataFrame]
-
-    def create(self, initial: DataFrame | None = None) -> None:
-        """Create both tables unless they exist, empty or from `initial` records."""
-        self.records.create(initial)
-        self.totals.create(self._summed(self.contribute(self.records.read().withColumn("sign", F.lit(1)))))
-
-    def apply(self, arrivals: DataFrame, label: str) -> None:
-        """Take in a batch with one row per key. A retry under the same `label` does only what is still missing."""
-        self.records.upsert(arrivals, label)
-        if not self.totals.has(label):
-            difference = self.contribute(self.records.revisions(label))
-            self.totals.replace(self._summed(self.totals.read().unionByName(difference)), label)
-
-    def _summed(self, amounts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.groups)
-        return amounts.groupBy(*self.groups).agg(*sums).where(F.col(self.count) != 0)
+def _revise(_cell: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held, newer = pickle.loads(state.get[0]) if state.exists else {}, {}
+    for arrivals in frames:
+        for _, key, version, record in arrivals.to_numpy():
+            rival = newer.get(key) or held.get(key)
+            if rival is None or version > rival[0]:
+                newer[key] = version, record
+    if newer:
+        state.update((pickle.dumps(held | newer),))
+        added, taken_back = [record for _, record in newer.values()], [held[key][1] for key in newer if key in held]
+        yield pd.DataFrame({"record": added + taken_back, "sign": [1] * len(added) + [-1] * len(taken_back)})

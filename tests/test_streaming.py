@@ -1,5 +1,7 @@
 """Streams that are stopped in the middle of a batch and started again end as if they had run through."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from shelfmill import schemas
@@ -68,6 +70,27 @@ def test_requests_are_not_answered_again_even_if_the_progress_is_lost(spark, awk
     assert_matches_sql(requests.answer_log(spark, str(output)).read(), awkward_tables, inventory_sql.ANSWERS)
 
 
+def test_a_batch_touches_only_its_own_state_and_totals(spark, tmp_path):
+    def fetch(post_id, tag, year):
+        times = {"created_at": datetime(2020, 1, 1, tzinfo=UTC), "fetched_at": datetime(year, 1, 1, tzinfo=UTC)}
+        return {"post_id": post_id, "post_type": "question", "tags": [tag], "view_count": 2**53 + 1} | times
+
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    history = [fetch(n * 10**6, f"tag {n}", 2021) for n in range(-25, 25)]
+    revised = [fetch(0, "newer", 2022), fetch(0, "newest", 2023), fetch(10**6, "late", 1969), history[0]]
+    for number, rows in enumerate([history, revised]):
+        write_parquet(landing / f"{number}.parquet", "posts", rows)
+        query = topics.start_tag_popularity(parquet_stream(spark, landing, schemas.TABLES["posts"]), output)
+        query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (4, 1, 50)
+    totals = topics.tag_popularity(spark, output)
+    written = spark.read.parquet(totals.folders()[-1]).drop("month_start")
+    assert_rows(written, [("tag 0", -1, -(2**53) - 1), ("newest", 1, 2**53 + 1)])
+    assert set(values(totals.read())) == {"newest", *(f"tag {n}" for n in range(-25, 25) if n)}
+
+
 def test_csv_files_are_taken_in_as_they_land(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()

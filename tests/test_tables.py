@@ -8,7 +8,8 @@ import pytest
 
 from shelfmill import schemas
 from shelfmill.operators.constraints import ConstraintViolation, enforce, require_same_rows
-from shelfmill.sources.versioned import ConcurrentWrite, KeyedTable, Quarantine, Table, publish
+from shelfmill.sources.storage import Location
+from shelfmill.sources.versioned import ConcurrentWrite, KeyedTable, Quarantine, SummedTable, Table, publish
 from tests.support import assert_rows, frame, stopped_before_commit, values
 
 SCHEMA = schemas.columns(key=schemas.LONG, version=schemas.LONG, text=schemas.TEXT)
@@ -56,6 +57,28 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     assert values(Table(spark, tmp_path).read()) == [5]
 
 
+def test_of_two_writers_that_both_saw_no_rival_only_one_commits(spark, tmp_path, monkeypatch):
+    delayed = []
+
+    def rival_gets_as_far_as_its_marker(_):
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "touch", lambda marker: delayed.append(marker))
+            Table(spark, tmp_path).append(spark.range(5, 6))
+
+    with pytest.raises(ConcurrentWrite):
+        Table(spark, tmp_path).append(spark.range(1), check=rival_gets_as_far_as_its_marker)
+    delayed[0].touch()
+    assert values(Table(spark, tmp_path).read()) == [5]
+
+
+def test_totals_are_summed_over_all_writes_and_vanish_at_zero(spark, tmp_path):
+    table = SummedTable(spark, tmp_path, schemas.columns(name=schemas.TEXT, n=schemas.LONG), ["name"])
+    table.max_layers = 2
+    for differences in ([("a", 2), (None, 1)], [("a", -1), ("b", 1)], [("a", -1), (None, 1)]):
+        table.append(frame(spark, table.schema, differences))
+    assert_rows(table.read(), [("b", 1), (None, 2)])
+
+
 def test_labels_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         Table(spark, tmp_path).append(spark.range(1), "../elsewhere")
@@ -76,18 +99,16 @@ def test_small_appends_are_joined_without_rewriting_a_large_first_write(spark, t
 
 
 @pytest.mark.parametrize("version", [[], ["version"]], ids=["last_write_wins", "greatest_version_wins"])
-def test_upserts_and_their_revisions_follow_a_dictionary(spark, tmp_path, version):
+def test_upserts_follow_a_dictionary(spark, tmp_path, version):
     rng, model = random.Random(1), {}
     table = KeyedTable(spark, tmp_path, SCHEMA, "key", version, max_layers=3)
     for number in range(5):
         batch = [(key, rng.choice([None, 1, 2, 3]), f"from {number}") for key in rng.sample(range(12), 6)]
         winners = [r for r in batch if not version or r[0] not in model or (r[1] or 0) >= (model[r[0]][1] or 0)]
-        revisions = [(*row, 1) for row in winners] + [(*model[row[0]], -1) for row in winners if row[0] in model]
         model |= {row[0]: row for row in winners}
 
         table.upsert(frame(spark, SCHEMA, batch), str(number))
-        assert_rows(table.revisions(str(number)), revisions)
-    assert_rows(table.read(), model.values())
+        assert_rows(table.read(), model.values())
     assert_rows(table.merge(frame(spark, SCHEMA, [(99, 0, "new")])), [*model.values(), (99, 0, "new")])
     assert len(table.folders()) == 1
 
