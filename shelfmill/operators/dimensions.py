@@ -53,9 +53,9 @@ class Dimension:
         """Add first_id to the stored rows: the least id under which the same member is stored."""
         return stored.join(stored.groupBy(*self.parts).agg(F.min(self.id).alias("first_id")), list(self.parts))
 
-    def encode(self, rows: DataFrame, text_ids: Lookup) -> DataFrame:
+    def encode(self, rows: DataFrame, text_ids: Mapping[str, Lookup]) -> DataFrame:
         """Replace the source column by its id among `Members.text_ids`, which is null if the text has none."""
-        own = text_ids.subset(self.owns_row(), "text", "id").renamed(text=self.source, id=self.id)
+        own = text_ids[self.source].subset(self.owns_row(), "text", "id").renamed(text=self.source, id=self.id)
         return own.join(rows, [self.source]).drop(self.source)
 
 
@@ -99,6 +99,7 @@ class Members:
         """The rows that the dimension's table lacks."""
         return dimension.unstack(self._rows.where("is_new"))
 
-    def text_ids(self) -> Lookup:
-        """source, text and the id of the text's member."""
-        return Lookup.of(self._texts.join(self._rows, ["source", "parts"], "inner").select("source", "text", "id"))
+    def text_ids(self) -> dict[str, Lookup]:
+        """For each source column, its texts with the id of their member. A large one doesn't burden the others."""
+        ids = self._texts.join(self._rows, ["source", "parts"], "inner").select("source", "text", "id")
+        return Lookup.parts(ids, **{source: F.col("source") == source for source in self._n_new})

@@ -32,9 +32,20 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
+        return cls.parts(rows, whole=F.lit(True))["whole"]
+
+    @classmethod
+    def parts(cls, rows: DataFrame, **conditions: Column) -> dict[str, "Lookup"]:
+        """The rows that meet each named condition, computed together and measured apart."""
         width = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), _ROW_OVERHEAD_BYTES)
-        kept, measured = materialize_measured(rows, n_rows=F.count("*"), n_bytes=F.sum(width))
-        return cls(kept, measured["n_rows"], measured["n_bytes"] or 0)
+        measures = {}
+        for name, condition in conditions.items():
+            measures |= {f"{name}_rows": F.count_if(condition), f"{name}_bytes": F.sum(F.when(condition, width))}
+        kept, measured = materialize_measured(rows, **measures)
+        return {
+            name: cls(kept.where(condition), measured[f"{name}_rows"], measured[f"{name}_bytes"] or 0)
+            for name, condition in conditions.items()
+        }
 
     def renamed(self, **new_names: str) -> "Lookup":
         """The same table under other column names, to join it in a second role."""

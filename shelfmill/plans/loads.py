@@ -4,85 +4,127 @@ A target folder holds the four tables, and beside them `quarantine/`, `reports/`
 load again, after it finished or after it stopped midway, leaves the four tables as one whole run does.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill import schemas
 from shelfmill.operators.dimensions import distinct_texts
+from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import latest_per_key
 from shelfmill.operators.profiling import quality_report
 from shelfmill.plans import prices
-from shelfmill.plans.cleaning import CleaningRules, clean, tidy
-from shelfmill.plans.ingest import ingest
+from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds, CleaningRules, tidy
+from shelfmill.plans.ingest import LISTING_CSV, ingest
 from shelfmill.plans.reports import report
+from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import DETAIL, DIMENSIONS, Star, StarStore
-from shelfmill.plans.transform import is_accepted, rejected_listings, transform, weight_kg
-from shelfmill.runtime import concurrently, fresh_folder
+from shelfmill.plans.transform import rejection_reason, transform, weight_kg
+from shelfmill.runtime import concurrently, fresh_folder, materialize, stage
 from shelfmill.sources.csv_files import export_csv
+from shelfmill.sources.csv_lines import LATIN_1
 from shelfmill.sources.tables import read_listings, read_table
 from shelfmill.sources.versioned import Quarantine
 
 
-def prepare_laptops(
-    listings: DataFrame, rules: CleaningRules, store: StarStore, label: str = "", per: Sequence[str] = ()
+class Judged(NamedTuple):
+    """Raw listings by what a load makes of them. The accepted are plausible and complete; the rest have a reason."""
+
+    listings: DataFrame
+    plausible: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def judge_listings(listings: DataFrame, bounds: Bounds) -> Judged:
+    """Read and judge every listing once, and stage it under its verdict, so that each later step reads only its own."""
+    reason, verdict = F.col("reason"), F.col("verdict")
+    verdicts = F.when(reason == "", "accepted").when(reason.startswith("bad_"), "outlier").otherwise("incomplete")
+    staged = stage(listings.withColumn("reason", rejection_reason(bounds)).withColumn("verdict", verdicts), "verdict")
+    return Judged(
+        staged.select(listings.columns),
+        staged.where(verdict != "outlier").select(listings.columns),
+        staged.where(verdict == "accepted").select(listings.columns),
+        staged.where(verdict != "accepted").select(*schemas.NUMBERED_LISTING.names, "reason"),
+    )
+
+
+def last_laptops(
+    accepted: DataFrame, text_ids: Mapping[str, Lookup], rules: CleaningRules, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Everything of a load but the upsert of the laptops; returns the rows to upsert, with their row_no.
+    """Each laptop's last accepted listing, overall or `per` batch, with its row_no.
 
-    Missing tables are created, implausible and incomplete listings are quarantined with the reason, and unseen
-    components are added to the dimensions. The result is each laptop's last accepted listing, overall or `per`
-    batch, cleaned and with ids in place of its components. Only those rows are shuffled and then corrected.
+    Superseded listings go first, so only these rows are corrected and get ids in place of their components.
     """
-    accepted = listings.where(is_accepted(rules.bounds))
-    rejected = rejected_listings(listings.select(schemas.NUMBERED_LISTING.names), rules.bounds)
-    texts, *_ = concurrently(
-        store.spark,
-        lambda: distinct_texts(accepted, DIMENSIONS),
-        lambda: Quarantine(store.spark, store.path, "listings").append(rejected, label),
-        store.create,
-    )
-    text_ids = store.add_members(texts)
+    latest = latest_per_key(accepted, [*per, "laptop_id"], ["row_no"])
+    if not all(ids.is_small for ids in text_ids.values()):
+        # A salted join looks at its rows twice.
+        latest = materialize(latest)
     for dimension in DIMENSIONS:
-        accepted = dimension.encode(accepted, text_ids)
-    latest = tidy(latest_per_key(accepted, [*per, "laptop_id"], ["row_no"]), rules)
+        latest = dimension.encode(latest, text_ids)
     measures = {"inches": F.round("inches", 2), "weight_kg": weight_kg(), "price": F.round("price_euros", 2)}
-    return latest.withColumns(measures).select(*per, *schemas.LAPTOP.names, "row_no")
+    return tidy(latest, rules).withColumns(measures).select(*per, *schemas.LAPTOP.names, "row_no")
+
+
+def prepare_laptops(
+    judged: Judged, rules: CleaningRules, store: StarStore, label: str = "", per: Sequence[str] = ()
+) -> DataFrame:
+    """Everything of a load but the upsert of the laptops; returns the `last_laptops` to upsert.
+
+    Missing tables are created, rejected listings are quarantined, and unseen components are added to the dimensions.
+    """
+
+    def extend_dimensions() -> Mapping[str, Lookup]:
+        texts, _ = concurrently(store.spark, partial(distinct_texts, judged.accepted, DIMENSIONS), store.create)
+        return store.add_members(texts)
+
+    set_aside = partial(Quarantine(store.spark, store.path, "listings").append, judged.rejected, label)
+    text_ids, _ = concurrently(store.spark, extend_dimensions, set_aside)
+    return last_laptops(judged.accepted, text_ids, rules, per)
 
 
 def load_listings(listings: DataFrame, rules: CleaningRules, store: StarStore, label: str = "") -> DataFrame:
     """Clean, split and upsert raw listings into `store`; returns the laptops that were written."""
-    return store.upsert_laptops(prepare_laptops(listings, rules, store, label), label)
+    return store.upsert_laptops(prepare_laptops(judge_listings(listings, rules.bounds), rules, store, label), label)
+
+
+def report_quality(listings: DataFrame, target: str, name: str) -> None:
+    """Report the rows, the missing values, and the repeated ids and products."""
+    report(quality_report(listings, ["laptop_id", "product"]), target, name)
 
 
 def load_and_export(listings: DataFrame, rules: CleaningRules, target: str) -> Star:
     """Load raw listings into the star at `target`, report their quality before and after, and export it all."""
     spark = listings.sparkSession
-    store = StarStore(spark, target)
-    transformed = transform(clean(listings, rules))
+    store, judged = StarStore(spark, target), judge_listings(listings, rules.bounds)
 
     def export(rows: DataFrame, name: str) -> None:
         export_csv(rows, f"{target}/exports", name)
 
-    def report_quality(rows: DataFrame, name: str) -> None:
-        report(quality_report(rows, ["laptop_id", "product"]), target, name)
+    def load() -> Star:
+        store.upsert_laptops(prepare_laptops(judged, rules, store))
+        star = store.read()
+        concurrently(spark, *(partial(export, rows, name) for name, rows in star.tables.items()))
+        return star
 
-    concurrently(
-        spark,
-        partial(load_listings, listings, rules, store),
-        partial(report_quality, listings, "quality_before"),
-        partial(report_quality, transformed, "quality_after"),
-        partial(export, transformed, "transformed"),
-    )
-    star = store.read()
-    concurrently(spark, *(partial(export, rows, name) for name, rows in star.tables.items()))
-    return star
+    def show_transformed() -> None:
+        rows = materialize(transform(tidy(judged.plausible, rules)))
+        export(rows, "transformed")
+        report_quality(rows, target, "quality_after")
 
+    report_before = partial(report_quality, judged.listings, target, "quality_before")
+    return concurrently(spark, load, show_transformed, report_before)[0]
 
-def load_csv(spark: SparkSession, source: DataFrame | str, rules: CleaningRules, target: str) -> Star:
+
+def load_csv(
+    spark: SparkSession, source: DataFrame | str, rules: CleaningRules, target: str, encoding: str = LATIN_1
+) -> Star:
     """`load_and_export` for CSV files or a table of their lines, quarantining the lines that can't be read."""
-    return load_and_export(ingest(spark, source, target), rules, target)
+    return load_and_export(ingest(spark, source, target, replace(LISTING_CSV, encoding=encoding)), rules, target)
 
 
 def write_price_reports(star: Star, target: str) -> DataFrame:
@@ -118,22 +160,47 @@ def load_outcomes(before: Star, after: Star, loaded: DataFrame) -> DataFrame:
     return after.with_parts(judged).select(*DETAIL, "outcome")
 
 
-def etl_csv_to_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def etl_csv_to_star(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+) -> DataFrame:
     """The whole load from dirty CSV lines; returns the written laptops with their dimensions' ids and parts."""
-    lines, rules = read_table(spark, data_dir, "csv_lines", spread=True), CleaningRules.read(spark, data_dir)
+    lines = read_table(spark, data_dir, "csv_lines", spread=True)
+    rules = CleaningRules.read(spark, data_dir, max_distance, bounds)
     star = load_csv(spark, lines, rules, output or fresh_folder(spark, "star"))
     return star.with_parts(star.laptops)
 
 
-def etl_feed_into_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def etl_feed_into_store(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+) -> DataFrame:
     """Load the feed into a copy of the stored star, whose dimension ids stay; returns what became of each laptop."""
     stored, store = Star.read(spark, data_dir), StarStore(spark, output or fresh_folder(spark, "star"))
-    store.create(stored)
-    loaded = load_listings(read_listings(spark, data_dir), CleaningRules.read(spark, data_dir), store)
+    judged, rules, _ = concurrently(
+        spark,
+        partial(judge_listings, read_listings(spark, data_dir, spread=True), bounds),
+        partial(CleaningRules.read, spark, data_dir, max_distance, bounds),
+        partial(store.create, stored),
+    )
+    loaded = store.upsert_laptops(prepare_laptops(judged, rules, store))
     return load_outcomes(stored, store.read(), loaded)
 
 
-def etl_feed_to_price_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def etl_feed_to_price_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+) -> DataFrame:
     """Load the feed into an empty star and write the price reports; returns the summary per maker."""
-    listings, rules = read_listings(spark, data_dir), CleaningRules.read(spark, data_dir)
+    listings = read_listings(spark, data_dir, spread=True)
+    rules = CleaningRules.read(spark, data_dir, max_distance, bounds)
     return load_and_report(listings, rules, output or fresh_folder(spark, "star"))

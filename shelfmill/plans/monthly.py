@@ -1,8 +1,7 @@
 """Loading a feed month by month, with a durable record of finished batches to resume from."""
 
-import logging
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -11,19 +10,20 @@ from pyspark.sql import functions as F
 
 from shelfmill import schemas
 from shelfmill.functions.dates import utc_month_name
-from shelfmill.operators.reshaping import single_row
-from shelfmill.plans.cleaning import CleaningRules
-from shelfmill.plans.loads import prepare_laptops
+from shelfmill.operators.reshaping import literal_rows
+from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds, CleaningRules
+from shelfmill.plans.loads import judge_listings, prepare_laptops
+from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import StarStore
-from shelfmill.plans.transform import is_accepted
 from shelfmill.runtime import concurrently, fresh_folder, stage
 from shelfmill.sources.tables import read_table
 from shelfmill.sources.versioned import Table
 
-# Batches are loaded in the order of their names: what is already stored, each 'YYYY-MM', then undated listings.
-_STORED = ""
+# Batches are loaded, and take precedence, in the order of their names: each 'YYYY-MM', then undated listings.
 UNDATED = "none"
 
+_VERSION = schemas.columns(batch=schemas.TEXT, row_no=schemas.LONG)
+_BATCH_PRICE = schemas.joined(_VERSION, schemas.columns(laptop_id=schemas.LONG, price=schemas.DOUBLE))
 _RECORD = schemas.columns(
     batch=schemas.TEXT,
     n_read=schemas.LONG,
@@ -32,10 +32,9 @@ _RECORD = schemas.columns(
     n_updated=schemas.LONG,
     n_stored=schemas.LONG,
     avg_price=schemas.DOUBLE,
+    fingerprint=schemas.LONG,
 )
 
-log = logging.getLogger(__name__)
-
 
 class Progress(NamedTuple):
     """A batch whose laptops are written, whether it is on record yet, and how many batches follow it."""
@@ -45,81 +44,79 @@ class Progress(NamedTuple):
     n_waiting: int
 
 
-class _Effect(NamedTuple):
-    """How many laptops a batch inserts and updates, and by how much it moves the sum of all prices."""
-
-    n_inserted: int = 0
-    n_updated: int = 0
-    price_change: Decimal = Decimal(0)
-
-
 class MonthlyLoad:
-    """Upserts a feed into the star at `target`, one UTC month of listed_at after the other.
+    """Upserts a feed, which only ever grows, into the star at `target`, one UTC month of listed_at after the other.
+
+    `<target>/load_record` lists the finished batches, each with a fingerprint of its row numbers. A batch that has
+    gained rows since is loaded again. Every stored laptop remembers its batch and row_no, so such late rows never
+    overwrite a later month, and store and record end up as if the rows had come in time.
 
-    A batch is finished once it stands in `<target>/load_record`, and is then never loaded again; if the feed
-    has gained rows for it since, a warning says so. Its upsert is labelled with its name, so a batch that
-    stopped between the upsert and the record is completed, not applied twice.
+    An upsert is labelled with its batch and fingerprint, so a batch that stopped between the upsert and the record
+    is completed, not applied twice.
     """
 
     def __init__(self, feed: DataFrame, rules: CleaningRules, target: str):
         self._spark = feed.sparkSession
         self._feed = feed.withColumn("batch", F.coalesce(utc_month_name("listed_at"), F.lit(UNDATED)))
         self._rules = rules
-        self._store = StarStore(self._spark, target)
+        self._store = StarStore(self._spark, target, _VERSION)
         self._record = Table(self._spark, f"{target}/load_record", _RECORD)
+        # What the store forgets but the record's figures need: each laptop's price in each batch.
+        self._prices = Table(self._spark, f"{target}/batch_prices", _BATCH_PRICE)
 
     def run(self) -> DataFrame:
-        """Load every unfinished batch, and return the record of all."""
+        """Load every batch that is unfinished or has grown, and return the record of all."""
         for _ in self.steps():
             pass
-        return self._record.read()
+        return self._record.read().drop("fingerprint")
 
     def steps(self) -> Iterator[Progress]:
-        """Load the unfinished batches, reporting after each write. The caller may stop at any point.
+        """Load those batches, reporting after each write. The caller may stop at any point.
 
         They are all cleaned, checked and divided by month in one go. The work on the feed therefore doesn't
         grow with the number of months, and each upsert reads only its own rows.
         """
-        finished = {entry.batch: entry.n_read for entry in self._record.read().collect()}
-        is_pending = ~F.col("batch").isin(list(finished))
-        n_loadable = F.count_if(is_pending & is_accepted(self._rules.bounds))
-        sizes = sorted(self._feed.groupBy("batch").agg(F.count("*"), n_loadable).collect())
-        for batch, n_read, _ in sizes:
-            if n_read > finished.get(batch, n_read):
-                log.warning("%d listings came too late for batch %s and stay unloaded", n_read - finished[batch], batch)
-        pending, batches = self._feed.where(is_pending), [size for size in sizes if size.batch not in finished]
-        if not batches:
+        contents = self._feed.groupBy("batch").agg(F.count("*"), F.bit_xor(F.xxhash64("row_no")))
+        recorded, found = concurrently(self._spark, self._record.read().collect, contents.collect)
+        record = {entry.batch: entry.asDict() for entry in recorded}
+        finished = {(entry.batch, entry.n_read, entry.fingerprint) for entry in recorded}
+        pending = sorted(set(map(tuple, found)) - finished)
+        if not pending:
             self._store.create()
             return
 
-        laptops = stage(prepare_laptops(pending, self._rules, self._store, per=["batch"]), "batch")
-        effects, _ = concurrently(
+        names = [batch for batch, _, _ in pending]
+        judged = judge_listings(self._feed.where(F.col("batch").isin(names)), self._rules.bounds)
+        laptops = stage(prepare_laptops(judged, self._rules, self._store, per=["batch"]), "batch")
+        prices = laptops.select(_BATCH_PRICE.names)
+        history = self._prices.read().unionByName(prices)
+        figures, n_accepted, *_ = concurrently(
             self._spark,
-            lambda: _effects(self._store.laptops.read(before=batches[0].batch), laptops),
+            lambda: _figures(history, sorted({*record, *names})),
+            lambda: dict(judged.accepted.groupBy("batch").count().collect()),
             lambda: self._store.check_laptops(laptops, per=["batch"]),
+            lambda: self._prices.append(prices),
         )
 
-        n_stored, _, price_total = effects[_STORED]
-        for place, (batch, n_read, n_accepted) in enumerate(batches, start=1):
-            self._store.laptops.upsert(laptops.where(F.col("batch") == batch), batch)
-            yield Progress(batch, False, len(batches) - place)
+        for place, (batch, n_read, fingerprint) in enumerate(pending, start=1):
+            self._store.laptops.upsert(laptops.where(F.col("batch") == batch), f"{batch}_{fingerprint % 2**64:x}")
+            yield Progress(batch, False, len(pending) - place)
 
-            n_inserted, n_updated, price_change = effects[batch]
-            n_stored, price_total = n_stored + n_inserted, price_total + price_change
-            avg_price = float(price_total / n_stored) if n_stored else None
-            entry = (batch, n_read, n_accepted, n_inserted, n_updated, n_stored, avg_price)
-            self._record.append(single_row(self._spark, _RECORD, *entry))
-            yield Progress(batch, True, len(batches) - place)
+            record[batch] = {"n_read": n_read, "n_accepted": n_accepted.get(batch, 0), "fingerprint": fingerprint}
+            entries = [entry | {"batch": name} | figures[name] for name, entry in record.items()]
+            self._record.replace(literal_rows(self._spark, _RECORD, entries))
+            yield Progress(batch, True, len(pending) - place)
 
 
-def _effects(stored: DataFrame, laptops: DataFrame) -> dict[str, _Effect]:
-    """What each batch of `laptops` does to the table that the batches before it leave, starting from `stored`."""
-    columns = ("batch", "laptop_id", F.col("price").cast("decimal(24,2)").alias("price"))
-    history = stored.withColumn("batch", F.lit(_STORED)).select(*columns).union(laptops.select(*columns))
+def _figures(history: DataFrame, batches: list[str]) -> Mapping[str, dict]:
+    """For each batch, the laptops that it inserts and updates, and the size and mean price of the table after it."""
+    price = F.max_by("price", "row_no").cast("decimal(24,2)").alias("price")
     # A laptop has one row per batch, so the calendar bounds this window.
     replaced_price = F.lag("price").over(Window.partitionBy("laptop_id").orderBy("batch"))
-    effects = (
-        history.withColumn("replaced_price", replaced_price)
+    changes = (
+        history.groupBy("laptop_id", "batch")
+        .agg(price)
+        .withColumn("replaced_price", replaced_price)
         .groupBy("batch")
         .agg(
             F.count_if(F.isnull("replaced_price")),
@@ -127,20 +124,43 @@ def _effects(stored: DataFrame, laptops: DataFrame) -> dict[str, _Effect]:
             F.sum(F.col("price") - F.zeroifnull("replaced_price")),
         )
     )
-    return defaultdict(_Effect, {batch: _Effect(*figures) for batch, *figures in effects.collect()})
-
-
-def etl_resume_monthly_loads(
-    spark: SparkSession, data_dir: str, output: str | None = None, drill: bool = True
+    effects = defaultdict(lambda: (0, 0, 0), {batch: effect for batch, *effect in changes.collect()})
+    figures, n_stored, price_total = {}, 0, Decimal(0)
+    for batch in batches:
+        n_inserted, n_updated, price_change = effects[batch]
+        n_stored, price_total = n_stored + n_inserted, price_total + price_change
+        avg_price = float(price_total / n_stored) if n_stored else None
+        figures[batch] = dict(n_inserted=n_inserted, n_updated=n_updated, n_stored=n_stored, avg_price=avg_price)
+    return figures
+
+
+def etl_monthly_loads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+    drill: bool = False,
 ) -> DataFrame:
-    """Load the feed by month, resuming after the finished ones, and return the record of loads.
+    """Load the months of the feed that are new or have grown, and return the record of loads.
 
     As a restart `drill`, the run stops once, partway through a batch, and starts again from what it had written.
     """
-    feed, rules = read_table(spark, data_dir, "laptop_feed"), CleaningRules.read(spark, data_dir)
+    feed, rules = read_table(spark, data_dir, "laptop_feed"), CleaningRules.read(spark, data_dir, max_distance, bounds)
     target = output or fresh_folder(spark, "star")
     if drill:
         for progress in MonthlyLoad(feed, rules, target).steps():
             if progress.n_waiting <= 1 and not progress.is_recorded:
                 break
     return MonthlyLoad(feed, rules, target).run()
+
+
+def etl_resume_monthly_loads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+) -> DataFrame:
+    """Rehearse a restart: load the feed by month with one stop midway, and return the record of loads."""
+    return etl_monthly_loads(spark, data_dir, output, max_distance, bounds, drill=True)

@@ -65,10 +65,13 @@ class Star:
         return self.with_parts(self.laptops).select(DETAIL)
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL over the tables laptop, cpu, gpu and screen_resolution."""
-        for name, rows in self.tables.items():
-            rows.createOrReplaceTempView(name)
-        return self.laptops.sparkSession.sql(query)
+        """Run a Spark SQL query over the tables laptop, cpu, gpu and screen_resolution.
+
+        The names exist only inside the query. Whatever the session has under them is neither read nor altered.
+        """
+        tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self.tables)
+        question = query.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+        return self.laptops.sparkSession.sql(f"WITH {tables} (\n{question}\n)", **self.tables)
 
 
 class StarStore:
@@ -110,7 +113,7 @@ class StarStore:
         laptops = self.laptops.read()
         return Star(laptops, {dimension: table.read() for dimension, table in self.dimensions.items()})
 
-    def add_members(self, texts: Lookup) -> Lookup:
+    def add_members(self, texts: Lookup) -> dict[str, Lookup]:
         """Store the components among `distinct_texts` that the dimensions lack, and return the id of every text."""
         stored = {dimension: table.read() for dimension, table in self.dimensions.items()}
         members = Members(stored, texts)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions import units
 from shelfmill.functions.logic import all_labels, all_of, first_label, holds
-from shelfmill.plans.cleaning import LABELS, Bounds, CleaningRules, clean
+from shelfmill.plans.cleaning import LABELS, USUAL_BOUNDS, Bounds, CleaningRules, clean
+from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import DIMENSIONS, PARTS
 from shelfmill.runtime import fresh_folder, materialize
 from shelfmill.sources.csv_files import export_csv
@@ -37,20 +38,14 @@ def with_drives(rows: DataFrame) -> DataFrame:
 
 def run_transform(listings: DataFrame, rules: CleaningRules, output: str) -> DataFrame:
     """Clean and transform raw listings, and export them as time-stamped CSV under `<output>/exports`."""
-    transformed = transform(clean(listings, rules))
+    transformed = materialize(transform(clean(listings, rules)))
     export_csv(transformed, f"{output}/exports", "laptops")
     return transformed
 
 
-def is_accepted(bounds: Bounds) -> Column:
-    """Whether a raw listing can be loaded: it is plausible and lacks nothing. False or null for the others."""
-    return _is_complete() & bounds.is_plausible()
-
-
-def rejected_listings(listings: DataFrame, bounds: Bounds) -> DataFrame:
-    """The raw listings that can't be loaded, as they came, with a `reason` such as 'bad_price,missing:cpu'."""
-    problems = bounds.faults() | {f"missing:{name}": F.isnull(name) for name in _REQUIRED}
-    return listings.where(~holds(is_accepted(bounds))).withColumn("reason", all_labels(problems))
+def rejection_reason(bounds: Bounds) -> Column:
+    """Why a raw listing can't be loaded, such as 'bad_price,missing:cpu', the broken bounds first; '' if it can."""
+    return all_labels(bounds.faults() | {f"missing:{name}": F.isnull(name) for name in _REQUIRED})
 
 
 def funnel(listings: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -93,15 +88,25 @@ def _is_complete() -> Column:
     return all_of(F.isnotnull(name) for name in _REQUIRED)
 
 
-def transform_laptop_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def transform_laptop_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+) -> DataFrame:
     """The cleaned feed with its screen, processor and graphics texts split, also exported as CSV."""
-    listings, rules = read_listings(spark, data_dir, spread=True), CleaningRules.read(spark, data_dir)
+    listings = read_listings(spark, data_dir, spread=True)
+    rules = CleaningRules.read(spark, data_dir, max_distance, bounds)
     return run_transform(listings, rules, output or fresh_folder(spark, "transform"))
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(
+    spark: SparkSession, data_dir: str, max_distance: int = MAX_COMPANY_DISTANCE, bounds: Bounds = USUAL_BOUNDS
+) -> DataFrame:
     """Reconcile a load: account for every raw row by what becomes of it and of its maker's name."""
-    return funnel(read_listings(spark, data_dir, spread=True), CleaningRules.read(spark, data_dir))
+    rules = CleaningRules.read(spark, data_dir, max_distance, bounds)
+    return funnel(read_listings(spark, data_dir, spread=True), rules)
 
 
 def parse_units(spark: SparkSession, data_dir: str) -> DataFrame:

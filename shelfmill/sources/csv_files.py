@@ -58,10 +58,10 @@ def export_csv(
     return path
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
     """The rows of an `export_csv`. A record that doesn't fit the schema fails the read."""
     # Spark reads a quoted empty text as null unless null has a spelling of its own, here one that no text has.
-    return read_csv(spark, path, schema, lineSep="\n", mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    return read_csv(spark, path, schema, encoding=encoding, lineSep="\n", mode="FAILFAST", nullValue=uuid.uuid4().hex)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: object) -> DataFrame:

@@ -21,7 +21,7 @@ from shelfmill.operators.ordering import SortedRows, sum_before
 from shelfmill.operators.reshaping import with_computed_once
 from shelfmill.runtime import materialize
 
-LATIN_1 = "ISO-8859-1"
+LATIN_1, UTF_8 = "ISO-8859-1", "UTF-8"
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 
 IDENTIFIER = r"[0-9]{1,18}"
@@ -45,11 +45,12 @@ class CsvLayout:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every line with its status: typed fields if accepted, line_text and the first reason if rejected.
 
-        The reason is 'shape' for bad quoting or a wrong number of fields, else the name of the unreadable
-        field. Empty fields are null, and nothing is trimmed.
+        The reason is 'encoding' for bytes that aren't UTF-8 where they should be, 'shape' for bad quoting or a wrong
+        number of fields, else the name of the unreadable field. Empty fields are null, and nothing is trimmed.
         """
         texts = {name: F.get("fields", place) for place, name in enumerate(self.schema.names)}
-        problems = {"shape": ~self._has_shape()}
+        problems = {"encoding": ~F.is_valid_utf8(F.col("raw_line").cast("string"))} if self._is_utf8() else {}
+        problems["shape"] = ~self._has_shape()
         for name, shape in self.shapes.items():
             problems[name] = ~matches(texts[name], shape if name in self.required else f"{shape}|")
         reason = F.when(F.col("line_no") != 1, first_label(problems))
@@ -105,9 +106,13 @@ class CsvLayout:
         return fields.where("has_data").drop("has_data")
 
     def _split(self, lines: DataFrame) -> DataFrame:
-        decoded = lines.withColumn("line_text", F.decode("raw_line", self.encoding))
+        mended = F.make_valid_utf8(F.col("raw_line").cast("string"))
+        decoded = lines.withColumn("line_text", mended if self._is_utf8() else F.decode("raw_line", self.encoding))
         return with_computed_once(decoded, "fields", _split_record(F.col("line_text")))
 
+    def _is_utf8(self) -> bool:
+        return self.encoding.upper() == UTF_8
+
     def _has_shape(self) -> Column:
         return holds(F.array_size("fields") == len(self.schema))
 

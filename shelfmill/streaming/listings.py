@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmill import schemas
 from shelfmill.functions.dates import utc_date
 from shelfmill.functions.numbers import is_missing
-from shelfmill.plans.cleaning import CleaningRules
+from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds, CleaningRules
 from shelfmill.plans.loads import load_listings
+from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import StarStore
 from shelfmill.runtime import fresh_folder
 from shelfmill.sources.versioned import Table
@@ -70,17 +71,29 @@ def start_daily_quality(feed: DataFrame, rules: CleaningRules, output: str, ever
     return start_batches(days, output, lambda batch: figures.replace(batch.rows), every, mode="complete")
 
 
-def stream_feed_to_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_to_star(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+) -> DataFrame:
     """Stream the whole feed into an empty star; returns its laptops in full detail."""
     output = output or fresh_folder(spark, "stream")
     feed = replay_table(spark, data_dir, "laptop_feed", output)
-    start_load(feed, CleaningRules.read(spark, data_dir), output).awaitTermination()
+    start_load(feed, CleaningRules.read(spark, data_dir, max_distance, bounds), output).awaitTermination()
     return listing_store(spark, output).read().detail()
 
 
-def stream_daily_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_feed_quality(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: int = MAX_COMPANY_DISTANCE,
+    bounds: Bounds = USUAL_BOUNDS,
+) -> DataFrame:
     """Stream the whole feed; returns its final quality figures per day."""
     output = output or fresh_folder(spark, "stream")
     feed = replay_table(spark, data_dir, "laptop_feed", output)
-    start_daily_quality(feed, CleaningRules.read(spark, data_dir), output).awaitTermination()
+    start_daily_quality(feed, CleaningRules.read(spark, data_dir, max_distance, bounds), output).awaitTermination()
     return daily_quality(spark, output).read()

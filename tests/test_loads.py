@@ -111,10 +111,11 @@ def test_price_reports_are_written_from_the_store(spark, awkward_tables, tmp_pat
         assert_same(Table(spark, tmp_path / "reports" / job.__name__).read(), job(spark, awkward_tables))
 
 
-def test_monthly_load_resumes_after_a_stop_at_any_write(spark, rules, tmp_path, caplog):
-    def dated(row_no, month, **changed):
-        return listing(row_no, **changed) | {"listed_at": month and datetime(2024, month, 5, tzinfo=timezone.utc)}
+def dated(row_no, month, **changed):
+    return listing(row_no, **changed) | {"listed_at": month and datetime(2024, month, 5, tzinfo=timezone.utc)}
 
+
+def test_monthly_load_resumes_after_a_stop_at_any_write(spark, rules, tmp_path):
     listings = [
         dated(9, 1, laptop_id=1, price_euros=100.0),
         dated(2, 1, laptop_id=2, price_euros=200.0),
@@ -139,14 +140,45 @@ def test_monthly_load_resumes_after_a_stop_at_any_write(spark, rules, tmp_path,
         ("none", 1, 1, 1, 0, 3, 500.0),
     ]
     assert_rows(load().run(), record)
-    assert "too late" not in caplog.text
-    listings.append(dated(10, 1))
     assert list(load().steps()) == []
-    assert "1 listings came too late for batch 2024-01" in caplog.text
-    stored = StarStore(spark, tmp_path).read().laptops.select("laptop_id", "cpu_id", "price")
+    stored = StarStore.open(spark, tmp_path).read().laptops.select("laptop_id", "cpu_id", "price")
     assert_rows(stored, [(1, 1, 400.0), (2, 2, 200.0), (3, 2, 900.0)])
 
 
+def test_two_monthly_runs_on_a_growing_feed_equal_one_on_the_final_feed(spark, rules, tmp_path):
+    first = [dated(1, 1), dated(5, 2, laptop_id=2, price_euros=400.0), dated(6, 4), dated(7, None)]
+    late = [
+        dated(8, 1, laptop_id=2, price_euros=100.0),
+        dated(0, 1, laptop_id=1, price_euros=60.0),
+        dated(9, 1, cpu="Aaron One 1GHz"),
+        dated(10, 3, laptop_id=6),
+        dated(11, None, inches=88.0),
+    ]
+
+    def load(listings, name):
+        return MonthlyLoad(frame(spark, "laptop_feed", listings), rules, str(tmp_path / name))
+
+    load(first, "twice").run()
+    assert {step.batch for step in load(first + late, "twice").steps()} == {"2024-01", "2024-03", "none"}
+    assert_same(load(first + late, "twice").run(), load(first + late, "once").run())
+    twice, once = (StarStore.open(spark, tmp_path / name).read().detail() for name in ("twice", "once"))
+    assert_same(twice, once)
+    assert as_dict(twice, "laptop_id", "price") == {1: 799.0, 2: 400.0, 6: 799.0, 7: 799.0, 9: 799.0}
+    assert values(Quarantine(spark, tmp_path / "twice", "listings").read(), "row_no") == [11]
+
+
+def test_a_load_reads_its_feed_once(spark, rules, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    loads.load_and_export(feed(spark, LISTINGS).mapInArrow(counted, schemas.NUMBERED_LISTING), rules, str(tmp_path))
+    assert n_read.value == len(LISTINGS)
+
+
 def test_changes_can_be_stopped_and_applied_twice_and_are_quarantined(spark, awkward_tables, tmp_path):
     with stopped_before_commit(tmp_path / "laptop", n_commits=1):
         changes.upsert_laptops(spark, awkward_tables, str(tmp_path))
