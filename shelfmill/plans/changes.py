@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfmill import schemas
 from shelfmill.functions.logic import all_labels
 from shelfmill.functions.numbers import rounded
-from shelfmill.operators.constraints import with_reason
+from shelfmill.operators.constraints import fingerprint, with_reason
 from shelfmill.operators.ordering import SortedRows, latest_per_key, max_before, min_after
+from shelfmill.operators.reshaping import single_row
 from shelfmill.plans.star import DIMENSIONS, LAPTOP_TABLE, MEASURES, Star, StarStore
 from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.database import Database
@@ -21,6 +22,8 @@ from shelfmill.sources.versioned import Quarantine
 DATABASE_SETTING = "spark.shelfmill.database.url"
 # Of two changes to one laptop the later wins, and at the same instant the one with the greater id.
 CHANGE_VERSION = schemas.columns(changed_at=schemas.INSTANT, change_id=schemas.LONG)
+# Lists, in a database, the fingerprints of the stored laptop tables that have been sent there whole.
+_SEEDS, _SEED = "laptop_seed", schemas.columns(fingerprint=schemas.LONG)
 
 
 def vet(changes: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
@@ -94,13 +97,17 @@ def price_periods(changes: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def send_to_database(star: Star, database: Database) -> None:
-    """Create the four tables in `database` if they are missing, and upsert the dimensions, then the laptops."""
+def create_database_tables(database: Database) -> None:
+    """Create the four tables, with their primary keys, required columns and foreign keys, if they are missing."""
     for dimension, schema in DIMENSIONS.items():
         database.create_table(dimension.name, schema, dimension.id)
     parents = {dimension.id: dimension.name for dimension in DIMENSIONS}
     database.create_table(LAPTOP_TABLE, schemas.LAPTOP, "laptop_id", parents)
 
+
+def send_to_database(star: Star, database: Database) -> None:
+    """Create the four tables in `database` if they are missing, and upsert the dimensions, then the laptops."""
+    create_database_tables(database)
     steps = (partial(database.upsert, rows, table.name, table.id) for table, rows in star.dimensions.items())
     concurrently(star.laptops.sparkSession, *steps)
     database.upsert(star.laptops.select(schemas.LAPTOP.names), LAPTOP_TABLE, "laptop_id")
@@ -148,18 +155,24 @@ def upsert_to_database(
 ) -> DataFrame:
     """Upsert the stored star, with the pending changes applied, into a database; return its laptop table.
 
-    Changes are laid over the stored rows first, so each laptop is sent once and a repeated run never shows
-    readers of the database an older row.
+    The first run seeds the database with all laptops. Changes are laid over them first, so each is sent once and
+    readers never see an older row. Once that has succeeded, runs on the same stored laptops send only the changes.
     """
     output = output or fresh_folder(spark, "database")
     database = database or configured_database(spark, output)
     star = Star.read(spark, data_dir)
     accepted, rejected = vet(read_table(spark, data_dir, "laptop_changes"), star)
-    winners, _ = concurrently(
+    winners, seed, _ = concurrently(
         spark,
         lambda: materialize(winning_changes(accepted).select(schemas.LAPTOP.names)),
+        lambda: int(star.laptops.agg(fingerprint(schemas.LAPTOP.names)).first()[0] or 0) % 2**63,
         lambda: Quarantine(spark, output, "changes").append(rejected),
     )
-    laptops = star.laptops.join(winners, "laptop_id", "left_anti").unionByName(winners)
-    send_to_database(Star(laptops, star.dimensions), database)
+    database.create_table(_SEEDS, _SEED, "fingerprint")
+    if database.holds(_SEEDS, "fingerprint", seed):
+        send_to_database(Star(winners, star.dimensions), database)
+    else:
+        laptops = star.laptops.join(winners, "laptop_id", "left_anti").unionByName(winners)
+        send_to_database(Star(laptops, star.dimensions), database)
+        database.upsert(single_row(spark, _SEED, seed), _SEEDS, "fingerprint")
     return read_from_database(spark, database).laptops

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmill.functions.numbers import rounded
+from shelfmill.runtime import materialize
 
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "string": "TEXT"}
 _ROWS_PER_STATEMENT = 500
@@ -76,9 +77,17 @@ class Database:
                     yield pa.record_batch({"n_rows": [batch.num_rows]})
 
         tidy = rows.select(*(rounded(field) for field in rows.schema))
-        ranges = tidy.repartitionByRange(key).sortWithinPartitions(key).coalesce(self.max_connections)
+        # The sort is finished on all tasks before the rows are gathered for the few connections.
+        ranges = materialize(tidy.repartitionByRange(key).sortWithinPartitions(key)).coalesce(self.max_connections)
         return ranges.mapInArrow(send, "n_rows long").agg(F.sum("n_rows")).first()[0] or 0
 
+    def holds(self, name: str, key: str, value: int) -> bool:
+        """Whether the table has a row with this key."""
+        with closing(self.connect()) as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"SELECT 1 FROM {_quoted(name)} WHERE {_quoted(key)} = {self.placeholder}", (value,))
+            return bool(cursor.fetchall())
+
     def read(self, spark: SparkSession, name: str, schema: T.StructType, key: str) -> DataFrame:
         """The table as a DataFrame, fetched in parallel by equally full ranges of its integer `key`."""
         ranges = self._key_ranges(name, key)

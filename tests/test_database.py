@@ -1,7 +1,9 @@
 """Upserts into a relational database, tried on SQLite files."""
 
+import json
 import sqlite3
 from contextlib import closing
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -54,9 +56,14 @@ def test_tasks_that_fail_after_committing_are_retried_without_harm(spark, tmp_pa
         assert connection.execute("SELECT count(*), sum(price) FROM items").fetchall() == [(3_000, 3_000.0)]
 
 
-def test_the_star_can_be_sent_twice_and_its_constraints_are_declared(spark, awkward_tables, database, tmp_path):
+def test_a_second_run_sends_only_the_changes_and_constraints_are_declared(
+    spark, awkward_tables, database, tmp_path, monkeypatch
+):
+    n_sent, upsert = {}, Database.upsert
+    monkeypatch.setattr(Database, "upsert", lambda *call: n_sent.update({call[2]: upsert(*call)}))
     for _ in range(2):
         stored = changes.upsert_to_database(spark, awkward_tables, str(tmp_path), database)
+    assert n_sent["laptop"] == changes.upsert_change_audit(spark, awkward_tables).count() < stored.count()
     assert_matches_sql(stored, awkward_tables, changes_sql.MERGED_LAPTOPS)
     with closing(database.connect()) as connection:
         for broken in ("cpu_id = 77", "gpu_id = 77", "screen_id = 77", "company = NULL", "laptop_id = 0"):
@@ -64,6 +71,30 @@ def test_the_star_can_be_sent_twice_and_its_constraints_are_declared(spark, awkw
                 connection.execute(f"UPDATE laptop SET {broken}")
 
 
+def test_the_statements_that_postgresql_would_get(spark, tmp_path):
+    def record(statement, parameters=()):
+        with open(tmp_path / "statements", "a") as log:
+            print(json.dumps([statement, parameters]), file=log)
+
+    def connect():
+        cursor = SimpleNamespace(execute=record)
+        return SimpleNamespace(cursor=lambda: cursor, commit=lambda: record("COMMIT"), close=lambda: None)
+
+    database = Database(connect, Database.from_url("postgresql://example.invalid/shop").placeholder)
+    database.create_table("items", SCHEMA, "key")
+    database.upsert(frame(spark, SCHEMA, [(2, "100%", 1.005), (1, "it's", 2.0)]), "items", "key")
+    create = (
+        'CREATE TABLE IF NOT EXISTS "items" ("key" BIGINT NOT NULL, "text" TEXT NOT NULL,'
+        ' "price" DOUBLE PRECISION NOT NULL, PRIMARY KEY ("key"))'
+    )
+    insert = (
+        'INSERT INTO "items" ("key", "text", "price") VALUES (%s, %s, %s), (%s, %s, %s)'
+        ' ON CONFLICT ("key") DO UPDATE SET "text" = excluded."text", "price" = excluded."price"'
+    )
+    recorded = list(map(json.loads, (tmp_path / "statements").read_text().splitlines()))
+    assert recorded == [[create, []], ["COMMIT", []], [insert, [1, "it's", 2.0, 2, "100%", 1.01]], ["COMMIT", []]]
+
+
 def test_an_unknown_kind_of_database_is_refused_without_showing_its_address():
     # The address and its password are made up for the test.
     with pytest.raises(ValueError, match="mysql$"):
