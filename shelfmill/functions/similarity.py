@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How much a match of only some words, or of only a stretch of the longer text, is worth against a whole
+# How much a match of only some words, or of only a stretch of the text, is worth against a whole
 # match. A stretch counts for less when the text is many times as long, as it then often matches by chance.
 WORD_WEIGHT = 0.95
 PARTIAL_WEIGHT = 0.9
@@ -48,19 +48,17 @@ def word_similarity(text: Column, name: Column) -> Column:
     return F.aggregate(wanted, F.lit(0.0), add_best) / F.size(wanted)
 
 
-def blended_similarity(left: Column, right: Column) -> Column:
+def blended_similarity(text: Column, name: Column) -> Column:
     """The best of whole, word-wise and partial similarity, the last two at a discount.
 
-    Expects `plain_words`. The shorter text is looked for inside the longer one. An empty text scores 0.
+    Expects `plain_words`. All of `name` is looked for inside `text`, never the other way round, so a fragment scores
+    only for the share of the name that it covers. An empty text or name scores 0.
     """
-    left_is_longer = F.length(left) >= F.length(right)
-    longer = F.when(left_is_longer, left).otherwise(right)
-    shorter = F.when(left_is_longer, right).otherwise(left)
-    faint = F.length(longer) > FAINT_LENGTH_RATIO * F.length(shorter)
+    faint = F.length(text) > FAINT_LENGTH_RATIO * F.length(name)
     partial_weight = F.when(faint, FAINT_PARTIAL_WEIGHT).otherwise(PARTIAL_WEIGHT)
     best = F.greatest(
-        similarity(left, right),
-        WORD_WEIGHT * word_similarity(longer, shorter),
-        partial_weight * partial_similarity(longer, shorter),
+        similarity(text, name),
+        WORD_WEIGHT * word_similarity(text, name),
+        partial_weight * partial_similarity(text, name),
     )
-    return F.when(shorter == "", 0.0).otherwise(best)
+    return F.when((text == "") | (name == ""), 0.0).otherwise(best)

@@ -10,7 +10,7 @@ from shelfmill.functions.logic import holds
 from shelfmill.functions.similarity import blended_similarity, fold_ascii_case, plain_words, similarity
 from shelfmill.operators.components import name_groups
 from shelfmill.operators.edit_distance import nearest_within, one_edit_links
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import Lookup, salted_join
 from shelfmill.operators.vocabulary import Vocabulary
 from shelfmill.runtime import fresh_folder, materialize, on_all_tasks
 from shelfmill.sources.tables import read_listings, read_table
@@ -54,8 +54,7 @@ def correct_by_score(listings: DataFrame, companies: Vocabulary, scoring: Scorin
     Each distinct spelling is scored once.
     """
     scored = score_spellings(listings.select("company").dropna().distinct(), companies, scoring)
-    corrected = F.when(F.col("score") >= min_score, F.col("best_company")).otherwise(F.col("company"))
-    corrections = Lookup.of(scored.select("company", corrected.alias("corrected_company"), "score"))
+    corrections = Lookup.of(scored.select("company", _best_or_own(min_score).alias("corrected_company"), "score"))
     return corrections.join(listings, ["company"]).select(*listings.columns, "corrected_company", "score")
 
 
@@ -82,6 +81,52 @@ def group_spellings(listings: DataFrame) -> DataFrame:
     return groups.withColumnsRenamed({"group_name": "canonical_product", "group_size": "n_spellings"})
 
 
+def known_companies(stock: DataFrame, stored: DataFrame) -> DataFrame:
+    """laptop_id and known_company: the maker on the id's last stock row, or failing that the stored one."""
+    stocked = stock.groupBy("laptop_id").agg(F.max_by("company", "row_no").alias("stocked"))
+    both = stocked.join(stored.select("laptop_id", "company"), "laptop_id", "full")
+    return both.select("laptop_id", F.coalesce("stocked", "company").alias("known_company")).dropna()
+
+
+def measure_corrections(
+    listings: DataFrame, known: DataFrame, companies: Vocabulary, max_distance: int, min_score: float
+) -> DataFrame:
+    """Per method and known_company, what becomes of the listings whose maker differs from the known one.
+
+    Listings are counted by spelling first, so each method corrects each spelling once.
+    """
+    named = salted_join(listings.select("laptop_id", "company").dropna(), known, ["laptop_id"], "inner")
+    differing = materialize(
+        named.where(F.col("company") != F.col("known_company")).groupBy("company", "known_company").count()
+    )
+    spellings = differing.select("company").distinct()
+    nearest = companies.with_nearest(spellings, "company", max_distance, "nearest")
+    corrections = nearest.select(F.lit("distance"), "company", F.coalesce("nearest", "company"))
+    for method, scoring in {"similarity": WHOLE_TEXT, "blended": BLENDED}.items():
+        scored = score_spellings(spellings, companies, scoring)
+        corrections = corrections.union(scored.select(F.lit(method), "company", _best_or_own(min_score)))
+
+    def n_becoming(column: str) -> Column:
+        return F.sum(F.when(F.col("corrected") == F.col(column), F.col("count")).otherwise(0))
+
+    n_rows, n_right, n_unchanged = F.sum("count"), n_becoming("known_company"), n_becoming("company")
+    return (
+        differing.join(corrections.toDF("method", "company", "corrected"), "company")
+        .groupBy("method", "known_company")
+        .agg(
+            n_rows.alias("n_rows"),
+            n_right.alias("n_right"),
+            n_unchanged.alias("n_unchanged"),
+            (n_rows - n_right - n_unchanged).alias("n_wrong"),
+            (n_right / n_rows).alias("accuracy"),
+        )
+    )
+
+
+def _best_or_own(min_score: float) -> Column:
+    return F.when(F.col("score") >= min_score, F.col("best_company")).otherwise(F.col("company"))
+
+
 def split_by_valid_company(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route whole listings, in one pass, into the folders status=valid, status=invalid and status=missing."""
     feed = read_table(spark, data_dir, "laptop_feed", spread=True)
@@ -151,6 +196,15 @@ def correct_company_by_blended_score(spark: SparkSession, data_dir: str, min_sco
     return correct_by_score(listings, valid_companies(spark, data_dir), BLENDED, min_score)
 
 
+def compare_company_corrections(
+    spark: SparkSession, data_dir: str, max_distance: int = MAX_COMPANY_DISTANCE, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Measure the three ways of correcting makers against what the stock file and the store record."""
+    known = known_companies(read_table(spark, data_dir, "inventory"), read_table(spark, data_dir, "stored_laptops"))
+    companies = valid_companies(spark, data_dir)
+    return measure_corrections(read_listings(spark, data_dir), known, companies, max_distance, min_score)
+
+
 def match_product_names(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Match the feed's unknown product names to the stored catalogue."""
     catalogue = read_table(spark, data_dir, "stored_laptops")

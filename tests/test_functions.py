@@ -76,7 +76,8 @@ def test_drives(spark):
         ("Roth Fenn", 95),
         ("Fenn Roth Computers, Ltd", 95),
         ("myfenn rothltd", 90),
-        ("Fenn Rot", 90),
+        ("Fenn Rot", 100 * 8 / 9),
+        ("nn", 95 / 4),
         ("?!", 0),
     ],
 )

@@ -121,6 +121,8 @@ def test_blended_score_corrects_extra_and_reordered_words_but_not_strangers(spar
         "Fen Roth": "Fenn Roth",
         "KQ Computers, Ltd": "KQ",
         "Wyddagh": "Wyddagh",
+        "ri": "ri",
+        "nan": "nan",
         "": "",
         None: None,
     }
