@@ -31,4 +31,7 @@ class Draws:
 
     def integer(self, purpose: str, low: int, high: int | Column) -> Column:
         """A whole number from `low` to `high`, both included."""
+        if isinstance(high, int) and high - low >= 2**_MANTISSA_BITS:
+            # A double can't tell all numbers of such a span apart anyway, and its width may not fit 64 bits.
+            return 2 * self.integer(purpose, -(-low // 2), high // 2)
         return F.floor(self.uniform(purpose) * (high - low + 1)) + low

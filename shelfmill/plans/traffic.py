@@ -1,13 +1,17 @@
 """Made-up requests in any number, for sizing the inventory job before real traffic reaches it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.functions.randomness import Draws
+from shelfmill.operators.ordering import number_rows
 from shelfmill.plans.inventory import KINDS, Inventory
 from shelfmill.sources.tables import read_table
 
 SEED = 42
+REQUEST_DAY = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def draw_requests(stock: DataFrame, per_row: int, seed: int = SEED, stocked_share: float = 0.5) -> DataFrame:
@@ -15,6 +19,7 @@ def draw_requests(stock: DataFrame, per_row: int, seed: int = SEED, stocked_shar
 
     A `stocked_share` of the requests for an id name a stocked one, and the others any id within the stock's
     span. Amounts and bounds lie within the span of its prices, and gift amounts go up to twice the greatest.
+    Requests are numbered from 0 without gaps, and made at any time of `REQUEST_DAY`.
     """
     spans = stock.agg(*(F.zeroifnull(end(name)) for name in ("laptop_id", "price") for end in (F.min, F.max)))
     least_id, greatest_id, least_price, greatest_price = spans.first()
@@ -23,10 +28,11 @@ def draw_requests(stock: DataFrame, per_row: int, seed: int = SEED, stocked_shar
     any_id = draws.integer("id", least_id, greatest_id)
     laptop_id = F.when(draws.chance("stocked", stocked_share), F.col("laptop_id")).otherwise(any_id)
     price, other_price = (draws.integer(purpose, least_price, greatest_price) for purpose in ("price", "other price"))
-    gift = draws.integer("gift", least_price, 2 * greatest_price)
+    gift = draws.integer("gift", least_price, min(2 * greatest_price, 2**63 - 1))
+    second = int(REQUEST_DAY.timestamp()) + draws.integer("time", 0, 24 * 3600 - 1)
     return (
-        stock.select("row_no", "laptop_id", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("turn"))
-        .withColumn("request_id", F.col("row_no") * per_row + F.col("turn"))
+        number_rows(stock.select("row_no", "laptop_id"), ["row_no"], "place")
+        .withColumn("request_id", F.explode(F.sequence((F.col("place") - 1) * per_row, F.col("place") * per_row - 1)))
         .withColumn("kind", F.lit(list(KINDS))[draws.integer("kind", 0, len(KINDS) - 1)])
         .select(
             "request_id",
@@ -35,6 +41,7 @@ def draw_requests(stock: DataFrame, per_row: int, seed: int = SEED, stocked_shar
             F.when(kind.isin("price", "above"), price).when(kind == "promotion", gift).alias("amount"),
             F.when(kind == "range", F.least(price, other_price)).alias("min_price"),
             F.when(kind == "range", F.greatest(price, other_price)).alias("max_price"),
+            F.timestamp_seconds(second).alias("requested_at"),
         )
     )
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from shelfmill import schemas
 from shelfmill.plans import traffic
 from shelfmill.plans.inventory import KINDS, Inventory
 from tests.support import assert_rows, assert_same, frame, table_rows
@@ -18,12 +19,19 @@ def test_requests_are_evenly_mixed_and_repeatable(spark, awkward_tables):
     assert Counter(r.kind for r in requests) == pytest.approx(dict.fromkeys(KINDS, n_wanted / 5), rel=0.15)
     for request in requests:
         given = {name for name, value in request.asDict().items() if value is not None}
-        assert given == {"request_id", "kind", *PARAMETERS.get(request.kind, {"amount"})}
+        assert given == {"request_id", "kind", "requested_at", *PARAMETERS.get(request.kind, {"amount"})}
 
     assert_same(traffic.draw_requests(Inventory.read(spark, awkward_tables).rows.repartition(3), 20), rows)
     assert traffic.random_requests(spark, awkward_tables, per_row=20, seed=1).collect() != requests
 
 
+def test_numbers_that_need_all_64_bits_give_proper_requests(spark):
+    stock = [{"row_no": n, "laptop_id": n, "price": n} for n in (-(2**63), 2**61, 2**63 - 1)]
+    requests = traffic.draw_requests(frame(spark, "inventory", stock), 40)
+    assert values(requests) == list(range(120))
+    assert requests.schema.simpleString() == schemas.TABLES["lookup_requests"].simpleString()
+
+
 def test_an_empty_stock_draws_no_requests(spark, empty_tables):
     assert traffic.random_requests(spark, empty_tables).isEmpty()
 
