@@ -16,7 +16,7 @@ from shelfmill.operators.profiling import has_duplicates
 from shelfmill.operators.reshaping import single_row
 from shelfmill.plans.cleaning import CleaningRules
 from shelfmill.plans.reports import report
-from shelfmill.runtime import fresh_folder, materialize
+from shelfmill.runtime import concurrently, fresh_folder, materialize
 from shelfmill.sources.csv_files import export_csv, read_export
 from shelfmill.sources.tables import read_table
 
@@ -43,20 +43,32 @@ def misspell_companies(stock: DataFrame, seed: int = SEED) -> DataFrame:
 def with_error_copies(stock: DataFrame, n_copies: int = 1, seed: int = SEED) -> DataFrame:
     """The stock rows as listings, each followed by copies with absurd or missing measurements.
 
-    Raises ConstraintViolation if the result doesn't hold exactly the original rows as copy 0.
+    The rows are computed at once. Raises ConstraintViolation if they don't hold exactly the originals as copy 0.
     """
-    originals = stock.withColumn("price_euros", F.col("price").cast("double")).select(schemas.NUMBERED_LISTING.names)
-    rows = add_error_copies(originals, "laptop_id", n_copies, ABSURD_VALUES, Draws(seed, ["row_no"]))
-    require_same_rows(originals, rows.where(F.col("copy_no") == 0).drop("copy_no"))
+    rows = materialize(_copied(stock, n_copies, seed))
+    _require_originals(stock, rows)
+    return rows
+
+
+def _as_listings(stock: DataFrame) -> DataFrame:
+    return stock.withColumn("price_euros", F.col("price").cast("double")).select(schemas.NUMBERED_LISTING.names)
+
+
+def _copied(stock: DataFrame, n_copies: int, seed: int) -> DataFrame:
+    rows = add_error_copies(_as_listings(stock), "laptop_id", n_copies, ABSURD_VALUES, Draws(seed, ["row_no"]))
     return rows.select(DIRTY_LISTING.names)
 
 
+def _require_originals(stock: DataFrame, rows: DataFrame) -> None:
+    require_same_rows(_as_listings(stock), rows.where(F.col("copy_no") == 0).drop("copy_no"))
+
+
 def dirty_listings(stock: DataFrame, n_copies: int = 100, seed: int = SEED) -> DataFrame:
     """The stock with misspelt makers and `n_copies` error copies of every row."""
     # Tasks are sized by the rows that they will make, many times those that they read.
     n_rows, cores = stock.count() * (n_copies + 1), stock.sparkSession.sparkContext.defaultParallelism
     n_tasks = cores * (n_rows // (cores * _ROWS_PER_TASK) + 1)
-    return with_error_copies(misspell_companies(stock, seed).repartition(n_tasks, "row_no"), n_copies, seed)
+    return _copied(misspell_companies(stock, seed).repartition(n_tasks, "row_no"), n_copies, seed)
 
 
 def audit_copies(rows: DataFrame, stride: int) -> DataFrame:
@@ -124,13 +136,20 @@ def score_cleaning(stock: DataFrame, dirty: DataFrame, rules: CleaningRules) ->
 def run_dirtying(
     stock: DataFrame, output: str, n_copies: int = 100, seed: int = SEED, compression: str = "gzip"
 ) -> DataFrame:
-    """Export the misspelt stock and its error copies as CSV, and report on what the files hold."""
+    """Export the misspelt stock and its error copies as CSV, and report on what the files hold.
+
+    Raises ConstraintViolation if the files don't hold exactly the misspelt stock as copy 0.
+    """
     spark = stock.sparkSession
     rows = dirty_listings(stock, n_copies, seed)
     path = export_csv(rows, f"{output}/exports", "laptops_dirty", compression=compression, exact=True)
 
     written = read_export(spark, path, DIRTY_LISTING)
-    audit = report(audit_copies(written, id_stride(stock, "laptop_id")), output, "copies")
+    audit, _ = concurrently(
+        spark,
+        lambda: report(audit_copies(written, id_stride(stock, "laptop_id")), output, "copies"),
+        lambda: _require_originals(misspell_companies(stock, seed), written),
+    )
     copies = sorted(audit.collect(), key=lambda copy: copy.min_id)
     unique_within = all(copy.n_ids == copy.n_rows for copy in copies)
     kept_apart = all(lower.max_id < upper.min_id for lower, upper in pairwise(copies))

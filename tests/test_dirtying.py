@@ -80,6 +80,13 @@ def test_copying_fails_if_it_alters_an_original(spark, monkeypatch):
         dirtying.with_error_copies(stock(spark, {}, {}))
 
 
+def test_dirtying_fails_if_the_written_files_lack_an_original(spark, tmp_path, monkeypatch):
+    export = dirtying.export_csv
+    monkeypatch.setattr(dirtying, "export_csv", lambda rows, *at, **how: export(rows.where("row_no > 0"), *at, **how))
+    with pytest.raises(ConstraintViolation):
+        dirtying.run_dirtying(stock(spark, {}, {}), str(tmp_path), n_copies=1)
+
+
 def test_copying_fails_if_ids_would_overflow(spark):
     with pytest.raises(OverflowError):
         dirtying.with_error_copies(stock(spark, {"laptop_id": 2**62}), n_copies=2)
