@@ -17,6 +17,8 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            if listed.name.endswith("_sql"):
+                continue
             members = vars(importlib.import_module(listed.name)).items()
             found |= {name: job for name, job in members if _is_job(job, listed.name) and not name.startswith("_")}
     return found

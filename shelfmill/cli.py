@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill import catalogue, schemas
 from shelfmill.operators.vocabulary import Vocabulary
-from shelfmill.plans import changes, dirtying, loads
-from shelfmill.plans.cleaning import CleaningRules
+from shelfmill.plans import changes, dirtying, loads, serving
+from shelfmill.plans.cleaning import Bounds, CleaningRules
 from shelfmill.plans.inventory import Inventory, run_requests
 from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import Star, StarStore
 from shelfmill.session import build_session
 from shelfmill.sources.csv_files import read_export
+from shelfmill.sources.csv_lines import LATIN_1, UTF_8
 from shelfmill.sources.database import Database
 from shelfmill.sources.versioned import Table, publish
 from shelfmill.streaming import changes as change_streams
@@ -76,8 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="such as output=/out or bounds.max_inches=17")
 
     load = command("load-csv", _load_csv, files="a CSV file of listings, or a folder of them", star="the target")
-    load.add_argument("--companies", nargs="+", required=True, metavar="NAME", help="the makers' right spellings")
-    load.add_argument("--max-distance", type=int, default=MAX_COMPANY_DISTANCE, help="most edits to correct")
+    serve = command("serve-csv", _serve_csv, files="exported listings", url="the database", output="for the reports")
+    for sub, encoding in ((load, LATIN_1), (serve, UTF_8)):
+        sub.add_argument("--companies", nargs="+", required=True, metavar="NAME", help="the makers' right spellings")
+        sub.add_argument("--encoding", type=str.upper, choices=[LATIN_1, UTF_8], default=encoding)
+        _add_limits(sub)
     load.add_argument("--dirtied", action="store_true", help="the files were written by dirtify_inventory")
 
     command("answer", _answer, stock="the stock file, as CSV", requests="Parquet files", output="the target")
@@ -93,9 +97,21 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("output", help="the target, which also keeps the stream's progress")
     watch.add_argument("--data-dir", help="the input tables with the makers, star or inventory that it needs")
     watch.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    _add_limits(watch)
     return parser
 
 
+def _add_limits(command: argparse.ArgumentParser) -> None:
+    limits = command.add_argument_group("limits for cleaning listings")
+    limits.add_argument("--max-distance", type=int, default=MAX_COMPANY_DISTANCE, help="most edits to correct")
+    for bound in dataclasses.fields(Bounds):
+        limits.add_argument(f"--{bound.name.replace('_', '-')}", type=bound.type, default=bound.default)
+
+
+def _limits(args: argparse.Namespace) -> tuple[int, Bounds]:
+    return args.max_distance, Bounds(*(getattr(args, bound.name) for bound in dataclasses.fields(Bounds)))
+
+
 def _check(args: argparse.Namespace) -> None:
     """Find mistakes in the arguments before Spark is started."""
     if args.command is _run:
@@ -144,11 +160,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and split CSV listings, upsert them into a star, and export it."""
-    rules = CleaningRules(Vocabulary.of(spark, args.companies), args.max_distance)
+    rules = CleaningRules(Vocabulary.of(spark, args.companies), *_limits(args))
     if args.dirtied:
         dirtied = read_export(spark, args.files, dirtying.DIRTY_LISTING).select(schemas.NUMBERED_LISTING.names)
         return loads.load_and_export(dirtied, rules, args.star).detail()
-    return loads.load_csv(spark, args.files, rules, args.star).detail()
+    return loads.load_csv(spark, args.files, rules, args.star, args.encoding).detail()
+
+
+def _serve_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean and split exported CSV listings, upsert them into a relational database, and rank its prices."""
+    rules = CleaningRules(Vocabulary.of(spark, args.companies), *_limits(args))
+    database = Database.from_url(args.url)
+    return serving.load_csv_into_database(spark, args.files, args.encoding, database, rules, args.output)
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -180,12 +203,15 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Process the files that land in a folder, resuming where the last run ended."""
     if args.stream == "csv":
         query = CsvIntake(spark, args.output).watch(args.landing, args.every)
     else:
         table, read_needed, start = STREAMS[args.stream]
-        needed = [read_needed(spark, args.data_dir)] if read_needed else []
+        limits = _limits(args) if read_needed == CleaningRules.read else ()
+        needed = [read_needed(spark, args.data_dir, *limits)] if read_needed else []
         query = start(parquet_stream(spark, args.landing, schemas.TABLES[table]), *needed, args.output, args.every)
     query.awaitTermination()
+    # That table is stored as differences, which `show` would list one by one.
+    return topics.tag_popularity(spark, args.output).read() if args.stream == "tag-popularity" else None

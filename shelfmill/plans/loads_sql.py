@@ -6,7 +6,7 @@ from shelfmill.plans.prices_sql import DETAIL_COLUMNS, STORED_DETAIL
 from shelfmill.plans.transform_sql import ACCEPTED_FEED, transformed
 
 
-def _last_listings(accepted: str) -> str:
+def last_listings(accepted: str) -> str:
     return f"""
     SELECT {DETAIL_COLUMNS} FROM (
         SELECT * REPLACE ({rounded("inches")} AS inches), {rounded("price_euros")} AS price FROM {accepted}
@@ -19,12 +19,12 @@ def _numbered(key: str, parts: str) -> str:
     return f"(SELECT DISTINCT {parts}, dense_rank() OVER (ORDER BY {parts}) AS {key} FROM accepted) USING ({parts})"
 
 
-LAPTOPS_FROM_FEED = _last_listings(f"({ACCEPTED_FEED})")
+LAPTOPS_FROM_FEED = last_listings(f"({ACCEPTED_FEED})")
 
 LAPTOPS_FROM_CSV = f"""
 WITH accepted AS (SELECT * FROM ({transformed(f"({CSV_LISTINGS})")}) WHERE COLUMNS(*) IS NOT NULL)
 SELECT laptop_id, cpu_id, gpu_id, screen_id, laptops.* EXCLUDE (laptop_id)
-FROM ({_last_listings("accepted")}) laptops
+FROM ({last_listings("accepted")}) laptops
 JOIN {_numbered("cpu_id", "cpu_brand, cpu_model, cpu_speed")}
 JOIN {_numbered("gpu_id", "gpu_brand, gpu_model")}
 JOIN {_numbered("screen_id", "screen_type, screen_size")}

@@ -7,8 +7,8 @@ import pytest
 
 from shelfmill import catalogue, cli
 from shelfmill.plans.cleaning import LABELS
-from shelfmill.sources.versioned import Table
-from tests.support import assert_rows, csv_bytes, listing, table_rows, values, write_parquet
+from shelfmill.sources.versioned import Quarantine, Table
+from tests.support import assert_rows, csv_bytes, listing, table_rows, values, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -63,6 +63,31 @@ def test_from_a_csv_file_to_sql_and_a_database(shelfmill, tmp_path):
     assert "Obrix|Zelqor|1000.0" in served.replace(" ", "")
 
 
+def test_every_job_that_cleans_takes_the_limits(spark, shelfmill, tmp_path):
+    jobs = catalogue.jobs()
+    cleaners = ["clean_laptop_feed", "transform_laptop_feed", "cleaning_funnel", "stream_feed_to_star"]
+    for name in cleaners + [name for name in jobs if name.startswith("etl_")]:
+        assert {"max_distance", "bounds"} <= catalogue.options(jobs[name]).keys()
+
+    # The typos are made up for the test.
+    feed = [listing(1, company="Obriz"), listing(2, company="Obrzz"), listing(3, inches=15.0)]
+    tables = write_tables(tmp_path / "in", laptop_feed=feed, valid_companies=[{"company": "Obrix", "list_pos": 1}])
+    shelfmill("run", "clean_laptop_feed", tables, "max_distance=1", "bounds.max_inches=14", "--save", tmp_path / "a")
+    write_parquet(tmp_path / "new" / "0.parquet", "laptop_feed", feed)
+    limits = ("--max-distance", 1, "--max-inches", 14)
+    shelfmill("watch", "listings", tmp_path / "new", tmp_path / "b", "--data-dir", tables, *limits)
+    for result in ("a", "b/laptop"):
+        assert values(Table(spark, tmp_path / result).read(), "company") == ["Obrix", "Obrzz"]
+
+
+def test_a_utf8_file_loads_intact_and_its_stray_bytes_are_set_aside(spark, shelfmill, tmp_path):
+    latin_1 = csv_bytes([listing(1, product="Écran")])
+    (tmp_path / "a.csv").write_bytes(latin_1.decode("latin-1").encode() + latin_1.splitlines()[1])
+    shelfmill("load-csv", tmp_path / "a.csv", tmp_path / "star", "--encoding", "utf-8", "--companies", "Obrix")
+    assert values(Table(spark, tmp_path / "star" / "laptop").read(), "product") == ["Écran"]
+    assert values(Quarantine(spark, tmp_path / "star", "lines").read(), "reason") == ["encoding"]
+
+
 def test_superseded_folders_are_listed_but_left_in_place(spark, shelfmill, tmp_path):
     table = Table(spark, tmp_path)
     first = table.replace(spark.range(1))

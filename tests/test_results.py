@@ -27,6 +27,8 @@ from shelfmill.plans import (
     profiling_sql,
     repairs,
     repairs_sql,
+    serving,
+    serving_sql,
     spelling,
     spelling_sql,
     topics,
@@ -47,6 +49,8 @@ EXPECTED = {
     loads.etl_feed_into_store: loads_sql.STORE_AFTER_FEED,
     loads.etl_feed_to_price_report: loads_sql.COMPANY_SUMMARY,
     monthly.etl_resume_monthly_loads: monthly_sql.LOAD_RECORD,
+    serving.etl_csv_to_database: serving_sql.RANKED_FROM_EXPORT,
+    serving.sql_over_star: serving_sql.PRICE_EXTREMES,
     ingest.read_laptop_csv: ingest_sql.CSV_LISTINGS,
     ingest.csv_rejected_lines: ingest_sql.REJECTED_LINES,
     ingest.csv_infer_types: ingest_sql.INFERRED_TYPES,
