@@ -1,11 +1,14 @@
 """The input of every operator: rows that have an id and a text."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmill.llm.files import Inboxes
 from shelfmill.runtime import materialize_counted
 
 # Rows of a few numbers each. This many take some tens of megabytes as a hash table.
@@ -50,10 +53,33 @@ class Corpus:
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The rows, with all their columns as they were, whose id is not a doc_id of `dropped`."""
-        ids = measured(dropped.select("doc_id"))
-        return self.rows.alias("row").join(
-            ids.alias("dropped"), F.col(f"row.{self.id_column}") == F.col("dropped.doc_id"), "left_anti"
-        )
+        return self._sifted(dropped, keep_listed=False)
+
+    def only(self, wanted: DataFrame) -> DataFrame:
+        """The `texts` whose id is a doc_id of `wanted`."""
+        return Corpus(self.texts(), self.n_docs, "doc_id", "text")._sifted(wanted, keep_listed=True)
+
+    def joined(self, ids: DataFrame, how: str) -> DataFrame:
+        """The left_semi or left_anti join of the rows with the doc_id of `ids`."""
+        return self.rows.alias("row").join(ids.alias("ids"), F.col(f"row.{self.id_column}") == F.col("ids.doc_id"), how)
+
+    def _sifted(self, ids: DataFrame, keep_listed: bool) -> DataFrame:
+        """Filter without shuffling any text. Too many ids to broadcast go to the partitions that hold their rows."""
+        listed, n_listed = materialize_counted(ids.select("doc_id"))
+        if n_listed <= MAX_BROADCAST_ROWS:
+            return self.joined(F.broadcast(listed), "left_semi" if keep_listed else "left_anti")
+
+        places = self.texts(address=F.spark_partition_id()).drop("text")
+        marked = places.join(listed.distinct().withColumn("is_listed", F.lit(True)), "doc_id", "left").fillna(False)
+        verdicts, id_column, address = Inboxes.deliver(marked), self.id_column, f"address_{uuid.uuid4().hex}"
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            find = verdicts.finder("doc_id")
+            for batch in filter(len, batches):
+                is_listed = find(batch[address], batch[id_column].cast(pa.int64()).to_numpy())["is_listed"]
+                yield batch.drop_columns(address).filter(is_listed.to_numpy(bool) == keep_listed)
+
+        return self.rows.withColumn(address, F.spark_partition_id()).mapInArrow(sift, self.rows.schema)
 
 
 def measured(narrow: DataFrame) -> DataFrame:

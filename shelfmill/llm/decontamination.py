@@ -52,7 +52,7 @@ def find_contamination(
 
 def drop_contaminated(corpus: Corpus, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds no item."""
-    return corpus.without(find_contamination(corpus, benchmark, threshold))
+    return corpus.joined(measured(find_contamination(corpus, benchmark, threshold).select("doc_id")), "left_anti")
 
 
 def signature_length(document_size: Column, needed: Column, miss_rate: float) -> Column:

@@ -3,9 +3,12 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
@@ -19,6 +22,7 @@ from shelfmill.sources.storage import Location
 
 # Lists the files of an output folder. Spark commits it, so it names none that a failed task left behind.
 MANIFEST = "manifest.parquet"
+_OPEN_INBOXES = 8
 
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
@@ -81,8 +85,20 @@ class Inboxes:
             return to_arrow_schema(self.schema).empty_table().drop_columns("address")
         return pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
 
-    def search(self, key: str, values: np.ndarray) -> pa.Table:
-        """In a task: the rows of any address with one of these keys. Slow; for rows that changed partitions."""
-        system, path = _resolve(self.folder)
-        wanted = [(key, "in", values)]
-        return pq.read_table(path, filesystem=system, partitioning=None, filters=wanted, use_threads=False)
+    def finder(self, key: str) -> Callable[[pa.Array, np.ndarray], pd.DataFrame]:
+        """In a task: a function that gives, from some addresses, the row for each of some values of `key`.
+
+        A value that isn't there is searched for in all inboxes. That is slow, but keeps the result right for an input
+        whose rows fall into other partitions each time it is read.
+        """
+        inbox = lru_cache(_OPEN_INBOXES)(lambda address: self.read(address).to_pandas().set_index(key))
+
+        def find(addresses: pa.Array, values: np.ndarray) -> pd.DataFrame:
+            rows = pd.concat(map(inbox, addresses.unique().to_pylist()))
+            if len(missing := values[rows.index.get_indexer(values) < 0]):
+                system, path = _resolve(self.folder)
+                elsewhere = pq.read_table(path, filesystem=system, partitioning=None, filters=[(key, "in", missing)])
+                rows = rows.combine_first(elsewhere.to_pandas().drop_duplicates(key).set_index(key))
+            return rows.loc[values]
+
+        return find

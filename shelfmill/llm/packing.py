@@ -8,10 +8,9 @@ its ids, so that the ids are shuffled only once, if they are assembled into sequ
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -124,10 +123,10 @@ def _project(ids: np.ndarray, lengths: np.ndarray, directions: np.ndarray) -> np
 def _cut(
     places: Inboxes, dtype: np.dtype, sequence_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    places_in = cache(lambda address: places.read(address).to_pandas().set_index("doc_id")["place"])
+    find = places.finder("doc_id")
     for batch in byte_slices(batches, column="ids"):
         doc_ids, doc_tokens = batch["doc_id"].to_numpy(), batch["doc_tokens"].to_numpy()
-        begins = pd.concat(map(places_in, batch["address"].unique().to_pylist())).loc[doc_ids].to_numpy()
+        begins = find(batch["address"], doc_ids)["place"].to_numpy()
         ends = begins + doc_tokens
         n_pieces = (ends - 1) // sequence_length - begins // sequence_length + 1
         doc, sequence_ids = owners(n_pieces), ranges(begins // sequence_length, n_pieces)

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.llm.corpus import Corpus, is_held_out, measured
+from shelfmill.llm.corpus import Corpus, is_held_out
 from shelfmill.llm.kneser_ney import NgramModel
 from shelfmill.operators.joins import Lookup
 from shelfmill.runtime import materialize
@@ -40,7 +40,7 @@ def judge_quality(
     if margin <= 0 or not 0 <= quantile <= 1:
         raise ValueError("margin must be above 0, and quantile from 0 to 1")
     trusted_ids = trusted.select(F.col("doc_id").cast("long")).distinct()
-    model = NgramModel.train(corpus.texts().join(measured(trusted_ids.where(~is_held_out())), "doc_id"), order)
+    model = NgramModel.train(corpus.only(trusted_ids.where(~is_held_out())), order)
 
     languages = corpus.texts(lang=F.col(language_column).cast("string")).drop("text")
     scored = materialize(

@@ -17,7 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -126,14 +126,11 @@ def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extract(tree: Inboxes, min_importance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def by_node(rows: pa.Table) -> dict[int, Node]:
-        return dict(zip(rows["node"].to_pylist(), map(Node, *(rows[name].to_pylist() for name in Node._fields))))
-
-    known_at = cache(lambda address: by_node(tree.read(address)))
+    find = tree.finder("node")
     for batch in byte_slices(batches, 2**19):
-        known, placed = known_at(batch["address"][0].as_py()), [_place(row) for row in batch.to_pylist()]
-        if missing := {node for _, nodes in placed for node in nodes.values() if node not in known}:
-            known |= by_node(tree.search("node", np.fromiter(missing, np.int64)))
+        placed = [_place(row) for row in batch.to_pylist()]
+        found = find(batch["address"], np.unique([node for _, nodes in placed for node in nodes.values()]))
+        known = {node: Node(*fields) for node, *fields in found[list(Node._fields)].itertuples()}
         texts = []
         for page, nodes in placed:
             kept = _prune(page, {element: known[node] for element, node in nodes.items()}, min_importance)
