@@ -98,7 +98,7 @@ class NgramModel:
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """doc_id, n_words and perplexity for all `texts` (doc_id, text). The end of a text is predicted too."""
         sums = (
-            texts.select("doc_id", "text")
+            texts.select("doc_id", "text", F.spark_partition_id().alias("sender"))
             .mapInArrow(self._ask, PACKS)
             .hint("rebalance", "address")
             .sortWithinPartitions("address")
@@ -114,11 +114,12 @@ class NgramModel:
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, _SLICE_BYTES):
             ngrams, lengths = _ngrams(self.vocabulary.value, batch["text"], self.order)
-            doc_ids, doc, requests = batch["doc_id"].to_numpy(), owners(lengths), {}
+            sender, doc_ids = batch["sender"][:1].to_numpy(), batch["doc_id"].to_numpy()
+            doc, requests = owners(lengths), {}
             for shard, at in by_address(_shards(ngrams, self.order, self.digit_bits)):
                 runs = runs_of(doc[at])
                 id_gaps = np.diff(doc_ids[doc[at[runs[:-1]]]], prepend=0)
-                requests[shard] = pack(doc_ids[:1], id_gaps, np.diff(runs), *_shorten(ngrams[at], self.order))
+                requests[shard] = pack(sender, id_gaps, np.diff(runs), *_shorten(ngrams[at], self.order))
             yield as_packs(requests)
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
