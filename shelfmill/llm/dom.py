@@ -151,15 +151,19 @@ def _element(tag: str, attributes: str, in_article: bool) -> Element:
 
 
 def _unmark_wrappers(page: Page) -> None:
-    """What holds the main element, or the headline and most of the text, is no furniture, whatever it is called."""
-    lengths, landmarks = Counter(), {}
-    for element, text, _ in page.runs:
-        lengths[element] += len(text)
-    total = lengths.total()
+    """What encloses the article is no furniture, whatever it is called.
+
+    That is an element around `main`, or a form or a division with the headline that has more text than is unmarked.
+    """
+    unmarked, landmarks = Counter(), {}
+    for element, text, linked in page.runs:
+        unmarked[element] += len(text) - linked
     for element in reversed(page.elements):
-        held = landmarks.get(element, set())
-        if "main" in held or ("h1" in held and 2 * lengths[element] > total):
+        unmarked[element.parent] += 0 if element.is_furniture else unmarked[element]
+        if element in landmarks or element.tag in ("main", "article", "h1"):
+            landmarks.setdefault(element.parent, set()).update(landmarks.get(element, ()), [element.tag])
+    for element in page.elements:
+        held, outweighs = landmarks.get(element, ()), unmarked[element] > unmarked[page.elements[0]]
+        is_layout = element.tag == "form" or (element.tag == "div" and "h1" in held and "head" not in element.label)
+        if "main" in held or (held and is_layout and outweighs):
             element.is_furniture = False
-        lengths[element.parent] += lengths[element]
-        if held or element.tag in ("main", "h1"):
-            landmarks.setdefault(element.parent, set()).update(held, [element.tag])

@@ -35,6 +35,10 @@ CASES = {
     **{name: [(f"https://{name}.example/{n}", *page(name, n)) for n in range(8)] for name in LAYOUTS},
     "alone": [("http://alone.example", *page("semantic", 1)), (None, *page("named", 1)), ("?", *page("named", 1))],
     "copies": [(f"http://copies.example/{n}", *page("semantic", 1, n // 2)) for n in range(8)],
+    "wrapped": [
+        (None, "<form><label>Find</label><article>Short.</article></form>", "Short."),
+        (None, "<div id=header><h1>The name of the site</h1></div><p>Short.", "Short."),
+    ],
     "only_template": [("https://UNMARKED.example:8080/", f"<div class=z>{prose(0, 150)}</div>", "")],
     "empty": [("http://a.example", None, ""), ("http://a.example", "", ""), (None, "<nav>Home</nav>", "")],
     "long_and_deep": [("http://long.example", "<div>" * 3_000 + prose(0, 100_000), prose(0, 100_000))],
