@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfmill.llm.arrays import bounds_of, byte_slices, mix, owners, ranges
 from shelfmill.llm.corpus import Corpus, measured
 from shelfmill.llm.gru import Adam, Weights, initial_weights, run, sigmoid
+from shelfmill.llm.shingle_sets import shingles_of
 from shelfmill.llm.words import Words
 from shelfmill.operators.ordering import top_rows
 from shelfmill.runtime import broadcast_object
@@ -31,6 +32,7 @@ _WINDOW, _STRIDE = 48, 32
 _NGRAM_BYTES = 5
 _EMBEDDING, _HIDDEN = 8, 12
 _WINDOWS_PER_BATCH = 256
+_SKETCH_SIZE = 16
 # The vocabulary holds this many of the commonest features, and at most this many that go with toxic documents.
 _COMMON_FEATURES, _TELLING_FEATURES = 2_000, 20_000
 
@@ -133,8 +135,8 @@ class ToxicityModel:
     @classmethod
     def fit(cls, sample: pa.Table, training: Training = Training()) -> "ToxicityModel":
         """Learn from a local table of text and toxic."""
-        random = np.random.default_rng(training.seed)
-        slices = list(byte_slices(sample.combine_chunks().to_batches()))
+        random, sample = np.random.default_rng(training.seed), _without_near_copies(sample.combine_chunks())
+        slices = list(byte_slices(sample.to_batches()))
         evidence = _choose_features(slices)
         embeddings = random.normal(0, 0.01, (len(evidence), _EMBEDDING)).astype(np.float32)
         embeddings[:, 0] += evidence.to_numpy()
@@ -241,6 +243,21 @@ def draw_sample(corpus: Corpus, labels: DataFrame, training: Training) -> DataFr
     return drawn.where(size <= allowed).withColumn("used", used).where(F.col("used") <= allowed)
 
 
+def _without_near_copies(sample: pa.Table) -> pa.Table:
+    """Copies of one toxic text would make all its rare words look telling, so only the first one stays.
+
+    A text counts as a copy if most of its smallest shingle hashes are those of earlier texts with its label.
+    """
+    seen, is_original = set(), []
+    for batch in byte_slices(sample.to_batches()):
+        shingles, bounds = shingles_of(batch["text"], width=5)
+        for own, toxic in zip(np.split(shingles, bounds[1:-1]), batch["toxic"].to_pylist()):
+            sketch = {(toxic, shingle) for shingle in own[:_SKETCH_SIZE].tolist()}
+            is_original.append(2 * len(sketch & seen) < len(sketch))
+            seen |= sketch
+    return sample.filter(pa.array(is_original, pa.bool_()))
+
+
 def _choose_features(slices: list[pa.RecordBatch]) -> pd.Series:
     """The vocabulary, with the evidence that each feature gives for toxicity: the first value of its embedding."""
     counts = pd.DataFrame(index=pd.Index([], np.uint64), columns=["all", "toxic"], dtype=np.float32)
