@@ -1,9 +1,9 @@
 """Toxicity scores from a bidirectional GRU with attention pooling, over word and character inputs.
 
 The network reads windows of words. A word enters as its own embedding beside the sum of those of its character
-n-grams, so that unseen forms of a slur are recognised too. A document scores as its worst window, which keeps one
-abusive passage from being diluted by a long text. Labels are per document, so training alternates between finding
-each document's worst window and learning the document's label from that window.
+n-grams and beginnings, so that unseen forms of a slur are recognised too. A document scores as its worst window,
+which keeps one abusive passage from being diluted by a long text. Labels are per document, so training alternates
+between finding each document's worst window and learning the document's label from that window.
 """
 
 import string
@@ -58,7 +58,7 @@ class Training:
 
 
 class _Reading(NamedTuple):
-    """Texts as numbers of distinct words, and for each distinct word its features: itself, then its n-grams."""
+    """Texts as numbers of distinct words, and the features of each: its n-grams, its beginnings and itself."""
 
     word_numbers: np.ndarray
     text_bounds: np.ndarray
@@ -77,11 +77,15 @@ class _Reading(NamedTuple):
         frames = bounds_of(lengths + 1)
         spelt = np.append(words.data[ranges(starts - 1, lengths + 1)], np.zeros(8, np.uint8))
         spelt[frames] = ord(" ")
-        counts = 1 + np.maximum(lengths + 3 - _NGRAM_BYTES, 0)
-        ngrams = words._replace(data=spelt).bytes_at(ranges(frames[:-1] - 1, counts), _NGRAM_BYTES)
-        # The lowest bit tells an n-gram from a word.
-        features, bounds = mix(ngrams) | 1, bounds_of(counts)
-        features[bounds[:-1]] = hashes << 1
+        counts = np.maximum(lengths + 3 - _NGRAM_BYTES, 1)
+        widths = np.repeat(np.minimum(lengths + 2, _NGRAM_BYTES), counts)
+        ngrams = mix(words._replace(data=spelt).bytes_at(ranges(frames[:-1], counts), widths))
+        # The sum of a word's n-grams so far stands for its beginning up to there, and the last sum for the word.
+        sums, bounds = np.cumsum(ngrams), bounds_of(counts)
+        beginnings = mix(sums - np.repeat((sums - ngrams)[bounds[:-1]], counts))
+        # The lowest bit tells characters from a whole word.
+        features, bounds = np.stack([ngrams, beginnings], axis=1).ravel() | 1, 2 * bounds
+        features[bounds[1:] - 1] ^= 1
         return cls(numbers.astype(np.int32), words.bounds, features, bounds)
 
     def within(self, vocabulary: pd.Index) -> "_Reading":
