@@ -16,7 +16,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 # Kinds of HTML elements. Any other element is inline and transparent, unless it is marked as furniture.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption caption table".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = _HEADINGS | frozenset("p blockquote pre ul ol li dl dt dd figure figcaption caption table".split())
 _CONTAINERS = frozenset(
     "address article aside center details dialog div fieldset footer form header hgroup main menu nav section summary "
     "tbody td tfoot th thead tr".split()
@@ -104,7 +105,7 @@ def parse(html: str) -> Page:
         elif tag in _BLOCKS or not attributes.endswith("/"):
             element = _element(tag, attributes, current.in_article)
             if tag in _BLOCKS or element.is_furniture:
-                while tag in _BLOCKS and (current.tag == "p" or current.tag in _ENDS.get(tag, ())):
+                while tag in _BLOCKS and (open_tags["p"] or current.tag in _ENDS.get(tag, ())):
                     close()
                 end_run()
                 element.parent = current
@@ -130,7 +131,9 @@ def _decode(text: str) -> str:
 
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = [name for key in ("class", "id", "role", "itemprop") if key in values for name in values[key].split()]
+    # The id of a heading is usually made from its words, and says nothing about its role.
+    keys = ("class",) if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    names = [name for key in keys if key in values for name in values[key].split()]
     # A class such as has-sidebar describes the page, not the element.
     words = {
         word.lower()

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.llm.corpus import Corpus
-from shelfmill.runtime import materialize, materialize_counted, on_all_tasks, shuffle_tasks
+from shelfmill.runtime import materialize, materialize_measured, on_all_tasks, shuffle_tasks
 
 # Whatever is assigned with = or : and has six characters or more, and any long run of the characters of keys.
 _CANDIDATE = r"""(?<![\w+/-])(?:(?<=[=:] ?["']?)[^\s"',;=:/][^\s"',;]{5,}+|[\w+/-]{16,}+(?:={1,2}(?![^\s"',;]))?)"""
 _CUT = "\x01"
 _CONTEXT_CHARS = 48
+_N_NEIGHBOUR_WORDS, _N_PATH_WORDS = 40, 12
 _SHORTEST_WORD, _LONGEST_WORD = 3, 8
 # Kinds of characters, each with the character that stands for it.
 _KINDS = {"lower": "a", "upper": "A", "digit": "0", "other": "_"}
@@ -127,15 +128,17 @@ class SecretForest:
         """Learn from rows of `find_candidates` that have a further boolean column `is_secret`.
 
         At most `max_examples` distinct findings are used, drawn by their hash. Those without a label or a value are
-        ignored. A forest that had nothing to learn from takes every candidate for a secret.
+        ignored. If all have one label, every candidate gets it; without any, every candidate is a secret.
         """
         usable = labelled.where(F.col("is_secret").isNotNull() & (F.col("value") != ""))
         distinct = usable.select("value", "path", "before", "after", F.col("is_secret").cast("double")).distinct()
         drawn = distinct.orderBy(F.xxhash64(F.lit(seed), *distinct.columns)).limit(max_examples)
-        examples, n_examples = materialize_counted(on_all_tasks(drawn, *drawn.columns))
-        if n_examples == 0:
-            return cls(Features(dictionary, [], []), ["1"])
-        features = Features(dictionary, _telling(examples, _neighbours(), 40), _telling(examples, _words("path"), 12))
+        examples, totals = materialize_measured(on_all_tasks(drawn, *drawn.columns), rate=F.avg("is_secret"))
+        rate = 1 if totals["rate"] is None else totals["rate"]
+        if rate in (0, 1):
+            return cls(Features(dictionary, [], []), [str(int(rate))])
+        neighbours = _telling(examples, _neighbours(), rate, _N_NEIGHBOUR_WORDS)
+        features = Features(dictionary, neighbours, _telling(examples, _words("path"), rate, _N_PATH_WORDS))
         described, names = features.add_to(examples)
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(described)
         forest = RandomForestClassifier(
@@ -180,9 +183,8 @@ def _neighbours() -> Column:
     return F.concat(F.slice(F.reverse(_words("before")), 1, 2), F.slice(_words("after"), 1, 1))
 
 
-def _telling(examples: DataFrame, words: Column, n_words: int) -> list[str]:
+def _telling(examples: DataFrame, words: Column, base_rate: float, n_words: int) -> list[str]:
     """The words whose share of secrets differs most surely from that of all examples."""
-    base_rate = examples.agg(F.avg("is_secret")).first()[0]
     surprise = F.abs(F.avg("is_secret") - base_rate) * F.sqrt(F.count("*"))
     seen = examples.select(F.explode(F.array_distinct(words)).alias("word"), "is_secret")
     ranked = seen.groupBy("word").agg(surprise.alias("surprise")).where(F.col("surprise") > 1)

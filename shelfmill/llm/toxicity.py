@@ -42,14 +42,14 @@ class Training:
     """How a model is fitted, on the submitting machine.
 
     The sample has at most `max_documents` whole documents and `max_bytes` of text, half of each for either label,
-    drawn by the hash of their ids. Each of the `rounds` picks windows anew and takes `steps` steps on them.
+    drawn by the hash of their ids. Each of the `passes` picks windows anew and takes `steps` steps on them.
     `label_noise` is the chance that a document is labelled toxic though nothing in its text is. Allowing for it
     keeps the network from blaming innocent words for such labels.
     """
 
     max_documents: int = 8_000
     max_bytes: int = 32 * 2**20
-    rounds: int = 3
+    passes: int = 3
     steps: int = 70
     batch_windows: int = 64
     learning_rate: float = 0.02
@@ -184,12 +184,12 @@ class ToxicityModel:
         random: np.random.Generator,
     ) -> None:
         optimiser = Adam(self.weights, decay=0.05)
-        for done in range(training.rounds):
+        for done in range(training.passes):
             vectors = self._all_vectors(reading)
             # An untrained network has no opinion, so the first windows are picked by the evidence of their words.
             badness = self._logits(vectors, windows) if done else vectors[:, ::_EMBEDDING].sum(1)[windows].sum(0)
             worst = pd.Series(badness).groupby(text).idxmax().to_numpy()
-            rate = training.learning_rate * (1 - done / training.rounds)
+            rate = training.learning_rate * (1 - done / training.passes)
             noise = training.label_noise if done else 0
             for batch in random.choice(worst, (training.steps, training.batch_windows)):
                 is_word = windows[:, batch] >= 0

@@ -27,7 +27,14 @@ EXPECTED = {
     jobs.benchmark_leaks: jobs_sql.BENCHMARK_LEAKS,
 }
 # The pipeline stands for its five operators.
-ALL = [corpus_pipeline.run, jobs.page_texts, scan_untrained, jobs.toxicity_scores, jobs.stored_tokens, jobs.archived_pages]
+ALL = [
+    corpus_pipeline.run,
+    jobs.page_texts,
+    scan_untrained,
+    jobs.toxicity_scores,
+    jobs.stored_tokens,
+    jobs.archived_pages,
+]
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)

@@ -83,5 +83,11 @@ def test_without_labels_every_occurrence_of_every_candidate_is_reported(spark):
     assert_rows(found.select("start", "length", "score"), [(2, 6, 1.0), (11, 6, 1.0)])
 
 
+def test_a_forest_that_has_seen_only_false_findings_rejects_everything(spark):
+    labelled = frame(spark, f"{CANDIDATE}, is_secret boolean", [("abcdef", None, None, None, False)])
+    assert SecretForest.train(labelled, []).score(labelled).first().score == 0
+
+
 def test_the_dictionary_holds_the_commonest_short_words(spark):
-    assert common_words(corpus(spark, BLANK | {1: "The cat, the dog; of of once", 2: "dog THE cat"}), 2) == ["the", "cat"]
+    documents = corpus(spark, BLANK | {1: "The cat, the dog; of of once", 2: "dog THE cat"})
+    assert common_words(documents, 2) == ["the", "cat"]

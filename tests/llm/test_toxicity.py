@@ -28,7 +28,8 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     known = [(n, int(n % 4 == 0)) for n in range(300)] + [(None, 1), (1, None), (4, 0), (-2, 1), (9_999, 1)]
-    return ToxicityModel.train(corpus(spark, BLANK | {n: text(n, WORDS[:32]) for n in range(300)}), labels(spark, known))
+    documents = corpus(spark, BLANK | {n: text(n, WORDS[:32]) for n in range(300)})
+    return ToxicityModel.train(documents, labels(spark, known))
 
 
 def test_gradients_agree_with_finite_differences():
