@@ -96,5 +96,5 @@ def _match_tile(tile: pa.StructScalar) -> Iterator[pa.RecordBatch]:
         twins = (count_at[places.get_indexer(halves)] * is_double).astype(exact_type)
         n_pairs = partners @ low_counts[: len(lesser)].astype(exact_type) + twins * (twins - 1) // 2
         least = np.where(partners.any(axis=1), lesser[(partners > 0).argmax(axis=1)], halves)
-        hit = n_pairs > 0
-        yield pa.record_batch({"amount": amounts[hit], "n_pairs": n_pairs[hit].astype(np.int64), "low_value": least[hit]})
+        found = pa.record_batch({"amount": amounts, "n_pairs": n_pairs.astype(np.int64), "low_value": least})
+        yield found.filter(n_pairs > 0)

@@ -33,10 +33,9 @@ def revisions(records: DataFrame, key: str, version: Sequence[Column], values: S
         F.concat_ws("", *digits).alias("version"),
         F.to_json(F.struct(*values)).alias("record"),
     )
-    revised = (
-        arrivals.mapInPandas(_keep_newest, arrivals.schema)
-        .groupBy("cell")
-        .applyInPandasWithState(_revise, "record string, sign int", "held binary", "append", GroupStateTimeout.NoTimeout)
+    cells = arrivals.mapInPandas(_keep_newest, arrivals.schema).groupBy("cell")
+    revised = cells.applyInPandasWithState(
+        _revise, "record string, sign int", "held binary", "append", GroupStateTimeout.NoTimeout
     )
     parsed = revised.withColumn("record", F.from_json("record", records.select(*values).schema))
     return parsed.select("record.*", "sign")

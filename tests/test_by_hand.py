@@ -105,7 +105,7 @@ CASES = {
     ),
     checks.check_originals_unchanged: (
         feed(*({"laptop_id": 1, "ram": None, "price_euros": p} for p in (9.99, 10.0, 10.99, 11.0, NAN, None)))
-        | stock({"laptop_id": 1, "price": 10, "ram": None}, {"laptop_id": 1, "price": 10}, {"laptop_id": 2, "price": 1}),
+        | stock(*({"laptop_id": n, "price": 10, "ram": ram} for n, ram in [(1, None), (1, "8GB"), (2, None)])),
         "*",
         [(1, 1, 6, 2, "same"), (2, 1, 6, 0, "altered"), (3, 2, 0, 0, "absent")],
     ),
@@ -272,12 +272,16 @@ CASES = {
         [("Obrix", "Top", 4, 1, 3, 6.0, 6.0), ("Obrix", "Everyday", 7, 0, 0, 1.0, 1.0)],
     ),
     prices.component_brand_prices: (
-        star(laptop(1, 1.0), laptop(2, 1.0, cpu_id=2), laptop(3, 2.0), laptop(4, 8.0, screen_id=9), laptop(5, cpu_id=9)),
+        star(
+            laptop(1, 1.0), laptop(2, 1.0, cpu_id=2), laptop(3, 2.0), laptop(4, 8.0, screen_id=9), laptop(5, cpu_id=9)
+        ),
         "*",
         [("Zelqor", "2GHz", "Marvok", 4, 3.0, 1.5)],
     ),
     prices.storage_prices: (
-        star(laptop(1, 1.0, memory="1TB Disk + 8GB NVMe"), laptop(2, memory="2GB NVMe+2GB Disk"), laptop(3, memory="?")),
+        star(
+            laptop(1, 1.0, memory="1TB Disk + 8GB NVMe"), laptop(2, memory="2GB NVMe+2GB Disk"), laptop(3, memory="?")
+        ),
         "*",
         [("Disk + NVMe", 2, 506.0, 50.5), ("Unknown", 1, 0.0, 100.0)],
     ),
@@ -329,7 +333,7 @@ CASES = {
         {
             "posts": [
                 *(post(n, tags) for n, tags in enumerate([["a", "a"], ["a", None], ["a", "b"]], start=1)),
-                *(post(10 + n, at=day(0, s), parent=to) for n, (to, s) in enumerate([(1, -5), (2, 2.5), (2, 9), (8, 1)])),
+                *(post(n, at=day(0, s), parent=to) for n, to, s in [(4, 1, -5), (5, 2, 2.5), (6, 2, 9), (7, 8, 1)]),
             ]
         },
         "*",
