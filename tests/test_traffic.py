@@ -7,7 +7,7 @@ import pytest
 from shelfmill import schemas
 from shelfmill.plans import traffic
 from shelfmill.plans.inventory import KINDS, Inventory
-from tests.support import assert_rows, assert_same, frame, table_rows
+from tests.support import assert_rows, assert_same, frame, table_rows, values
 
 PARAMETERS = {"id": {"laptop_id"}, "range": {"min_price", "max_price"}}
 
