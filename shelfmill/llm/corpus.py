@@ -69,17 +69,17 @@ class Corpus:
         if n_listed <= MAX_BROADCAST_ROWS:
             return self.joined(F.broadcast(listed), "left_semi" if keep_listed else "left_anti")
 
-        places = self.texts(address=F.spark_partition_id()).drop("text")
-        marked = places.join(listed.distinct().withColumn("is_listed", F.lit(True)), "doc_id", "left").fillna(False)
-        verdicts, id_column, address = Inboxes.deliver(marked), self.id_column, f"address_{uuid.uuid4().hex}"
+        placed = self.texts(address=F.spark_partition_id(), row=F.struct("*")).drop("text")
+        marks = listed.distinct().withColumn("is_listed", F.lit(True))
+        verdicts = Inboxes.deliver(placed.drop("row").join(marks, "doc_id", "left").fillna(False))
 
         def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             find = verdicts.finder("doc_id")
             for batch in filter(len, batches):
-                is_listed = find(batch[address], batch[id_column].cast(pa.int64()).to_numpy())["is_listed"]
-                yield batch.drop_columns(address).filter(is_listed.to_numpy(bool) == keep_listed)
+                is_listed = find(batch["address"], batch["doc_id"].to_numpy())["is_listed"].to_numpy(bool)
+                yield batch.select(["row"]).filter(is_listed == keep_listed)
 
-        return self.rows.withColumn(address, F.spark_partition_id()).mapInArrow(sift, self.rows.schema)
+        return placed.mapInArrow(sift, placed.select("row").schema).select("row.*")
 
 
 def measured(narrow: DataFrame) -> DataFrame:
