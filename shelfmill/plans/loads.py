@@ -4,7 +4,8 @@ A target folder holds the four tables, and beside them `quarantine/`, `reports/`
 load again, after it finished or after it stopped midway, leaves the four tables as one whole run does.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from shelfmill.plans.reports import report
 from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import DETAIL, DIMENSIONS, Star, StarStore
 from shelfmill.plans.transform import rejection_reason, transform, weight_kg
-from shelfmill.runtime import concurrently, fresh_folder, materialize, stage
+from shelfmill.runtime import concurrently, fresh_folder, materialize, staging
 from shelfmill.sources.csv_files import export_csv
 from shelfmill.sources.csv_lines import LATIN_1
 from shelfmill.sources.tables import read_listings, read_table
@@ -40,17 +41,19 @@ class Judged(NamedTuple):
     rejected: DataFrame
 
 
-def judge_listings(listings: DataFrame, bounds: Bounds) -> Judged:
-    """Read and judge every listing once, and stage it under its verdict, so that each later step reads only its own."""
+@contextmanager
+def judging(listings: DataFrame, bounds: Bounds) -> Iterator[Judged]:
+    """Read and judge every listing once, and stage it by verdict for the block, whose steps read only their own."""
     reason, verdict = F.col("reason"), F.col("verdict")
     verdicts = F.when(reason == "", "accepted").when(reason.startswith("bad_"), "outlier").otherwise("incomplete")
-    staged = stage(listings.withColumn("reason", rejection_reason(bounds)).withColumn("verdict", verdicts), "verdict")
-    return Judged(
-        staged.select(listings.columns),
-        staged.where(verdict != "outlier").select(listings.columns),
-        staged.where(verdict == "accepted").select(listings.columns),
-        staged.where(verdict != "accepted").select(*schemas.NUMBERED_LISTING.names, "reason"),
-    )
+    judged = listings.withColumn("reason", rejection_reason(bounds)).withColumn("verdict", verdicts)
+    with staging(judged, "verdict") as staged:
+        yield Judged(
+            staged.select(listings.columns),
+            staged.where(verdict != "outlier").select(listings.columns),
+            staged.where(verdict == "accepted").select(listings.columns),
+            staged.where(verdict != "accepted").select(*schemas.NUMBERED_LISTING.names, "reason"),
+        )
 
 
 def last_laptops(
@@ -89,7 +92,8 @@ def prepare_laptops(
 
 def load_listings(listings: DataFrame, rules: CleaningRules, store: StarStore, label: str = "") -> DataFrame:
     """Clean, split and upsert raw listings into `store`; returns the laptops that were written."""
-    return store.upsert_laptops(prepare_laptops(judge_listings(listings, rules.bounds), rules, store, label), label)
+    with judging(listings, rules.bounds) as judged:
+        return store.upsert_laptops(prepare_laptops(judged, rules, store, label), label)
 
 
 def report_quality(listings: DataFrame, target: str, name: str) -> None:
@@ -100,7 +104,7 @@ def report_quality(listings: DataFrame, target: str, name: str) -> None:
 def load_and_export(listings: DataFrame, rules: CleaningRules, target: str) -> Star:
     """Load raw listings into the star at `target`, report their quality before and after, and export it all."""
     spark = listings.sparkSession
-    store, judged = StarStore(spark, target), judge_listings(listings, rules.bounds)
+    store = StarStore(spark, target)
 
     def export(rows: DataFrame, name: str) -> None:
         export_csv(rows, f"{target}/exports", name)
@@ -116,8 +120,9 @@ def load_and_export(listings: DataFrame, rules: CleaningRules, target: str) -> S
         export(rows, "transformed")
         report_quality(rows, target, "quality_after")
 
-    report_before = partial(report_quality, judged.listings, target, "quality_before")
-    return concurrently(spark, load, show_transformed, report_before)[0]
+    with judging(listings, rules.bounds) as judged:
+        report_before = partial(report_quality, judged.listings, target, "quality_before")
+        return concurrently(spark, load, show_transformed, report_before)[0]
 
 
 def load_csv(
@@ -183,13 +188,9 @@ def etl_feed_into_store(
 ) -> DataFrame:
     """Load the feed into a copy of the stored star, whose dimension ids stay; returns what became of each laptop."""
     stored, store = Star.read(spark, data_dir), StarStore(spark, output or fresh_folder(spark, "star"))
-    judged, rules, _ = concurrently(
-        spark,
-        partial(judge_listings, read_listings(spark, data_dir, spread=True), bounds),
-        partial(CleaningRules.read, spark, data_dir, max_distance, bounds),
-        partial(store.create, stored),
-    )
-    loaded = store.upsert_laptops(prepare_laptops(judged, rules, store))
+    read_rules = partial(CleaningRules.read, spark, data_dir, max_distance, bounds)
+    rules, _ = concurrently(spark, read_rules, partial(store.create, stored))
+    loaded = load_listings(read_listings(spark, data_dir, spread=True), rules, store)
     return load_outcomes(stored, store.read(), loaded)
 
 

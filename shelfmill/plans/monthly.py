@@ -12,10 +12,10 @@ from shelfmill import schemas
 from shelfmill.functions.dates import utc_month_name
 from shelfmill.operators.reshaping import literal_rows
 from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds, CleaningRules
-from shelfmill.plans.loads import judge_listings, prepare_laptops
+from shelfmill.plans.loads import judging, prepare_laptops
 from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import StarStore
-from shelfmill.runtime import concurrently, fresh_folder, stage
+from shelfmill.runtime import concurrently, fresh_folder, staging
 from shelfmill.sources.tables import read_table
 from shelfmill.sources.versioned import Table
 
@@ -86,26 +86,28 @@ class MonthlyLoad:
             return
 
         names = [batch for batch, _, _ in pending]
-        judged = judge_listings(self._feed.where(F.col("batch").isin(names)), self._rules.bounds)
-        laptops = stage(prepare_laptops(judged, self._rules, self._store, per=["batch"]), "batch")
-        prices = laptops.select(_BATCH_PRICE.names)
-        history = self._prices.read().unionByName(prices)
-        figures, n_accepted, *_ = concurrently(
-            self._spark,
-            lambda: _figures(history, sorted({*record, *names})),
-            lambda: dict(judged.accepted.groupBy("batch").count().collect()),
-            lambda: self._store.check_laptops(laptops, per=["batch"]),
-            lambda: self._prices.append(prices),
-        )
-
-        for place, (batch, n_read, fingerprint) in enumerate(pending, start=1):
-            self._store.laptops.upsert(laptops.where(F.col("batch") == batch), f"{batch}_{fingerprint % 2**64:x}")
-            yield Progress(batch, False, len(pending) - place)
-
-            record[batch] = {"n_read": n_read, "n_accepted": n_accepted.get(batch, 0), "fingerprint": fingerprint}
-            entries = [entry | {"batch": name} | figures[name] for name, entry in record.items()]
-            self._record.replace(literal_rows(self._spark, _RECORD, entries))
-            yield Progress(batch, True, len(pending) - place)
+        with (
+            judging(self._feed.where(F.col("batch").isin(names)), self._rules.bounds) as judged,
+            staging(prepare_laptops(judged, self._rules, self._store, per=["batch"]), "batch") as laptops,
+        ):
+            prices = laptops.select(_BATCH_PRICE.names)
+            history = self._prices.read().unionByName(prices)
+            figures, n_accepted, *_ = concurrently(
+                self._spark,
+                lambda: _figures(history, sorted({*record, *names})),
+                lambda: dict(judged.accepted.groupBy("batch").count().collect()),
+                lambda: self._store.check_laptops(laptops, per=["batch"]),
+                lambda: self._prices.append(prices),
+            )
+
+            for place, (batch, n_read, fingerprint) in enumerate(pending, start=1):
+                self._store.laptops.upsert(laptops.where(F.col("batch") == batch), f"{batch}_{fingerprint % 2**64:x}")
+                yield Progress(batch, False, len(pending) - place)
+
+                record[batch] = {"n_read": n_read, "n_accepted": n_accepted.get(batch, 0), "fingerprint": fingerprint}
+                entries = [entry | {"batch": name} | figures[name] for name, entry in record.items()]
+                self._record.replace(literal_rows(self._spark, _RECORD, entries))
+                yield Progress(batch, True, len(pending) - place)
 
 
 def _figures(history: DataFrame, batches: list[str]) -> Mapping[str, dict]:

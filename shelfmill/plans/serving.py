@@ -8,7 +8,7 @@ from shelfmill import schemas
 from shelfmill.operators.dimensions import Members, distinct_texts
 from shelfmill.plans.changes import configured_database, create_database_tables, read_from_database
 from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds, CleaningRules, tidy
-from shelfmill.plans.loads import judge_listings, last_laptops, report_quality
+from shelfmill.plans.loads import judging, last_laptops, report_quality
 from shelfmill.plans.prices import ranked_in_company
 from shelfmill.plans.spelling import MAX_COMPANY_DISTANCE
 from shelfmill.plans.star import DETAIL, DIMENSIONS, LAPTOP_TABLE, Star
@@ -47,7 +47,6 @@ def load_into_database(listings: DataFrame, rules: CleaningRules, database: Data
     """
     spark = listings.sparkSession
     create_database_tables(database)
-    judged = judge_listings(listings, rules.bounds)
 
     def upsert() -> None:
         stored = {table: database.read(spark, table.name, schema, table.id) for table, schema in DIMENSIONS.items()}
@@ -58,13 +57,14 @@ def load_into_database(listings: DataFrame, rules: CleaningRules, database: Data
         laptops = materialize(last_laptops(judged.accepted, text_ids, rules).drop("row_no"))
         database.upsert(laptops, LAPTOP_TABLE, "laptop_id")
 
-    concurrently(
-        spark,
-        upsert,
-        partial(Quarantine(spark, output, "listings").append, judged.rejected),
-        partial(report_quality, judged.listings, output, "quality_before"),
-        partial(report_quality, tidy(judged.plausible, rules), output, "quality_after"),
-    )
+    with judging(listings, rules.bounds) as judged:
+        concurrently(
+            spark,
+            upsert,
+            partial(Quarantine(spark, output, "listings").append, judged.rejected),
+            partial(report_quality, judged.listings, output, "quality_before"),
+            partial(report_quality, tidy(judged.plausible, rules), output, "quality_after"),
+        )
 
 
 def load_csv_into_database(

@@ -4,8 +4,9 @@ import pickle
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -13,6 +14,8 @@ from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmill.sources.storage import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -65,10 +68,22 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     Dearer than `materialize`, but later steps read only the columns and partitions that they use.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "staged")
+    return _staged_at(fresh_folder(rows.sparkSession, "staged"), rows, partition_by)
+
+
+@contextmanager
+def staging(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like `stage`, for rows that aren't needed after the block. The folder made for them is then removed."""
+    scratch = Location(rows.sparkSession, fresh_folder(rows.sparkSession, "staged"))
+    try:
+        yield _staged_at(scratch.path, rows, partition_by)
+    finally:
+        scratch.remove()
+
+
+def _staged_at(path: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
