@@ -44,6 +44,11 @@ class Inventory:
         """A CSV file with a header and whole-number prices; unreadable lines are quarantined under `output`."""
         return cls(ingest(spark, path, output, STOCK_CSV))
 
+    @cached_property
+    def ids(self) -> DataFrame:
+        """The distinct laptop ids. While these are persisted, no batch of requests reads or shuffles the stock."""
+        return self.rows.select("laptop_id").distinct()
+
     def current(self, *columns: str) -> DataFrame:
         """One row per laptop_id with its current `columns`, n_versions and first_row_no."""
         return self.rows.groupBy("laptop_id").agg(
@@ -185,7 +190,11 @@ class Inventory:
         return Lookup.of(sums.select("amount", F.lit(True).alias("possible")))
 
     def _stocked(self, requests: DataFrame) -> Lookup:
-        return Lookup.of(self._narrowed_to(requests).rows.selectExpr("laptop_id", "laptop_id AS first_id").distinct())
+        if self.ids.is_cached:
+            found = self.ids.join(requests.select("laptop_id").distinct().hint("shuffle_hash"), "laptop_id")
+        else:
+            found = self._narrowed_to(requests).ids
+        return Lookup.of(found.withColumn("first_id", F.col("laptop_id")))
 
     def _narrowed_to(self, requests: DataFrame) -> "Inventory":
         """At least the rows of the requested ids. For a small batch, the stock is scanned but never shuffled."""

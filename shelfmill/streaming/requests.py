@@ -22,12 +22,13 @@ def answer_log(spark: SparkSession, output: str) -> Table:
 
 
 def start_answering(requests: DataFrame, inventory: Inventory, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the answer to every new request to the log. The inventory's price tables are built only once.
+    """Append the answer to every new request to the log. The inventory is read once, and its `ids` are persisted.
 
     A retry may come arbitrarily late, so the state store remembers every request for good. An aggregation does that,
     and not `dropDuplicates`, because it reduces the copies of a much-retried request before the shuffle.
     """
     log = answer_log(requests.sparkSession, output)
+    inventory.ids.persist()
     # All rows of a batch get the batch's time, and the same again if it is retried.
     timed = requests.drop("requested_at").withColumn("seen_at", F.current_timestamp())
     sightings = timed.groupBy(timed.drop("seen_at").columns).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
@@ -45,5 +46,9 @@ def stream_answer_requests(spark: SparkSession, data_dir: str, output: str | Non
     """Stream all requests; returns the answer log."""
     output = output or fresh_folder(spark, "stream")
     requests = replay_table(spark, data_dir, "lookup_requests", output)
-    start_answering(requests, Inventory.read(spark, data_dir), output).awaitTermination()
+    inventory = Inventory.read(spark, data_dir)
+    try:
+        start_answering(requests, inventory, output).awaitTermination()
+    finally:
+        inventory.ids.unpersist()
     return answer_log(spark, output).read()
