@@ -234,15 +234,15 @@ def _deal_counts(ngrams: np.ndarray, order: int, digit_bits: int) -> pa.RecordBa
     return deal(_shards(distinct, order, digit_bits), distinct, counts)
 
 
-def _merge(partial_counts: pa.Table) -> pa.Table:
+def _merge(partial_counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard's counts, and how many of its n-grams have the counts 1 to 4."""
     ngrams, counts = np.zeros((2, 0), np.int64)
-    for batch in byte_slices(partial_counts.to_batches(), column="pack"):
+    for batch in byte_slices(partial_counts, column="pack"):
         more_ngrams, more_counts = gather(batch)
         ngrams, places = np.unique(np.append(ngrams, more_ngrams), return_inverse=True)
         counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
     rare = np.bincount(counts[counts <= 4], minlength=5)[1:]
-    return pa.table({"address": partial_counts["address"][:1], "pack": [pack(ngrams, counts)], "rare": [rare]})
+    yield pa.record_batch({"address": batch["address"][:1], "pack": [pack(ngrams, counts)], "rare": [rare]})
 
 
 def _discounts(rare: tuple[int | None, ...]) -> tuple[float, ...]:

@@ -122,7 +122,7 @@ def _hot_shingles(summaries: DataFrame) -> pd.Index:
     """The shingles of so many documents that counting them would overload one task. They come last in the order."""
     counts = summaries.select(F.explode("sampled").alias("shingle")).groupBy("shingle").count()
     hottest = counts.where(F.col("count") >= _HOT_SAMPLES).orderBy(F.desc("count"), "shingle").limit(_MAX_HOT_SHINGLES)
-    return pd.Index([row.shingle for row in hottest.collect()], np.int64)
+    return pd.Index(hottest.toArrow()["shingle"].to_numpy())
 
 
 def _post(

@@ -82,15 +82,11 @@ def write_archives(
     decided = records.join(measured(_revisits(records, min_revisit_bytes)), "doc_id", "left").withColumns(
         {"sha1": F.unhex(F.sha1("payload")), "payload": F.when(F.isnull("refers_to"), F.col("payload")).otherwise(b"")}
     )
-    last_start = F.greatest(F.length("payload"), F.lit(1))
-    chunks = decided.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(chunk_bytes)))).withColumns(
-        {
-            "data": F.substring("payload", "start", chunk_bytes),
-            "is_first": F.col("start") == 1,
-            "is_last": last_start - F.col("start") < chunk_bytes,
-        }
+    chunk_no, last_no = F.col("chunk_no"), F.expr(f"int(greatest(length(payload) - 1, 0) div {chunk_bytes})")
+    chunks = decided.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_no))).withColumns(
+        {"data": F.substring("payload", 1 + chunk_no * chunk_bytes, chunk_bytes), "is_last": chunk_no == last_no}
     )
-    files = chunks.drop("payload", "start").mapInArrow(writer.write, "file string, n_records long, n_bytes long")
+    files = chunks.drop("payload").mapInArrow(writer.write, "file string, n_records long, n_bytes long")
     files.write.parquet(f"{writer.folder}/{MANIFEST}")
 
 
@@ -205,7 +201,7 @@ class _Writer:
             name, n_records, n_bytes = unique_name(".warc.gz"), 0, 0
             with create_file(f"{self.folder}/{name}") as file:
                 for chunk in chain([first], chunks):
-                    if chunk["is_first"]:
+                    if chunk["chunk_no"] == 0:
                         member = zlib.compressobj(level=3, wbits=16 + zlib.MAX_WBITS)
                         n_bytes += file.write(member.compress(self._head(chunk)))
                     n_bytes += file.write(member.compress(chunk["data"]))
