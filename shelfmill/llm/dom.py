@@ -16,8 +16,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 # Kinds of HTML elements. Any other element is inline and transparent, unless it is marked as furniture.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = _HEADINGS | frozenset("p blockquote pre ul ol li dl dt dd figure figcaption caption table".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p blockquote pre ul ol li dl dt dd figure figcaption caption table".split())
 _CONTAINERS = frozenset(
     "address article aside center details dialog div fieldset footer form header hgroup main menu nav section summary "
     "tbody td tfoot th thead tr".split()
@@ -66,6 +66,14 @@ class Page:
     elements: list[Element]
     runs: list[tuple[Element, str, int]]
 
+    def furniture(self) -> set[Element]:
+        """The elements that are marked as furniture, and all within them."""
+        marked = set()
+        for element in self.elements:
+            if element.is_furniture or element.parent in marked:
+                marked.add(element)
+        return marked
+
 
 def parse(html: str) -> Page:
     """Read a page. Stray end tags are ignored, and elements that are left open end with their parent."""
@@ -132,7 +140,7 @@ def _decode(text: str) -> str:
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is usually made from its words, and says nothing about its role.
-    keys = ("class",) if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    keys = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
     names = [name for key in keys if key in values for name in values[key].split()]
     # A class such as has-sidebar describes the page, not the element.
     words = {

@@ -7,18 +7,15 @@ unimportant if the pages agree on it, and important if they differ.
 - Its content importance is 1 less the entropy with which its texts are spread over the pages.
 
 The tree is a table made by aggregation, so no task ever holds a host. Each partition gets back only the nodes of its
-own pages, combines their importance from the leaves upwards, and removes the branches where it is low.
+own pages, combines their importance from the leaves upwards, and removes the branches where it is low (`pruning`).
 
 Entropy can't expose comments, rotating adverts or the template of a host with one page. So importance is also
 weighted by what the markup says of an element and by how much of its text is links.
 """
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,25 +27,11 @@ from shelfmill.llm.arrays import byte_slices
 from shelfmill.llm.corpus import Corpus
 from shelfmill.llm.dom import PROSE, Element, Page, parse
 from shelfmill.llm.files import Inboxes
+from shelfmill.llm.pruning import Node, WeighedPage
 from shelfmill.runtime import stage
 
 _HOST = re.compile(r"\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", re.IGNORECASE)
 _SIGHTINGS = "address long, page long, node long, is_style boolean, feature long, length long, linked long"
-# With each further style, this much of a node's importance still comes from below it.
-_ATTENUATION = 0.9
-# Text that is marked as an article has at least this importance, and counts this many times in finding the main branch.
-_ARTICLE_IMPORTANCE = 0.4
-_ARTICLE_WEIGHT = 4
-# A container beside the main branch must carry this share of its information to be part of the same text.
-_SIDE_BRANCH_SHARE = 0.5
-
-
-class Node(NamedTuple):
-    """What a host's pages say about one node of its tree."""
-
-    style_entropy: float
-    content_importance: float
-    run_length: float
 
 
 def extract_main_text(pages: Corpus, url_column: str = "url", min_importance: float = 0.55) -> DataFrame:
@@ -82,7 +65,7 @@ def _style_tree(sightings: DataFrame) -> DataFrame:
         F.round(F.log(n_pages) - F.sum(F.when(is_style, n * F.log(n))) / n_pages, 6).alias("style_entropy"),
         # Agreement among few pages is weak evidence, so it counts only in part.
         F.round((1 - spread * (n_pages - 1) / n_pages) * (1 - link_share), 6).alias("content_importance"),
-        F.zeroifnull(F.try_divide(volume, F.sum(F.when(~is_style, n)))).alias("run_length"),
+        (volume / n_pages).alias("length"),
     )
 
 
@@ -102,21 +85,13 @@ def _place(row: dict) -> tuple[Page, dict[Element, int]]:
     return page, nodes
 
 
-def _furniture(page: Page) -> set[Element]:
-    marked = set()
-    for element in page.elements:
-        if element.is_furniture or element.parent in marked:
-            marked.add(element)
-    return marked
-
-
 def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page, the styles and the texts that it shows at its nodes."""
     for batch in byte_slices(batches):
         sightings = []
         for row in batch.to_pylist():
             page, nodes = _place(row)
-            furniture = _furniture(page)
+            furniture = page.furniture()
             identity = _hash(" ".join(text for element, text, _ in page.runs if element not in furniture))
             styles = {(nodes[element], " ".join(child.label for child in element.children)) for element in nodes}
             seen = [(node, True, _hash(style), 0, 0) for node, style in styles]
@@ -131,56 +106,5 @@ def _extract(tree: Inboxes, min_importance: float, batches: Iterator[pa.RecordBa
         placed = [_place(row) for row in batch.to_pylist()]
         found = find(batch["address"], np.unique([node for _, nodes in placed for node in nodes.values()]))
         known = {node: Node(*fields) for node, *fields in found[list(Node._fields)].itertuples()}
-        texts = []
-        for page, nodes in placed:
-            kept = _prune(page, {element: known[node] for element, node in nodes.items()}, min_importance)
-            texts.append(" ".join(text for element, text, _ in page.runs if element in kept))
+        texts = [WeighedPage(page, nodes, known).main_text(min_importance) for page, nodes in placed]
         yield pa.record_batch({"doc_id": batch["doc_id"], "url": batch["url"], "text": texts})
-
-
-def _prune(page: Page, nodes: dict[Element, Node], min_importance: float) -> set[Element]:
-    """The elements whose own text stays."""
-    furniture, own, volume, information = _furniture(page), {}, Counter(), Counter()
-    for element, _, _ in page.runs:
-        if element not in furniture:
-            least, weight = (_ARTICLE_IMPORTANCE, _ARTICLE_WEIGHT) if element.in_article else (0, 1)
-            own[element] = least + (1 - least) * nodes[element].content_importance
-            volume[element] += nodes[element].run_length
-            information[element] += weight * nodes[element].run_length * own[element]
-    if not own:
-        return set()
-    bar = min_importance * max(own[max(information, key=information.get)], min_importance)
-
-    importance, below, headed = {}, Counter({element: own[element] * volume[element] for element in own}), set()
-    for element in reversed(page.elements):
-        if volume[element]:
-            n_styles = math.exp(nodes[element].style_entropy)
-            inherited = _ATTENUATION**n_styles if element.children else 1
-            importance[element] = (1 - inherited) * (1 - 1 / n_styles) + inherited * below[element] / volume[element]
-            below[element.parent] += importance[element] * volume[element]
-            volume[element.parent] += volume[element]
-            information[element.parent] += information[element]
-            if element in headed or (element.tag == "h1" and importance[element] >= bar):
-                headed |= {element, element.parent}
-
-    # The main branch follows the most information down from the root. It stays, however much template hangs on it.
-    root = page.elements[0]
-    kept, main_branch = {root}, {root}
-    for parent in page.elements:
-        branches = [child for child in parent.children if child in importance]
-        if parent not in kept or not branches:
-            continue
-        if parent in main_branch:
-            main = max(branches, key=information.get)
-            main_branch.add(main)
-            branches = [child for child in branches if child in headed or not _is_aside(child, main, information)]
-        kept.update(child for child in branches if child in main_branch or child in headed or importance[child] >= bar)
-    return {element for element in kept if own.get(element, 0) >= bar}
-
-
-def _is_aside(branch: Element, main: Element, information: Counter) -> bool:
-    """Whether a sibling of the main branch is a small thing of another kind, and not more of the same text."""
-    if branch.parent.in_article or main.tag in PROSE or information[branch] >= _SIDE_BRANCH_SHARE * information[main]:
-        return False
-    is_layout = main.label in ("div", "td", "tr") and bool(main.children)
-    return main.in_article or (branch.tag not in PROSE and (branch.label != main.label or is_layout))

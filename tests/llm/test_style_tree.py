@@ -19,6 +19,8 @@ LAYOUTS = {
         <h1>{{title}}</h1><p>{{first}}</p><p>{{second}}</p></div><div class=user_comments>{{comment}}</div></div>""",
     "unmarked": f"""<div class=k>{MENU}</div><div class=m><h2>{{title}}</h2><p>{{first}}</p><div class=q>Tell a friend!
         </div><p>{{second}}</p></div><div class=r>{{advert}}</div><div class=z>{prose(0, 150)}</div>""",
+    "discussed": """<div><h1>{title}</h1><p>{first}</p><p>{second}</p></div><h3>{advert}</h3><div>"""
+    + "<div><b>{advert}</b><p>{comment}</p></div>" * 5,
     "table": f"""<table><tr><td>Welcome to the site<tr><td>{MENU}<td><b>{{title}}</b><br>{{first}}<br><br>{{second}}
         <tr><td>Copyright by the site</table>""",
 }
@@ -39,6 +41,7 @@ CASES = {
         (None, "<form><label>Find</label><article>Short.</article></form>", "Short."),
         (None, "<div id=header><h1>The name of the site</h1></div><p>Short.", "Short."),
     ],
+    "short_lines": [(None, "<div><h1>A long headline</h1></div>" + "<p>ab" * 9, "A long headline" + " ab" * 9)],
     "only_template": [("https://UNMARKED.example:8080/", f"<div class=z>{prose(0, 150)}</div>", "")],
     "empty": [("http://a.example", None, ""), ("http://a.example", "", ""), (None, "<nav>Home</nav>", "")],
     "long_and_deep": [("http://long.example", "<div>" * 3_000 + prose(0, 100_000), prose(0, 100_000))],
