@@ -14,6 +14,7 @@ weighted by what the markup says of an element and by how much of its text is li
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -95,7 +96,8 @@ def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             identity = _hash(" ".join(text for element, text, _ in page.runs if element not in furniture))
             styles = {(nodes[element], " ".join(child.label for child in element.children)) for element in nodes}
             seen = [(node, True, _hash(style), 0, 0) for node, style in styles]
-            seen += [(nodes[element], False, _hash(text), len(text), linked) for element, text, linked in page.runs]
+            runs = Counter((nodes[element], text, linked) for element, text, linked in page.runs)
+            seen += [(node, False, _hash(text), n * len(text), n * linked) for (node, text, linked), n in runs.items()]
             sightings += [(row["address"], identity, *each) for each in seen]
         yield pa.record_batch(list(zip(*sightings)), names=[field.split()[0] for field in _SIGHTINGS.split(",")])
 
