@@ -2,7 +2,8 @@
 
 import json
 import os
-from functools import cached_property
+import re
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfmill.llm.arrays import binaries, bounds_of, ranges, raw_bytes
 from shelfmill.runtime import broadcast_object
@@ -18,7 +20,7 @@ from shelfmill.runtime import broadcast_object
 # Encoding this much text at once makes a pass over the remembered words cheap in comparison.
 SLICE_BYTES = 2**22
 _MAX_REMEMBERED_BYTES = 64 * 2**20
-_TEXTS_PER_CALL = 2048
+_WORDS_PER_CALL = 64
 
 
 def default_tokenizer_file() -> str:
@@ -38,20 +40,20 @@ def share_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broa
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated, followed by `end_id`.
 
-    A byte-level BPE tokenizer never merges across a space that follows a visible character. Texts are cut there,
-    and the ids of the pieces are remembered up to a bound in bytes. Any other tokenizer is given whole texts.
+    A byte-level BPE tokenizer never merges across the end of a word. Texts are cut there, and the ids of the words
+    are remembered up to a bound in bytes. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._definition, self._end_id = definition, end_id
-        self._cuts_at_spaces = _never_merges_words(json.loads(definition))
+        self._cuts_into_words = _never_merges_words(json.loads(definition))
         greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
-        ids, bounds = self._by_words(texts) if self._cuts_at_spaces else self._by_tokenizer(texts)
+        ids, bounds = self._by_words(texts) if self._cuts_into_words else self._whole(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     @cached_property
@@ -63,14 +65,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _by_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, self.dtype)], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            strings = texts.slice(first, _TEXTS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype))
-            lengths += map(len, encoded)
-        return np.concatenate(ids), bounds_of(lengths)
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [np.array(encode(text).ids, self.dtype) for text in texts.to_pylist()]
+        return np.concatenate([np.zeros(0, self.dtype), *ids]), bounds_of(list(map(len, ids)))
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = raw_bytes(texts)
@@ -92,32 +90,57 @@ class Encoder:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
 
-        ids, bounds = self._by_tokenizer(distinct.take(new))
+        ids, bounds = self._in_bundles(distinct.take(new))
         self._words = pa.concat_arrays([self._words, distinct.take(new)])
         self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
         self._ids = np.append(self._ids, ids)
         return slots
 
+    def _in_bundles(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of words. Many share one call, and are told apart by the lengths of their tokens."""
+        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        bundles = ([strings[first : first + _WORDS_PER_CALL]] for first in range(0, len(strings), _WORDS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode(bundle)[0].ids for bundle in bundles), self.dtype)
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), raw_bytes(words)[1])
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
+
     def _forget(self) -> None:
         self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, self.dtype), np.zeros(1, np.int64)
 
 
 def _never_merges_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the tokenizer splits by the usual byte-level pattern, and spells every byte with one character."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(
+            re.fullmatch(r"[\w<|>/\[\]-]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
+            for token in definition.get("added_tokens", [])
+        )
     )
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the spaces after a character that is certainly not white space."""
-    is_cut = np.zeros(len(data) + 1, bool)
+    """The bounds of the texts, and places in them where the byte-level pattern is certain to split."""
+    is_cut, before, here = np.zeros(len(data) + 1, bool), data[2:-1], data[3:]
+    is_letter = (data | 0x20) - ord("a") < 26
     # In UTF-8, white space beyond ASCII has two bytes beginning with C2, or three beginning with E1 to E3.
-    is_cut[3:-1] = (data[3:] == ord(" ")) & (data[2:-1] > ord(" ")) & (data[1:-2] != 0xC2) & (data[:-3] - 0xE1 > 2)
+    follows_visible = (before > ord(" ")) & (data[1:-2] != 0xC2) & (data[:-3] - 0xE1 > 2)
+    ends_line = follows_visible & (here == ord("\n"))
+    is_cut[3:-1] = ends_line | (follows_visible & (here == ord(" ")))
+    is_cut[3:-1] |= is_letter[2:-1] & ((here == ord(".")) | (here == ord(",")))
+    is_cut[4:-1] |= ends_line[:-1] & is_letter[4:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

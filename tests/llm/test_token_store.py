@@ -20,7 +20,7 @@ from tests.llm.support import BLANK, corpus, failing_once, prose
 from tests.support import assert_rows, frame
 
 TEXTS = dict(sorted((BLANK | {7: prose(0, 30_000)} | {10 * n: prose(n, 20) for n in range(40)}).items()))
-FRAGMENTS = [*" \n\t\xa0\x85 　\x1cé😀.'7", "  ", "word", " word", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\x85 　\x1cé😀.,'7", "  ", "word", " word", "'s", "<|endoftext|>"]
 CONTENT = np.random.default_rng(0).bytes(1_000)
 
 
