@@ -16,6 +16,9 @@ def byte_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 2**21, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of at most `max_bytes` of `column`. A longer value is a slice alone."""
+    # A worker outlives its tasks, and would otherwise keep the sum of what NumPy and Arrow have ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         _, offsets = raw_bytes(batch[column])
         first = 0

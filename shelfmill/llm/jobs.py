@@ -27,6 +27,18 @@ from shelfmill.sources.tables import spread_if_small, table_path
 
 STORED_END_ID = 0
 PACKED_END_ID = 1
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
+
+def as_corpus(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Corpus:
+    """`Corpus.of`, in a session that hands texts to Python in small batches unless it has been told otherwise.
+
+    Spark's own limit suits short rows. With documents it costs every task over 100 MB outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return Corpus.of(rows, id_column, text_column)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -109,4 +121,4 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 def _read_corpus(spark: SparkSession, data_dir: str, table: str, id_column: str, text_column: str) -> Corpus:
     rows = spread_if_small(read_input(spark, data_dir, table), table_path(data_dir, table), id_column)
-    return Corpus.of(rows, id_column, text_column)
+    return as_corpus(rows, id_column, text_column)
