@@ -12,11 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.llm.corpus import Corpus
 from shelfmill.llm.decontamination import drop_contaminated
 from shelfmill.llm.exact_dedup import drop_copies
 from shelfmill.llm.jaccard_join import drop_near_copies
-from shelfmill.llm.jobs import PACKED_END_ID, read_input, read_trusted
+from shelfmill.llm.jobs import PACKED_END_ID, as_corpus, read_input, read_trusted
 from shelfmill.llm.packing import pack_documents
 from shelfmill.llm.quality import drop_low_quality
 from shelfmill.llm.tokenizing import default_tokenizer_file
@@ -30,27 +29,27 @@ _FINISHED = "_COMMITTED"
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose perplexity is unlike that of the good ones in their language."""
-    return drop_low_quality(Corpus.of(docs), read_trusted(spark, sf_dir))
+    return drop_low_quality(as_corpus(docs), read_trusted(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents that differ only in white space."""
-    return drop_copies(Corpus.of(docs))
+    return drop_copies(as_corpus(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar documents."""
-    return drop_near_copies(Corpus.of(docs))
+    return drop_near_copies(as_corpus(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    return drop_contaminated(Corpus.of(docs), read_input(spark, sf_dir, "benchmark"))
+    return drop_contaminated(as_corpus(docs), read_input(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of full sequences, similar documents side by side."""
-    pieces = pack_documents(Corpus.of(docs), default_tokenizer_file(), PACKED_END_ID)
+    pieces = pack_documents(as_corpus(docs), default_tokenizer_file(), PACKED_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
