@@ -132,7 +132,8 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
     payload, is_revisit = ["payload_bytes", "payload_digest"], F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)
     originals = stored.select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"), *payload)
-    revisits = salted_join(records.where(is_revisit).drop(*payload), originals, ["original"])
+    # Spark takes the records to be as small as the list of their files, and would broadcast them.
+    revisits = salted_join(records.where(is_revisit).drop(*payload), originals.hint("merge"), ["original"])
     is_intact = (F.upper("declared") == F.concat(F.lit("SHA1:"), "payload_digest")).alias("is_intact")
     return stored.unionByName(revisits, allowMissingColumns=True).select(
         "record_id", "page_id", "url", "record_type", "refers_to", *payload, is_intact
