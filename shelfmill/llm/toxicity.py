@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.llm.arrays import bounds_of, byte_slices, mix, owners, ranges
@@ -25,8 +25,7 @@ from shelfmill.llm.corpus import Corpus, measured
 from shelfmill.llm.gru import Adam, Weights, initial_weights, run, sigmoid
 from shelfmill.llm.shingle_sets import shingles_of
 from shelfmill.llm.words import Words
-from shelfmill.operators.ordering import top_rows
-from shelfmill.runtime import broadcast_object
+from shelfmill.runtime import broadcast_object, materialize
 
 _WINDOW, _STRIDE = 48, 32
 _NGRAM_BYTES = 5
@@ -239,12 +238,18 @@ def draw_sample(corpus: Corpus, labels: DataFrame, training: Training) -> DataFr
     """doc_id, text and toxic. The documents are chosen by id and size, so that only their texts are ever moved."""
     verdicts = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(corpus.texts(), "doc_id", "left_semi")
-    order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-    drawn = corpus.texts().join(measured(top_rows(known, order, training.max_documents // 2, ["toxic"])), "doc_id")
-    size = F.octet_length("text")
-    used = F.sum(size).over(Window.partitionBy("toxic").orderBy("place"))
-    allowed = training.max_bytes // 2
-    return drawn.where(size <= allowed).withColumn("used", used).where(F.col("used") <= allowed)
+    shuffled = materialize(known).withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
+    clean, toxic = (
+        shuffled.where(F.col("toxic") == label).orderBy("draw").limit(training.max_documents // 2) for label in (0, 1)
+    )
+    size, allowed = F.octet_length("text").alias("n_bytes"), training.max_bytes // 2
+    drawn = materialize(corpus.texts().join(measured(clean.union(toxic)), "doc_id")).where(size <= allowed)
+
+    sizes = drawn.select("toxic", "draw", size).toArrow().to_pandas().sort_values("draw")
+    too_many = sizes[sizes.astype(np.int64).groupby("toxic")["n_bytes"].cumsum() > allowed]
+    for label, first_excess in too_many.groupby("toxic")["draw"].min().items():
+        drawn = drawn.where((F.col("toxic") != label) | (F.col("draw") < first_excess))
+    return drawn
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
