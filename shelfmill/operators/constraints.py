@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.logic import all_labels, all_of, any_of, first_label
 from shelfmill.functions.numbers import is_finite
+from shelfmill.operators.joins import star_join
 from shelfmill.operators.reshaping import long_form
 
 
@@ -111,6 +112,5 @@ def _value_problems(name: str, finite: Sequence[str]) -> dict[str, Column]:
 
 
 def _probe_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, Column]]:
-    for name, parent in parents.items():
-        rows = rows.join(parent.select(name, F.lit(True).alias(f"_has_{name}")), name, "left")
-    return rows, {name: F.isnotnull(name) & F.isnull(f"_has_{name}") for name in parents}
+    keys = {name: parent.select(name, F.lit(True).alias(f"_has_{name}")) for name, parent in parents.items()}
+    return star_join(rows, keys, "left"), {name: F.isnotnull(name) & F.isnull(f"_has_{name}") for name in parents}

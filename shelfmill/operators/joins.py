@@ -1,14 +1,14 @@
 """Joining many rows to a table of unknown size when a few keys may hold most of the rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmill.runtime import materialize_counted, materialize_measured, shuffle_tasks
+from shelfmill.runtime import materialize_measured, shuffle_tasks
 
 ROWS_PER_SALT = 100_000
 _SAMPLED_ROWS_PER_SALT = 100
@@ -82,25 +82,25 @@ def salted_join(
     rows of `table` are repeated for each. The sample only steers the work; the result is exact. Use this
     instead of a `Lookup` for a table that is known to grow with the rows.
     """
-    # Equal keys must hash alike on both sides, so they are hashed in the type in which they are compared.
-    keys = rows.select(*on).union(table.select(*on)).schema
-    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
-    rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-
-    hot_keys, n_hot_keys = materialize_counted(_hot_keys(rows, rows_per_salt))
-    if n_hot_keys == 0:
-        return rows.join(table, list(on), how).drop("_key_hash")
+    return _salted_joins(rows, [(table, list(on))], how, rows_per_salt)
 
-    n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(shuffle_tasks(rows.sparkSession)))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
+def star_join(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Join `rows` to stored tables, each on the column under which `dimensions` lists it.
 
-    # A row's partition, unlike a random number, is the same when its task is retried, and unlike a hash of
-    # the row it also separates identical copies.
-    left = salted(rows, F.spark_partition_id() % n_salts)
-    right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_key_hash", "_salt")
+    Spark knows the size of a stored table and broadcasts a small one, which costs no further job. The larger ones
+    get salted joins, for which one pass over `rows` finds the hot keys of all.
+    """
+    limit = _broadcast_limit(rows.sparkSession)
+    large = [key for key, table in dimensions.items() if not rows.isStreaming and _stored_bytes(table) > limit]
+    if large:
+        rows = _salted_joins(rows, [(dimensions[key], [key]) for key in large], how, rows_per_salt)
+    for key, table in dimensions.items():
+        if key not in large:
+            rows = rows.join(table, key, how)
+    return rows
 
 
 def null_safe_key(name: str, *columns: Column | str) -> dict[str, Column]:
@@ -112,20 +112,66 @@ def null_safe_key(name: str, *columns: Column | str) -> dict[str, Column]:
     return {f"{name}_hash": F.xxhash64(values), name: values}
 
 
-def _hot_keys(rows: DataFrame, rows_per_salt: int) -> DataFrame:
-    """_key_hash and _n_salts for the keys that a sample shows to need more than one salt."""
+def _salted_joins(
+    rows: DataFrame, joins: Sequence[tuple[DataFrame, list[str]]], how: str, rows_per_salt: int
+) -> DataFrame:
+    """Join each table on its columns of `rows`. All keys are sampled first, so no join is run to steer the next."""
+    key_hashes = [_key_hash(rows, table, on) for table, on in joins]
+    hot_keys, n_hot_keys = materialize_measured(
+        _hot_keys(rows, key_hashes, rows_per_salt),
+        **{f"join_{number}": F.count_if(F.col("_join") == number) for number in range(len(joins))},
+    )
+    for number, (table, on) in enumerate(joins):
+        if n_hot_keys[f"join_{number}"]:
+            own = hot_keys.where(F.col("_join") == number).drop("_join")
+            rows = _join_on_salts(rows, table, on, how, key_hashes[number], own)
+        else:
+            rows = rows.join(table, on, how)
+    return rows
+
+
+def _join_on_salts(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, key_hash: Column, hot_keys: DataFrame
+) -> DataFrame:
+    n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(shuffle_tasks(rows.sparkSession)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    # A row's partition, unlike a random number, is the same when its task is retried, and unlike a hash of
+    # the row it also separates identical copies.
+    left = salted(rows, F.spark_partition_id() % n_salts)
+    right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
+    """Equal keys must hash alike on both sides, so they are hashed in the type in which they are compared."""
+    keys = rows.select(*on).union(table.select(*on)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
+
+
+def _hot_keys(rows: DataFrame, key_hashes: Sequence[Column], rows_per_salt: int) -> DataFrame:
+    """_join, _key_hash and _n_salts for the keys that a sample shows to need more than one salt."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     return (
-        rows.select("_key_hash")
+        rows.select(F.array(*key_hashes).alias("_key_hashes"))
         .sample(fraction, seed=0)
-        .groupBy("_key_hash")
+        .select(F.posexplode("_key_hashes").alias("_join", "_key_hash"))
+        .groupBy("_join", "_key_hash")
         .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
-        .limit(_MAX_SALTED_KEYS)
+        .limit(_MAX_SALTED_KEYS * len(key_hashes))
     )
 
 
+def _stored_bytes(table: DataFrame) -> int:
+    """The size by which Spark decides on a broadcast. For a stored table it comes from the files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """About how much room a value takes in a row."""
     slot = F.lit(8).cast("long")

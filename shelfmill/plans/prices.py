@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.text import UNKNOWN
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import Lookup, star_join
 from shelfmill.operators.ordering import SortedRows, rank_table, sum_after, sum_before, top_rows
 from shelfmill.operators.quantiles import mark_middle, median
 from shelfmill.plans.star import CPU, DETAIL, GPU, Star
@@ -108,7 +108,7 @@ def type_mix(laptops: DataFrame) -> DataFrame:
 def component_prices(star: Star) -> DataFrame:
     """Laptops, mean and exact median price per processor brand, processor speed and graphics brand."""
     by = ["cpu_brand", "cpu_speed", "gpu_brand"]
-    equipped = star.laptops.join(star.dimensions[CPU], CPU.id).join(star.dimensions[GPU], GPU.id)
+    equipped = star_join(star.laptops, {dimension.id: star.dimensions[dimension] for dimension in (CPU, GPU)})
     counts = equipped.groupBy(*by, "price").agg(F.count("*").alias("n"))
     return (
         mark_middle(counts, by, "price", "n")

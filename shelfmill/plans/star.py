@@ -11,7 +11,7 @@ from shelfmill import schemas
 from shelfmill.functions.text import split_brand_model_speed, split_first_word, split_last_token
 from shelfmill.operators.constraints import enforce
 from shelfmill.operators.dimensions import Dimension, Members
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import Lookup, star_join
 from shelfmill.runtime import concurrently
 from shelfmill.sources.tables import read_table
 from shelfmill.sources.versioned import KeyedTable, Table
@@ -54,11 +54,8 @@ class Star:
         return {dimension.name: rows for dimension, rows in self.dimensions.items()} | {LAPTOP_TABLE: self.laptops}
 
     def with_parts(self, laptops: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the dimensions' parts. These are stored tables, so Spark knows whether it may broadcast them."""
-        joined = laptops
-        for key, dimension in self.parents.items():
-            joined = joined.join(dimension, key, how)
-        return joined.select(*laptops.columns, *PARTS)
+        """Add the dimensions' parts. Small dimensions are broadcast, and the hot ids of large ones are salted."""
+        return star_join(laptops, self.parents, how).select(*laptops.columns, *PARTS)
 
     def detail(self) -> DataFrame:
         """Every laptop with its dimensions' parts in place of their ids."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators import pair_sums
 from shelfmill.operators.intervals import range_join, summarise_ranges
-from shelfmill.operators.joins import Lookup, salted_join
+from shelfmill.operators.joins import Lookup, salted_join, star_join
 from shelfmill.operators.pair_sums import PairSums
 from tests.support import assert_rows, assert_same, frame, plan_of, rows_per_task, settings
 
@@ -56,6 +56,44 @@ def test_salting_spreads_identical_rows(spark, mostly_one_key, as_if_large):
         assert max(rows_per_task(joined.where("key = 7"))) <= 1_500
 
 
+@pytest.fixture
+def skewed_star(spark):
+    """Facts of which half share one cpu and a third one gpu, and dimensions that lack some ids and repeat one."""
+    facts = spark.range(6_000, numPartitions=8).selectExpr(
+        "id",
+        "if(id % 2 = 0, 7, id % 301) AS cpu",
+        "if(id % 3 = 0, 9, nullif(id % 211, 5)) AS gpu",
+        "id % 199 AS screen",
+    )
+    ids = spark.range(190).union(spark.range(11, 12))
+    return facts, {key: ids.selectExpr(f"id AS {key}", f"-id AS {key}_part") for key in ("cpu", "gpu", "screen")}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_star_join_equals_plain_joins(skewed_star, at_any_size, how):
+    expected, dimensions = skewed_star
+    for key, dimension in dimensions.items():
+        expected = expected.join(dimension, key, how)
+    assert_same(star_join(*skewed_star, how, rows_per_salt=200), expected)
+
+
+def test_a_star_join_spreads_the_hot_id_of_a_later_dimension(spark, skewed_star, as_if_large):
+    facts, dimensions = skewed_star
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = star_join(facts, {key: dimensions[key] for key in ("gpu", "cpu")}, "left", rows_per_salt=200)
+        assert max(rows_per_task(joined.where("cpu = 7"))) <= 1_500
+
+
+@pytest.mark.parametrize(("broadcast_limit", "n_passes"), [("10m", 0), ("-1", 1)])
+def test_hot_ids_take_one_pass_at_most(spark, skewed_star, broadcast_limit, n_passes):
+    facts, dimensions = skewed_star
+    n_read = spark.sparkContext.accumulator(0)
+    counted = facts.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), facts.schema)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        star_join(counted, dimensions, rows_per_salt=200)
+    assert n_read.value == n_passes * 6_000
+
+
 def random_ranges(rng, candidates):
     ends = [None, *candidates]
     return list({(rng.choice(ends), rng.choice(ends)) for _ in range(120)})
