@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import Lookup, join_lookups
 from shelfmill.operators.ordering import SortedRows, max_before, sum_before
 from shelfmill.runtime import materialize_measured
 
@@ -53,10 +53,15 @@ class Dimension:
         """Add first_id to the stored rows: the least id under which the same member is stored."""
         return stored.join(stored.groupBy(*self.parts).agg(F.min(self.id).alias("first_id")), list(self.parts))
 
-    def encode(self, rows: DataFrame, text_ids: Mapping[str, Lookup]) -> DataFrame:
-        """Replace the source column by its id among `Members.text_ids`, which is null if the text has none."""
-        own = text_ids[self.source].subset(self.owns_row(), "text", "id").renamed(text=self.source, id=self.id)
-        return own.join(rows, [self.source]).drop(self.source)
+    def own_ids(self, text_ids: Mapping[str, Lookup]) -> Lookup:
+        """This dimension's part of `Members.text_ids`, under the names of its source and id columns."""
+        return text_ids[self.source].subset(self.owns_row(), "text", "id").renamed(text=self.source, id=self.id)
+
+
+def encode(rows: DataFrame, dimensions: Collection[Dimension], text_ids: Mapping[str, Lookup]) -> DataFrame:
+    """Replace each dimension's source column by its id among `Members.text_ids`, which is null if the text has none."""
+    lookups = {dimension.source: dimension.own_ids(text_ids) for dimension in dimensions}
+    return join_lookups(rows, lookups).drop(*lookups)
 
 
 def distinct_texts(rows: DataFrame, dimensions: Collection[Dimension]) -> Lookup:

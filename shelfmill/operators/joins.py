@@ -95,14 +95,23 @@ def star_join(
     """
     limit = _broadcast_limit(rows.sparkSession)
     large = [key for key, table in dimensions.items() if not rows.isStreaming and _stored_bytes(table) > limit]
-    if large:
-        rows = _salted_joins(rows, [(dimensions[key], [key]) for key in large], how, rows_per_salt)
+    rows = _salted_joins(rows, [(dimensions[key], [key]) for key in large], how, rows_per_salt)
     for key, table in dimensions.items():
         if key not in large:
             rows = rows.join(table, key, how)
     return rows
 
 
+def join_lookups(rows: DataFrame, lookups: Mapping[str, Lookup], how: str = "left") -> DataFrame:
+    """`star_join` for derived tables. A chain of `Lookup.join` would run the earlier joins again for every sample."""
+    large = [key for key, lookup in lookups.items() if not rows.isStreaming and not lookup.is_small]
+    rows = _salted_joins(rows, [(lookups[key].rows.hint("merge"), [key]) for key in large], how, ROWS_PER_SALT)
+    for key, lookup in lookups.items():
+        if key not in large:
+            rows = lookup.join(rows, [key], how)
+    return rows
+
+
 def null_safe_key(name: str, *columns: Column | str) -> dict[str, Column]:
     """Two key columns that are equal exactly if all `columns` are, with null equal to null.
 
@@ -116,6 +125,8 @@ def _salted_joins(
     rows: DataFrame, joins: Sequence[tuple[DataFrame, list[str]]], how: str, rows_per_salt: int
 ) -> DataFrame:
     """Join each table on its columns of `rows`. All keys are sampled first, so no join is run to steer the next."""
+    if not joins:
+        return rows
     key_hashes = [_key_hash(rows, table, on) for table, on in joins]
     hot_keys, n_hot_keys = materialize_measured(
         _hot_keys(rows, key_hashes, rows_per_salt),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmill import schemas
 from shelfmill.functions.logic import holds
 from shelfmill.operators.intervals import range_join, summarise_ranges, value_span
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import Lookup, join_lookups
 from shelfmill.operators.neighbours import neighbour_table
 from shelfmill.operators.ordering import SortedRows, min_after, number_rows
 from shelfmill.operators.pair_sums import PairSums
@@ -158,7 +158,7 @@ class Inventory:
 
         level = F.when(kind == "price", F.col("at")).when(kind == "above", F.col("above")).otherwise(F.col("at_least"))
         answers = (
-            spendable.join(self._with_neighbours(about_prices.distinct(), neighbours), ["amount"])
+            self._with_neighbours(about_prices.distinct(), neighbours, amount=spendable)
             .select("request_id", "kind", "possible", level["first_id"].alias("first_id"), "at_most.last_id")
             .unionByName(stocked.join(about_ids.distinct(), ["laptop_id"]), allowMissingColumns=True)
         )
@@ -206,12 +206,12 @@ class Inventory:
         return neighbour_table(self._levels.rows.drop("n_laptops"), "price", bounds)
 
     @staticmethod
-    def _with_neighbours(requests: DataFrame, neighbours: Lookup) -> DataFrame:
-        """Add the price levels `at`, `above` and `at_least` min_price, and that `at_most` max_price."""
-        upper = neighbours.renamed(probe="max_price").join(requests, ["max_price"])
-        upper = upper.select(*requests.columns, F.coalesce("at", "below").alias("at_most"))
-        both = neighbours.renamed(probe="min_price").join(upper, ["min_price"])
-        return both.withColumn("at_least", F.coalesce("at", "above"))
+    def _with_neighbours(requests: DataFrame, neighbours: Lookup, **others: Lookup) -> DataFrame:
+        """Add the price levels `at`, `above` and `at_least` min_price, that `at_most` max_price, and `others`."""
+        lower = neighbours.renamed(probe="min_price")
+        upper = neighbours.renamed(probe="max_price", below="below_max", at="at_max", above="above_max")
+        both = join_lookups(requests, {"min_price": lower, "max_price": upper, **others})
+        return both.withColumns({"at_least": F.coalesce("at", "above"), "at_most": F.coalesce("at_max", "below_max")})
 
 
 def run_requests(inventory: Inventory, requests: DataFrame, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill import schemas
-from shelfmill.operators.dimensions import distinct_texts
+from shelfmill.operators.dimensions import distinct_texts, encode
 from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import latest_per_key
 from shelfmill.operators.profiling import quality_report
@@ -67,8 +67,7 @@ def last_laptops(
     if not all(ids.is_small for ids in text_ids.values()):
         # A salted join looks at its rows twice.
         latest = materialize(latest)
-    for dimension in DIMENSIONS:
-        latest = dimension.encode(latest, text_ids)
+    latest = encode(latest, DIMENSIONS, text_ids)
     measures = {"inches": F.round("inches", 2), "weight_kg": weight_kg(), "price": F.round("price_euros", 2)}
     return tidy(latest, rules).withColumns(measures).select(*per, *schemas.LAPTOP.names, "row_no")
 

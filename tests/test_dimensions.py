@@ -3,7 +3,7 @@
 import random
 
 from shelfmill import schemas
-from shelfmill.operators.dimensions import Members, distinct_texts
+from shelfmill.operators.dimensions import Members, distinct_texts, encode
 from shelfmill.plans.star import GPU, SCREEN
 from tests.support import assert_rows, frame
 
@@ -25,5 +25,5 @@ def test_new_members_count_on_from_the_greatest_stored_id(spark, at_any_size):
     assert members.has_new(GPU) and not members.has_new(SCREEN)
 
     text_ids = members.text_ids()
-    encoded = SCREEN.encode(GPU.encode(listings, text_ids), text_ids)
+    encoded = encode(listings, [GPU, SCREEN], text_ids)
     assert_rows(encoded, [(n, new_ids.get(chip, 3), -9) for n, chip in enumerate(chips)] + [(-1, None, -9)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators import pair_sums
 from shelfmill.operators.intervals import range_join, summarise_ranges
-from shelfmill.operators.joins import Lookup, salted_join, star_join
+from shelfmill.operators.joins import Lookup, join_lookups, salted_join, star_join
 from shelfmill.operators.pair_sums import PairSums
 from tests.support import assert_rows, assert_same, frame, plan_of, rows_per_task, settings
 
@@ -69,12 +69,17 @@ def skewed_star(spark):
     return facts, {key: ids.selectExpr(f"id AS {key}", f"-id AS {key}_part") for key in ("cpu", "gpu", "screen")}
 
 
+def join_as_lookups(facts, dimensions, how="inner"):
+    return join_lookups(facts, {key: Lookup.of(table) for key, table in dimensions.items()}, how)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_star_join_equals_plain_joins(skewed_star, at_any_size, how):
     expected, dimensions = skewed_star
     for key, dimension in dimensions.items():
         expected = expected.join(dimension, key, how)
     assert_same(star_join(*skewed_star, how, rows_per_salt=200), expected)
+    assert_same(join_as_lookups(*skewed_star, how), expected)
 
 
 def test_a_star_join_spreads_the_hot_id_of_a_later_dimension(spark, skewed_star, as_if_large):
@@ -85,12 +90,13 @@ def test_a_star_join_spreads_the_hot_id_of_a_later_dimension(spark, skewed_star,
 
 
 @pytest.mark.parametrize(("broadcast_limit", "n_passes"), [("10m", 0), ("-1", 1)])
-def test_hot_ids_take_one_pass_at_most(spark, skewed_star, broadcast_limit, n_passes):
+@pytest.mark.parametrize("join", [star_join, join_as_lookups])
+def test_hot_ids_take_one_pass_at_most(spark, skewed_star, join, broadcast_limit, n_passes):
     facts, dimensions = skewed_star
     n_read = spark.sparkContext.accumulator(0)
     counted = facts.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), facts.schema)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        star_join(counted, dimensions, rows_per_salt=200)
+        join(counted, dimensions)
     assert n_read.value == n_passes * 6_000
 
 
