@@ -55,11 +55,15 @@ def train_price_model(star: Star) -> DataFrame:
     return fit_effects(_training_rows(star), label, _PRICE_FEATURES, refinement="product")
 
 
-def estimate_prices(model: DataFrame, laptops: DataFrame, star: Star) -> DataFrame:
-    """The distinct rows with predicted_price, in whole cents and always positive. Their own prices play no part."""
-    scored = with_prediction(describe(laptops, star), model, [*_PRICE_FEATURES, "product"], laptops.columns)
+def estimate_prices(model: DataFrame, laptops: DataFrame, star: Star, keep: list[str] | None = None) -> DataFrame:
+    """The distinct rows with predicted_price, in whole cents and always positive. Their own prices play no part.
+
+    A row is repeated for each feature while it is scored, so it pays to `keep` only the columns that are needed.
+    """
+    keep = keep or laptops.columns
+    scored = with_prediction(describe(laptops, star), model, [*_PRICE_FEATURES, "product"], keep)
     predicted = F.greatest(F.round(F.exp(F.least("prediction", F.lit(_MAX_LOG_PRICE))), 2), F.lit(_ONE_CENT))
-    return scored.select(*laptops.columns, predicted.alias("predicted_price"))
+    return scored.select(*keep, predicted.alias("predicted_price"))
 
 
 def train_type_model(star: Star, hash_slots: int = HASH_SLOTS) -> PipelineModel:
@@ -116,8 +120,8 @@ def predict_price(spark: SparkSession, data_dir: str, output: str | None = None)
     """A fair price for every pending change. The model is kept, and its error on unseen laptops reported."""
     star, output = Star.read(spark, data_dir), output or fresh_folder(spark, "price-model")
     model = publish(train_price_model(star), f"{output}/models/price")
-    estimates = estimate_prices(model, read_table(spark, data_dir, "laptop_changes"), star)
-    scored = materialize(estimates.select("change_id", "laptop_id", "price", "predicted_price"))
+    changes = read_table(spark, data_dir, "laptop_changes")
+    scored = materialize(estimate_prices(model, changes, star, keep=["change_id", "laptop_id", "price"]))
     report(price_errors(scored, star), output, "price_errors")
     return scored.drop("price")
 
