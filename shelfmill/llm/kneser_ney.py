@@ -4,18 +4,17 @@ An n-gram is one integer, 16 bits to a token. Its shard has one digit for each t
 holds whole contexts and can normalise them alone, and all its n-grams back off into the one shard of the next lower
 order that lacks the oldest digit. The digits get more values as the training text grows, which keeps shards small.
 
-To score texts, their n-grams are dealt to the shards and joined with the counts there, and a sum per document comes
-back. A shard that is asked more than others is split among tasks by adaptive execution.
+To score texts, their n-grams and their rare words (`lexicon`) are dealt to the shards and joined with the counts there,
+and a sum per document comes back. A shard that is asked more than others is split among tasks by adaptive execution.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,27 +26,15 @@ from shelfmill.llm.arrays import (
     byte_slices,
     deal,
     gather,
-    owners,
     pack,
     ranges,
     runs_of,
     unpack,
 )
 from shelfmill.llm.files import Inboxes
-from shelfmill.llm.words import Words
-
-# Tokens that are no words of the vocabulary. An unknown word stands as its shape: the kinds of its first and last
-# byte. A word that repeats the one before it stands as the length of that run so far, which no n-gram could see.
-BEGIN, END = range(2)
-_LONGEST_RUN = 16
-_FIRST_SHAPE = END + _LONGEST_RUN + 1
-_BYTE_KINDS = (range(97, 123), range(65, 91), range(48, 58), range(128, 256), b".", b",", b"!?:;")
-_N_KINDS = len(_BYTE_KINDS) + 1
-_FIRST_WORD = _FIRST_SHAPE + _N_KINDS**2
-MAX_WORDS = 2**15 - _FIRST_WORD
+from shelfmill.llm.lexicon import BEGIN, END, MAX_TOKEN_WORDS, SLICE_BYTES, Lexicon, Reading
 
 _TOKEN_BITS = 16
-_SLICE_BYTES = 2**22
 _WORDS_PER_SHARD = 1_000_000
 # Discounts of the counts 1, 2 and more, for a training text too small to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -57,46 +44,41 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 class NgramModel:
     """`counts` and `discounts` are by order. Below the highest, a count is the number of distinct predecessors."""
 
-    vocabulary: Broadcast
+    lexicon: Lexicon
     order: int
     digit_bits: int
     counts: dict[int, Inboxes]
     discounts: dict[int, tuple[float, ...]]
 
     @classmethod
-    def train(cls, texts: DataFrame, order: int = 3, max_words: int = MAX_WORDS) -> "NgramModel":
-        """Count all n-grams of all `texts` (text, never null). None is pruned.
+    def train(cls, texts: DataFrame, order: int = 3, token_words: int = MAX_TOKEN_WORDS) -> "NgramModel":
+        """Count all words and n-grams of all `texts` (text, never null). None is pruned.
 
-        Words are the runs between white space, as they are. The vocabulary is the `max_words` commonest of those
-        that occur twice or more.
+        Words are the runs between white space, as they are. See `Lexicon.count` for `token_words`.
         """
-        if not 1 <= order <= 64 // _TOKEN_BITS or not 0 <= max_words <= MAX_WORDS:
-            raise ValueError(f"order must be from 1 to {64 // _TOKEN_BITS}, and max_words at most {MAX_WORDS}")
+        if not 1 <= order <= 64 // _TOKEN_BITS:
+            raise ValueError(f"order must be from 1 to {64 // _TOKEN_BITS}")
         spark, texts = texts.sparkSession, texts.select("text")
-        frequencies = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        # The null word counts all words, so it comes first.
-        commonest = frequencies.where("n > 1").orderBy(F.desc("n"), "word").limit(max_words + 1).collect()
-        vocabulary = spark.sparkContext.broadcast(pd.Index([row.word for row in commonest[1:]], np.int64))
-        n_shards = commonest[0].n // _WORDS_PER_SHARD if commonest else 0
+        lexicon = Lexicon.count(texts, token_words)
+        n_shards = lexicon.n_words // _WORDS_PER_SHARD
         digit_bits = min(-(-n_shards.bit_length() // max(order - 1, 1)), _TOKEN_BITS)
 
         counts, discounts = {}, {}
-        partial_counts = texts.mapInArrow(partial(_count_ngrams, vocabulary, order, digit_bits), PACKS)
+        partial_counts = texts.mapInArrow(partial(_count_ngrams, lexicon, order, digit_bits), PACKS)
         for n in range(order, 0, -1):
             merged = partial_counts.groupBy("address").applyInArrow(_merge, f"{PACKS}, rare array<long>")
             counts[n] = Inboxes.deliver(merged, grouped=True)
             shards = counts[n].rows(spark)
             discounts[n] = _discounts(shards.agg(*(F.sum(F.col("rare")[i]) for i in range(4))).first())
             partial_counts = shards.select("pack").mapInArrow(partial(_count_suffixes, n - 1, digit_bits), PACKS)
-        return cls(vocabulary, order, digit_bits, counts, discounts)
-
-    @property
-    def n_tokens(self) -> int:
-        """How many tokens can be predicted: all but BEGIN."""
-        return _FIRST_WORD + len(self.vocabulary.value) - 1
+        return cls(lexicon, order, digit_bits, counts, discounts)
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
-        """doc_id, n_words and perplexity for all `texts` (doc_id, text). The end of a text is predicted too."""
+        """doc_id, n_words, perplexity and token_perplexity for all `texts` (doc_id, text).
+
+        The first is that of the words themselves. The second is that of their tokens, and so doesn't ask which rare
+        word stands in a place. The end of a text is predicted too.
+        """
         sums = (
             texts.select("doc_id", "text", F.spark_partition_id().alias("sender"))
             .mapInArrow(self._ask, PACKS)
@@ -104,35 +86,58 @@ class NgramModel:
             .sortWithinPartitions("address")
             .mapInArrow(self._answer, PACKS)
             .groupBy("address")
-            .applyInArrow(_add_up, "doc_id long, n_tokens long, log_probability double")
+            .applyInArrow(_add_up, "doc_id long, n_tokens long, of_words double, of_tokens double")
         )
         return sums.groupBy("doc_id").agg(
             (F.sum("n_tokens") - 1).alias("n_words"),
-            F.exp(-F.sum("log_probability") / F.sum("n_tokens")).alias("perplexity"),
+            F.exp(-F.sum("of_words") / F.sum("n_tokens")).alias("perplexity"),
+            F.exp(-F.sum("of_tokens") / F.sum("n_tokens")).alias("token_perplexity"),
         )
 
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, _SLICE_BYTES):
-            ngrams, lengths = _ngrams(self.vocabulary.value, batch["text"], self.order)
-            sender, doc_ids = batch["sender"][:1].to_numpy(), batch["doc_id"].to_numpy()
-            doc, requests = owners(lengths), {}
-            for shard, at in by_address(_shards(ngrams, self.order, self.digit_bits)):
-                runs = runs_of(doc[at])
-                id_gaps = np.diff(doc_ids[doc[at[runs[:-1]]]], prepend=0)
-                requests[shard] = pack(sender, id_gaps, np.diff(runs), *_shorten(ngrams[at], self.order))
-            yield as_packs(requests)
+        """Requests for n-grams go to the addresses from 0 up, and those for words to the addresses from -1 down."""
+        for batch in byte_slices(batches, SLICE_BYTES):
+            sender, doc_ids = batch["sender"][0].as_py(), batch["doc_id"].to_numpy()
+            reading = self.lexicon.read(batch["text"])
+            yield as_packs(dict(self._word_requests(sender, doc_ids, reading)))
+            ngrams, docs = _ngrams(reading, self.order), np.repeat(doc_ids, reading.n_words + 1)
+            dealt = by_address(_shards(ngrams, self.order, self.digit_bits))
+            yield as_packs({to: _request(sender, docs[at], *_shorten(ngrams[at], self.order)) for to, at in dealt})
+
+    def _word_requests(self, sender: int, doc_ids: np.ndarray, reading: Reading) -> Iterator[tuple[int, bytes]]:
+        """Broadcast words are scored here, and their sums pass through an address beyond the shards."""
+        lexicon, docs, rare = self.lexicon, np.repeat(doc_ids, reading.n_words), np.flatnonzero(reading.is_rare)
+        near, far = rare[reading.places[rare] >= 0], rare[reading.places[rare] < 0]
+        shards, fingerprints = lexicon.locate(reading.words[far])
+        for shard, at in by_address(shards):
+            yield ~shard, _request(sender, docs[far[at]], fingerprints[at])
+        if len(near):
+            logs = lexicon.log_probabilities(reading.words[near], lexicon.common.value.to_numpy()[reading.places[near]])
+            firsts = runs_of(docs[near])[:-1]
+            yield ~(lexicon.n_shards + sender), _request(sender, docs[near[firsts]], np.add.reduceat(logs, firsts))
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(self.order)(lambda n, shard: _Shard(self.counts[n].read(shard), self.discounts[n]))
+        load_words = lru_cache(1)(self.lexicon.load)
         for batch in batches:
-            for shard, request in zip(batch["address"].to_pylist(), batch["pack"]):
-                (sender,), id_gaps, lengths, *shortened = unpack(request.as_py())
-                ngrams, probabilities = _lengthen(shortened), 1 / self.n_tokens
-                for n in range(1, self.order + 1):
-                    own_shard = load(n, shard % 2 ** (self.digit_bits * (n - 1)))
-                    probabilities = own_shard.interpolate(_last(ngrams, n), probabilities)
-                sums = np.add.reduceat(np.log(probabilities), bounds_of(lengths)[:-1])
-                yield as_packs({int(sender): pack(id_gaps, lengths, sums.astype(np.float32))})
+            for address, request in zip(batch["address"].to_pylist(), batch["pack"]):
+                (sender,), id_gaps, lengths, *asked = unpack(request.as_py())
+                if address >= 0:
+                    logs = self._log_probabilities(_lengthen(asked), address, load)
+                elif ~address < self.lexicon.n_shards:
+                    counts = load_words(~address).reindex(asked[0], fill_value=0).to_numpy()
+                    logs = self.lexicon.log_probabilities(asked[0], counts)
+                else:
+                    (logs,) = asked
+                sums = np.add.reduceat(logs, bounds_of(lengths)[:-1])
+                yield as_packs({int(sender): pack(id_gaps, lengths * (address >= 0), sums.astype(np.float32))})
+
+    def _log_probabilities(self, ngrams: np.ndarray, shard: int, load: Callable[[int, int], "_Shard"]) -> np.ndarray:
+        probabilities = 1 / self.lexicon.n_tokens
+        for n in range(1, self.order + 1):
+            own_shard = load(n, shard % 2 ** (self.digit_bits * (n - 1)))
+            probabilities = own_shard.interpolate(_last(ngrams, n), probabilities)
+        return np.log(probabilities)
 
 
 class _Shard:
@@ -153,32 +158,22 @@ class _Shard:
         return self._kept[self._ngrams.get_indexer(ngrams)] + left * lower_order
 
 
-def tokens_of(vocabulary: pd.Index, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The token of every word, end to end, and the number of words in each text."""
-    words = Words.of(texts)
-    hashes = words.hashes().view(np.int64)
-    kinds = np.full(256, len(_BYTE_KINDS), np.uint8)
-    for kind, members in enumerate(_BYTE_KINDS):
-        kinds[list(members)] = kind
-    shapes = _FIRST_SHAPE + _N_KINDS * kinds[words.data[words.starts]] + kinds[words.data[words.ends - 1]]
-    places = vocabulary.get_indexer(hashes)
-    tokens = np.where(places < 0, shapes, _FIRST_WORD + places)
-    repeats = np.setdiff1d(np.flatnonzero(hashes[1:] == hashes[:-1]) + 1, words.bounds)
-    run_lengths = np.diff(runs_of(repeats - np.arange(len(repeats))))
-    tokens[repeats] = END + np.minimum(ranges(1, run_lengths), _LONGEST_RUN)
-    return tokens, words.counts
-
-
-def _ngrams(vocabulary: pd.Index, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends in each word and in each text's end, and how many each text has."""
-    tokens, n_words = tokens_of(vocabulary, texts)
+def _request(sender: int, docs: np.ndarray, *asked: np.ndarray) -> bytes:
+    """`docs` names the document of each thing that is `asked`, and is sent as runs."""
+    runs = runs_of(docs)
+    return pack(np.array([sender]), np.diff(docs[runs[:-1]], prepend=0), np.diff(runs), *asked)
+
+
+def _ngrams(reading: Reading, order: int) -> np.ndarray:
+    """The n-gram that ends in each word and in each text's end."""
+    tokens, n_words = reading.tokens, reading.n_words
     firsts = bounds_of(n_words + order)[:-1] + order - 1
-    padded = np.full(len(tokens) + order * len(texts), BEGIN, np.int64)
+    padded = np.full(len(tokens) + order * len(n_words), BEGIN, np.int64)
     padded[ranges(firsts, n_words)], padded[firsts + n_words] = tokens, END
     ngrams = padded.copy()
     for back in range(1, order):
         ngrams[back:] |= padded[:-back] << (_TOKEN_BITS * back)
-    return ngrams[padded != BEGIN], n_words + 1
+    return ngrams[padded != BEGIN]
 
 
 def _last(ngrams: np.ndarray, n: int) -> np.ndarray:
@@ -209,18 +204,11 @@ def _lengthen(shortened: list[np.ndarray]) -> np.ndarray:
     return ngrams
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in byte_slices(batches, _SLICE_BYTES):
-        words, counts = np.unique(Words.of(batch["text"]).hashes().view(np.int64), return_counts=True)
-        yield pa.record_batch({"word": words, "n": counts})
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [counts.sum()]})
-
-
 def _count_ngrams(
-    vocabulary: Broadcast, order: int, digit_bits: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Lexicon, order: int, digit_bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in byte_slices(batches, _SLICE_BYTES):
-        yield _deal_counts(_ngrams(vocabulary.value, batch["text"], order)[0], order, digit_bits)
+    for batch in byte_slices(batches, SLICE_BYTES):
+        yield _deal_counts(_ngrams(lexicon.read(batch["text"]), order), order, digit_bits)
 
 
 def _count_suffixes(order: int, digit_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,5 +244,12 @@ def _discounts(rare: tuple[int | None, ...]) -> tuple[float, ...]:
 def _add_up(answers: pa.Table) -> pa.Table:
     parts = [unpack(answer.as_py()) for answer in answers["pack"]]
     doc_ids, docs = np.unique(np.concatenate([np.cumsum(id_gaps) for id_gaps, _, _ in parts]), return_inverse=True)
-    n_tokens, sums = (np.bincount(docs, np.concatenate([part[i] for part in parts])) for i in (1, 2))
-    return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens.astype(np.int64), "log_probability": sums})
+    n_tokens, sums = (np.concatenate([part[i] for part in parts]) for i in (1, 2))
+    return pa.table(
+        {
+            "doc_id": doc_ids,
+            "n_tokens": np.bincount(docs, n_tokens).astype(np.int64),
+            "of_words": np.bincount(docs, sums),
+            "of_tokens": np.bincount(docs, sums * (n_tokens > 0)),
+        }
+    )

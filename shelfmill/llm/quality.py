@@ -5,16 +5,18 @@ Each language gets its own threshold, because the model knows some languages bet
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmill.functions.logic import all_of
 from shelfmill.llm.corpus import Corpus, is_held_out
 from shelfmill.llm.kneser_ney import NgramModel
 from shelfmill.operators.joins import Lookup
 from shelfmill.runtime import materialize
 
-# Every document is forgiven this many nats, about two unheard-of words, so that an address doesn't sink a short one.
-_FORGIVEN_SURPRISE = 30
+# The perplexities that are judged, and the nats that every document is forgiven in each: two or three unheard-of
+# words, so that an address doesn't sink a short one.
+_FORGIVEN_SURPRISE = {"perplexity": 60, "token_perplexity": 30}
 
 
 def judge_quality(
@@ -25,7 +27,10 @@ def judge_quality(
     quantile: float = 0.99,
     margin: float = 2.0,
 ) -> DataFrame:
-    """doc_id, lang, n_words, perplexity, max_perplexity and kept for every document.
+    """doc_id, lang, n_words, perplexity, token_perplexity, their max_ columns, and kept for every document.
+
+    A document is kept if both `NgramModel.perplexities` are within their thresholds. That of the words exposes
+    gibberish and foreign text. That of the tokens exposes broken prose, which many rare words would drown out.
 
     `trusted` has the doc_id of documents known to be good, and the model is trained on four fifths of them. A
     language's threshold is `margin` times the `quantile` of the perplexities of its other trusted documents, which the
@@ -45,27 +50,38 @@ def judge_quality(
     languages = corpus.texts(lang=F.col(language_column).cast("string")).drop("text")
     scored = materialize(
         model.perplexities(corpus.texts())
-        .withColumn("perplexity", F.when(F.col("n_words") > 0, F.col("perplexity")))
         .join(languages, "doc_id")
         .join(trusted_ids.where(is_held_out()).withColumn("is_standard", F.lit(True)), "doc_id", "left")
-        .withColumns({"language": F.array("lang"), "level": F.round(F.log("perplexity"), 3)})
-    )
-    # Rounded logarithms take few distinct values, so every task reduces its part of a language to a small histogram.
-    usual = F.coalesce(
-        F.percentile(F.when(F.col("is_standard"), F.col("level")), quantile), F.percentile("level", quantile)
+        .withColumns({name: F.when(F.col("n_words") > 0, F.col(name)) for name in _FORGIVEN_SURPRISE})
+        .withColumn("language", F.array("lang"))
     )
-    judged = Lookup.of(scored.groupBy("language").agg(usual.alias("usual"))).join(scored, ["language"])
-    highest = F.col("usual") + math.log(margin) + F.try_divide(F.lit(_FORGIVEN_SURPRISE), "n_words")
+    usual = scored.groupBy("language").agg(*(_usual(name, quantile) for name in _FORGIVEN_SURPRISE))
+    highest = {
+        name: F.col(f"usual_{name}") + math.log(margin) + F.try_divide(F.lit(forgiven), "n_words")
+        for name, forgiven in _FORGIVEN_SURPRISE.items()
+    }
+    judged = Lookup.of(usual).join(scored, ["language"])
     return judged.select(
         "doc_id",
         "lang",
         "n_words",
-        "perplexity",
-        F.exp(highest).alias("max_perplexity"),
-        F.coalesce(F.col("level") <= highest, F.lit(False)).alias("kept"),
+        *highest,
+        *(F.exp(level).alias(f"max_{name}") for name, level in highest.items()),
+        F.coalesce(all_of(_level(name) <= level for name, level in highest.items()), F.lit(False)).alias("kept"),
     )
 
 
 def drop_low_quality(corpus: Corpus, trusted: DataFrame, language_column: str = "lang") -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
     return corpus.without(judge_quality(corpus, trusted, language_column).where(~F.col("kept")))
+
+
+def _level(perplexity: str) -> Column:
+    """Rounded logarithms take few distinct values, so every task reduces its part of a language to a histogram."""
+    return F.round(F.log(perplexity), 3)
+
+
+def _usual(perplexity: str, quantile: float) -> Column:
+    level = _level(perplexity)
+    of_trusted = F.percentile(F.when(F.col("is_standard"), level), quantile)
+    return F.coalesce(of_trusted, F.percentile(level, quantile)).alias(f"usual_{perplexity}")

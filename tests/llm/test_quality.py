@@ -2,13 +2,15 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
-from shelfmill.llm import kneser_ney
-from shelfmill.llm.kneser_ney import BEGIN, END, NgramModel, tokens_of
+from shelfmill.llm import kneser_ney, lexicon
+from shelfmill.llm.kneser_ney import NgramModel
+from shelfmill.llm.lexicon import BEGIN, END, FIRST_SHAPE, FIRST_WORD
 from shelfmill.llm.quality import judge_quality
 from tests.llm.support import BLANK, WORDS, corpus, prose
 from tests.support import frame
@@ -38,7 +40,8 @@ def textbook_model(counts, n_tokens):
     discounts = [0, 0.5, 1, 1.5]
     if n[1] and n[2] and n[3] and n[4]:
         y = n[1] / (n[1] + 2 * n[2])
-        discounts = [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+        estimates = [1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+        discounts = [0, *estimates] if min(estimates) > 0 else discounts
     following = defaultdict(list)
     for ngram, count in counts.items():
         following[ngram[:-1]].append(count)
@@ -51,28 +54,67 @@ def textbook_model(counts, n_tokens):
     return probability
 
 
-@pytest.mark.parametrize(("order", "words_per_shard"), [(2, 10**6), (3, 300), (4, 1_000)])
+def rare_word_model(counts, token_of):
+    """The probability of a word among those that stand as the same token, by absolute discounting."""
+    by_token = defaultdict(list)
+    for word, count in counts.items():
+        by_token[token_of(word)].append(count)
+
+    def probability(word):
+        seen = by_token[token_of(word)]
+        return (max(counts[word] - 0.75, 0) + 0.75 * len(seen) / (len(seen) + 1)) / sum(seen) if seen else 1
+
+    return probability
+
+
+@pytest.mark.parametrize(
+    ("order", "words_per_shard", "token_words", "broadcast_words"),
+    [(2, 10**6, 10_000, 10_000), (3, 300, 200, 400), (4, 1_000, 10_000, 450)],
+)
 def test_perplexities_are_those_of_the_textbook_however_the_counts_are_sharded(
-    spark, few_tasks, monkeypatch, order, words_per_shard
+    spark, few_tasks, monkeypatch, order, words_per_shard, token_words, broadcast_words
 ):
     monkeypatch.setattr(kneser_ney, "_WORDS_PER_SHARD", words_per_shard)
+    monkeypatch.setattr(lexicon, "_WORDS_PER_SHARD", words_per_shard // 10)
+    monkeypatch.setattr(lexicon, "_MAX_BROADCAST_WORDS", broadcast_words)
     training = {n: zipf(n, 300) for n in range(20)}
     scored = BLANK | {1: training[1], 2: zipf(99, 400), 3: "Unheard-of 42 words, words words words!"}
-    model = NgramModel.train(corpus(spark, training).texts(), order)
+    model = NgramModel.train(corpus(spark, training).texts(), order, token_words)
+    assert len(model.lexicon.common.value) <= broadcast_words
+
+    def tokens(text):
+        return model.lexicon.read(pa.array([text or ""])).tokens.tolist()
 
     def windows(text):
-        return ngrams(tokens_of(model.vocabulary.value, pa.array([text or ""]))[0].tolist(), order)
+        return ngrams(tokens(text), order)
 
-    probability = textbook_model(Counter(sum(map(windows, training.values()), [])), model.n_tokens)
+    n_tokens = model.lexicon.n_tokens
+    probability = textbook_model(Counter(sum(map(windows, training.values()), [])), n_tokens)
     context = windows(training[1])[9][:-1]
-    assert sum(probability((*context, token)) for token in range(1, model.n_tokens + 1)) == pytest.approx(1)
+    assert sum(probability((*context, token)) for token in range(1, n_tokens + 1)) == pytest.approx(1)
+    within_shape = rare_word_model(Counter(" ".join(training.values()).split()), lambda word: tokens(word)[0])
 
     found = {row.doc_id: row for row in model.perplexities(corpus(spark, scored).texts()).collect()}
     assert found.keys() == scored.keys()
     for n, text in scored.items():
         surprises = [-math.log(probability(ngram)) for ngram in windows(text)]
-        assert found[n].n_words == len((text or "").split())
-        assert found[n].perplexity == pytest.approx(math.exp(sum(surprises) / len(surprises)), rel=1e-5)
+        words = (text or "").split()
+        rare = [word for word, token in zip(words, tokens(text)) if FIRST_SHAPE <= token < FIRST_WORD]
+        whole = sum(surprises) - sum(math.log(within_shape(word)) for word in rare)
+        assert found[n].n_words == len(words)
+        assert found[n].token_perplexity == pytest.approx(math.exp(sum(surprises) / len(surprises)), rel=1e-5)
+        assert found[n].perplexity == pytest.approx(math.exp(whole / len(surprises)), rel=1e-5)
+
+
+def test_gibberish_goes_although_unknown_words_look_like_rare_ones(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "_MAX_BROADCAST_WORDS", 50)
+    rng = random.Random(0)
+    gibberish = " ".join("".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(200))
+    documents = corpus(spark, {n: zipf(n, 300) for n in range(60)} | {99: gibberish})
+    trusted = frame(spark, "doc_id long", zip(range(50)))
+    verdicts = {row.doc_id: row for row in judge_quality(documents, trusted).collect()}
+    assert verdicts[99].token_perplexity < verdicts[55].token_perplexity
+    assert {n for n in verdicts if not verdicts[n].kept} == {99}
 
 
 def test_junk_goes_and_good_documents_stay_by_the_threshold_of_their_language(spark):
