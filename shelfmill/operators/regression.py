@@ -4,10 +4,12 @@ The commonest values, which overlap the most, are fitted jointly by least square
 what is left unexplained on their rows, shrunk towards zero. The model is a table, so it may have any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from shelfmill.runtime import materialize
 BASE = "base"
 # A value's mean is shrunk as if it had this many more rows with nothing to explain.
 _PRIOR_ROWS = 1
+# The ridge penalty of a jointly fitted value, per row that has it. It settles what values that always coincide share.
+_RIDGE = 0.001
 
 
 def fit_effects(
@@ -33,20 +37,13 @@ def fit_effects(
     described = rows.select(label.alias("label"), _terms(features).alias("terms"), _term(refinement).alias("fine_term"))
     examples = materialize(described.withColumn("example", F.monotonically_increasing_id()))
     counts = examples.select(F.explode("terms").alias("term")).where(F.col("term") != BASE).groupBy("term").count()
-    common = [row.term for row in counts.orderBy(F.desc("count"), "term").limit(n_joint).collect()]
-    vectors = CountVectorizerModel.from_vocabulary(common, "terms", "features").transform(examples)
-    fitted = LinearRegression(regParam=0.001, solver="normal").fit(vectors)
-    solution = [{"term": t, "effect": e} for t, e in zip([BASE, *common], [fitted.intercept, *fitted.coefficients])]
+    common = [BASE, *(row.term for row in counts.orderBy(F.desc("count"), "term").limit(n_joint).collect())]
+    effects = _least_squares(examples, common)
+    solution = [{"term": term, "effect": effect} for term, effect in zip(common, effects.tolist())]
     joint = literal_rows(rows.sparkSession, schemas.columns(term=schemas.TEXT, effect=schemas.DOUBLE), solution)
 
-    left = materialize(
-        fitted.transform(vectors).select(
-            "example",
-            "fine_term",
-            (F.col("label") - F.col("prediction")).alias("residual"),
-            F.filter("terms", lambda term: ~term.isin(BASE, *common)).alias("terms"),
-        )
-    )
+    unexplained = examples.mapInArrow(partial(_take_away, common, effects), examples.schema.toNullable())
+    left = materialize(unexplained.withColumnRenamed("label", "residual"))
     per_term = left.withColumn("term", F.explode_outer("terms"))
     # The rare values of one row share its residual.
     rare = Lookup.of(_shrunk_means(per_term, "term", F.size("terms")))
@@ -78,3 +75,47 @@ def _terms(features: Sequence[str]) -> Column:
 def _shrunk_means(rows: DataFrame, term: str, weight: Column) -> DataFrame:
     effect = (F.sum("residual") / (F.sum(weight) + _PRIOR_ROWS)).alias("effect")
     return rows.where(F.isnotnull(term)).groupBy(F.col(term).alias("term")).agg(effect)
+
+
+def _least_squares(examples: DataFrame, common: list[str]) -> np.ndarray:
+    """The effects of the `common` terms, from normal equations that all partitions add up in one pass."""
+    size = len(common)
+    partial_sums = examples.select("label", "terms").mapInArrow(partial(_sum_products, common), "cell long, sum double")
+    sums = partial_sums.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
+    equations = np.zeros((size + 1, size + 1))
+    equations.flat[sums["cell"].to_numpy()] = sums["sum"].to_numpy()
+    together, label_sums = equations[:size, :size], equations[:size, size]
+    penalties = _RIDGE * np.diag(together) * (np.arange(size) > 0) + (np.diag(together) == 0)
+    return np.linalg.solve(together + np.triu(together, 1).T + np.diag(penalties), label_sums)
+
+
+def _sum_products(common: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The upper triangle of how often two terms meet, and in a last column each term's sum of labels."""
+    side = len(common) + 1
+    together, label_sums = np.zeros(side**2), np.zeros(side)
+    for batch in filter(len, batches):
+        lengths, places = _places(batch["terms"], common)
+        padded = np.full((len(batch), lengths.max()), len(common))
+        padded[np.arange(lengths.max()) < lengths[:, None]] = places
+        together += np.bincount((side * padded[:, :, None] + padded[:, None, :]).ravel(), minlength=side**2)
+        label_sums += np.bincount(places, np.repeat(batch["label"].to_numpy(), lengths), side)
+    equations = np.triu(np.column_stack([together.reshape(side, side)[:-1, :-1], label_sums[:-1]]))
+    cells = np.flatnonzero(equations)
+    yield pa.record_batch({"cell": cells, "sum": equations.flat[cells]})
+
+
+def _take_away(common: list[str], effects: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples without their common terms, and with the effects of those taken off the label."""
+    for batch in filter(len, batches):
+        lengths, places = _places(batch["terms"], common)
+        example, is_rare = np.repeat(np.arange(len(batch)), lengths), places == len(common)
+        label = batch["label"].to_numpy() - np.bincount(example, np.append(effects, 0)[places])
+        bounds = np.searchsorted(example[is_rare], np.arange(len(batch) + 1))
+        terms = pa.ListArray.from_arrays(bounds, batch["terms"].flatten().filter(is_rare))
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | {"label": label, "terms": terms})
+
+
+def _places(terms: pa.ListArray, common: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many terms each example has, and the place of every term in `common`; that of any other is just past it."""
+    places = pc.index_in(terms.flatten(), value_set=pa.array(common)).fill_null(len(common))
+    return terms.value_lengths().to_numpy(), places.to_numpy()
