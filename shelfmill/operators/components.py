@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import Lookup, join_lookups
 from shelfmill.runtime import materialize_counted
 
 
@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> Lookup:
     for seed in count():
         leaders = _choose_leaders(links, seed)
         contractions.append(leaders)
-        led = leaders.join(links, ["node"], "inner")
-        led = leaders.renamed(node="neighbour", leader="other").join(led, ["neighbour"], "inner")
+        both_ends = {"node": leaders, "neighbour": leaders.renamed(node="neighbour", leader="other")}
+        led = join_lookups(links, both_ends, "inner")
         between = led.where(F.col("leader") != F.col("other")).select("leader", "other")
         links, n_links = materialize_counted(between.toDF("node", "neighbour").distinct())
         if n_links == 0:

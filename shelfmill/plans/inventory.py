@@ -129,10 +129,12 @@ class Inventory:
         sums = PairSums(self._levels.rows.select("price", "n_laptops")).reaching(requests.select("amount"))
         pairs = sums.toDF("amount", "n_pairs", "low_price").withColumn("high_price", F.expr("amount - low_price"))
         # The first laptop at one price and the last at the other differ even when the prices are equal.
-        for end, laptop in (("low", "first_id"), ("high", "last_id")):
-            levels = self._levels.renamed(price=f"{end}_price", **{laptop: f"{end}_id"})
-            pairs = levels.join(pairs, [f"{end}_price"], "inner").select(*pairs.columns, f"{end}_id")
-        answered = Lookup.of(pairs).join(requests, ["amount"]).fillna({"n_pairs": 0})
+        ends = {
+            "low_price": self._levels.renamed(price="low_price", first_id="low_id"),
+            "high_price": self._levels.renamed(price="high_price", last_id="high_id"),
+        }
+        named = join_lookups(pairs, ends, "inner").select(*pairs.columns, "low_id", "high_id")
+        answered = Lookup.of(named).join(requests, ["amount"]).fillna({"n_pairs": 0})
         return answered.select(*requests.columns, "n_pairs", "low_id", "low_price", "high_id", "high_price")
 
     def answer(self, requests: DataFrame) -> DataFrame:
