@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmill.functions.logic import all_of
 from shelfmill.runtime import materialize_measured, shuffle_tasks
 
 ROWS_PER_SALT = 100_000
@@ -15,6 +16,11 @@ _SAMPLED_ROWS_PER_SALT = 100
 # Any further key holds under 0.1% of the rows. It is joined unsalted, and split by adaptive execution.
 _MAX_SALTED_KEYS = 1_000
 _ROW_OVERHEAD_BYTES = 16
+# With 16 bits for each key, a Bloom filter passes about one in a thousand of the keys that it doesn't hold.
+_WORDS_PER_BLOCK = 8
+_KEYS_PER_BLOCK = 32
+# 32 MB of bits. Beyond 16 million keys the filter stays this size, and gradually passes more of the others.
+_MAX_BLOCKS = 2**19
 
 
 @dataclass(frozen=True)
@@ -61,8 +67,13 @@ class Lookup:
         return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
 
     def prefilter(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Spare a coming shuffle the rows that have no match. A large table drops none, as that would be a shuffle."""
-        return self.join(rows, on, "left_semi") if self.is_small else rows
+        """Spare a coming shuffle the rows that have no match, without moving any row.
+
+        Of a large table only a Bloom filter is broadcast, so some rows without a match stay. All with one always do.
+        """
+        if self.is_small:
+            return self.join(rows, on, "left_semi")
+        return _bloom_filtered(rows, self.rows, on, min(self.n_rows // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """`rows.join(table, on, how)` for an inner, left, left_semi or left_anti join."""
@@ -121,6 +132,23 @@ def null_safe_key(name: str, *columns: Column | str) -> dict[str, Column]:
     return {f"{name}_hash": F.xxhash64(values), name: values}
 
 
+def _bloom_filtered(rows: DataFrame, table: DataFrame, on: Sequence[str], n_blocks: int) -> DataFrame:
+    """The rows whose key may be in `table`. Each key of the table sets one bit in every word of one block."""
+    key_hash = _key_hash(rows, table, on)
+    block = F.pmod(F.xxhash64("_key_hash"), F.lit(n_blocks))
+    bits = {f"_word_{n}": F.expr(f"shiftleft(1L, int((_key_hash >> {6 * n}) & 63))") for n in range(_WORDS_PER_BLOCK)}
+    blocks = (
+        table.select(key_hash.alias("_key_hash"))
+        # Hashes are cheaper to shuffle than each task's nearly empty blocks.
+        .repartition(block)
+        .groupBy(block.alias("_block"))
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    )
+    is_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    keyed = rows.where(all_of(map(F.isnotnull, on))).withColumn("_key_hash", key_hash)
+    return keyed.join(F.broadcast(blocks), (block == F.col("_block")) & is_set, "left_semi").drop("_key_hash")
+
+
 def _salted_joins(
     rows: DataFrame, joins: Sequence[tuple[DataFrame, list[str]]], how: str, rows_per_salt: int
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill import schemas
@@ -24,18 +24,30 @@ def find_originals(stock: DataFrame, listings: DataFrame) -> DataFrame:
     whole_euros = towards_zero - (towards_zero > price).cast("int")
 
     stocked = Lookup.of(stock.select("laptop_id").distinct()).prefilter(listings, ["laptop_id"])
-    listed = null_safe_key("version", "laptop_id", *schemas.DESCRIPTION.names, whole_euros.alias("price"))
+    listed = _version_key(whole_euros)
     versions = stocked.withColumns(listed).groupBy(*listed).agg(F.count("*").alias("n_equal"))
     ids = stocked.groupBy("laptop_id").agg(F.count("*").alias("n_same_id"))
 
-    originals = stock.withColumns(null_safe_key("version", *schemas.STOCK_ITEM.names))
-    equal = salted_join(originals, versions, list(listed), "inner").select("row_no", "n_equal")
+    originals = stock.withColumns(_version_key(F.col("price")))
+    # The hint keeps Spark from broadcasting the whole stock, which is many times the size of its files.
+    equal = salted_join(originals, versions.hint("merge"), list(listed), "inner").select("row_no", "n_equal")
     same_id = salted_join(stock.select("row_no", "laptop_id"), ids, ["laptop_id"])
     counted = same_id.join(equal, "row_no", "left").fillna(0)
     status = F.when(F.col("n_equal") > 0, "same").when(F.col("n_same_id") > 0, "altered").otherwise("absent")
     return counted.select("row_no", "laptop_id", "n_same_id", "n_equal", status.alias("status"))
 
 
+def _version_key(price: Column) -> dict[str, Column]:
+    """Key columns that are equal exactly if the id, the description and `price` are.
+
+    Spark shuffles rows again between grouping and joining them if their key holds a double, so the size goes in as
+    text. That keeps all doubles apart; adding zero makes -0.0 the same text as 0.0.
+    """
+    inches = (F.col("inches") + 0.0).cast("string").alias("inches")
+    description = (inches if name == "inches" else name for name in schemas.DESCRIPTION.names)
+    return null_safe_key("version", "laptop_id", *description, price.alias("price"))
+
+
 def dimension_health(star: Star) -> DataFrame:
     """Per dimension: its rows, those that repeat an earlier member, those unused, and the laptops it fails."""
     keys = [dimension.id for dimension in star.dimensions]

@@ -24,7 +24,31 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, text_length, is_
         joined = lookup.join(spark.range(200), ["id"])
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
         assert (lookup.n_rows, joined.count()) == (100, 200)
-        assert lookup.prefilter(spark.range(200), ["id"]).count() == (100 if is_broadcast else 200)
+        assert lookup.prefilter(spark.range(200), ["id"]).count() == 100
+
+
+def test_a_large_lookup_drops_nearly_all_rows_without_a_match_and_moves_none(spark, as_if_large):
+    lookup = Lookup.of(spark.range(0, 100_000, 10))
+    rows = spark.range(100_000, numPartitions=5).withColumn("task", F.spark_partition_id())
+    kept = lookup.prefilter(rows, ["id"])
+    assert kept.columns == rows.columns
+    assert kept.where("id % 10 = 0").count() == 10_000
+    assert kept.where("id % 10 != 0").count() < 200
+    assert kept.where(F.col("task") != F.spark_partition_id()).isEmpty()
+
+
+def test_a_crowded_prefilter_passes_more_rows_and_loses_no_match(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("shelfmill.operators.joins._MAX_BLOCKS", 8)
+    kept = Lookup.of(spark.range(1_000)).prefilter(spark.range(3_000), ["id"])
+    assert kept.where("id < 1000").count() == 1_000
+    assert 200 < kept.where("id >= 1000").count() < 1_000
+
+
+def test_a_prefilter_keeps_whatever_a_plain_join_matches(spark, at_any_size):
+    nan, on = float("nan"), ["key", "size"]
+    table = frame(spark, "key long, size double", [(-1, 0.0), (2, nan), (2, nan), (None, 1.0), (3, None)])
+    rows = frame(spark, "key int, size double", [(-1, -0.0), (-1, -0.0), (2, nan), (2, 1.0), (None, 1.0), (3, None)])
+    assert_same(Lookup.of(table).prefilter(rows, on), rows.join(table, on, "left_semi"))
 
 
 @pytest.fixture
