@@ -3,7 +3,9 @@
 The listings, misspelt makers included, are made up for the tests.
 """
 
+from contextlib import closing
 from datetime import datetime, timezone
+from functools import partial
 
 import pytest
 
@@ -167,6 +169,61 @@ def test_two_monthly_runs_on_a_growing_feed_equal_one_on_the_final_feed(spark, r
     assert values(Quarantine(spark, tmp_path / "twice", "listings").read(), "row_no") == [11]
 
 
+def stop_after_upsert(load, batch):
+    with closing(load.steps()) as steps:
+        assert any(step.batch == batch for step in steps)
+
+
+def test_a_restart_neither_cleans_a_written_batch_nor_gathers_prices_again(spark, rules, tmp_path):
+    listings = [
+        *[dated(1, 1, price_euros=100.0)] * 2,
+        dated(2, 2, laptop_id=1, price_euros=300.0),
+        dated(3, 2, laptop_id=1, price_euros=200.0),
+        dated(4, 2, laptop_id=None),
+        dated(5, 2, company=None),
+        dated(6, None, product="", price_euros=400.0),
+    ]
+    load = partial(MonthlyLoad, frame(spark, "laptop_feed", listings), rules, str(tmp_path))
+    stop_after_upsert(load(), "2024-02")
+
+    record = [("2024-01", 2, 2, 1, 0, 1, 100.0), ("2024-02", 4, 2, 0, 1, 1, 200.0), ("none", 1, 1, 1, 0, 2, 300.0)]
+    assert_rows(load().run(), record)
+    assert values(Table(spark, tmp_path / "quarantine" / "listings").read(), "row_no") == [4, 5]
+    assert values(Table(spark, tmp_path / "batch_prices").read(), "row_no") == [1, 3, 6]
+
+
+def test_rows_that_arrive_during_a_stop_change_the_figures(spark, rules, tmp_path):
+    first = [dated(1, 1, price_euros=100.0), dated(2, 2, laptop_id=1, price_euros=300.0)]
+    late = [dated(3, 2, laptop_id=1, price_euros=200.0), dated(4, 2, price_euros=600.0)]
+    stop_after_upsert(MonthlyLoad(frame(spark, "laptop_feed", first), rules, str(tmp_path)), "2024-01")
+    record = MonthlyLoad(frame(spark, "laptop_feed", first + late), rules, str(tmp_path)).run()
+    assert_rows(record, [("2024-01", 1, 1, 1, 0, 1, 100.0), ("2024-02", 3, 3, 1, 1, 2, 400.0)])
+
+
+def test_a_stop_between_two_late_batches_loses_neither(spark, rules, tmp_path):
+    first, late = [dated(1, 1), dated(2, 2)], [dated(3, 1), dated(4, 2)]
+    MonthlyLoad(frame(spark, "laptop_feed", first), rules, str(tmp_path)).run()
+    load = partial(MonthlyLoad, frame(spark, "laptop_feed", first + late), rules, str(tmp_path))
+    with stopped_before_commit(tmp_path / "laptop", n_commits=1):
+        load().run()
+    assert_rows(load().run(), [("2024-01", 2, 2, 2, 0, 2, 799.0), ("2024-02", 2, 2, 2, 0, 4, 799.0)])
+    assert values(StarStore.open(spark, tmp_path).read().laptops) == [1, 2, 3, 4]
+
+
+def test_a_first_monthly_load_reads_its_feed_once(spark, rules, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    listings = frame(spark, "laptop_feed", [dated(1, 1), dated(2, None)])
+    assert_rows(MonthlyLoad(listings.limit(0), rules, str(tmp_path)).run(), [])
+    MonthlyLoad(listings.mapInArrow(counted, listings.schema), rules, str(tmp_path)).run()
+    assert n_read.value == 2
+
+
 def test_a_load_reads_its_feed_once(spark, rules, tmp_path):
     n_read = spark.sparkContext.accumulator(0)
 
