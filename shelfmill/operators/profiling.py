@@ -1,64 +1,98 @@
 """Exact summaries of a table's columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmill.functions.logic import all_of
 from shelfmill.functions.numbers import is_finite, is_missing
 from shelfmill.operators.ordering import number_rows
 from shelfmill.operators.reshaping import aggregate_per_column, long_form
 
 
+class Step(NamedTuple):
+    """A table as it is at one step of a job, so that several steps can be summarised in the same pass.
+
+    It has the rows in which all `flags`, boolean columns, are true. Its figures' names end in `suffix`.
+    `stand_ins` names, for a column that had other values at this step, the column that holds those.
+    """
+
+    suffix: str = ""
+    flags: Sequence[str] = ()
+    stand_ins: Mapping[str, str] = {}
+
+    def count_rows(self, *conditions: Column) -> Column:
+        """The number of the step's rows that meet all conditions."""
+        return F.count_if(all_of([*map(F.col, self.flags), *conditions]))
+
+
+AS_IT_IS = (Step(),)
+
+
 def column_types(rows: DataFrame) -> DataFrame:
     """column_name and column_type, from the schema alone."""
     types = {field.name: {"column_type": F.lit(field.dataType.simpleString())} for field in rows.schema}
     return long_form(rows.sparkSession.range(1, numPartitions=1), "column_name", types)
 
 
-def missing_counts(rows: DataFrame) -> DataFrame:
+def missing_counts(rows: DataFrame, steps: Sequence[Step] = AS_IT_IS) -> DataFrame:
     """column_name, n_rows and n_missing (null or NaN) for every column, without a shuffle of the rows."""
-    counts = {field.name: {"n_rows": F.count("*"), "n_missing": F.count_if(is_missing(field))} for field in rows.schema}
+    stand_ins = [name for step in steps for name in step.stand_ins.values()]
+    counts = {name: {} for name in rows.drop(*_flags(steps), *stand_ins).columns}
+    for step in steps:
+        for name, figures in counts.items():
+            missing = is_missing(rows.schema[step.stand_ins.get(name, name)])
+            figures |= {f"n_rows{step.suffix}": step.count_rows(), f"n_missing{step.suffix}": step.count_rows(missing)}
     return aggregate_per_column(rows, counts)
 
 
-def profile(rows: DataFrame) -> DataFrame:
+def profile(rows: DataFrame, steps: Sequence[Step] = AS_IT_IS) -> DataFrame:
     """For every column: its type, n_rows, n_missing, n_distinct, n_repeated_values and has_duplicates.
 
     n_distinct leaves missing values out; n_repeated_values counts null as one value and NaN as another. All
-    columns share one scan and one aggregation. Values keep their types, each type in a slot of its own.
+    columns and steps share one scan and one aggregation, so the steps may differ only in the rows that they have.
+    Values keep their types, each type in a slot of its own.
     """
-    kinds = list(dict.fromkeys(field.dataType for field in rows.schema))
+    if any(name in step.stand_ins for step in steps for name in rows.columns):
+        raise ValueError("A profiled column must have the same values at every step.")
+    profiled = rows.drop(*_flags(steps))
+    kinds = dict.fromkeys(field.dataType for field in profiled.schema)
+    slots = {f"slot_{number}": kind for number, kind in enumerate(kinds)}
     cells = {
         field.name: {
-            "missing": is_missing(field),
-            **{
-                f"slot_{slot}": F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)
-                for slot, kind in enumerate(kinds)
-            },
+            slot: F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)
+            for slot, kind in slots.items()
         }
-        for field in rows.schema
+        for field in profiled.schema
     }
-    values = long_form(rows, "column_name", cells)
-    figures = (
-        values.groupBy(values.columns)
-        .agg(F.count("*").alias("n"))
-        .groupBy("column_name")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(F.col("missing"), F.col("n"))).alias("n_missing"),
-            F.count_if(~F.col("missing")).alias("n_distinct"),
-            F.count_if(F.col("n") > 1).alias("n_repeated_values"),
-        )
-    )
-    described = column_types(rows).join(figures, "column_name", "left").fillna(0)
-    return described.withColumn("has_duplicates", F.col("n_repeated_values") > 0)
+    values = long_form(rows, "column_name", cells, _flags(steps))
+    counts = values.groupBy("column_name", *slots).agg(*(step.count_rows().alias(f"n{step.suffix}") for step in steps))
+    missing = all_of(is_missing(counts.schema[slot]) for slot in slots)
+    measures, has_repeats = [], {}
+    for step in steps:
+        n = F.col(f"n{step.suffix}")
+        measures += [
+            F.sum(n).alias(f"n_rows{step.suffix}"),
+            F.sum(F.when(missing, n)).alias(f"n_missing{step.suffix}"),
+            F.count_if(~missing & (n > 0)).alias(f"n_distinct{step.suffix}"),
+            F.count_if(n > 1).alias(f"n_repeated_values{step.suffix}"),
+        ]
+        has_repeats[f"has_duplicates{step.suffix}"] = F.col(f"n_repeated_values{step.suffix}") > 0
+    figures = counts.groupBy("column_name").agg(*measures)
+    return column_types(profiled).join(figures, "column_name", "left").fillna(0).withColumns(has_repeats)
+
+
+def quality_report(rows: DataFrame, should_not_repeat: Sequence[str], steps: Sequence[Step] = AS_IT_IS) -> DataFrame:
+    """`missing_counts`, plus n_repeated_values for the named columns and null for the others."""
+    profiled = profile(rows.select(*should_not_repeat, *_flags(steps)), steps)
+    repeats = profiled.select("column_name", *(f"n_repeated_values{step.suffix}" for step in steps))
+    return missing_counts(rows, steps).join(repeats, "column_name", "left")
 
 
-def quality_report(rows: DataFrame, should_not_repeat: Sequence[str]) -> DataFrame:
-    """`missing_counts`, plus n_repeated_values for the named columns and null for the others."""
-    repeats = profile(rows.select(*should_not_repeat)).select("column_name", "n_repeated_values")
-    return missing_counts(rows).join(repeats, "column_name", "left")
+def _flags(steps: Sequence[Step]) -> list[str]:
+    return sorted({flag for step in steps for flag in step.flags})
 
 
 def has_duplicates(rows: DataFrame, *columns: str) -> bool:

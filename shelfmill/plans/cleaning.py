@@ -23,6 +23,8 @@ from shelfmill.sources.versioned import publish
 # A listing that doesn't state its memory or weight is kept, with zero in their place.
 ZERO_MEASURES = {"ram": "0GB", "weight": "0kg"}
 LABELS = ("company", "product", "type_name", "screen_resolution", "cpu", "memory", "gpu", "opsys")
+# The columns that `tidy` rewrites.
+TIDIED = ("company", "ram", "weight")
 
 
 def _stated(measure: str) -> Column:

@@ -17,7 +17,7 @@ from shelfmill import schemas
 from shelfmill.operators.dimensions import distinct_texts, encode
 from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import latest_per_key
-from shelfmill.operators.profiling import quality_report
+from shelfmill.operators.profiling import AS_IT_IS, Step, quality_report
 from shelfmill.plans import prices
 from shelfmill.plans.cleaning import USUAL_BOUNDS, Bounds, CleaningRules, tidy
 from shelfmill.plans.ingest import LISTING_CSV, ingest
@@ -97,9 +97,14 @@ def load_listings(listings: DataFrame, rules: CleaningRules, store: StarStore, l
         return store.upsert_laptops(prepare_laptops(judged, rules, store, label), label)
 
 
-def report_quality(listings: DataFrame, target: str, name: str) -> None:
-    """Report the rows, the missing values, and the repeated ids and products."""
-    report(quality_report(listings, ["laptop_id", "product"]), target, name)
+def report_quality(listings: DataFrame, target: str, name: str, steps: Sequence[Step] = AS_IT_IS) -> None:
+    """Report the rows, the missing values, and the repeated ids and products, as `name` with each step's suffix."""
+    figures = quality_report(listings, ["laptop_id", "product"], steps)
+    if len(steps) > 1:
+        figures = materialize(figures)
+    for step in steps:
+        own = (F.col(figure + step.suffix).alias(figure) for figure in ("n_rows", "n_missing", "n_repeated_values"))
+        report(figures.select("column_name", *own), target, name + step.suffix)
 
 
 def load_and_export(listings: DataFrame, rules: CleaningRules, target: str) -> Star:

@@ -1,16 +1,22 @@
 """Loading CSV files into a database, and SQL over a star. The listings are made up for the tests."""
 
+import re
 from contextlib import closing
+from threading import Lock
+from unittest import mock
+
+import pytest
 
 from shelfmill import schemas
+from shelfmill.operators.profiling import quality_report
 from shelfmill.operators.vocabulary import Vocabulary
-from shelfmill.plans import serving
+from shelfmill.plans import loads, serving
 from shelfmill.plans.cleaning import Bounds, CleaningRules
 from shelfmill.plans.star import Star
 from shelfmill.sources.csv_files import export_csv
 from shelfmill.sources.database import Database
 from shelfmill.sources.versioned import Quarantine, Table
-from tests.support import assert_rows, frame, listing, table_rows, values
+from tests.support import assert_rows, frame, listing, plan_of, table_rows, values
 
 PRODUCT = 'Écran 15", 日本語\nsecond line'
 
@@ -37,6 +43,51 @@ def test_files_reach_the_database_intact_under_the_callers_limits_and_only_once(
     assert [report.first().n_rows for report in reports] == [4, 3]
 
 
+def load(spark, listings, rules, folder):
+    database = Database.from_url(f"sqlite://{folder}/shop.sqlite")
+    serving.load_into_database(frame(spark, schemas.NUMBERED_LISTING, listings), rules, database, str(folder))
+
+
+def assert_quality(spark, folder, when, n_rows, missing, repeated):
+    expected = [(name, n_rows, missing.get(name, 0), repeated.get(name)) for name in schemas.NUMBERED_LISTING.names]
+    report = Table(spark, folder / "reports" / f"quality_{when}").read()
+    assert report.columns == ["column_name", "n_rows", "n_missing", "n_repeated_values"]
+    assert_rows(report, expected)
+
+
+def test_both_quality_reports_come_from_the_same_passes(spark, rules, tmp_path):
+    odd = [
+        *[listing(1, product="Twice", ram=None, weight=None)] * 2,
+        listing(2, laptop_id=None, product=None, company=None),
+        listing(3, laptop_id=None, product=None, company=None, inches=float("nan")),
+        listing(4, laptop_id=10, product="", ram="much"),
+    ]
+    scans, printing = [], Lock()
+
+    def noting_scans(*arguments):
+        figures = quality_report(*arguments)
+        # Plans are read from standard output, which all threads share.
+        with printing:
+            scans.extend(re.findall(r"^\(\d+\) Scan parquet", plan_of(figures), re.MULTILINE))
+        return figures
+
+    with mock.patch.object(loads, "quality_report", noting_scans):
+        load(spark, [*odd, listing(10), listing(11)], rules, tmp_path)
+
+    assert len(scans) == 2
+    missing = {"laptop_id": 2, "product": 2, "company": 2, "ram": 2, "weight": 2, "inches": 1}
+    assert_quality(spark, tmp_path, "before", 7, missing, {"laptop_id": 3, "product": 3})
+    missing = {"laptop_id": 1, "product": 1, "company": 1}
+    assert_quality(spark, tmp_path, "after", 5, missing, {"laptop_id": 1, "product": 2})
+
+
+@pytest.mark.parametrize("n_outliers", [0, 1])
+def test_quality_is_reported_even_if_no_listing_is_left(spark, rules, tmp_path, n_outliers):
+    load(spark, [listing(1, inches=88.0)] * n_outliers, rules, tmp_path)
+    for when, n_rows in [("before", n_outliers), ("after", 0)]:
+        assert_quality(spark, tmp_path, when, n_rows, {}, {"laptop_id": 0, "product": 0})
+
+
 def test_sql_neither_reads_nor_leaves_tables_of_the_session(spark, awkward_tables):
     session = spark.newSession()
     session.range(1).createTempView("laptop")
