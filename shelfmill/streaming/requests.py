Answer streamed requests with adaptive execution

Symptom: stream_answer_requests spent much of its CPU on tasks that had hardly any rows.
Evidence: Three batches took 1,142 tasks, because Spark turns adaptive execution off in a stateful stream's session, so even a shuffle of 12 rows ran on every shuffle partition.
Fix: Once a batch has passed the state store, plan its lookups in the caller's session, where partitions follow the size of the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1005 -> 639 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1471 -> 1086 s, shuffle 1.30 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.76 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 1001 -> 678 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmill import schemas
+from shelfmill.operators.reshaping import no_rows
 from shelfmill.plans.inventory import Inventory
 from shelfmill.runtime import fresh_folder, materialize
 from shelfmill.sources.versioned import Table
@@ -27,7 +28,8 @@ def start_answering(requests: DataFrame, inventory: Inventory, output: str, ever
     A retry may come arbitrarily late, so the state store remembers every request for good. An aggregation does that,
     and not `dropDuplicates`, because it reduces the copies of a much-retried request before the shuffle.
     """
-    log = answer_log(requests.sparkSession, output)
+    spark = requests.sparkSession
+    log = answer_log(spark, output)
     inventory.ids.persist()
     # All rows of a batch get the batch's time, and the same again if it is retried.
     timed = requests.drop("requested_at").withColumn("seen_at", F.current_timestamp())
@@ -35,6 +37,9 @@ def start_answering(requests: DataFrame, inventory: Inventory, output: str, ever
 
     def answer(batch: Batch) -> None:
         new = materialize(batch.rows.where("is_new"))
+        # Spark runs a stateful stream in a copy of the session with adaptive execution off, where even a shuffle of
+        # a few rows gets every task. A union belongs to the session of its left side, which is the caller's.
+        new = no_rows(spark, new.schema).unionByName(new)
         # Only a stream whose progress was lost finds answers that its state doesn't know of.
         inherited = log.read(before=batch._replace(number=0).label)
         log.append(inventory.answer(new).join(inherited, "request_id", "left_anti"), batch.label)

@@ -1,6 +1,7 @@
 """Streams that are stopped in the middle of a batch and started again end as if they had run through."""
 
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 
@@ -15,7 +16,9 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     csv_bytes,
+    frame,
     listing,
+    plan_of,
     stopped_before_commit,
     table_rows,
     values,
@@ -70,6 +73,39 @@ def test_requests_are_not_answered_again_even_if_the_progress_is_lost(spark, awk
     assert_matches_sql(requests.answer_log(spark, str(output)).read(), awkward_tables, inventory_sql.ANSWERS)
 
 
+def test_batches_of_requests_are_planned_adaptively(spark, tmp_path):
+    stock = [{"row_no": 1, "laptop_id": 7, "price": 500}, {"row_no": 2, "laptop_id": 8, "price": 900}]
+    inventory = Inventory(frame(spark, "inventory", stock))
+    odd = [
+        {"request_id": 1, "kind": "id", "laptop_id": 7},
+        {"request_id": 1, "kind": "id", "laptop_id": 7, "amount": 3},
+        {"request_id": 2, "kind": "id"},
+        {"request_id": 3, "kind": "range", "max_price": 900},
+        {"request_id": 4, "kind": "promotion", "amount": 1_400},
+        {"request_id": 5, "amount": 500},
+        {"kind": "above", "amount": 500},
+    ]
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    # The second batch holds only retries, and so nothing to answer.
+    for number in range(2):
+        write_parquet(landing / f"{number}.parquet", "lookup_requests", odd * 2)
+    stream = parquet_stream(spark, landing, schemas.TABLES["lookup_requests"], files_per_batch=1)
+    with mock.patch.object(inventory, "answer", wraps=inventory.answer) as answer:
+        requests.start_answering(stream, inventory, output).awaitTermination()
+
+    plans = [plan_of(call.args[0].groupBy("kind").count()) for call in answer.call_args_list]
+    assert ["AdaptiveSparkPlan" in plan for plan in plans] == [True, True]
+    expected = [
+        (1, "id", True, 7, None),
+        (2, "id", False, None, None),
+        (3, "range", True, None, 8),
+        (4, "promotion", True, None, None),
+        (5, None, False, None, None),
+        (None, "above", True, 8, None),
+    ]
+    assert_rows(requests.answer_log(spark, output).read(), expected)
+
+
 def test_a_batch_touches_only_its_own_state_and_totals(spark, tmp_path):
     def fetch(post_id, tag, year):
         times = {"created_at": datetime(2020, 1, 1, tzinfo=UTC), "fetched_at": datetime(year, 1, 1, tzinfo=UTC)}
