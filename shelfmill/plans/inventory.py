Remove a batch's retried requests only once

Symptom: stream_answer_requests scanned each batch seven times and shuffled every request twice just to remove retries.
Evidence: The hot-key samples and the joins each ran the same distinct again, and 300,000 requests caused 2,397,574 rows to be read from shuffles.
Fix: Inventory.answer now keeps the distinct id requests and price requests, and its lookups, samples and joins all read those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1005 -> 639 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1471 -> 1086 s, shuffle 1.30 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.76 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 1001 -> 678 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,6 +1,6 @@
 """Answering large batches of questions about a shop's stock: by id, by price, by budget and by gift amount."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +151,10 @@ class Inventory:
             F.when(kind == "range", F.col("min_price")).when(kind.isin("price", "above"), amount).alias("min_price"),
             F.when(kind == "range", F.col("max_price")).alias("max_price"),
         )
+        # Each lookup, each sample of hot keys and each join reads these, so they are sorted out only once.
+        about_ids, about_prices = concurrently(
+            requests.sparkSession, *(partial(materialize, asked.distinct()) for asked in (about_ids, about_prices))
+        )
         stocked, neighbours, spendable = concurrently(
             requests.sparkSession,
             lambda: self._stocked(about_ids),
@@ -160,9 +164,9 @@ class Inventory:
 
         level = F.when(kind == "price", F.col("at")).when(kind == "above", F.col("above")).otherwise(F.col("at_least"))
         answers = (
-            self._with_neighbours(about_prices.distinct(), neighbours, amount=spendable)
+            self._with_neighbours(about_prices, neighbours, amount=spendable)
             .select("request_id", "kind", "possible", level["first_id"].alias("first_id"), "at_most.last_id")
-            .unionByName(stocked.join(about_ids.distinct(), ["laptop_id"]), allowMissingColumns=True)
+            .unionByName(stocked.join(about_ids, ["laptop_id"]), allowMissingColumns=True)
         )
         found = holds(F.col("possible")) | F.isnotnull("first_id") | F.isnotnull("last_id")
         return answers.select("request_id", "kind", found.alias("found"), "first_id", "last_id")

@@ -106,6 +106,27 @@ def test_batches_of_requests_are_planned_adaptively(spark, tmp_path):
     assert_rows(requests.answer_log(spark, output).read(), expected)
 
 
+def test_retries_are_removed_once_however_many_lookups_follow(spark, as_if_large):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    inventory = Inventory(frame(spark, "inventory", [{"row_no": 1, "laptop_id": 7, "price": 500}]))
+    retried = 2 * [
+        {"request_id": 1, "kind": "id", "laptop_id": 7},
+        {"request_id": 2, "kind": "price", "amount": 500},
+        {"request_id": 3},
+    ]
+    asked = frame(spark, "lookup_requests", retried)
+    answers = inventory.answer(asked.mapInArrow(counted, asked.schema))
+    assert_rows(answers, [(1, "id", True, 7, None), (2, "price", True, 7, None), (3, None, False, None, None)])
+    # Once for the requests about ids, and once for those about prices.
+    assert n_read.value == 2 * len(retried)
+
+
 def test_a_batch_touches_only_its_own_state_and_totals(spark, tmp_path):
     def fetch(post_id, tag, year):
         times = {"created_at": datetime(2020, 1, 1, tzinfo=UTC), "fetched_at": datetime(year, 1, 1, tzinfo=UTC)}
