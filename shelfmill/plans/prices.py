@@ -37,8 +37,9 @@ def ranked_in_company(star: Star) -> DataFrame:
 
     A few makers hold most laptops, so ranks come from the distinct prices instead of a window per maker.
     """
-    detail = star.detail()
-    ranked = rank_table(detail, "price", "price_rank", by=["company"]).join(detail, ["company", "price"], "inner")
+    ranks = rank_table(star.detail(), "price", "price_rank", by=["company"])
+    # The parts come last, so a salted join of the ranks neither shuffles them nor looks them up for its sample.
+    ranked = star.with_parts(ranks.join(star.laptops, ["company", "price"], "inner"))
     return ranked.select(*DETAIL, "price_rank").orderBy("company", "price_rank", "laptop_id")
 
 

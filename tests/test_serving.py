@@ -10,13 +10,13 @@ import pytest
 from shelfmill import schemas
 from shelfmill.operators.profiling import quality_report
 from shelfmill.operators.vocabulary import Vocabulary
-from shelfmill.plans import loads, serving
+from shelfmill.plans import loads, prices, serving
 from shelfmill.plans.cleaning import Bounds, CleaningRules
-from shelfmill.plans.star import Star
+from shelfmill.plans.star import DIMENSIONS, Star
 from shelfmill.sources.csv_files import export_csv
 from shelfmill.sources.database import Database
 from shelfmill.sources.versioned import Quarantine, Table
-from tests.support import assert_rows, frame, listing, plan_of, table_rows, values
+from tests.support import assert_rows, frame, listing, plan_of, settings, table_rows, values
 
 PRODUCT = 'Écran 15", 日本語\nsecond line'
 
@@ -88,6 +88,22 @@ def test_quality_is_reported_even_if_no_listing_is_left(spark, rules, tmp_path,
         assert_quality(spark, tmp_path, when, n_rows, {}, {"laptop_id": 0, "product": 0})
 
 
+def test_ranks_are_joined_before_the_components_texts(spark):
+    def laptop(laptop_id, price, **changes):
+        ids = {"laptop_id": laptop_id, "cpu_id": 1, "gpu_id": 1, "screen_id": 1}
+        return ids | {"company": "Obrix", "price": price} | changes
+
+    odd = [laptop(0, 1_000.0), laptop(-1, 2_000.0, cpu_id=77), laptop(-2, 9.0, company=None), laptop(-3, None)]
+    laptops = frame(spark, schemas.LAPTOP, [laptop(n, 1_000.0 - n) for n in range(200)] + odd)
+    star = Star(laptops, {table: frame(spark, schema, [{table.id: 1}]) for table, schema in DIMENSIONS.items()})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        ranked = prices.ranked_in_company(star)
+        shuffled = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning", plan_of(ranked))
+        expected = [(0, 1), (0, 1), *((n, n + 2) for n in range(1, 200))]
+        assert_rows(ranked.select("laptop_id", "price_rank"), expected)
+    assert shuffled and "cpu_model" not in "".join(shuffled)
+
+
 def test_sql_neither_reads_nor_leaves_tables_of_the_session(spark, awkward_tables):
     session = spark.newSession()
     session.range(1).createTempView("laptop")
